@@ -1,0 +1,101 @@
+"""What all streaming jobs share: exactly-once tables that cost one small write per micro-batch."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from stallwatch.sources.tables import Table
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+class FoldedTable(Table):
+    """A table whose rows are `fold` of everything added, such as the newest row or the sum per key.
+
+    `fold` must keep the columns, and give the same result if some of its input was folded before.
+    A micro-batch then only has to write its own folded rows, and readers fold the parts. Every
+    `fan_in` parts of one size are merged into one, so parts stay few and a row is rewritten only a
+    logarithmic number of times. Versions are batch ids, which makes a replayed batch a no-op.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Fold = lambda rows: rows, fan_in: int = 8):
+        super().__init__(spark, path)
+        self.fold = fold
+        self.fan_in = fan_in
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Fold one micro-batch into the table, unless that has been done."""
+        latest = self.version()
+        if batch_id == latest:
+            return
+        if batch_id != latest + 1:
+            raise ValueError(f"{self.path} is at batch {latest}, so the stream's checkpoint does not belong to it")
+        added, schema = self._write_part(self.fold(rows))
+        parts = [*self._parts(latest), added]
+        due = self._parts_due(batch_id + 1)
+        if due > 1:
+            parts[-due:] = [self._write_part(self._read_parts(parts[-due:], schema))[0]]
+        self._publish(batch_id, schema, parts=parts, added=added)
+
+    def added(self, batch_id: int) -> DataFrame:
+        """The folded rows of one micro-batch."""
+        note = self._note(batch_id)
+        return self._read_parts([note["added"]], StructType.fromJson(note["schema"]))
+
+    def unfolded(self, version: int) -> DataFrame:
+        """The rows of a version as its parts hold them, for lookups that need no shuffle of the table."""
+        note = self._note(version)
+        return super()._read_parts(note["parts"], StructType.fromJson(note["schema"]))
+
+    def unused_folders(self) -> list[str]:
+        """As for any table, but a replay may still need the latest micro-batch's own rows."""
+        return [folder for folder in super().unused_folders() if not folder.endswith(self._note()["added"])]
+
+    def _read_parts(self, parts, schema: StructType) -> DataFrame:
+        rows = super()._read_parts(parts, schema)
+        return self.fold(rows) if len(parts) > 1 else rows
+
+    def _parts_due(self, batches: int) -> int:
+        """How many trailing parts to merge: as many as carry when counting batches in base `fan_in`."""
+        due = 1
+        while batches % self.fan_in == 0:
+            batches, due = batches // self.fan_in, due + self.fan_in - 1
+        return due
+
+
+class StreamJob(ABC):
+    """A stream folded into tables under `root`. Started again on that folder, it resumes."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the work, which Spark can push into the scan of the files."""
+        return stream
+
+    @abstractmethod
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one prepared micro-batch into the tables. It may be called again after a stop."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result for all input so far. It can be read while the stream runs."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream at an interval such as '1 minute', or else until it has caught up."""
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.root}/_checkpoint")
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.foreachBatch(self.absorb).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Absorb everything that has landed, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    def table(self, name: str, fold: Fold = lambda rows: rows) -> FoldedTable:
+        """One of this job's tables."""
+        return FoldedTable(self.spark, f"{self.root}/{name}", fold)

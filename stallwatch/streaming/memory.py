@@ -1,0 +1,48 @@
+"""What a stream remembers of its input, so that stored sums can be adjusted instead of recomputed.
+
+Both memories are probed with the keys of the micro-batch. They are scanned for that, but as long as
+Spark can broadcast those keys only the matching rows are shuffled.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stallwatch.reviews.extract import best_entry_first
+from stallwatch.streaming.folding import FoldedTable
+
+
+class SeenRows:
+    """Lets each row through once. Its `keys` must identify it and must not be null."""
+
+    def __init__(self, table: FoldedTable, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+
+    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Remember and return the distinct rows that no earlier micro-batch had."""
+        new = rows.distinct()
+        if batch_id > 0:
+            repeats = self.table.unfolded(batch_id - 1).join(new, self.keys, "semi")
+            new = new.join(repeats, self.keys, "anti").select(*rows.columns)
+        self.table.add(batch_id, new)
+        return self.table.added(batch_id)
+
+
+def winner_changes(winners: FoldedTable, batch_id: int) -> DataFrame:
+    """How a micro-batch changed a table of winning review copies.
+
+    A copy that took the lead has `sign` 1, and the stored copy that it displaced has -1.
+    """
+    arrived = winners.added(batch_id).withColumn("sign", F.lit(1))
+    if batch_id == 0:
+        return arrived
+    ids = arrived.select(F.col("review_id").alias("arrived_id"))
+    rivals = winners.unfolded(batch_id - 1).join(ids, F.col("review_id").eqNullSafe(F.col("arrived_id")), "semi")
+    # A review has at most one copy per stored part. A stored copy goes before a replay of itself.
+    contest = Window.partitionBy("review_id").orderBy(*best_entry_first(), "sign")
+    ranked = arrived.unionByName(rivals.withColumn("sign", F.lit(-1))).withColumns(
+        {"_rank": F.row_number().over(contest), "_leader": F.first("sign").over(contest)}
+    )
+    return ranked.where("_rank <= 2 AND _leader = 1").drop("_rank", "_leader")
