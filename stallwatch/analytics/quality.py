@@ -1,7 +1,6 @@
 """How far the crawls and feeds can be trusted, and what the current tables leave out."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from stallwatch.functions.times import day_of, seconds_between, time_slot
 from stallwatch.functions.variants import json_type
 from stallwatch.operators.ordering import collapse_runs
 from stallwatch.reviews.extract import place_visits, review_entries
-from stallwatch.sources.polls import Feed
 from stallwatch.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("title", "category_name", "address", "phone")
@@ -113,20 +111,15 @@ def schema_profile(raw_documents: DataFrame) -> DataFrame:
     return profile.select("scope", "key_name", "json_type", "occurrences", "files", share)
 
 
-def feed_health(polls: Mapping[Feed, DataFrame]) -> DataFrame:
+def feed_health(poll_log: DataFrame) -> DataFrame:
     """Per feed and day: polls, failures, empty answers, records, and the longest wait for an answer.
 
     Gaps are reported in whole seconds, so polls are first merged per second. A window then sees at
     most a day's 86,400 seconds, or one row per day, however often a feed is polled.
     """
-    sizes = (
-        frame.select(F.lit(feed.name).alias("feed"), "poll_id", "polled_at", F.array_size(feed.records).alias("size"))
-        for feed, frame in polls.items()
-    )
     answered_at = F.when(F.isnotnull("size"), F.col("polled_at"))
     seconds = (
-        reduce(DataFrame.union, sizes)
-        .distinct()
+        poll_log.distinct()
         .groupBy("feed", day_of("polled_at").alias("poll_date"), time_slot("polled_at", 1))
         .agg(
             F.count("*").alias("polls"),

@@ -1,5 +1,7 @@
 """Videos on the subject, and the newest of them in each channel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def on_subject(videos: DataFrame, search: Search = FeedSettings.video_search) ->
     return videos.where(matches_search(join_texts("title", "description"), search))
 
 
+def in_channels(videos: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """The videos that one of the channels published."""
+    return videos.where(F.col("channel_id").isin(*channels))
+
+
 def newest_per_channel(videos: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """Each channel's newest videos on the subject since the start date, with their `channel_rank`."""
     published = parse_reading("published_at")
@@ -41,7 +48,7 @@ def newest_per_channel(videos: DataFrame, settings: FeedSettings = FeedSettings(
 
 def watched_videos(polls: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """The newest videos on the subject from each watched channel, over all polls."""
-    watched = current_videos(polls).where(F.col("channel_id").isin(*settings.channels))
+    watched = in_channels(current_videos(polls), settings.channels)
     return newest_per_channel(watched, settings).select("video_id", *SNIPPET_COLUMNS, "channel_rank")
 
 

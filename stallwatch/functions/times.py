@@ -58,3 +58,8 @@ def month_of(clock: ColumnOrName) -> Column:
 def date_text(clock: ColumnOrName) -> Column:
     """A date or reading written as yyyy-MM-dd."""
     return day_of(clock).cast("string")
+
+
+def date_time_text(clock: ColumnOrName) -> Column:
+    """A reading written as yyyy-MM-dd HH:mm:ss."""
+    return F.substring_index(as_column(clock).cast("string"), ".", 1)

@@ -54,8 +54,7 @@ def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day: how often it was polled, failed or was empty, and its longest silence."""
-    inputs = Inputs(spark, data_dir)
-    return quality.feed_health({feed: inputs.table(feed.table) for feed in FEEDS})
+    return quality.feed_health(Inputs(spark, data_dir).poll_log())
 
 
 def media_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +90,13 @@ class Inputs(Archive):
         on_subject = videos.on_subject(videos.current_videos(self.table("video_polls")))
         return self.news_mentions().unionByName(media.video_mentions(on_subject))
 
+    def poll_log(self) -> DataFrame:
+        """The polls of all feeds, repeats included."""
+        return reduce(DataFrame.union, (feed.poll_log(self.table(feed.table)) for feed in FEEDS))
+
     def last_poll_time(self) -> datetime | None:
         """The latest `polled_at` of any feed, or None without polls."""
-        trend, article, video = (self.table(feed.table).select("polled_at") for feed in FEEDS)
-        return trend.union(article).union(video).agg(F.max("polled_at")).first()[0]
+        return self.poll_log().agg(F.max("polled_at")).first()[0]
 
     def new_tables(self) -> ReviewTables:
         """Empty review tables in the shared folder."""

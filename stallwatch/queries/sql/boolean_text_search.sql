@@ -1,0 +1,3 @@
+-- The article copies on the subject.
+-- uses: article_copies
+SELECT poll_id, position, title, description FROM article_copies WHERE on_subject

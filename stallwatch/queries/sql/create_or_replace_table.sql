@@ -1,0 +1,3 @@
+-- Nothing of the archive's places is left.
+-- uses: delivered_places
+SELECT * FROM delivered_places

@@ -1,0 +1,3 @@
+-- The current videos of the watched channels.
+-- uses: select_drop_columns
+SELECT * FROM select_drop_columns WHERE regexp_full_match(channel_id, 'watch-[1-6]')

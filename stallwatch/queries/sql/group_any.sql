@@ -1,0 +1,3 @@
+-- Whether any of a place's reviews passes.
+-- uses: contains_phrase
+SELECT place_id, max(mentions_dish) AS review_hit FROM contains_phrase GROUP BY place_id

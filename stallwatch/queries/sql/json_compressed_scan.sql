@@ -1,0 +1,3 @@
+-- Compression does not change the documents.
+-- uses: crawl_load
+SELECT * FROM crawl_load

@@ -1,0 +1,3 @@
+-- Both tests of each place.
+-- uses: contains_all_terms, group_any
+SELECT * FROM contains_all_terms LEFT JOIN group_any USING (place_id)

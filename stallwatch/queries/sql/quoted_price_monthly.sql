@@ -1,0 +1,8 @@
+-- The dollar amounts from 1 to 50 in reviews of matched places.
+-- uses: matched_reviews, place_match
+SELECT country_code, date_trunc('month', published_date)::DATE AS month, count(*) AS mentions,
+       count(DISTINCT review_id) AS reviews, avg(price) AS mean_price, median(price) AS median_price
+FROM (SELECT *, unnest(regexp_extract_all(processed, '\$([0-9]+(\.[0-9]{1,2})?)', 1))::DOUBLE AS price FROM matched_reviews)
+JOIN place_match USING (place_id)
+WHERE published_date IS NOT NULL AND price BETWEEN 1 AND 50
+GROUP BY ALL

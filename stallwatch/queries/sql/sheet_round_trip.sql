@@ -1,0 +1,2 @@
+-- Publishing the sheet does not change it.
+SELECT * FROM news_sheet

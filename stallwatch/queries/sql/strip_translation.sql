@@ -1,0 +1,3 @@
+-- Each text before and after cleanup.
+-- uses: winning_entries
+SELECT review_id, text, processed FROM winning_entries

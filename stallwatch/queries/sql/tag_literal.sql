@@ -1,0 +1,3 @@
+-- The mentions that are articles.
+-- uses: media_mentions
+SELECT * FROM media_mentions WHERE medium = 'news'

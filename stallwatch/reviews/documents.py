@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions import ColumnOrName
 from stallwatch.functions.variants import as_boolean, as_double, as_integer, as_text
 from stallwatch.sources.schemas import REVIEW_FIELDS
 
@@ -48,20 +49,18 @@ def typed_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def place_fields() -> list[ColumnOrName]:
+    """The place's own columns of a typed document, with the location taken apart."""
+    position = F.col("location.lat").alias("latitude"), F.col("location.lng").alias("longitude")
+    return [*PLACE_TEXT_FIELDS, *position, "phone", "reviews_count", "url"]
+
+
 def flat_entries(typed: DataFrame) -> DataFrame:
     """One row per review of a typed raw document, or a single row if it has none."""
     numbered = F.transform("reviews", lambda entry, index: entry.withField("entry_index", index))
-    return typed.withColumn("entry", F.explode_outer(F.array_compact(numbered))).select(
-        "crawl_id.*",
-        "entry.entry_index",
-        *PLACE_TEXT_FIELDS,
-        F.col("location.lat").alias("latitude"),
-        F.col("location.lng").alias("longitude"),
-        "phone",
-        "reviews_count",
-        "url",
-        *(f"entry.{name}" for name in REVIEW_FIELDS),
-    )
+    entries = typed.withColumn("entry", F.explode_outer(F.array_compact(numbered)))
+    review_fields = (f"entry.{name}" for name in REVIEW_FIELDS)
+    return entries.select("crawl_id.*", "entry.entry_index", *place_fields(), *review_fields)
 
 
 def _typed_review(entry: Column) -> Column:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwatch.sources import schemas
 
@@ -37,6 +38,11 @@ class Feed:
         """Add responses to the landing folder, in the form that the fetcher uses."""
         responses.write.mode("append").options(**JSON_OPTIONS).json(f"{landing}/{self.name}")
 
+    def poll_log(self, responses: DataFrame) -> DataFrame:
+        """(`feed`, `poll_id`, `polled_at`, `size`): the length of each response's list, null if it failed."""
+        size = F.array_size(self.records).alias("size")
+        return responses.select(F.lit(self.name).alias("feed"), "poll_id", "polled_at", size)
+
     def _responses(self, reader, landing: str) -> DataFrame:
         # A failed request still lands as a response. A line that cannot be read is a fault of the
         # fetcher, and must stop the job before it publishes a sheet with rows missing.
