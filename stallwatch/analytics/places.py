@@ -84,19 +84,20 @@ def area_totals(places: DataFrame, reviews: DataFrame) -> DataFrame:
     areas = materialize(places.select("place_id", "matched", *AREA_COLUMNS))
     ratings = salted_join(by_author, areas.where("matched").drop("matched"), ["place_id"])
     # Places and ratings share one rollup. Only the places' rows have `matched`.
-    totals = (
-        areas.unionByName(ratings, allowMissingColumns=True)
-        .rollup(*AREA_COLUMNS)
-        .agg(
-            (len(AREA_COLUMNS) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count("matched").alias("places"),
-            F.count_if("matched").alias("matched_places"),
-            F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
-            F.count_distinct("reviewer_id").alias("reviewers"),
-            mean_of_sums(),
-        )
-    )
-    return totals.select("level", *AREA_COLUMNS, "places", "matched_places", "ratings", "reviewers", "mean_stars")
+    facts = areas.unionByName(ratings, allowMissingColumns=True)
+    measures = {
+        "places": F.count("matched"),
+        "matched_places": F.count_if("matched"),
+        "ratings": F.coalesce(F.sum("ratings"), F.lit(0)),
+        "reviewers": F.count_distinct("reviewer_id"),
+        "mean_stars": mean_of_sums(),
+    }
+    named = [measure.alias(name) for name, measure in measures.items()]
+    if areas.isEmpty():
+        # Spark's rollup of nothing lacks even the grand total.
+        return facts.agg(F.lit(0).alias("level"), *(F.max(name).alias(name) for name in AREA_COLUMNS), *named)
+    level = len(AREA_COLUMNS) - F.bit_count(F.grouping_id())
+    return facts.rollup(*AREA_COLUMNS).agg(level.alias("level"), *named).select("level", *AREA_COLUMNS, *measures)
 
 
 def rolling_rating(reviews: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -21,13 +21,14 @@ WORD_FEATURES = 2**16
 
 
 def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
-    """Learn `hand_topic` from `processed` by naive Bayes, in one pass; None without any row."""
+    """Learn `hand_topic` from the words of `processed` by logistic regression; None without any row."""
     topics = sorted(row.hand_topic for row in labelled.select("hand_topic").distinct().collect())
     if not topics:
         return None
-    numbered = StringIndexerModel.from_labels(topics, "hand_topic", "label").transform(_with_words(labelled))
+    examples = _with_words(labelled).select("words", (F.array_position(F.lit(topics), F.col("hand_topic")) - 1).alias("label"))
+    regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    return Pipeline(stages=[_word_features(), NaiveBayes(smoothing=1.0), naming]).fit(numbered)
+    return Pipeline(stages=[_word_features(), regression, naming]).fit(examples)
 
 
 def predict_topics(model: PipelineModel | None, texts: DataFrame) -> DataFrame:

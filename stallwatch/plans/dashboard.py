@@ -72,5 +72,8 @@ class Dashboard:
             )
             for index, (name, sheet, dates) in enumerate(sheets)
         )
-        stamp = self.stamp.read().agg(F.max("stamp")).scalar()
-        return trend_row.union(news_row).union(video_row).withColumn("stamp", stamp)
+        return trend_row.union(news_row).union(video_row).withColumn("stamp", self.last_stamp().scalar())
+
+    def last_stamp(self) -> DataFrame:
+        """One row with the published `stamp`, which is null if the refresh had no run time."""
+        return self.stamp.read().agg(F.max("stamp").alias("stamp"))

@@ -49,7 +49,7 @@ def refresh_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.publish_stamp(inputs.last_poll_time())
-    return dashboard.stamp.read()
+    return dashboard.last_stamp()
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Headed CSV sheets that give back exactly the values that were written.
 
 A null is an empty cell and the empty string is a pair of quotes, so no text is reserved as a null
-marker. A large sheet is several files, each with the header; their names give the order of the rows.
+marker. (In a sheet of a single column, a null would be a blank line and is left out.) A large sheet is
+several files, each with the header; their names give the order of the rows.
 """
 
 import uuid

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.sources import crawl
+from stallwatch.sources.schemas import ARCHIVED_TABLES
 from stallwatch.streaming.folding import StreamJob
 
 
@@ -21,4 +22,5 @@ class CrawlLoad(StreamJob):
 
     def result(self) -> DataFrame:
         """The load record: one row per file."""
-        return crawl.load_record(self.raw.read())
+        nothing_landed = self.spark.createDataFrame([], ARCHIVED_TABLES["crawl_files"])
+        return crawl.load_record(self.raw.read() if self.raw.exists() else crawl.load_bodies(nothing_landed))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from stallwatch.session import build_session
+from tests.rough_archive import RoughRows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,9 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the archives sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def rough(spark, tmp_path_factory) -> str:
+    """An archive full of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("rough"), **RoughRows(1).tables())
