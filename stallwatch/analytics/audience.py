@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.analytics.places import mean_of_sums, rating_sums
+from stallwatch.functions.scores import mean_of_sums, rating_sums
 from stallwatch.functions.text import has_text
 from stallwatch.operators.joins import salted_join
 from stallwatch.sources.scratch import materialize
@@ -21,7 +21,9 @@ def profiles(places: DataFrame, reviews: DataFrame, reviewers: DataFrame) -> Dat
         .groupBy("place_id", "reviewer_id")
         .agg(F.count("*").alias("reviews"), *rating_sums(), F.max("published_date").alias("last_review"))
     )
-    place_totals = visits.groupBy("place_id").agg(F.sum("ratings").alias("all_ratings"), F.sum("star_sum").alias("all_stars"))
+    place_totals = visits.groupBy("place_id").agg(
+        F.sum("ratings").alias("all_ratings"), F.sum("star_sum").alias("all_stars")
+    )
     place_facts = place_totals.join(places.select("place_id", "matched"), "place_id", "left")
     # The others' ratings are the place's total less the author's own, so authors are never paired up.
     others_mean = F.try_divide(F.col("all_stars") - F.col("star_sum"), F.col("all_ratings") - F.col("ratings"))
@@ -51,7 +53,9 @@ def compare_guides(marked_reviews: DataFrame, reviewers: DataFrame) -> DataFrame
         F.count_if(F.col("likes_count") > 0).alias("liked"),
     )
     written = F.col("reviewer_number_of_reviews")
-    experience = F.when(written < 10, "low").when(written < 100, "medium").when(written >= 100, "high").otherwise("unknown")
+    experience = (
+        F.when(written.isNull(), "unknown").when(written < 10, "low").when(written < 100, "medium").otherwise("high")
+    )
     return (
         by_author.join(reviewers, "reviewer_id")
         .groupBy("is_local_guide", experience.alias("experience"))

@@ -27,21 +27,23 @@ def reviewer_reach(documents: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("reviewer_id"), DISTINCT_SKETCH_BITS).alias("sketch")
     )
     levels = sketches.rollup("city", "month").agg(
-        (2 - F.bit_count(F.grouping_id())).alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers")
+        (2 - F.bit_count(F.grouping_id())).alias("level"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers")
     )
     return levels.select("level", "city", "month", "reviewers")
 
 
 def review_quantiles(places: DataFrame, marked_reviews: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of review length and likes per place category, from reviews with `mark_length`."""
-    measured = materialize(marked_reviews.select("review_id", "place_id", "length", F.col("likes_count").alias("likes")))
+    measured = materialize(marked_reviews.selectExpr("review_id", "place_id", "length", "likes_count AS likes"))
     located = salted_join(measured, places.select("place_id", "category_name"), ["place_id"])
     values = located.unpivot("category_name", ["length", "likes"], "measure", "value").where(F.isnotnull("value"))
     groups = values.groupBy("category_name", "measure").agg(
         F.count("*").alias("observations"),
+        F.lit(list(percents)).alias("percent"),
         F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("estimate"),
     )
-    rows = groups.withColumn("percent", F.lit(list(percents))).withColumn("pair", F.explode(F.arrays_zip("percent", "estimate")))
+    rows = groups.withColumn("pair", F.explode(F.arrays_zip("percent", "estimate")))
     return rows.select("category_name", "measure", "pair.percent", "observations", "pair.estimate")
 
 
@@ -55,8 +57,11 @@ def frequent_terms(terms: DataFrame, min_share: float = 0.002) -> DataFrame:
     most_terms = int(2 / min_share)
     tracked = F.lit(20 * most_terms)
     groups = terms.withColumn("group", F.spark_partition_id() % SKETCH_MERGE_GROUPS).groupBy("group")
-    sketches = groups.agg(F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"), F.count("*").alias("rows"))
-    merged = sketches.agg(
+    sketches = groups.agg(
+        F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"), F.count("*").alias("rows")
+    )
+    # Spark fails to combine no sketches at all, which a grouping never asks of it.
+    merged = sketches.groupBy(F.lit("all").alias("group")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total")
     )
     top = merged.select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_terms))))

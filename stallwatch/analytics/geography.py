@@ -1,6 +1,10 @@
-"""Where matched places stand in relation to each other."""
+"""Where matched places stand in relation to each other.
 
-from pyspark.sql import DataFrame
+Places at exactly the same position, such as the stalls of a food hall, form one site and are searched
+once. A site is named by its smallest place id, and its `weight` is the number of its places.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.geo import chord_length, earth_position, is_usable_location
@@ -12,6 +16,9 @@ from stallwatch.sources.scratch import materialize
 
 POSITION = ["latitude", "longitude"]
 
+# A little over the square root of 3, so that rounding cannot put two corners of a cube out of reach.
+CUBE_DIAGONAL = 1.75
+
 
 def competitors(places: DataFrame, metres: float = 300, crowd: int = SITES_PER_CUBE) -> DataFrame:
     """For each located, matched place: how many others are within `metres`, and which is the nearest.
@@ -19,21 +26,24 @@ def competitors(places: DataFrame, metres: float = 300, crowd: int = SITES_PER_C
     Distances are compared in whole millimetres, and ties go to the smallest id.
     """
     located = _located(places)
-    sites = materialize(_sites(located))
-    rival = F.struct(F.rint(F.col("metres") * 1000).alias("millimetres"), F.col("other").alias("place_id"), "metres")
-    reach = (
+    sites = _sites(located)
+    at_other_site = F.when(F.col("other") != F.col("site"), _rival(F.col("other"), F.col("metres")))
+    surroundings = (
         sites_within(sites, metres, nearest=True, crowd=crowd)
         .groupBy("site")
-        .agg((F.sum("weight") - 1).alias("competitors"), F.min(F.when(F.col("other") != F.col("site"), rival)).alias("rival"))
+        .agg((F.sum("weight") - 1).alias("competitors"), F.min(at_other_site).alias("at_other_site"))
     )
-    # At a shared position the nearest is the smallest id there, and for that place the second smallest.
-    seconds = top_per_key(located, POSITION, ["place_id"], 2).where("rank = 2").select(*POSITION, F.col("place_id").alias("second"))
-    facts = sites.join(reach, "site").join(seconds, POSITION, "left")
-    housemate = F.when(F.col("place_id") == F.col("site"), F.col("second")).otherwise(F.col("site"))
-    next_door = F.struct(F.lit(0.0).alias("millimetres"), housemate.alias("place_id"), F.lit(0.0).alias("metres"))
-    nearest = F.least(F.when(housemate.isNotNull(), next_door), "rival")
-    return salted_join(located, facts, POSITION).select(
-        "place_id", "competitors", nearest["place_id"].alias("nearest_place_id"), nearest["metres"].alias("nearest_metres")
+    # At a shared site the nearest is its smallest id, and for that place itself the second smallest.
+    two_smallest = top_per_key(located, POSITION, ["place_id"], 2)
+    seconds = two_smallest.where("rank = 2").select(*POSITION, F.col("place_id").alias("second"))
+    neighbour = F.when(F.col("place_id") == F.col("site"), F.col("second")).otherwise(F.col("site"))
+    nearest = F.least(F.when(neighbour.isNotNull(), _rival(neighbour, F.lit(0.0))), "at_other_site")
+    by_position = sites.join(surroundings, "site").join(seconds, POSITION, "left")
+    return salted_join(located, by_position, POSITION).select(
+        "place_id",
+        "competitors",
+        nearest["place_id"].alias("nearest_place_id"),
+        nearest["metres"].alias("nearest_metres"),
     )
 
 
@@ -44,22 +54,9 @@ def hotspots(places: DataFrame, metres: float = 150, min_places: int = 3, crowd:
     named by its smallest core. Any other place joins the smallest hotspot that is close to it.
     """
     located = _located(places)
-    sites = materialize(_with_clumps(materialize(_sites(located)), metres, min_places))
+    sites = materialize(_with_clumps(_sites(located), metres, min_places))
     links = materialize(_clump_links(sites, metres, max(crowd, min_places)))
-    cores = materialize(links.groupBy("clump").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_places).select("clump"))
-
-    # A clump links to a bounded number of others, so these joins cannot be skewed.
-    to_cores = links.join(cores.toDF("other"), "other")
-    components = connected_components(to_cores.join(cores, "clump").selectExpr("clump AS a", "other AS b"))
-    chained = materialize(
-        cores.join(components.toDF("clump", "component"), "clump", "left").selectExpr("clump AS other", "coalesce(component, clump) AS component")
-    )
-    names = chained.groupBy("component").agg(F.min("other").alias("hotspot_id"))
-    clumps = (
-        links.join(salted_join(chained, names, ["component"]), "other")
-        .groupBy("clump")
-        .agg(F.bool_or(F.col("clump") == F.col("other")).alias("is_core"), F.min("hotspot_id").alias("hotspot_id"))
-    )
+    clumps = _clump_hotspots(links, min_places)
     members = materialize(salted_join(sites.select(*POSITION, "clump", "weight"), clumps, ["clump"]))
     sizes = members.groupBy("hotspot_id").agg(F.sum("weight").alias("hotspot_size"))
     placed = salted_join(located, salted_join(members, sizes, ["hotspot_id"]), POSITION, "left")
@@ -72,22 +69,42 @@ def _located(places: DataFrame) -> DataFrame:
 
 
 def _sites(located: DataFrame) -> DataFrame:
-    """One row per position, named by its smallest place id, so that a food hall is searched once."""
     sites = located.groupBy(*POSITION).agg(F.min("place_id").alias("site"), F.count("*").alias("weight"))
-    return sites.withColumns(earth_position(F.col("latitude"), F.col("longitude")))
+    return materialize(sites.withColumns(earth_position(F.col("latitude"), F.col("longitude"))))
+
+
+def _rival(place_id: Column, metres: Column) -> Column:
+    """A competitor as a struct whose minimum is the nearest one."""
+    return F.struct(F.rint(metres * 1000).alias("millimetres"), place_id.alias("place_id"), metres.alias("metres"))
 
 
 def _with_clumps(sites: DataFrame, metres: float, min_places: int) -> DataFrame:
     """Add `clump`, which is shared by the sites of a cube so small and full that all are close cores.
 
-    Any other site is a clump by itself. Clumps are named by their smallest site.
+    Any other site is a clump by itself. Clumps are named by their smallest site. Only so many fit
+    within `metres` of each other, however dense the places are.
     """
-    cubed = sites.withColumn("cube", cube_of(chord_length(metres) / 1.75))
+    cubed = sites.withColumn("cube", cube_of(chord_length(metres) / CUBE_DIAGONAL))
     cubes = cubed.groupBy("cube").agg(F.when(F.sum("weight") >= min_places, F.min("site")).alias("clump"))
     return salted_join(cubed, cubes, ["cube"]).withColumn("clump", F.coalesce("clump", "site")).drop("cube")
 
 
 def _clump_links(sites: DataFrame, metres: float, crowd: int) -> DataFrame:
-    """Which clumps are close to which, each to itself too. For a lone site, `weight` counts the places."""
+    """Which clumps are close to which, one standing for all of a crowded cube. `weight` counts the places."""
     close = sites_within(sites.withColumn("site", F.col("clump")), metres, crowd=crowd)
     return close.groupBy(F.col("site").alias("clump"), "other").agg(F.sum("weight").alias("weight"))
+
+
+def _clump_hotspots(links: DataFrame, min_places: int) -> DataFrame:
+    """The `hotspot_id` of each `clump` in a hotspot, and `is_core` or null. Their few links need no salt."""
+    in_reach = links.groupBy("clump").agg(F.sum("weight").alias("places"))
+    cores = materialize(in_reach.where(F.col("places") >= min_places).select("clump"))
+    core_links = links.join(cores, "clump").join(cores.toDF("other"), "other")
+    components = connected_components(core_links.selectExpr("clump AS a", "other AS b")).toDF("clump", "component")
+    chained = materialize(
+        cores.join(components, "clump", "left").selectExpr("clump AS other", "coalesce(component, clump) AS component")
+    )
+    names = chained.groupBy("component").agg(F.min("other").alias("hotspot_id"))
+    to_hotspots = links.join(salted_join(chained, names, ["component"]), "other")
+    members = to_hotspots.groupBy("clump").agg(F.min("hotspot_id").alias("hotspot_id"))
+    return members.join(cores.withColumn("is_core", F.lit(True)), "clump", "left")

@@ -7,9 +7,7 @@ from stallwatch.feeds.trends import SERIES_KEY, response_points, settled
 from stallwatch.operators.ordering import SLICE, ordered_slices
 
 
-def spikes(
-    points: DataFrame, days: int = 28, min_days: int = 14, min_interest: int = 20, factor: int = 2
-) -> DataFrame:
+def spikes(points: DataFrame, days: int = 28, min_days: int = 14, min_interest: int = 20, factor: int = 2) -> DataFrame:
     """The settled points at `factor` times their series' mean over the `days` before, or more.
 
     A series has one point per day, so its window is bounded by the calendar.
@@ -21,9 +19,8 @@ def spikes(
     )
     jumps = compared.where((known >= min_days) & (interest >= min_interest) & (interest * known >= factor * total))
     mean = total / known
-    return jumps.select(
-        *SERIES_KEY, "trend_date", interest, known, mean.alias("baseline_mean"), F.try_divide(interest, mean).alias("ratio")
-    )
+    ratio = F.try_divide(interest, mean)
+    return jumps.select(*SERIES_KEY, "trend_date", interest, known, mean.alias("baseline_mean"), ratio.alias("ratio"))
 
 
 def revisions(polls: DataFrame) -> DataFrame:
@@ -37,7 +34,9 @@ def revisions(polls: DataFrame) -> DataFrame:
     reports = settled(response_points(sliced))
 
     by_poll = Window.partitionBy(*day, SLICE).orderBy("polled_at", "poll_id")
-    numbered = reports.withColumns({"number": F.row_number().over(by_poll), "previous": F.lag("interest").over(by_poll)})
+    numbered = reports.withColumns(
+        {"number": F.row_number().over(by_poll), "previous": F.lag("interest").over(by_poll)}
+    )
     slices = numbered.groupBy(*day, SLICE).agg(
         F.count("*").alias("reports"),
         F.min_by("interest", "number").alias("opening"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable, is_rated, mood
@@ -15,7 +15,8 @@ from stallwatch.sources.scratch import materialize
 
 def topic_clouds(places: DataFrame, reviews: DataFrame, limit: int = 20) -> DataFrame:
     """The most common keywords at matched places per main `topic` and mood of the rating."""
-    uses = reviews.where(is_rated()).select("place_id", "topic", mood().alias("mood"), F.explode("keywords").alias("keyword"))
+    rated = reviews.where(is_rated())
+    uses = rated.select("place_id", "topic", mood().alias("mood"), F.explode("keywords").alias("keyword"))
     by_place = materialize(uses.groupBy(*uses.columns).count())
     matched = salted_join(by_place, places.where("matched").select("place_id"), ["place_id"], "semi")
     counts = matched.groupBy("topic", "mood", "keyword").agg(F.sum("count").alias("reviews"))
@@ -65,16 +66,20 @@ def event_shift(places: DataFrame, reviews: DataFrame, event: date = EVENT_START
     Both shares are smoothed, so the `ratio` is finite even for a keyword that only one period has.
     """
     uses = reviews.where(F.isnotnull("published_date")).select(
-        "place_id", (F.col("published_date") < reading(event)).alias("early"), F.posexplode("keywords").alias("position", "keyword")
+        "place_id",
+        (F.col("published_date") < reading(event)).alias("early"),
+        F.posexplode("keywords").alias("position", "keyword"),
     )
     # A review is counted in the totals through its first keyword.
     early, first = F.col("early"), F.col("position") == 0
-    conditions = {"reviews_before": early, "reviews_after": ~early, "all_before": early & first, "all_after": ~early & first}
-    by_place = uses.groupBy("place_id", "keyword").agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
+    tests = {"reviews_before": early, "reviews_after": ~early, "all_before": early & first, "all_after": ~early & first}
+    by_place = uses.groupBy("place_id", "keyword").agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
     matched = salted_join(materialize(by_place), places.where("matched").select("place_id"), ["place_id"], "semi")
-    counts = materialize(matched.groupBy("keyword").agg(*(F.sum(name).alias(name) for name in conditions)))
-    before, after = (
-        (F.col(f"reviews_{period}") + 1) / (counts.agg(F.sum(f"all_{period}")).scalar() + 2) for period in ("before", "after")
-    )
+    counts = materialize(matched.groupBy("keyword").agg(*(F.sum(name).alias(name) for name in tests)))
+
+    def smoothed_share(period: str) -> Column:
+        return (F.col(f"reviews_{period}") + 1) / (counts.agg(F.sum(f"all_{period}")).scalar() + 2)
+
+    ratio = smoothed_share("after") / smoothed_share("before")
     frequent = counts.where(F.col("reviews_before") + F.col("reviews_after") >= min_reviews)
-    return frequent.select("keyword", "reviews_before", "reviews_after", (after / before).alias("ratio"))
+    return frequent.select("keyword", "reviews_before", "reviews_after", ratio.alias("ratio"))

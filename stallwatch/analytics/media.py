@@ -1,12 +1,12 @@
 """Coverage of the subject in news and videos, and how it relates to search interest and reviews."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.scores import rating
+from stallwatch.functions.scores import mean_of_sums, rating_sums
 from stallwatch.functions.text import fold_name
 from stallwatch.functions.times import day_of, parse_reading, seconds_between, week_of
 from stallwatch.operators.joins import salted_join
@@ -42,17 +42,21 @@ def daily_timeline(
         F.date_add(F.lit(settings.start), F.col("id").cast("int")).alias("day")
     )
     searched = interest.groupBy(day_of("trend_date").alias("day")).agg(
-        *(F.max(F.when(F.col("country") == geo, F.col("interest"))).alias(f"interest_{geo.lower()}") for geo in settings.regions)
+        *(
+            F.max(F.when(F.col("country") == geo, F.col("interest"))).alias(f"interest_{geo.lower()}")
+            for geo in settings.regions
+        )
     )
     mentioned = mentions.groupBy(day_of("published").alias("day")).agg(
-        F.count_if(F.col("medium") == "news").alias("articles"), F.count_if(F.col("medium") == "video").alias("videos")
+        F.count_if(F.col("medium") == "news").alias("articles"),
+        F.count_if(F.col("medium") == "video").alias("videos"),
     )
     reviewed = (
         reviews.groupBy("place_id", day_of("published_date").alias("day"))
-        .agg(F.count("*").alias("reviews"), F.count(rating()).alias("ratings"), F.sum(rating()).alias("star_sum"))
+        .agg(F.count("*").alias("reviews"), *rating_sums())
         .join(places.where("matched").select("place_id"), "place_id")
         .groupBy("day")
-        .agg(F.sum("reviews").alias("reviews"), F.try_divide(F.sum("star_sum"), F.sum("ratings")).alias("mean_stars"))
+        .agg(F.sum("reviews").alias("reviews"), mean_of_sums())
     )
     timeline = reduce(lambda left, right: left.join(right, "day", "left"), [calendar, searched, mentioned, reviewed])
     so_far = F.sum(F.col("articles") + F.col("videos")).over(Window.orderBy("day"))
@@ -89,10 +93,11 @@ def weekly_outlet_shares(mentions: DataFrame) -> DataFrame:
     A rank depends only on how many outlets have more mentions. So ranks come from a histogram of the
     counts, and a week's outlets are never sorted in one task.
     """
-    named = mentions.where(F.col("outlet") != "")
-    counts = named.groupBy("medium", week_of("published").alias("week_start"), "outlet").agg(F.count("*").alias("mentions"))
+    named = mentions.where(F.col("outlet") != "").withColumn("week_start", week_of("published"))
+    counts = named.groupBy("medium", "week_start", "outlet").agg(F.count("*").alias("mentions"))
     week_before = Window.partitionBy("medium", "outlet").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    weekly = materialize(counts.withColumn("previous_mentions", F.coalesce(F.sum("mentions").over(week_before), F.lit(0))))
+    previous_mentions = F.coalesce(F.sum("mentions").over(week_before), F.lit(0))
+    weekly = materialize(counts.withColumn("previous_mentions", previous_mentions))
 
     week = Window.partitionBy("medium", "week_start")
     standings = (
@@ -123,6 +128,22 @@ def syndicated_headlines(mentions: DataFrame) -> DataFrame:
     return headlines.where(F.col("sources") > 1)
 
 
+def arrival_delays(article_copies: DataFrame, late_after: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per source, how long its articles took to show up in a poll: for how long a day's count keeps growing.
+
+    An article is a source's url. One that is dated after its first poll counts as having no delay.
+    """
+    dated = article_copies.withColumn("published", parse_reading("published_at")).dropna(subset=["url", "published"])
+    delay = F.greatest(seconds_between(F.min("published"), F.min("polled_at")), F.lit(0))
+    articles = dated.groupBy("source", "url").agg(delay.alias("delay"))
+    return articles.groupBy("source").agg(
+        F.count("*").alias("articles"),
+        F.count_if(F.col("delay") > late_after.total_seconds()).alias("late_articles"),
+        F.avg("delay").alias("mean_delay_seconds"),
+        F.max("delay").alias("longest_delay_seconds"),
+    )
+
+
 def _mentions(items: DataFrame, medium: str, outlet: str, ref: str) -> DataFrame:
     mentions = items.select(
         F.lit(medium).alias("medium"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.analytics.places import mean_of_sums, rating_sums
-from stallwatch.functions.scores import is_rated
+from stallwatch.functions.scores import is_rated, mean_of_sums, rating_sums
 from stallwatch.functions.text import fold_name
 from stallwatch.operators.components import connected_components
 from stallwatch.operators.joins import SaltedRows, salted_join
@@ -26,17 +25,18 @@ def business_groups(places: DataFrame) -> DataFrame:
     digits = F.regexp_replace("phone", "[^0-9]", "")
     phone = F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("phone "), digits))
     name = F.concat(F.lit("name "), F.col("postal_code").cast("string"), F.lit(" "), fold_name("title"))
-    listings = materialize(places.where(F.isnotnull("place_id")).select("place_id", phone.alias("phone"), name.alias("name")))
+    identified = places.where(F.isnotnull("place_id"))
+    listings = materialize(identified.select("place_id", phone.alias("phone"), name.alias("name")))
 
     # A name matters only as a link between phones, so each is replaced by the first phone that it has.
     first_phones = listings.dropna().groupBy("name").agg(F.min("phone").alias("first_phone"))
     node = F.coalesce("phone", "first_phone", "name", F.concat(F.lit("place "), "place_id"))
-    linked = materialize(salted_join(listings, first_phones, ["name"], "left").select("place_id", node.alias("node"), "first_phone"))
+    with_first_phones = salted_join(listings, first_phones, ["name"], "left")
+    linked = materialize(with_first_phones.select("place_id", node.alias("node"), "first_phone"))
     components = connected_components(linked.selectExpr("node AS a", "first_phone AS b"))
 
-    members = materialize(
-        salted_join(linked, components, ["node"], "left").selectExpr("place_id", "coalesce(component, node) AS component")
-    )
+    labelled = salted_join(linked, components, ["node"], "left")
+    members = materialize(labelled.selectExpr("place_id", "coalesce(component, node) AS component"))
     groups = members.groupBy("component").agg(F.min("place_id").alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(members, groups, ["component"]).select("place_id", "group_id", "group_size")
 

@@ -1,9 +1,9 @@
 """How places are rated, singly and by area."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.scores import comparable, is_rated, rating
+from stallwatch.functions.scores import comparable, is_rated, mean_of_sums, rating_sums
 from stallwatch.functions.text import dollar_amounts
 from stallwatch.functions.times import day_of, month_of
 from stallwatch.operators.joins import salted_join
@@ -13,16 +13,6 @@ from stallwatch.sources.scratch import materialize
 AREA_COLUMNS = ("country_code", "city", "neighborhood")
 
 
-def rating_sums() -> list[Column]:
-    """Aggregates `ratings` and `star_sum`, which unlike a mean can be summed again."""
-    return [F.count(rating()).alias("ratings"), F.coalesce(F.sum(rating()), F.lit(0)).alias("star_sum")]
-
-
-def mean_of_sums() -> Column:
-    """The aggregate `mean_stars` over rows that hold `rating_sums`; null without ratings."""
-    return F.try_divide(F.sum("star_sum"), F.sum("ratings")).alias("mean_stars")
-
-
 def scorecard(places: DataFrame, reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     """The reviews, ratings and audience of every matched place, including those without reviews."""
     totals = ["reviews", "ratings", "star_sum", "five_stars", "likes"]
@@ -69,11 +59,13 @@ def best_by_neighborhood(places: DataFrame, reviews: DataFrame, limit: int = 5,
     five-star review does not win.
     """
     sums = reviews.where(is_rated()).groupBy("place_id").agg(*rating_sums())
-    rated = materialize(places.where("matched").select("place_id", "title", "city", "neighborhood").join(sums, "place_id"))
+    matched = places.where("matched").select("place_id", "title", "city", "neighborhood")
+    rated = materialize(matched.join(sums, "place_id"))
     overall_mean = rated.agg(mean_of_sums()).scalar()
     score = (F.col("star_sum") + prior_ratings * overall_mean) / (F.col("ratings") + prior_ratings)
     scored = rated.dropna(subset=["city", "neighborhood"]).withColumn("score", score)
-    best = top_per_key(scored, ["city", "neighborhood"], [comparable("score").desc(), F.desc("ratings"), "place_id"], limit)
+    order = [comparable("score").desc(), F.desc("ratings"), "place_id"]
+    best = top_per_key(scored, ["city", "neighborhood"], order, limit)
     mean_stars = (F.col("star_sum") / F.col("ratings")).alias("mean_stars")
     return best.select("city", "neighborhood", "rank", "place_id", "title", "ratings", mean_stars, "score")
 
@@ -121,7 +113,8 @@ def rolling_rating(reviews: DataFrame) -> DataFrame:
 
 def mark_prices(reviews: DataFrame, lowest: float = 1, highest: float = 50) -> DataFrame:
     """Add `prices`: the dollar amounts in `processed` that are plausible for a meal."""
-    return reviews.withColumn("prices", F.filter(dollar_amounts("processed"), lambda price: price.between(lowest, highest)))
+    plausible = F.filter(dollar_amounts("processed"), lambda price: price.between(lowest, highest))
+    return reviews.withColumn("prices", plausible)
 
 
 def monthly_prices(places: DataFrame, marked_reviews: DataFrame) -> DataFrame:
@@ -136,7 +129,8 @@ def monthly_prices(places: DataFrame, marked_reviews: DataFrame) -> DataFrame:
     by_place = quotes.groupBy("place_id", "month", "price").agg(
         F.count("*").alias("quotes"), F.count_if(F.col("position") == 0).alias("reviews")
     )
-    located = by_place.join(places.where("matched").select("place_id", "country_code"), "place_id")
+    countries = places.where("matched").select("place_id", "country_code")
+    located = salted_join(materialize(by_place), countries, ["place_id"])
     return located.groupBy("country_code", "month").agg(
         F.sum("quotes").alias("mentions"),
         F.sum("reviews").alias("reviews"),

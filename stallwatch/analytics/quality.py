@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.geo import is_usable_location
 from stallwatch.functions.scores import rating
-from stallwatch.functions.text import digits_as_integer
+from stallwatch.functions.text import digest, digits_as_integer, has_text, translation_wrapper
 from stallwatch.functions.times import day_of, seconds_between, time_slot
 from stallwatch.functions.variants import json_type
+from stallwatch.operators.joins import salted_join
 from stallwatch.operators.ordering import collapse_runs
 from stallwatch.reviews.extract import place_visits, review_entries
+from stallwatch.reviews.matching import mark_mentions
 from stallwatch.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("title", "category_name", "address", "phone")
@@ -22,27 +24,30 @@ def change_history(documents: DataFrame) -> DataFrame:
     visits = place_visits(documents).where(F.isnotnull("place_id"))
     tracked = visits.select("place_id", "crawled_at", "crawl_id", *TRACKED_COLUMNS).distinct()
     runs = collapse_runs(tracked, ["place_id"], ["crawled_at", "crawl_id"], TRACKED_COLUMNS)
-    return runs.withColumnsRenamed({"run": "version", "start": "valid_from", "next_start": "valid_to", "rows": "documents"})
+    names = {"run": "version", "start": "valid_from", "next_start": "valid_to", "rows": "documents"}
+    return runs.withColumnsRenamed(names)
 
 
 def copy_conflicts(documents: DataFrame) -> DataFrame:
     """Reviews whose copies differ in place, stars or text, and whether the kept copy equals the newest.
 
-    Texts are compared by their SHA-256 digests, so they are not shuffled.
+    Most reviews have no conflict. A cheap aggregate finds those that do, and only their copies are counted.
     """
     entries = review_entries(documents).where(F.isnotnull("review_id"))
-    values = F.struct("place_id", "stars", F.unhex(F.sha2("text", 256)).alias("text")).alias("values")
+    values = F.struct("place_id", "stars", digest("text").alias("text")).alias("values")
     recency = F.struct("crawled_at", "crawl_id", -F.col("position")).alias("recency")
-    copies = entries.select("review_id", values, recency, "reviewer_number_of_reviews").distinct()
+    copies = materialize(entries.select("review_id", values, recency, "reviewer_number_of_reviews"))
+    disputed = copies.groupBy("review_id").agg((F.min("values") != F.max("values")).alias("differ")).where("differ")
+    disputed_copies = salted_join(copies, disputed.select("review_id"), ["review_id"], "semi").distinct()
+
     # A struct is never null, so a null value counts as a value of its own.
     variety = {"place_values": "place_id", "star_values": "stars", "text_values": "text"}
     kept = F.max_by("values", F.struct("reviewer_number_of_reviews", "recency"))
-    reviews = copies.groupBy("review_id").agg(
+    return disputed_copies.groupBy("review_id").agg(
         F.count("*").alias("copies"),
         *(F.count_distinct(F.struct(f"values.{field}")).alias(name) for name, field in variety.items()),
         (kept == F.max_by("values", "recency")).alias("kept_is_current"),
     )
-    return reviews.where(F.greatest(*variety) > 1)
 
 
 def quarantine(documents: DataFrame) -> DataFrame:
@@ -60,9 +65,9 @@ def rule_report(documents: DataFrame, failures: DataFrame) -> DataFrame:
     sizes = documents.select(F.array_size(F.array_compact("reviews")).alias("entries"))
     totals = sizes.agg(F.count("*").alias("documents"), F.coalesce(F.sum("entries"), F.lit(0)).alias("entries"))
     scopes = {**dict.fromkeys(_document_rules(), "documents"), **dict.fromkeys(_review_rules(), "entries")}
-    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(scope).alias("checked")) for rule, scope in scopes.items()))
+    rules = (F.struct(F.lit(rule).alias("rule"), F.col(scope).alias("checked")) for rule, scope in scopes.items())
     failed = failures.groupBy("rule").agg(F.count("*").alias("failed"))
-    report = totals.select(F.inline(rules)).join(failed, "rule", "left").fillna(0)
+    report = totals.select(F.inline(F.array(*rules))).join(failed, "rule", "left").fillna(0)
     return report.withColumn("failed_share", F.try_divide("failed", "checked"))
 
 
@@ -84,6 +89,31 @@ def coverage(documents: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def mark_cleanup(reviews: DataFrame) -> DataFrame:
+    """Add what `cleanup_losses` needs to know about the step from `text` to `processed`."""
+    return mark_mentions(reviews).withColumns(
+        {
+            "wrapper": F.when(has_text("text"), translation_wrapper("text")),
+            "removed": F.length("text") - F.length("processed"),
+            "emptied": (F.col("text") != "") & (F.col("processed") == ""),
+        }
+    )
+
+
+def cleanup_losses(marked_reviews: DataFrame) -> DataFrame:
+    """Per kind of translation `wrapper`, what the cleanup takes from reviews with `mark_cleanup`.
+
+    Only 'with_original' should lose anything. The other kinds show the price of the cleanup's short test.
+    """
+    wrappers = marked_reviews.where(F.isnotnull("wrapper")).groupBy("wrapper")
+    return wrappers.agg(
+        F.count("*").alias("reviews"),
+        F.sum("removed").alias("characters_removed"),
+        F.count_if("emptied").alias("emptied"),
+        F.count_if(F.col("mentions_dish") & ~F.col("cleaned_mentions_dish")).alias("mentions_lost"),
+    )
+
+
 def schema_profile(raw_documents: DataFrame) -> DataFrame:
     """Which keys the places, their locations and their reviews really have, with which JSON types."""
     an_object = "map<string, variant>"
@@ -147,7 +177,8 @@ def feed_health(poll_log: DataFrame) -> DataFrame:
 def _widen_gaps(periods: DataFrame, *keys: str) -> DataFrame:
     """Take the wait since the previous answered period into each period's longest gap."""
     previous = F.lag("last_answer").over(Window.partitionBy(*keys).orderBy("first_answer"))
-    return periods.withColumn("longest_gap_seconds", F.greatest("longest_gap_seconds", seconds_between(previous, "first_answer")))
+    wait = seconds_between(previous, "first_answer")
+    return periods.withColumn("longest_gap_seconds", F.greatest("longest_gap_seconds", wait))
 
 
 def _document_rules() -> dict[str, Column]:

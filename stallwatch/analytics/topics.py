@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.analytics.places import rating_sums
-from stallwatch.functions.scores import is_complaint, rating
+from stallwatch.analytics import impact
+from stallwatch.functions.scores import is_complaint, rating, rating_sums
 from stallwatch.functions.text import fold_name
-from stallwatch.functions.times import month_of, reading
+from stallwatch.functions.times import month_of
 from stallwatch.operators.ranking import first_per_key
 from stallwatch.reviews.topics import NO_TOPIC, label_scores
 from stallwatch.settings import EVENT_START, TOPIC_LABELS
@@ -33,15 +33,15 @@ def place_profiles(places: DataFrame, reviews: DataFrame, labels: Sequence[str]
 
 def event_impact(places: DataFrame, reviews: DataFrame, event: date = EVENT_START, topic: str = "price") -> DataFrame:
     """Each matched place's reviews, ratings and share of talk about `topic`, before and from the event."""
-    periods = {"before": F.col("published_date") < reading(event), "after": F.col("published_date") >= reading(event)}
+    periods = impact.periods(event)
     on_topic = (F.col("topic") == topic).cast("int")
     by_place = reviews.groupBy("place_id").agg(
         *(F.count_if(within).alias(f"reviews_{name}") for name, within in periods.items()),
         *(F.avg(F.when(within, rating())).alias(f"stars_{name}") for name, within in periods.items()),
         *(F.avg(F.when(within, on_topic)).alias(f"{topic}_share_{name}") for name, within in periods.items()),
     )
-    impact = places.where("matched").select("place_id").join(by_place, "place_id", "left")
-    return impact.fillna(0, ["reviews_before", "reviews_after"])
+    matched = places.where("matched").select("place_id").join(by_place, "place_id", "left")
+    return matched.fillna(0, ["reviews_before", "reviews_after"])
 
 
 def monthly_shares(places: DataFrame, reviews: DataFrame, labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
@@ -52,7 +52,7 @@ def monthly_shares(places: DataFrame, reviews: DataFrame, labels: Sequence[str]
         .agg(F.count("*").alias("reviews"), *rating_sums())
     )
 
-    def of_topic(topic: str, column: str):
+    def of_topic(topic: str, column: str) -> Column:
         return F.sum(F.when(F.col("topic") == topic, F.col(column)).otherwise(0))
 
     per_topic = (
@@ -76,11 +76,12 @@ def monthly_shares(places: DataFrame, reviews: DataFrame, labels: Sequence[str]
     return shares.select("month", "matched", "topic", "reviews", "share", previous_share, "mean_stars")
 
 
-def hand_topics(hand_labels: DataFrame, labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
-    """Each labelled review's latest valid `hand_topic`, with its `labelled_at`."""
-    cleaned = hand_labels.select("review_id", fold_name("topic").alias("hand_topic"), "labelled_at")
+def hand_topics(hand_labels: DataFrame, labels: Sequence[str] = TOPIC_LABELS, per_rater: bool = False) -> DataFrame:
+    """Each labelled review's latest valid `hand_topic` with its `labelled_at`, overall or from each rater."""
+    keys = ["review_id", "rater"] if per_rater else ["review_id"]
+    cleaned = hand_labels.select(*keys, fold_name("topic").alias("hand_topic"), "labelled_at")
     valid = cleaned.where(F.col("hand_topic").isin(*labels))
-    return first_per_key(valid, ["review_id"], [F.desc("labelled_at"), "hand_topic"])
+    return first_per_key(valid, keys, [F.desc("labelled_at"), "hand_topic"])
 
 
 def label_agreement(reviews: DataFrame) -> DataFrame:

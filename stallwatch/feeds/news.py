@@ -10,7 +10,6 @@ from stallwatch.operators.ranking import first_per_key
 from stallwatch.settings import FeedSettings, Search
 
 ARTICLE_KEY = ("source", "title", "description")
-ARTICLE_COLUMNS = ("source", "author", "title", "description", "url", "published_at", "content")
 ORIGIN_COLUMNS = ("poll_id", "polled_at", "position")
 
 
@@ -26,11 +25,13 @@ def fresh_articles(polls: DataFrame, search: Search = FeedSettings.news_search)
     return article_copies(polls).where(matches_search(join_texts("title", "description"), search))
 
 
-def stack_on_history(fresh: DataFrame, history: DataFrame) -> DataFrame:
+def stack_on_history(fresh: DataFrame, history: DataFrame | None) -> DataFrame:
     """Fresh copies and the rows of a sheet in one frame. Columns that only one side has are kept.
 
     The sheet's order is in `row_no`, or in `sheet_row` if it was published by `sheet_rows`.
     """
+    if history is None:
+        return fresh
     order = "sheet_row" if "sheet_row" in history.columns else "row_no"
     rows = history.withColumn("position", F.col(order).try_cast("bigint")).drop("sheet_row", "row_no")
     return fresh.unionByName(rows, allowMissingColumns=True)
@@ -41,11 +42,12 @@ def newest_copies(copies: DataFrame) -> DataFrame:
     return first_per_key(copies, ARTICLE_KEY, [*newest_poll_first(), "position"])
 
 
-def merged_history(polls: DataFrame, history: DataFrame, search: Search = FeedSettings.news_search) -> DataFrame:
+def merged_history(polls: DataFrame, history: DataFrame | None, search: Search = FeedSettings.news_search) -> DataFrame:
     """The history with the polls' matching articles merged in. No article is ever removed."""
     return newest_copies(stack_on_history(fresh_articles(polls, search), history)).drop(*ORIGIN_COLUMNS)
 
 
 def sheet_rows(articles: DataFrame) -> DataFrame:
     """The articles newest first by their unparsed time, numbered in `sheet_row`."""
-    return number_rows(articles, [F.desc_nulls_last("published_at"), *map(F.asc_nulls_last, ARTICLE_KEY)], "sheet_row")
+    order = [F.desc_nulls_last("published_at"), *map(F.asc_nulls_last, ARTICLE_KEY)]
+    return number_rows(articles, order, "sheet_row")

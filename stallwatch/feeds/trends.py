@@ -20,7 +20,9 @@ def newest_responses(polls: DataFrame) -> DataFrame:
 
 def response_points(responses: DataFrame) -> DataFrame:
     """One row per response and date. Of a repeated date the last point wins, without a shuffle."""
-    numbered = F.transform("points", lambda point, index: F.struct(point["trend_date"].alias("day"), index, point.alias("point")))
+    numbered = F.transform(
+        "points", lambda point, index: F.struct(point["trend_date"].alias("day"), index, point.alias("point"))
+    )
     by_day = F.col("by_day")
     last_of_day = F.filter(by_day, lambda item, index: ~item["day"].eqNullSafe(F.get(by_day, index + 1)["day"]))
     points = responses.withColumn("by_day", F.sort_array(numbered)).select("*", F.inline(last_of_day["point"]))

@@ -13,10 +13,11 @@ from stallwatch.settings import Search
 MISSING_TEXT = "None"
 
 # The wrapper around machine-translated reviews: how its header starts, how long the header is,
-# and the marker that introduces the untranslated text.
+# the marker that introduces the untranslated text, and what a whole header looks like.
 TRANSLATION_START = "(Tran"
 TRANSLATION_HEADER_LENGTH = 23
 ORIGINAL_MARKER = "\n\n(Original)"
+TRANSLATION_HEADER_PATTERN = r"\A\(Translated by [^()]*\) \z"
 
 # Two or more letters, numbers or underscores of any script. Java's \w would cover ASCII only.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -70,6 +71,22 @@ def strip_translation(text: ColumnOrName, keep_tail: bool = False) -> Column:
     return F.when(text.startswith(TRANSLATION_START), translation.otherwise(unmarked)).otherwise(text)
 
 
+def translation_wrapper(text: ColumnOrName) -> Column:
+    """What `strip_translation` meets in a text.
+
+    'untouched' does not start like a translation, and 'no_translation' only starts like one. A real
+    translation is 'with_original' or 'without_original'.
+    """
+    text = as_column(text)
+    header, body = F.left(text, F.lit(TRANSLATION_HEADER_LENGTH)), F.substr(text, F.lit(TRANSLATION_HEADER_LENGTH + 1))
+    return (
+        F.when(~text.startswith(TRANSLATION_START), "untouched")
+        .when(~header.rlike(TRANSLATION_HEADER_PATTERN), "no_translation")
+        .when(body.contains(ORIGINAL_MARKER), "with_original")
+        .when(text.isNotNull(), "without_original")
+    )
+
+
 def remove_spaces(text: ColumnOrName) -> Column:
     """The text without plain spaces; other white space stays."""
     return F.replace(text, F.lit(" "))
@@ -85,6 +102,11 @@ def join_texts(*texts: ColumnOrName) -> Column:
     return F.concat_ws(" ", *(F.coalesce(text, F.lit("")) for text in texts))
 
 
+def digest(text: ColumnOrName) -> Column:
+    """The text's SHA-256 as 32 bytes, which lets texts be compared without being shuffled."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def digits_as_integer(text: ColumnOrName) -> Column:
     """The number spelled by 1 to 18 ASCII digits between optional spaces, else null."""
     return F.regexp_extract(text, r"\A *([0-9]{1,18}) *\z", 1).try_cast("bigint")

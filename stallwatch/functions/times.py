@@ -1,6 +1,6 @@
 """Expressions over clock readings (zoneless timestamps). None depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from stallwatch.functions import ColumnOrName, as_column
 
 # yyyy-MM-ddTHH:mm:ssZ with optional milliseconds; the calendar has no year 0.
 ISO_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?Z\z"
+EPOCH = date(1970, 1, 1)
 
 
 def parse_reading(text: ColumnOrName) -> Column:
@@ -35,6 +36,17 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
+def micros_since_epoch(clock: ColumnOrName) -> Column:
+    """The microseconds from the start of 1970 to a reading."""
+    seconds = (as_column(clock) - reading(EPOCH)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def reading_from_micros(micros: Column) -> Column:
+    """The reading that many microseconds after the start of 1970."""
+    return reading(EPOCH) + micros * F.lit(timedelta(microseconds=1))
+
+
 def time_slot(clock: ColumnOrName, seconds: int) -> Column:
     """The number of the slot that holds the reading, when time is cut into slots of that length."""
     return F.floor(seconds_between(reading(date.min), clock) / seconds)

@@ -1,6 +1,6 @@
 """A week of search interest, forecast from each series' own weekly rhythm and recent level."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.feeds.trends import SERIES_KEY
@@ -30,11 +30,11 @@ def backtest_forecast(points: DataFrame, horizon: int = 7, min_points: int = 42)
         }
     ).where(F.col("length") >= min_points)
 
-    def memory(half_life: float):
+    def weight(half_life: float) -> Column:
         """The weight of a training point; null for a held-out one, which sums then skip."""
         return F.when(F.col("age") > 0, F.pow(0.5, F.col("age") / half_life))
 
-    slow, fast = memory(RHYTHM_HALF_LIFE_POINTS), memory(LEVEL_HALF_LIFE_POINTS)
+    slow, fast = weight(RHYTHM_HALF_LIFE_POINTS), weight(LEVEL_HALF_LIFE_POINTS)
     interest, usual = F.col("interest"), F.col("usual")
     rhythm = aged.withColumn("usual", F.try_divide(F.sum(slow * interest).over(weekday), F.sum(slow).over(weekday)))
     tempered = F.least(interest, LARGEST_SURPRISE * usual)
@@ -44,5 +44,5 @@ def backtest_forecast(points: DataFrame, horizon: int = 7, min_points: int = 42)
             "last_known": F.max(F.when(F.col("age") == 1, interest)).over(series),
         }
     )
-    forecast = clamp(F.coalesce(usual * F.col("level"), "last_known"), 0, 100)
-    return fitted.where(F.col("age") <= 0).select(*SERIES_KEY, "trend_date", "interest", "last_known", forecast.alias("forecast"))
+    forecast = clamp(F.coalesce(usual * F.col("level"), "last_known"), 0, 100).alias("forecast")
+    return fitted.where(F.col("age") <= 0).select(*SERIES_KEY, "trend_date", "interest", "last_known", forecast)

@@ -15,6 +15,8 @@ from stallwatch.reviews.keywords import content_words
 from stallwatch.reviews.vocabulary import TermBags, Vocabulary
 from stallwatch.sources.scratch import materialize
 
+THEMES_SCHEMA = "review_id string, theme int, weight double, leading_words string"
+
 
 def cluster_reviews(texts: DataFrame, vocabulary: Vocabulary, clusters: int = 8) -> DataFrame:
     """Each review's `cluster` by k-means over its vector at length 1, and its `distance` from the centre.
@@ -54,17 +56,17 @@ def discover_themes(
     lemmas = broadcast_if_small(lemma_forms.withColumnRenamed("form", "term"))
     words = content_words(texts, stop_words).join(lemmas, "term", "left")
     bags = materialize(words.groupBy("review_id").agg(F.collect_list(F.coalesce("lemma", "term")).alias("words")))
-    spread = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where("count > 1")
-    known = [row.word for row in spread.orderBy(F.desc("count"), "word").limit(model_words).collect()]
+    known = _widespread_words(bags, model_words)
     if not known:
-        return texts.sparkSession.createDataFrame([], "review_id string, theme int, weight double, leading_words string")
+        return texts.sparkSession.createDataFrame([], THEMES_SCHEMA)
 
     counted = CountVectorizerModel.from_vocabulary(known, "words", "features").transform(bags)
     corpus = materialize(counted.select("review_id", "features").where(F.size(F.unwrap_udt("features")["values"]) > 0))
     model = _online_lda(themes, corpus.count()).fit(corpus)
     described = sorted(model.describeTopics(leading_words).collect())
     names = F.lit([",".join(known[index] for index in row.termIndices) for row in described])
-    mixes = model.transform(corpus).select("review_id", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight"))
+    weights = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
+    mixes = model.transform(corpus).select("review_id", weights)
     return mixes.where(F.col("weight") >= min_weight).withColumn("leading_words", names[F.col("theme")])
 
 
@@ -72,16 +74,24 @@ def similar_places(texts: DataFrame, vocabulary: Vocabulary, count: int = 5) ->
     """For each place, `count` others whose reviews read most alike. A few may be near misses.
 
     A place's vector is the mean embedding of its reviews' terms, each term counting once per review.
+    Cosines ignore length, so the sum serves as well as the mean.
     """
 
     def term_sums(bags: TermBags) -> list[pa.Array]:
         return [from_matrix(bags.text_vectors * bags.sizes[:, None])]
 
     reviews = vocabulary.map_texts(texts.where(F.isnotnull("place_id")), term_sums, "vector array<double>")
-    sums = reviews.groupBy("place_id").agg(F.array(*(F.sum(F.col("vector")[axis]) for axis in range(vocabulary.width))).alias("vector"))
+    axis_sums = (F.sum(F.col("vector")[axis]) for axis in range(vocabulary.width))
+    sums = reviews.groupBy("place_id").agg(F.array(*axis_sums).alias("vector"))
     places = materialize(sums.withColumn("norm", _norm(F.col("vector")))).where("norm > 0")
-    directions = places.select(F.col("place_id").alias("id"), F.transform("vector", lambda part: part / F.col("norm")).alias("vector"))
-    return nearest_neighbours(directions, count).toDF("place_id", "rank", "similar_place_id", "similarity")
+    direction = F.transform("vector", lambda part: part / F.col("norm"))
+    neighbours = nearest_neighbours(places.select(F.col("place_id").alias("id"), direction.alias("vector")), count)
+    return neighbours.toDF("place_id", "rank", "similar_place_id", "similarity")
+
+
+def _widespread_words(bags: DataFrame, limit: int) -> list[str]:
+    spread = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    return [row.word for row in spread.where("count > 1").orderBy(F.desc("count"), "word").limit(limit).collect()]
 
 
 def _norm(vector: Column) -> Column:

@@ -33,27 +33,35 @@ class OnnxTextModel:
         options.intra_op_num_threads = 1
         self.session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options, providers)
 
-    def run(self, inputs: list, summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def run(
+        self, inputs: list[str] | list[tuple[str, str]], summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """One row of `summarise(output, mask)` per window, and the row at which each input starts."""
         groups = [[first, *first.overflowing] for first in self.tokenizer.encode_batch(inputs)]
         windows = [window for group in groups for window in group]
         # Windows of similar length share a batch, so that little work goes into padding.
         order = np.argsort([len(window) for window in windows], kind="stable")
-        rows = [summarise(*self._infer([windows[index] for index in batch])) for batch in batched(order, self.batch_size)]
+        batches = batched((windows[index] for index in order), self.batch_size)
+        rows = [summarise(*self._infer(batch)) for batch in batches]
         sizes = np.array([len(group) for group in groups])
         return np.concatenate(rows)[np.argsort(order)], np.cumsum(sizes) - sizes
 
-    def _infer(self, windows: list) -> tuple[np.ndarray, np.ndarray]:
+    def _infer(self, windows: Sequence) -> tuple[np.ndarray, np.ndarray]:
         length = max(1, len(windows[-1]))
         for window in windows:
             window.pad(length, pad_id=self.pad_id)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-        tensors = {name: np.array([getattr(window, field) for window in windows], np.int64) for name, field in fields.items()}
+        tensors = {
+            "input_ids": np.array([window.ids for window in windows], np.int64),
+            "attention_mask": np.array([window.attention_mask for window in windows], np.int64),
+            "token_type_ids": np.array([window.type_ids for window in windows], np.int64),
+        }
         outputs = self.session.run(None, {wanted.name: tensors[wanted.name] for wanted in self.session.get_inputs()})
         return outputs[0], tensors["attention_mask"]
 
 
-def onnx_entailment_classifier(folder: str, entailment_index: int = -1, hypothesis: str = HYPOTHESIS, **options) -> Classifier:
+def onnx_entailment_classifier(
+    folder: str, entailment_index: int = -1, hypothesis: str = HYPOTHESIS, **options
+) -> Classifier:
     """Zero-shot labels from an entailment model (Yin, Hay and Roth, EMNLP 2019).
 
     A label's logit is how strongly any window of the text entails the `hypothesis` about it.

@@ -5,7 +5,7 @@ People eat where their circle eats. Circles are found by label propagation betwe
 is linear in the visits: neither authors nor places are ever paired up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable
@@ -14,6 +14,7 @@ from stallwatch.operators.ordering import number_rows
 from stallwatch.operators.ranking import first_per_key, top_per_key
 from stallwatch.sources.scratch import materialize
 
+# The circle that every author also belongs to. Other circles have non-negative numbers.
 EVERYONE = -1
 PAGE_ROWS = 8
 
@@ -28,18 +29,16 @@ def recommend_places(reviews: DataFrame, count: int = 10, min_places: int = 3, i
     by_place, by_author = SaltedRows(visits, ["place_id"]), SaltedRows(visits, ["reviewer_id"])
     places = materialize(visits.groupBy("place_id").agg(F.count("*").alias("visitors")))
     circles = materialize(_circles(by_place, by_author, places, iterations))
-
-    fame = places.select("place_id", (F.col("visitors") / (F.col("visitors") + 1)).alias("fame"))
-    within = materialize(by_author.join(circles).groupBy("circle", "place_id").count())
-    favourites = salted_join(within, fame, ["place_id"]).selectExpr("circle", "place_id", "count + fame AS score")
-    lists = favourites.union(fame.select(F.lit(EVERYONE), "place_id", "fame"))
-
-    authors = visits.groupBy("reviewer_id").count().where(F.col("count") >= min_places).join(circles, "reviewer_id")
-    # The best `count` unvisited places are among a list's first `count` + visited, so this is exact.
-    wishes = authors.select(
-        "reviewer_id", (F.col("count") + count).alias("depth"), F.explode(F.array("circle", F.lit(EVERYONE))).alias("circle")
+    favourites = _favourites(by_author.join(circles), places)
+
+    # The best `count` unvisited places are among a list's first `count` + visited, so nothing is missed.
+    regulars = visits.groupBy("reviewer_id").agg(F.count("*").alias("visited")).where(F.col("visited") >= min_places)
+    requests = regulars.join(circles, "reviewer_id").select(
+        "reviewer_id",
+        (F.col("visited") + count).alias("depth"),
+        F.explode(F.array("circle", F.lit(EVERYONE))).alias("circle"),
     )
-    offers = _list_heads(lists, wishes).groupBy("reviewer_id", "place_id").agg(F.max("score").alias("score"))
+    offers = _list_heads(favourites, requests).groupBy("reviewer_id", "place_id").agg(F.max("score").alias("score"))
     unvisited = offers.join(visits, ["reviewer_id", "place_id"], "anti")
     best = top_per_key(unvisited, ["reviewer_id"], [F.desc("score"), "place_id"], count)
     return best.select("reviewer_id", "rank", "place_id", "score")
@@ -52,29 +51,44 @@ def _circles(by_place: SaltedRows, by_author: SaltedRows, places: DataFrame, ite
     So a landmark that everyone visits does not pull everyone into one circle.
     """
 
-    def elect(votes: DataFrame, voter: str) -> DataFrame:
-        tally = votes.groupBy(voter, "circle").agg(F.sum("vote").alias("votes"))
-        return first_per_key(tally, [voter], [comparable("votes").desc(), "circle"])
+    def elect(votes: DataFrame, member: str) -> DataFrame:
+        tally = votes.groupBy(member, "circle").agg(F.sum("vote").alias("votes"))
+        return first_per_key(tally, [member], [comparable("votes").desc(), "circle"])
+
+    def place_votes(elected: DataFrame) -> DataFrame:
+        return elected.select("place_id", "circle", (F.col("votes") * F.pow("visitors", -1.5)).alias("vote"))
 
     own_circle = F.shiftrightunsigned(F.xxhash64("place_id"), 1)
-    voters = places.select("place_id", own_circle.alias("circle"), F.pow("visitors", -0.5).alias("vote"))
+    voters = place_votes(places.withColumns({"circle": own_circle, "votes": F.col("visitors")}))
     for _ in range(iterations):
         authors = elect(by_place.join(voters), "reviewer_id").select("reviewer_id", "circle", F.lit(1.0).alias("vote"))
-        elected = elect(by_author.join(authors), "place_id").join(places, "place_id")
-        voters = materialize(elected.select("place_id", "circle", (F.col("votes") * F.pow("visitors", -1.5)).alias("vote")))
+        voters = materialize(place_votes(elect(by_author.join(authors), "place_id").join(places, "place_id")))
     return elect(by_place.join(voters), "reviewer_id").drop("votes")
 
 
-def _list_heads(lists: DataFrame, wishes: DataFrame) -> DataFrame:
-    """For each wish, the first `depth` places of its circle's list, fetched page by page."""
-    numbered = number_rows(lists, ["circle", F.desc("score"), "place_id"], "row")
-    spans = numbered.groupBy("circle").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    last = F.least("last", F.col("first") + F.col("depth") - 1)
-    ranges = materialize(salted_join(materialize(wishes), spans, ["circle"]).select("reviewer_id", "first", last.alias("last")))
+def _favourites(circle_visits: DataFrame, places: DataFrame) -> DataFrame:
+    """(`circle`, `place_id`, `score`): each circle's list of places, and the list of `EVERYONE`."""
+    fame = places.select("place_id", (F.col("visitors") / (F.col("visitors") + 1)).alias("fame"))
+    counts = materialize(circle_visits.groupBy("circle", "place_id").count())
+    lists = salted_join(counts, fame, ["place_id"]).selectExpr("circle", "place_id", "count + fame AS score")
+    return lists.union(fame.select(F.lit(EVERYONE), "place_id", "fame"))
 
-    def page_of(row: str):
+
+def _list_heads(lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the first `depth` places of its circle's list.
+
+    A join on the circle would pair every author with the whole list. So all lists are numbered
+    through, and each request joins only the pages of rows that it needs.
+    """
+
+    def page_of(row: str) -> Column:
         return F.floor(F.col(row) / PAGE_ROWS)
 
-    requests = ranges.withColumn("page", F.explode(F.sequence(page_of("first"), page_of("last"))))
-    fetched = salted_join(requests, numbered.withColumn("page", page_of("row")), ["page"])
+    numbered = number_rows(lists, ["circle", F.desc("score"), "place_id"], "row")
+    spans = numbered.groupBy("circle").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    last_needed = F.least("last", F.col("first") + F.col("depth") - 1)
+    located = salted_join(materialize(requests), spans, ["circle"])
+    ranges = materialize(located.select("reviewer_id", "first", last_needed.alias("last")))
+    pages = ranges.withColumn("page", F.explode(F.sequence(page_of("first"), page_of("last"))))
+    fetched = salted_join(pages, numbered.withColumn("page", page_of("row")), ["page"])
     return fetched.where(F.col("row").between(F.col("first"), F.col("last")))

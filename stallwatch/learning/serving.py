@@ -69,7 +69,11 @@ def model_extractor(models: KeywordModels, stop_words: DataFrame, top_n: int = 5
     return extract
 
 
-def _served(load_model: Callable, answer: Callable[[Callable, list[str]], pa.Array], result_type: str) -> Callable[[str], Column]:
+def _served(
+    load_model: Callable[[], Callable], answer: Callable[[Callable, list[str]], pa.Array], result_type: str
+) -> Callable[[str], Column]:
+    """A column function that loads the model once per task and has it `answer` each batch of texts."""
+
     @F.arrow_udf(result_type)
     def serve(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -25,7 +25,8 @@ def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
     topics = sorted(row.hand_topic for row in labelled.select("hand_topic").distinct().collect())
     if not topics:
         return None
-    examples = _with_words(labelled).select("words", (F.array_position(F.lit(topics), F.col("hand_topic")) - 1).alias("label"))
+    label = F.array_position(F.lit(topics), F.col("hand_topic")) - 1
+    examples = _with_words(labelled).select("words", label.alias("label"))
     regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
     return Pipeline(stages=[_word_features(), regression, naming]).fit(examples)
@@ -47,7 +48,8 @@ def classify_topics(texts: DataFrame, hand_topics: DataFrame, test_from: date, m
     """
     labelled_at = F.col("labelled_at")
     split = F.when(labelled_at.isNull(), "unlabelled").when(labelled_at < reading(test_from), "train").otherwise("test")
-    reviews = materialize(texts.join(hand_topics, "review_id", "left").select("review_id", split.alias("split"), "hand_topic", "processed"))
+    labelled = texts.join(hand_topics, "review_id", "left")
+    reviews = materialize(labelled.select("review_id", split.alias("split"), "hand_topic", "processed"))
     model = train_topic_model(reviews.where(F.col("split") == "train"))
     if model is not None:
         model.save(model_folder)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import tokens
-from stallwatch.operators.joins import broadcast_if_small
-from stallwatch.operators.matrices import from_matrix, unit_rows
+from stallwatch.operators.matrices import from_matrix, list_owners, unit_rows
 from stallwatch.sources.scratch import materialize
 
 CONTEXT_SMOOTHING = 0.75
@@ -35,35 +34,38 @@ def train_term_vectors(
     """
     sentences = materialize(texts.select(tokens("processed").alias("words")))
     placed = sentences.select("words", F.posexplode("words").alias("position", "term"))
-    counted = placed.groupBy("term").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_occurrences)
-    terms = materialize(counted.join(broadcast_if_small(stop_words), "term", "anti"))
+    counted = placed.groupBy("term").agg(F.count("*").alias("occurrences"))
+    terms = materialize(counted.where(F.col("occurrences") >= min_occurrences).join(stop_words, "term", "anti"))
 
     common = terms.orderBy(F.desc("occurrences"), "term").limit(contexts).toArrow()
     chance = common["occurrences"].to_numpy() ** CONTEXT_SMOOTHING
     chance = chance / chance.sum()
-    numbered = texts.sparkSession.createDataFrame(pa.table({"term": common["term"], "context": np.arange(len(common))}))
-
-    first = F.greatest(F.col("position") - reach, F.lit(0))
-    near = F.concat(F.slice("words", first + 1, F.col("position") - first), F.slice("words", F.col("position") + 2, reach))
-    meetings = placed.join(F.broadcast(numbered), "term").select("context", F.explode(near).alias("term"))
-    company = meetings.groupBy("term", "context").count().groupBy("term").agg(F.collect_list(F.struct("context", "count")).alias("company"))
-    described = materialize(terms.join(company, "term", "left"))
-
+    described = materialize(terms.join(_context_counts(placed, common["term"], reach), "term", "left"))
     axes = _principal_axes(described, chance, width)
 
     @F.arrow_udf("array<double>")
-    def embed(companies: pa.Array) -> pa.Array:
-        return from_matrix(unit_rows(_associations(companies, chance) @ axes))
+    def embed(context_counts: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(_associations(context_counts, chance) @ axes))
+
+    return described.select("term", "occurrences", embed("contexts").alias("embedding"))
+
 
-    return described.select("term", "occurrences", embed("company").alias("embedding"))
+def _context_counts(placed: DataFrame, context_words: pa.ChunkedArray, reach: int) -> DataFrame:
+    """Per `term`, the list `contexts` of how often it stands near each of the few context words."""
+    numbers = pa.table({"term": context_words, "context": np.arange(len(context_words))})
+    at_context = placed.join(F.broadcast(placed.sparkSession.createDataFrame(numbers)), "term")
+    position = F.col("position")
+    first = F.greatest(position - reach, F.lit(0))
+    near = F.concat(F.slice("words", first + 1, position - first), F.slice("words", position + 2, reach))
+    counts = at_context.select(F.explode(near).alias("term"), "context").groupBy("term", "context").count()
+    return counts.groupBy("term").agg(F.collect_list(F.struct("context", "count")).alias("contexts"))
 
 
-def _associations(companies: pa.ListArray, chance: np.ndarray) -> np.ndarray:
+def _associations(context_counts: pa.ListArray, chance: np.ndarray) -> np.ndarray:
     """Each term's positive pointwise mutual information with every context, scaled to length 1."""
-    meetings = companies.flatten()
-    owners = np.repeat(np.arange(len(companies)), companies.value_lengths().fill_null(0).to_numpy())
-    counts = np.zeros((len(companies), len(chance)))
-    counts[owners, meetings.field("context").to_numpy()] = meetings.field("count").to_numpy()
+    cells = context_counts.flatten()
+    counts = np.zeros((len(context_counts), len(chance)))
+    counts[list_owners(context_counts), cells.field("context").to_numpy()] = cells.field("count").to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return unit_rows(np.log(np.maximum(shares / chance, 1)))
 
@@ -75,12 +77,12 @@ def _principal_axes(described: DataFrame, chance: np.ndarray, width: int) -> np.
     def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((size, size))
         for batch in batches:
-            rows = _associations(batch["company"], chance)
+            rows = _associations(batch["contexts"], chance)
             gram += rows.T @ rows
         cells = np.flatnonzero(np.tril(gram))
         yield pa.record_batch({"cell": cells, "value": gram.flat[cells]})
 
-    partials = described.select("company").mapInArrow(partial_grams, "cell bigint, value double")
+    partials = described.select("contexts").mapInArrow(partial_grams, "cell bigint, value double")
     sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     gram = np.zeros((size, size))
     gram.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()

@@ -7,14 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_BROADCAST_ROW = 48
 MIN_ROWS_PER_SHARD = 20_000
 KEY_SAMPLE_SHARE = 0.05
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, stored lookup table and mark it for broadcast if it fits; else it is shuffled."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored lookup table and mark it for broadcast if it fits; else it is shuffled."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_BROADCAST_ROW
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if size <= max_bytes else frame
 
 
 class SaltedRows:
@@ -23,7 +26,7 @@ class SaltedRows:
     A key is hot if it has more rows than an even share of one shuffle partition. So there are at
     most as many hot keys as partitions, and their list is safe to collect and broadcast. A sample
     finds them; it decides only where rows go, never which rows are joined. `rows` is read twice,
-    so it should be stored, and its rows should differ from each other.
+    so it should be stored. A row's shard is a hash of its values, so retried tasks agree on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -63,12 +66,16 @@ def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
 
 
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """(`_key`, `_shards`): the hash of each hot key, and enough shards to halve a fair share."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = MIN_ROWS_PER_SHARD * KEY_SAMPLE_SHARE
+    smallest_shard = MIN_ROWS_PER_SHARD * KEY_SAMPLE_SHARE
     sample = rows.sample(KEY_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("_key"))
-    heaviest = sample.rollup("_key").count().where(F.col("count") > least).orderBy(F.desc("count"))
+    # The rollup adds the sample's total, under the null key, to the counts of the heaviest keys.
+    heaviest = sample.rollup("_key").count().where(F.col("count") > smallest_shard).orderBy(F.desc("count"))
     counts = dict(heaviest.limit(partitions + 1).collect())
-    per_shard = max(least, counts.pop(None, 0) / partitions)
-    shards = {key: math.ceil(2 * count / per_shard) for key, count in counts.items() if count > per_shard}
-    return spark.createDataFrame(pa.table({"_key": list(shards), "_shards": list(shards.values())})) if shards else None
+    fair_share = max(smallest_shard, counts.pop(None, 0) / partitions)
+    shards = {key: math.ceil(2 * count / fair_share) for key, count in counts.items() if count > fair_share}
+    if not shards:
+        return None
+    return spark.createDataFrame(pa.table({"_key": list(shards), "_shards": list(shards.values())}))

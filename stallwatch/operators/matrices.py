@@ -16,6 +16,16 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
+def list_sizes(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list, 0 for a null."""
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def list_owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list that it came from."""
+    return np.repeat(np.arange(len(lists)), list_sizes(lists))
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

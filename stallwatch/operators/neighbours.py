@@ -7,13 +7,13 @@ measured: a sample's exact neighbours are found, and enough cells are probed to
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable
@@ -22,12 +22,30 @@ from stallwatch.operators.matrices import from_matrix, row_dots, to_matrix
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.sources.scratch import materialize
 
+# Bounds the centres and the per-cell counts, which are collected and broadcast.
 MAX_CELLS = 2**15
 TRAINING_ROWS_PER_CELL = 64
 CALIBRATION_ROWS = 256
 BLOCK_ROWS = 2**14
 SCORES_PER_STEP = 2**22
-MATCH_SCHEMA = "seeker string, other string, similarity double"
+MATCH_SCHEMA = "query string, other string, similarity double, cell bigint"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Cell numbers in ascending order, and the centre of each."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+
+    def closeness(self, vectors: np.ndarray) -> np.ndarray:
+        """A score that orders the cells as the distance of their centres from each vector does."""
+        return vectors @ self.centres.T - row_dots(self.centres, self.centres) / 2
+
+    def closest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The numbers of the `count` cells closest to each vector."""
+        steps = _in_steps(vectors, len(self.numbers))
+        return self.numbers[np.concatenate([_largest(self.closeness(rows), count) for rows in steps])]
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -36,111 +54,126 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_r
     Similarities are true cosines, and about the share `recall` of the rows are among the true `k`
     nearest. Ties go to the smallest id.
     """
-    named = materialize(vectors.select("id", "vector", F.sha2(F.col("vector").cast("string"), 256).alias("seeker")))
-    # Equal vectors search once. Only their k + 1 smallest ids can ever be anyone's answer.
-    members = materialize(top_per_key(named, ["seeker"], ["id"], k + 1))
-    matches = _search(members, k + 1, recall, block_rows)
-    best = top_per_key(matches, ["seeker"], _best_first(), k + 1).drop("rank")
-    others = salted_join(named.drop("vector"), best, ["seeker"]).where(F.col("id") != F.col("other"))
+    # Equal vectors make one query, and only their k + 1 smallest ids can ever be anyone's answer.
+    named = materialize(vectors.select("id", "vector", F.sha2(F.col("vector").cast("string"), 256).alias("query")))
+    candidates = materialize(top_per_key(named, ["query"], ["id"], k + 1))
+    matches = _search(candidates, k + 1, recall, block_rows).drop("cell")
+    best = top_per_key(matches, ["query"], _best_first(), k + 1).drop("rank")
+    others = salted_join(named.drop("vector"), best, ["query"]).where(F.col("id") != F.col("other"))
     return top_per_key(others, ["id"], _best_first(), k).select("id", "rank", "other", "similarity")
 
 
-def _best_first() -> list:
-    return [comparable("similarity").desc(), "other"]
-
-
-def _search(members: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
-    spark, total = members.sparkSession, members.count()
+def _search(candidates: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
+    """Each distinct vector's `k` best matches in every cell that it probes."""
+    spark, total = candidates.sparkSession, candidates.count()
     if total == 0:
         return spark.createDataFrame([], MATCH_SCHEMA)
-    seekers = members.where("rank = 1").select("seeker", "vector")
-    centres = _train_centres(members, total)
-    home = _closest_cells(spark.sparkContext.broadcast(centres), np.arange(len(centres)), 1)[0]
-    housed = materialize(members.select("id", "vector", home.alias("cell")))
-
-    # Only inhabited cells are probed, and at least k of them, so every seeker meets k members.
-    sizes = housed.groupBy("cell").count().toArrow()
-    inhabited = np.sort(sizes["cell"].to_numpy())
-    probes = max(k, _probes_needed(seekers, housed, centres[inhabited], inhabited, k, recall))
-    visited = _closest_cells(spark.sparkContext.broadcast(centres[inhabited]), inhabited, probes)
-
-    # A large cell is cut into shards of members and groups of seekers, so that no task holds too many.
-    def pieces(rows):
-        return F.ceil(rows / block_rows)
-
-    def lot(column: str, count: str):
-        return F.pmod(F.xxhash64(column), F.col(count))
-
-    def each(count: str):
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    routed = materialize(seekers.withColumn("cells", visited)).select("seeker", "vector", F.explode("cells").alias("cell"))
-    layout = F.broadcast(
-        routed.groupBy("cell")
-        .agg(pieces(F.count("*")).alias("groups"))
-        .join(spark.createDataFrame(sizes).select("cell", pieces(F.col("count")).alias("shards")), "cell")
-    )
-    asking = routed.join(layout, "cell").select("cell", "seeker", "vector", lot("seeker", "groups").alias("group"), each("shards").alias("shard"))
-    offered = housed.join(layout, "cell").select("cell", "id", "vector", lot("id", "shards").alias("shard"), each("groups").alias("group"))
+    trained = _train_cells(candidates, total)
+    indexed = materialize(candidates.select("id", "vector", _closest_cells(spark, trained, 1)[0].alias("cell")))
+
+    # Only cells that hold something are probed, and at least k of them, so every query meets k candidates.
+    sizes = indexed.groupBy("cell").count().toArrow().sort_by("cell")
+    filled = sizes["cell"].to_numpy()
+    cells = Cells(filled, trained.centres[filled])
+    queries = candidates.where("rank = 1").select("query", "vector")
+    probes = max(k, _probes_needed(queries, indexed, cells, k, recall))
+    routed = materialize(queries.withColumn("cells", _closest_cells(spark, cells, probes)))
+    probing = routed.select("query", "vector", F.explode("cells").alias("cell"))
+    return _compare_in_blocks(probing, indexed, spark.createDataFrame(sizes), k, block_rows)
+
+
+def _compare_in_blocks(probing: DataFrame, indexed: DataFrame, sizes: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Match queries and candidates cell by cell.
+
+    A crowded cell is cut into groups of queries and shards of candidates, and a task compares one
+    group with one shard. So it never holds much more than `block_rows` of either.
+    """
+
+    def one_of(pieces: str, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(pieces))
+
+    def each_of(pieces: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _best_matches(left, right, k).drop_columns("cell")
+    def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _best_matches(queries, candidates, k)
 
-    block = ["cell", "shard", "group"]
-    return asking.groupBy(*block).cogroup(offered.groupBy(*block)).applyInArrow(compare, MATCH_SCHEMA)
+    pieces = F.ceil(F.col("count") / block_rows)
+    groups = probing.groupBy("cell").count().select("cell", pieces.alias("groups"))
+    layout = F.broadcast(groups.join(sizes.select("cell", pieces.alias("shards")), "cell"))
+    queries = probing.join(layout, "cell").select(
+        "cell", "query", "vector", one_of("groups", "query").alias("group"), each_of("shards").alias("shard")
+    )
+    candidates = indexed.join(layout, "cell").select(
+        "cell", "id", "vector", each_of("groups").alias("group"), one_of("shards", "id").alias("shard")
+    )
+    block = ["cell", "group", "shard"]
+    return queries.groupBy(*block).cogroup(candidates.groupBy(*block)).applyInArrow(compare, MATCH_SCHEMA)
 
 
-def _train_centres(members: DataFrame, total: int) -> np.ndarray:
-    cells = min(MAX_CELLS, max(2, math.isqrt(total)))
-    sample = members.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / total), seed=0)
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(sample.select(array_to_vector("vector").alias("features")))
-    return np.array(model.clusterCenters())
+def _train_cells(candidates: DataFrame, total: int) -> Cells:
+    count = min(MAX_CELLS, max(2, math.isqrt(total)))
+    sample = candidates.sample(min(1.0, count * TRAINING_ROWS_PER_CELL / total), seed=0)
+    features = sample.select(array_to_vector("vector").alias("features"))
+    centres = np.array(KMeans(k=count, initMode="random", maxIter=4, seed=0).fit(features).clusterCenters())
+    return Cells(np.arange(len(centres)), centres)
 
 
-def _probes_needed(seekers: DataFrame, housed: DataFrame, centres: np.ndarray, cells: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a sample of seekers must visit to meet the share `recall` of their true neighbours."""
-    sample = seekers.orderBy("seeker").limit(CALIBRATION_ROWS).toArrow()
+def _probes_needed(queries: DataFrame, indexed: DataFrame, cells: Cells, k: int, recall: float) -> int:
+    """How many cells a sample of queries must probe to meet the share `recall` of their true neighbours."""
+    sample = queries.orderBy("query").limit(CALIBRATION_ROWS).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best_matches(sample, pa.table(batch), k).to_batches()
 
-    matches = housed.mapInArrow(scan, f"{MATCH_SCHEMA}, cell bigint")
-    truth = top_per_key(matches, ["seeker"], _best_first(), k).where("rank > 1").select("seeker", "cell").collect()
-    closeness = dict(zip(sample["seeker"].to_pylist(), _cell_closeness(to_matrix(sample["vector"]), centres)))
-    visits = [np.sum(closeness[seeker] >= closeness[seeker][np.searchsorted(cells, cell)]) for seeker, cell in truth]
-    return math.ceil(np.quantile(visits or [1], recall))
-
+    exact = top_per_key(indexed.mapInArrow(scan, MATCH_SCHEMA), ["query"], _best_first(), k)
+    closeness = dict(zip(sample["query"].to_pylist(), cells.closeness(to_matrix(sample["vector"]))))
+    probes = [
+        np.sum(closeness[query] >= closeness[query][np.searchsorted(cells.numbers, cell)])
+        for query, cell in exact.where("rank > 1").select("query", "cell").collect()
+    ]
+    return math.ceil(np.quantile(probes or [1], recall))
 
-def _cell_closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A score that orders the centres as their Euclidean distance from each vector does."""
-    return vectors @ centres.T - row_dots(centres, centres) / 2
 
-
-def _closest_cells(centres: Broadcast, cells: np.ndarray, count: int):
-    count = min(count, len(cells))
+def _closest_cells(spark: SparkSession, cells: Cells, count: int) -> Column:
+    shared = spark.sparkContext.broadcast((cells.numbers, cells.centres))
 
     @F.arrow_udf("array<bigint>")
     def closest(vectors: pa.Array) -> pa.Array:
-        steps = _in_steps(to_matrix(vectors), len(cells))
-        best = [np.argpartition(-_cell_closeness(rows, centres.value), count - 1)[:, :count] for rows in steps]
-        return from_matrix(cells[np.concatenate(best)])
+        return from_matrix(Cells(*shared.value).closest(to_matrix(vectors), count))
 
     return closest("vector")
 
 
-def _best_matches(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each seeker's `k` most similar members, by one matrix product per step."""
-    k = min(k, len(members))
+def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` most similar candidates, by one matrix product per step."""
+    k = min(k, len(candidates))
     chosen, similarity = np.empty(0, dtype=np.int64), np.empty(0)
-    if len(seekers) and k:
-        asking, offered = to_matrix(seekers["vector"]), to_matrix(members["vector"])
-        best = [np.argpartition(-(rows @ offered.T), k - 1)[:, :k] for rows in _in_steps(asking, len(offered))]
-        chosen = np.concatenate(best).ravel()
-        similarity = np.clip(row_dots(np.repeat(asking, k, axis=0), offered[chosen]), -1, 1)
-    seeker = seekers["seeker"].take(np.repeat(np.arange(len(seekers)), k))
-    return pa.table({"seeker": seeker, "other": members["id"].take(chosen), "similarity": similarity, "cell": members["cell"].take(chosen)})
+    if len(queries) and k:
+        left, right = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+        chosen = np.concatenate([_largest(rows @ right.T, k) for rows in _in_steps(left, len(right))]).ravel()
+        similarity = np.clip(row_dots(np.repeat(left, k, axis=0), right[chosen]), -1, 1)
+    return pa.table(
+        {
+            "query": queries["query"].take(np.repeat(np.arange(len(queries)), k)),
+            "other": candidates["id"].take(chosen),
+            "similarity": similarity,
+            "cell": candidates["cell"].take(chosen),
+        }
+    )
+
+
+def _best_first() -> list[Column]:
+    return [comparable("similarity").desc(), F.asc("other")]
+
+
+def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's `count` largest scores, or all if there are fewer."""
+    count = min(count, scores.shape[1])
+    return np.argpartition(-scores, count - 1)[:, :count]
 
 
 def _in_steps(rows: np.ndarray, partners: int) -> list[np.ndarray]:
+    """The rows in pieces whose scores against all partners take a bounded amount of memory."""
     return np.array_split(rows, math.ceil(len(rows) * partners / SCORES_PER_STEP))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.geo import arc_length, chord_length
-from stallwatch.operators.joins import SaltedRows, salted_join
+from stallwatch.operators.joins import SaltedRows
 from stallwatch.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -40,29 +40,36 @@ def sites_within(sites: DataFrame, metres: float, nearest: bool = False, crowd:
     """
     reach = chord_length(metres)
     side = 2 * reach * (1 + 1e-9)
-    corners = ([F.col(axis) + sign * reach for axis, sign in zip(AXES, signs)] for signs in product((-1, 1), repeat=3))
-    touched = F.array_distinct(F.array(*(cube_of(side, corner) for corner in corners)))
-    probes = sites.select("site", *AXES, F.lit(False).alias("counted"), F.explode(touched).alias("cube"))
+    probes = _first_probes(sites, reach, side)
     members, found = sites, []
     while True:
         members = members.withColumn("cube", cube_of(side))
         crowds = materialize(_crowded_cubes(members, side, crowd))
-        seekers = SaltedRows(probes, ["cube"])
+        salted_probes = SaltedRows(probes, ["cube"])
         if crowds.isEmpty():
-            found.append(_meet_each(seekers, members, reach))
+            found.append(_meet_each(salted_probes, members, reach))
             break
-        residents = SaltedRows(members, ["cube"])
-        found.append(_meet_each(seekers, residents.join(crowds.select("cube"), "anti"), reach))
-        facing = materialize(_face_crowds(seekers, crowds, reach))
+        salted_members = SaltedRows(members, ["cube"])
+        found.append(_meet_each(salted_probes, salted_members.join(crowds.select("cube"), "anti"), reach))
+        facing = materialize(_face_crowds(salted_probes, crowds, reach))
         found.append(facing.where("whole").select("site", "other", _distance().alias("chord"), "weight"))
         probes = _descend(facing, nearest)
-        members = materialize(residents.join(crowds.select("cube"), "semi").drop("cube"))
+        members = materialize(salted_members.join(crowds.select("cube"), "semi").drop("cube"))
         side /= 2
     pairs = reduce(DataFrame.unionByName, found)
-    return pairs.select("site", F.col("other.site").alias("other"), "weight", arc_length(F.col("chord")).alias("metres"))
+    distance = arc_length(F.col("chord")).alias("metres")
+    return pairs.select("site", F.col("other.site").alias("other"), "weight", distance)
+
+
+def _first_probes(sites: DataFrame, reach: float, side: float) -> DataFrame:
+    """Each site with every `cube` in its reach, of which there are at most eight."""
+    corners = ([F.col(axis) + sign * reach for axis, sign in zip(AXES, signs)] for signs in product((-1, 1), repeat=3))
+    touched = F.array_distinct(F.array(*(cube_of(side, corner) for corner in corners)))
+    return sites.select("site", *AXES, F.lit(False).alias("counted"), F.explode(touched).alias("cube"))
 
 
 def _crowded_cubes(members: DataFrame, side: float, crowd: int) -> DataFrame:
+    """The cubes of more than `crowd` sites, with their bounding box, smallest site and filled eighths."""
     cubes = members.groupBy("cube").agg(
         F.count("*").alias("sites"),
         F.sum("weight").alias("weight"),
@@ -75,9 +82,10 @@ def _crowded_cubes(members: DataFrame, side: float, crowd: int) -> DataFrame:
 
 
 def _meet_each(probes: SaltedRows, members: DataFrame, reach: float) -> DataFrame:
+    """Each probe with the sites of its cube that are in reach. None of these cubes is crowded."""
     pairs = probes.join(members.select("cube", "weight", F.struct("site", *AXES).alias("other")))
-    weight = F.when(F.col("counted"), 0).otherwise(F.col("weight"))
-    return pairs.select("site", "other", _distance().alias("chord"), weight.alias("weight")).where(F.col("chord") <= reach)
+    weight = F.when(F.col("counted"), 0).otherwise(F.col("weight")).alias("weight")
+    return pairs.select("site", "other", _distance().alias("chord"), weight).where(F.col("chord") <= reach)
 
 
 def _face_crowds(probes: SaltedRows, crowds: DataFrame, reach: float) -> DataFrame:

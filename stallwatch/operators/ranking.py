@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions import ColumnOrName
 
+# Up to this limit, Spark cuts each key's rows in every map task before it shuffles them.
+MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str = "rank"
 ) -> DataFrame:
     """Each key's first `limit` rows in `order`, numbered from 1 in the column `rank`.
 
-    Spark applies the limit (of up to 1,000) in every map task before it shuffles. However many rows
-    a key has, its reducer therefore receives at most `limit` from each task. Null keys form a group.
+    However many rows a key has, the task that ranks it receives at most `limit` from each other
+    task. Spark sees to that for limits of up to 1,000 (a partial WindowGroupLimit in the plan); a
+    larger limit is first applied to salted shards of the key. Null keys form a group.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return frame.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+
+    def cut(rows: DataFrame, *group: ColumnOrName) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return numbered.where(F.col(rank) <= limit)
+
+    settings = frame.sparkSession.conf
+    if limit > int(settings.get(MAP_SIDE_LIMIT_SETTING)):
+        shards = int(settings.get("spark.sql.shuffle.partitions"))
+        frame = cut(frame, *keys, F.pmod(F.xxhash64(*frame.columns), F.lit(shards)))
+    return cut(frame, *keys)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallwatch.feeds import news, trends, videos
 from stallwatch.settings import FeedSettings
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
-from stallwatch.sources.sheets import Sheet
+from stallwatch.sources.sheets import Sheet, read_exported_sheet
 
 TRENDS_SCHEMA = "trend_date string, interest int, is_partial boolean, country string"
 
@@ -41,9 +41,15 @@ class Dashboard:
         rows = trends.interest_by_country(TRENDS.read(self.spark, landing), self.settings)
         self.trends.replace(rows.sortWithinPartitions("country", "trend_date"))
 
+    def import_news(self, exported_sheet: str) -> None:
+        """Start the news history from a CSV file with a header, whatever other columns it has."""
+        if self.news.exists():
+            raise FileExistsError(f"{self.news.path} already holds a news history")
+        self.news.replace(read_exported_sheet(self.spark, exported_sheet))
+
     def publish_news(self, landing: str) -> None:
         """Merge the landed articles into the news sheet, which is its own history."""
-        history = self.news.read() if self.news.exists() else self.spark.range(0).toDF("row_no")
+        history = self.news.read() if self.news.exists() else None
         merged = news.merged_history(NEWS.read(self.spark, landing), history, self.settings.news_search)
         self.news.replace(news.sheet_rows(merged))
 
@@ -62,7 +68,11 @@ class Dashboard:
 
     def status(self) -> DataFrame:
         """One row per published feed sheet: its size, its greatest date and the stamp."""
-        sheets = (("trends", self.trends, "trend_date"), ("news", self.news, "published_at"), ("videos", self.videos, "published_at"))
+        sheets = (
+            ("trends", self.trends, "trend_date"),
+            ("news", self.news, "published_at"),
+            ("videos", self.videos, "published_at"),
+        )
         trend_row, news_row, video_row = (
             sheet.read().agg(
                 F.lit(index).alias("sheet_index"),

@@ -14,17 +14,22 @@ from stallwatch.reviews.cleaning import clean_text, review_texts
 from stallwatch.reviews.documents import typed_documents
 from stallwatch.reviews.keywords import Extractor, keyword_rows
 from stallwatch.reviews.topics import Scorer, rank_topics
+from stallwatch.session import preferred_settings
 from stallwatch.sources import crawl
-from stallwatch.sources.scratch import materialize
+from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.scratch import materialize, scratch_scope
 
 
 def merge_delivery(tables: ReviewTables, crawl_folder: str, scorer: Scorer, extractor: Extractor) -> None:
     """Bring every typed and derived table up to date with the files in the folder."""
-    documents = receive(tables, crawl.read_folder(tables.spark, crawl_folder))
-    merge_reviewers(tables, documents)
-    merge_reviews(tables, documents)
-    merge_places(tables, documents)
-    refresh_texts(tables, extractor, scorer)
+    spark = tables.spark
+    with scratch_scope(spark):
+        with preferred_settings(spark, small_file_settings(spark)):
+            documents = receive(tables, crawl.read_folder(spark, crawl_folder))
+        merge_reviewers(tables, documents)
+        merge_reviews(tables, documents)
+        merge_places(tables, documents)
+        refresh_texts(tables, extractor, scorer)
 
 
 def receive(tables: ReviewTables, loaded_files: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def refresh_texts(tables: ReviewTables, extractor: Extractor, scorer: Scorer | N
     Returns the ids of those reviews. review_processed is the record of which texts have been dealt
     with, so it is replaced last.
     """
-    current = clean_text(tables.review.read())
+    current = clean_text(tables.review.read(), tables.settings.keep_tail)
     changed = materialize(merge.changed_texts(tables.processed.read(), current))
     texts = review_texts(current).join(changed, "review_id", "semi")
     renewals = [(tables.keywords, keyword_rows(extractor(texts)))]

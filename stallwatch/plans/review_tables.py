@@ -21,9 +21,11 @@ from stallwatch.reviews.documents import typed_documents
 from stallwatch.reviews.keywords import Extractor, keyword_rows
 from stallwatch.reviews.matching import flag_places, mark_mentions
 from stallwatch.reviews.topics import Scorer, rank_topics
+from stallwatch.session import preferred_settings
 from stallwatch.settings import ReviewSettings
 from stallwatch.sources import crawl
-from stallwatch.sources.scratch import materialize
+from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.scratch import materialize, scratch_scope
 from stallwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -78,19 +80,18 @@ class ReviewTables:
 
     def load(self, crawl_folder: str, reset: bool = True) -> None:
         """Load a folder of crawled files into the raw table; without `reset`, in addition to its rows."""
-        loaded = crawl.read_folder(self.spark, crawl_folder)
-        if reset:
-            self.raw.replace(loaded)
-        else:
-            self.raw.append(loaded)
+        store = self.raw.replace if reset else self.raw.append
+        with preferred_settings(self.spark, small_file_settings(self.spark)):
+            store(crawl.read_folder(self.spark, crawl_folder))
         report_skipped_files(self.raw)
 
     def normalize(self) -> None:
-        """Replace the place, reviewer and review tables with what the raw table holds."""
-        documents = materialize(typed_documents(crawl.documents(self.raw.read())))
-        self.extract_places(documents)
-        self.extract_reviewers(documents)
-        self.extract_reviews(documents)
+        """Replace the place, reviewer and review tables with what the raw table holds, parsing it once."""
+        with scratch_scope(self.spark):
+            documents = materialize(typed_documents(crawl.documents(self.raw.read())))
+            self.extract_places(documents)
+            self.extract_reviewers(documents)
+            self.extract_reviews(documents)
 
     def extract_places(self, documents: DataFrame) -> None:
         """Replace the place table with the current places of typed documents."""
@@ -112,7 +113,7 @@ class ReviewTables:
 
     def clean(self) -> None:
         """Replace review_processed with the cleaned reviews."""
-        self.processed.replace(process_reviews(self.review.read(), self.settings.zone))
+        self.processed.replace(process_reviews(self.review.read(), self.settings.zone, self.settings.keep_tail))
 
     def score_topics(self, scorer: Scorer) -> None:
         """Replace review_topics with the ranked labels of every cleaned text."""

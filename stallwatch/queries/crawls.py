@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.analytics import quality
-from stallwatch.operators.joins import salted_join
+from stallwatch.analytics import overview, quality
 from stallwatch.plans import delivery
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews.documents import flat_entries, typed_documents
@@ -15,24 +14,16 @@ def review_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every table from the crawl files, and show each review with what all of them say about it."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
-    tables.rebuild(inputs.replay_crawl().folder, inputs.scorer(), inputs.extractor())
-
-    reviews = tables.processed.read().where(F.isnotnull("review_id"))
-    reviews = salted_join(reviews, tables.place.read().select("place_id", "matched"), ["place_id"], "left")
-    reviews = salted_join(reviews, tables.reviewer.read(), ["reviewer_id"], "left")
-    top_topics = tables.topics.read().where("rank = 1").selectExpr("review_id", "label AS top_label", "score AS top_score")
-    keywords = tables.keywords.read().dropna().groupBy("review_id").agg(
-        F.array_join(F.sort_array(F.collect_list("keyword")), ",").alias("keywords")
-    )
-    described = reviews.select("review_id", "place_id", "reviewer_id", "published_date", "processed", "matched", "reviewer_number_of_reviews")
-    return described.join(top_topics, "review_id", "left").join(keywords, "review_id", "left")
+    tables.rebuild(inputs.land_crawl(), inputs.scorer(), inputs.extractor())
+    stored = (tables.processed, tables.place, tables.reviewer, tables.topics, tables.keywords)
+    return overview.review_overview(*(table.read() for table in stored))
 
 
 def crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the crawl files into the raw table, and list each stored document's place and review count."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
-    tables.load(inputs.replay_crawl().folder)
+    tables.load(inputs.land_crawl())
     return crawl.outline(crawl.documents(tables.raw.read()))
 
 
@@ -45,21 +36,9 @@ def raw_table_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored raw table into places, reviewers and reviews, and show the places with review counts."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
-    tables.raw.replace(crawl.load_bodies(inputs.table("crawl_files")))
+    tables.raw.replace(inputs.delivery())
     tables.normalize()
-
-    reviews = tables.review.read().select("review_id", "place_id", "reviewer_id", "published_date")
-    counts = (
-        salted_join(reviews, tables.reviewer.read(), ["reviewer_id"], "left")
-        .groupBy(F.col("place_id").alias("reviewed_place"))
-        .agg(
-            F.count("*").alias("stored_reviews"),
-            F.count("published_date").alias("dated_reviews"),
-            F.count_if("is_local_guide").alias("guide_reviews"),
-        )
-    )
-    places = tables.place.read().join(counts, F.col("place_id").eqNullSafe(F.col("reviewed_place")), "left")
-    return places.drop("reviewed_place").fillna(0, ["stored_reviews", "dated_reviews", "guide_reviews"])
+    return overview.place_overview(tables.place.read(), tables.review.read(), tables.reviewer.read())
 
 
 def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +51,7 @@ def review_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
-    return delivery.merge_reviews(tables, delivery.receive(tables, crawl.load_bodies(inputs.table("crawl_files"))))
+    return delivery.merge_reviews(tables, delivery.receive(tables, inputs.delivery()))
 
 
 def place_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +60,7 @@ def place_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
     tables.match(inputs.places())
-    documents = delivery.receive(tables, crawl.load_bodies(inputs.table("crawl_files")))
+    documents = delivery.receive(tables, inputs.delivery())
     delivery.merge_reviews(tables, documents)
     return delivery.merge_places(tables, documents)
 
@@ -94,6 +73,6 @@ def keywords_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     tables.clean()
     tables.extract_keywords(extractor)
 
-    delivery.merge_reviews(tables, delivery.receive(tables, crawl.load_bodies(inputs.table("crawl_files"))))
+    delivery.merge_reviews(tables, delivery.receive(tables, inputs.delivery()))
     rescored = delivery.refresh_texts(tables, extractor).withColumn("rescored", F.lit(True))
     return tables.keywords.read().join(rescored, "review_id", "left").fillna({"rescored": False})

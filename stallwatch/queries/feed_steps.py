@@ -1,7 +1,6 @@
 """Single steps between the polls and the sheets, to trace why an item is or is not published."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallwatch.feeds import news, trends, videos
 from stallwatch.functions.times import date_text, date_time_text
@@ -11,23 +10,23 @@ from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
 from stallwatch.sources.sheets import read_exported_sheet
 
 
-def trend_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every distinct search-interest response, read from landed files."""
-    responses = TRENDS.read(spark, Inputs(spark, data_dir).replay_polls(TRENDS).folder)
+    responses = TRENDS.read(spark, Inputs(spark, data_dir).land_polls(TRENDS))
     return trends.response_points(responses.dropDuplicates(["poll_id"]))
 
 
-def news_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of every news response, read from landed files."""
-    return news.article_copies(NEWS.read(spark, Inputs(spark, data_dir).replay_polls(NEWS).folder))
+    return news.article_copies(NEWS.read(spark, Inputs(spark, data_dir).land_polls(NEWS)))
 
 
-def video_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos of every video response, read from landed files."""
-    return videos.video_copies(VIDEOS.read(spark, Inputs(spark, data_dir).replay_polls(VIDEOS).folder))
+    return videos.video_copies(VIDEOS.read(spark, Inputs(spark, data_dir).land_polls(VIDEOS)))
 
 
-def sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_news_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published news sheet as a reader sees it who knows its columns only from the header."""
     inputs = Inputs(spark, data_dir)
     sheet = inputs.new_dashboard().news
@@ -35,7 +34,7 @@ def sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_sheet(spark, *sheet.folders())
 
 
-def sheet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_video_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the videos on the subject from all channels as a sheet, and read it back."""
     inputs = Inputs(spark, data_dir)
     sheet = inputs.new_dashboard().videos
@@ -52,76 +51,77 @@ def refresh_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.last_stamp()
 
 
-def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls of all three feeds in one log, repeats included."""
     return Inputs(spark, data_dir).poll_log()
 
 
-def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's time in the two forms that sheets show."""
     forms = date_text("polled_at").alias("poll_date"), date_time_text("polled_at").alias("poll_time")
-    return union_all(spark, data_dir).select("feed", "poll_id", *forms)
+    return poll_log(spark, data_dir).select("feed", "poll_id", *forms)
 
 
-def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct response's points from the start date through the day of its poll."""
     return trends.daily_series(Inputs(spark, data_dir).table("trend_polls").dropDuplicates(["poll_id"]))
 
 
-def struct_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of every article copy's source."""
     return news.article_copies(Inputs(spark, data_dir).table("news_polls")).select("poll_id", "position", "source")
 
 
-def boolean_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def matching_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article copies that match the news search."""
     fresh = news.fresh_articles(Inputs(spark, data_dir).table("news_polls"))
     return fresh.select("poll_id", "position", "title", "description")
 
 
-def union_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def articles_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching article copies stacked on the rows of the news sheet."""
     inputs = Inputs(spark, data_dir)
     return news.stack_on_history(news.fresh_articles(inputs.table("news_polls")), inputs.table("news_sheet"))
 
 
-def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll and position, or the sheet row, that supplies each article."""
-    return news.newest_copies(union_with_history(spark, data_dir)).select(*news.ARTICLE_KEY, "poll_id", "position")
+    return news.newest_copies(articles_with_history(spark, data_dir)).select(*news.ARTICLE_KEY, "poll_id", "position")
 
 
-def sort_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that each article gets in the news sheet."""
-    articles = news.newest_copies(union_with_history(spark, data_dir))
+    articles = news.newest_copies(articles_with_history(spark, data_dir))
     return news.sheet_rows(articles.select("published_at", *news.ARTICLE_KEY))
 
 
-def tag_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated articles, tagged with their medium so that they can be stacked with videos."""
     return Inputs(spark, data_dir).news_mentions()
 
 
-def positional_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video id and the title at each position of each response."""
-    return videos.video_copies(Inputs(spark, data_dir).table("video_polls")).select("poll_id", "position", "video_id", "title")
+    copies = videos.video_copies(Inputs(spark, data_dir).table("video_polls"))
+    return copies.select("poll_id", "position", "video_id", "title")
 
 
-def struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snippet of every video copy, one column per field."""
     return videos.video_copies(Inputs(spark, data_dir).table("video_polls")).select("video_id", *videos.SNIPPET_COLUMNS)
 
 
-def select_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current video, without its thumbnails and without where it was seen."""
     current = videos.current_videos(Inputs(spark, data_dir).table("video_polls"))
     return current.drop("polled_channel", "poll_id", "polled_at", "position")
 
 
-def filter_membership(spark: SparkSession, data_dir: str, settings: FeedSettings = FeedSettings()) -> DataFrame:
+def watched_channel_videos(spark: SparkSession, data_dir: str, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """The current videos of the watched channels, on any subject."""
-    return videos.in_channels(select_drop_columns(spark, data_dir), settings.channels)
+    return videos.in_channels(video_catalogue(spark, data_dir), settings.channels)
 
 
-def latest_n_per_group(spark: SparkSession, data_dir: str, settings: FeedSettings = FeedSettings()) -> DataFrame:
+def newest_channel_videos(spark: SparkSession, data_dir: str, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """The newest videos on the subject from every channel, watched or not."""
-    return videos.newest_per_channel(select_drop_columns(spark, data_dir), settings)
+    return videos.newest_per_channel(video_catalogue(spark, data_dir), settings)

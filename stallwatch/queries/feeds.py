@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.analytics import interest, media, quality
-from stallwatch.feeds import trends
+from stallwatch.feeds import news, trends
 from stallwatch.queries.inputs import Inputs
 from stallwatch.sources import schemas
 from stallwatch.sources.polls import FEEDS, NEWS, TRENDS, VIDEOS
@@ -16,7 +16,7 @@ def feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.news.replace(inputs.table("news_sheet"))
-    dashboard.refresh(inputs.replay_polls(*FEEDS).folder, inputs.last_poll_time())
+    dashboard.refresh(inputs.land_polls(*FEEDS), inputs.last_poll_time())
     return dashboard.status()
 
 
@@ -24,7 +24,7 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current daily search interest in chicken rice for Singapore and Malaysia."""
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
-    dashboard.publish_trends(inputs.replay_polls(TRENDS).folder)
+    dashboard.publish_trends(inputs.land_polls(TRENDS))
     return dashboard.trends.read()
 
 
@@ -33,7 +33,7 @@ def news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.news.replace(inputs.table("news_sheet"))
-    dashboard.publish_news(inputs.replay_polls(NEWS).folder)
+    dashboard.publish_news(inputs.land_polls(NEWS))
     return dashboard.news.read()
 
 
@@ -41,7 +41,7 @@ def video_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each watched channel's fifty newest videos on the ban, exports or prices."""
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
-    dashboard.publish_videos(inputs.replay_polls(VIDEOS).folder)
+    dashboard.publish_videos(inputs.land_polls(VIDEOS))
     return dashboard.videos.read()
 
 
@@ -98,3 +98,8 @@ def outlet_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_syndication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines that several sources carried, who was first, and how long they spread."""
     return media.syndicated_headlines(Inputs(spark, data_dir).news_mentions())
+
+
+def news_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after publication each source's articles first show up in a poll."""
+    return media.arrival_delays(news.article_copies(Inputs(spark, data_dir).table("news_polls")))

@@ -1,6 +1,6 @@
-"""The frames that most queries start from."""
+"""The frames and folders that most queries start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
@@ -9,33 +9,34 @@ from pyspark.sql import functions as F
 
 from stallwatch.analytics import media
 from stallwatch.feeds import news, trends, videos
+from stallwatch.plans import text_models
 from stallwatch.plans.dashboard import Dashboard
 from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.reviews import extract
 from stallwatch.reviews.cleaning import clean_text, process_reviews, review_texts
-from stallwatch.reviews.keywords import Extractor, vector_extractor
+from stallwatch.reviews.keywords import Extractor
 from stallwatch.reviews.matching import flag_places, mark_mentions
-from stallwatch.reviews.topics import Scorer, lexicon_scorer
+from stallwatch.reviews.topics import Scorer
 from stallwatch.reviews.vocabulary import Vocabulary
-from stallwatch.sources import crawl
+from stallwatch.sources import crawl, replay
 from stallwatch.sources.archive import Archive
-from stallwatch.sources.polls import FEEDS
+from stallwatch.sources.polls import FEEDS, Feed
 from stallwatch.sources.scratch import new_folder
 
-RANKING_FIELDS = ("review_id", "reviewer_number_of_reviews")
+Marker = Callable[[DataFrame], DataFrame]
 
 
 class Inputs(Archive):
     """An archive, with lazy views of its current places, reviews and feed items."""
 
-    def reviews(self, *fields: str, mark: Callable[[DataFrame], DataFrame] | None = None, null_id: bool = False) -> DataFrame:
+    def reviews(self, *fields: str, mark: Marker | None = None, null_id: bool = False) -> DataFrame:
         """The current reviews, reading only the named `fields` of their entries.
 
         `mark` adds columns to the entries, which have `processed` if `text` is read. It runs before
         copies are resolved, so a query that needs only its marks never shuffles the text. The review
         that stands for all entries without an id is left out unless `null_id` is set.
         """
-        entries = extract.review_entries(self.documents([*RANKING_FIELDS, *fields]))
+        entries = extract.review_entries(self.documents([*extract.RANKING_FIELDS, *fields]))
         if not null_id:
             entries = entries.where(F.isnotnull("review_id"))
         return extract.winning_copies(mark(clean_text(entries)) if mark else entries)
@@ -46,7 +47,7 @@ class Inputs(Archive):
 
     def texts(self, *columns: str, null_id: bool = False) -> DataFrame:
         """`review_id`, the named columns and `processed`, for the current reviews that have a text."""
-        fields = [{"published_date": "published_at_date"}.get(name, name) for name in columns if name != "place_id"]
+        fields = ["published_at_date" if name == "published_date" else name for name in columns if name != "place_id"]
         return review_texts(self.cleaned_reviews(*fields, null_id=null_id), *columns)
 
     def reviewers(self) -> DataFrame:
@@ -61,21 +62,26 @@ class Inputs(Archive):
         """The current places with `matched`."""
         return flag_places(self.places(), self.reviews("text", mark=mark_mentions, null_id=True))
 
+    def delivery(self) -> DataFrame:
+        """The rows that the crawl delivery gives the raw table, straight from the archived bodies."""
+        return crawl.load_bodies(self.table("crawl_files"))
+
     def raw_documents(self) -> DataFrame:
-        """The documents of the crawl delivery's good files, straight from the archived bodies."""
-        return crawl.documents(crawl.load_bodies(self.table("crawl_files")))
+        """The documents of the crawl delivery's good files."""
+        return crawl.documents(self.delivery())
 
     def vocabulary(self, lemmas: bool = False) -> Vocabulary:
         """The word vectors without stop words."""
-        return Vocabulary(self.table("term_vectors"), self.table("stop_words"), self.table("lemma_forms") if lemmas else None)
+        lemma_forms = self.table("lemma_forms") if lemmas else None
+        return Vocabulary(self.table("term_vectors"), self.table("stop_words"), lemma_forms)
 
     def scorer(self) -> Scorer:
         """The topic scorer of the lexicon."""
-        return lexicon_scorer(self.table("topic_lexicon"))
+        return text_models.topic_scorer(self)
 
     def extractor(self) -> Extractor:
         """The keyword extractor of the word tables."""
-        return vector_extractor(self.vocabulary(lemmas=True))
+        return text_models.keyword_extractor(self)
 
     def settled_points(self) -> DataFrame:
         """The settled points of every keyword's and region's current series."""
@@ -98,6 +104,24 @@ class Inputs(Archive):
         """The latest `polled_at` of any feed, or None without polls."""
         return self.poll_log().agg(F.max("polled_at")).first()[0]
 
+    def land_crawl(self, compress_from_bytes: int = replay.COMPRESS_FROM_BYTES) -> str:
+        """A new landing folder with the files of the crawl delivery."""
+        landing = new_folder(self.spark, "landing")
+        replay.replay_crawl(self, landing, compress_from_bytes)
+        return landing
+
+    def land_polls(self, *feeds: Feed) -> str:
+        """A new landing folder with the responses of the feeds."""
+        landing = new_folder(self.spark, "landing")
+        replay.replay_polls(self, landing, feeds)
+        return landing
+
+    def land_documents(self, review_fields: Iterable[str]) -> str:
+        """A new landing folder with the place documents."""
+        landing = new_folder(self.spark, "landing")
+        replay.replay_documents(self, landing, review_fields)
+        return landing
+
     def new_tables(self) -> ReviewTables:
         """Empty review tables in the shared folder."""
         return ReviewTables(self.spark, new_folder(self.spark, "tables"))

@@ -13,18 +13,18 @@ from stallwatch.sources.scratch import new_folder
 from stallwatch.sources.tables import Table
 
 
-def json_variant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the crawl files to the raw table, and show each document's JSON type and all its keys."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
-    tables.load(inputs.replay_crawl().folder, reset=False)
+    tables.load(inputs.land_crawl(), reset=False)
     keys = F.sort_array(F.map_keys(F.try_variant_get("src", "$", "map<string, variant>")))
     return crawl.documents(tables.raw.read()).select(
         "file_id", "doc_index", json_type(F.col("src")).alias("json_type"), F.concat_ws(",", keys).alias("key_names")
     )
 
 
-def json_strip_outer_array(spark: SparkSession, data_dir: str) -> DataFrame:
+def documents_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each good file gives, and whether they were wrapped in an array."""
     inputs = Inputs(spark, data_dir)
     counts = inputs.raw_documents().groupBy("file_id").agg(F.count("*").alias("documents"))
@@ -32,21 +32,21 @@ def json_strip_outer_array(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.join(counts, "file_id")
 
 
-def json_skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the crawl files, and show which were loaded, skipped as broken, or ignored for their name."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
-    tables.load(inputs.replay_crawl().folder)
+    tables.load(inputs.land_crawl())
     return crawl.load_record(tables.raw.read()).drop("reason")
 
 
-def json_compressed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def gzipped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the delivery, read from a folder in which every file is gzipped."""
-    folder = Inputs(spark, data_dir).replay_crawl(compress_from_bytes=0).folder
+    folder = Inputs(spark, data_dir).land_crawl(compress_from_bytes=0)
     return crawl.outline(crawl.documents(crawl.read_folder(spark, folder)))
 
 
-def json_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def values_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values from the top of each raw document, from a nested object and from a list, by JSON path."""
     paths = {
         "place_id": (as_text, "$.placeId"),
@@ -58,12 +58,12 @@ def json_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).raw_documents().select("file_id", "doc_index", *values)
 
 
-def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_place_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared place fields of every raw document, with their types."""
     return typed_documents(Inputs(spark, data_dir).raw_documents()).select("crawl_id.*", *place_fields())
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three columns of the stored review table; the others are not read."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
@@ -71,7 +71,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.review.read().select("place_id", "review_id", "stars")
 
 
-def create_or_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def replaced_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed place table after it was built from the archive, and then again from the delivery alone."""
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
@@ -80,14 +80,14 @@ def create_or_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.place.read()
 
 
-def frame_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_dish_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dish mentions per place, stored in a table that takes its columns from the frame."""
     table = Table(spark, new_folder(spark, "mentions"))
     table.replace(count_mentions(Inputs(spark, data_dir).reviews("text", mark=mark_mentions, null_id=True)))
     return table.read()
 
 
-def table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def rewritten_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of all place visits, after it was rewritten from itself without its repeated rows."""
     table = Table(spark, new_folder(spark, "visits"))
     table.replace(extract.place_visits(Inputs(spark, data_dir).documents()))

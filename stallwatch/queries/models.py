@@ -37,7 +37,9 @@ def review_topics_zero_shot(
     return tables.topics.read()
 
 
-def review_keywords_neural(spark: SparkSession, data_dir: str, models: serving.KeywordModels | None = None) -> DataFrame:
+def review_keywords_neural(
+    spark: SparkSession, data_dir: str, models: serving.KeywordModels | None = None
+) -> DataFrame:
     """Publish keywords chosen by a pretrained text encoder and reduced by a trained lemmatiser.
 
     Without `models` no neural model runs: the archive's word vectors and lemma table stand in.
@@ -53,7 +55,8 @@ def topic_classifier(spark: SparkSession, data_dir: str, model_folder: str | Non
     """Learn main topics from the hand labels, store the model, and label every text with it."""
     inputs = Inputs(spark, data_dir)
     labels = hand_topics(inputs.table("topic_labels"))
-    return supervised.classify_topics(inputs.texts(), labels, HELD_OUT_LABELS_FROM, model_folder or new_folder(spark, "model"))
+    model_folder = model_folder or new_folder(spark, "model")
+    return supervised.classify_topics(inputs.texts(), labels, HELD_OUT_LABELS_FROM, model_folder)
 
 
 def stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def term_vector_training(spark: SparkSession, data_dir: str, vectors_folder: str
     """Learn word vectors from the reviews, and store them in the shape of term_vectors."""
     inputs = Inputs(spark, data_dir)
     learned = materialize(train_term_vectors(inputs.texts(null_id=True), inputs.table("stop_words")))
-    Table(spark, vectors_folder or new_folder(spark, "term_vectors"), schemas.ARCHIVED_TABLES["term_vectors"]).replace(learned)
+    vectors_folder = vectors_folder or new_folder(spark, "term_vectors")
+    Table(spark, vectors_folder, schemas.ARCHIVED_TABLES["term_vectors"]).replace(learned)
     return learned
 
 

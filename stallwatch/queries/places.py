@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.analytics import audience, estimates, geography, network, places
+from stallwatch.analytics import audience, estimates, geography, impact, network, places
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import matching
 
@@ -55,6 +55,19 @@ def quoted_price_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.monthly_prices(inputs.flagged_places(), marked)
 
 
+def place_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price that reviewers quote at each chicken rice place moved with the export ban."""
+    inputs = Inputs(spark, data_dir)
+    marked = inputs.reviews("text", "published_at_date", mark=places.mark_prices)
+    return impact.price_changes(inputs.flagged_places(), marked)
+
+
+def ban_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, whether the export ban moved the ratings of chicken rice places more than those of others."""
+    inputs = Inputs(spark, data_dir)
+    return impact.rating_effect(inputs.flagged_places(), inputs.reviews("published_at_date", "stars"))
+
+
 def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every chicken rice place, the number of others within 300 metres and the nearest of them."""
     return geography.competitors(Inputs(spark, data_dir).flagged_places())

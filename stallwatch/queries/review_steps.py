@@ -11,129 +11,130 @@ from stallwatch.reviews import extract, keywords, matching, topics
 from stallwatch.settings import DISH, LOCAL_ZONE, TOPIC_LABELS
 
 
-def lateral_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_review_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review entry, with its place and the visit that saw it."""
     return extract.review_entries(Inputs(spark, data_dir).documents()).drop("published_date")
 
 
-def one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit that supplies each place's current row."""
     visits = Inputs(spark, data_dir).documents().select("place_id", "crawl_id", "crawled_at")
     return first_per_key(visits, ["place_id"], extract.newest_document_first())
 
 
-def top_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry that supplies each author's current row, with the review count that made it win."""
     entries = extract.review_entries(Inputs(spark, data_dir).documents(["reviewer_id", "reviewer_number_of_reviews"]))
     return first_per_key(entries, ["reviewer_id"], extract.best_entry_first()).drop("place_id", "crawled_at")
 
 
-def top_row_hidden_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each review's winning copy was found."""
     return Inputs(spark, data_dir).reviews(null_id=True).select("review_id", "place_id", "crawl_id", "position")
 
 
-def remove_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def compacted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's phone as it was crawled and as it is stored."""
     return Inputs(spark, data_dir).documents().select("crawl_id", "phone", text.remove_spaces("phone").alias("compact"))
 
 
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_review_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's time as it was written and as it is read."""
     entries = extract.review_entries(Inputs(spark, data_dir).documents(["published_at_date"]))
     return entries.select("crawl_id", "position", "published_at_date", "published_date")
 
 
-def localize_timestamp(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def localized_review_times(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each review's clock reading, and the instant at which clocks in `zone` showed it."""
     reviews = Inputs(spark, data_dir).reviews("published_at_date", null_id=True)
     return reviews.select("review_id", "published_date", times.localize("published_date", zone).alias("instant"))
 
 
-def strip_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrapped_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's text before and after its translation wrapper is cut off."""
     return Inputs(spark, data_dir).cleaned_reviews(null_id=True).select("review_id", "text", "processed")
 
 
-def filter_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that get topics and keywords."""
     return Inputs(spark, data_dir).texts(null_id=True)
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewers_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewer table under the upper-case column names that dashboards use."""
     reviewers = Inputs(spark, data_dir).reviewers()
     return reviewers.toDF(*map(header_name, reviewers.columns))
 
 
-def contains_all_terms(spark: SparkSession, data_dir: str, dish: str = DISH) -> DataFrame:
+def title_mentions(spark: SparkSession, data_dir: str, dish: str = DISH) -> DataFrame:
     """Whether each place's title has every word of the dish."""
     title_hit = text.contains_all_words("title", dish).alias("title_hit")
     return Inputs(spark, data_dir).places().select("place_id", "title", title_hit)
 
 
-def contains_phrase(spark: SparkSession, data_dir: str, dish: str = DISH) -> DataFrame:
+def review_mentions(spark: SparkSession, data_dir: str, dish: str = DISH) -> DataFrame:
     """Whether each review names the dish."""
     marked = Inputs(spark, data_dir).reviews("text", mark=lambda rows: matching.mark_mentions(rows, dish), null_id=True)
     return marked.select("review_id", "place_id", "mentions_dish")
 
 
-def group_any(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_review_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place with reviews, whether any of them names the dish."""
-    return contains_phrase(spark, data_dir).groupBy("place_id").agg(F.bool_or("mentions_dish").alias("review_hit"))
+    return review_mentions(spark, data_dir).groupBy("place_id").agg(F.bool_or("mentions_dish").alias("review_hit"))
 
 
-def left_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_and_review_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's title test beside its review test, which is null for a place without reviews."""
-    return contains_all_terms(spark, data_dir).join(group_any(spark, data_dir), "place_id", "left")
+    return title_mentions(spark, data_dir).join(place_review_mentions(spark, data_dir), "place_id", "left")
 
 
-def flag_or(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's flag: whether its title or any review passes."""
     return Inputs(spark, data_dir).flagged_places().select("place_id", "matched")
 
 
-def inner_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of each place that has an id, with its flag, for a map."""
     positions = Inputs(spark, data_dir).places().select("place_id", "latitude", "longitude")
-    return positions.join(flag_or(spark, data_dir), "place_id")
+    return positions.join(place_flags(spark, data_dir), "place_id")
 
 
-def topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_score_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's main topic, with one score column per label."""
     inputs = Inputs(spark, data_dir)
     scores = (score.alias(label) for label, score in zip(TOPIC_LABELS, topics.label_scores(len(TOPIC_LABELS))))
     return topics.main_topics(inputs.texts(null_id=True), inputs.scorer()).select("review_id", "topic", *scores)
 
 
-def explode_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's labels, with the logit behind each score."""
     inputs = Inputs(spark, data_dir)
-    lists = {"label": F.lit(list(TOPIC_LABELS)), "logit": F.col("logits"), "score": F.array(*topics.label_scores(len(TOPIC_LABELS)))}
+    scores = F.array(*topics.label_scores(len(TOPIC_LABELS)))
+    lists = {"label": F.lit(list(TOPIC_LABELS)), "logit": F.col("logits"), "score": scores}
     scored = inputs.scorer()(inputs.texts(null_id=True), TOPIC_LABELS).withColumns(lists)
     return scored.select("review_id", F.inline(F.arrays_zip(*lists)))
 
 
-def rank_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order of each text's labels."""
     inputs = Inputs(spark, data_dir)
     return topics.rank_topics(inputs.texts(null_id=True), inputs.scorer()).drop("score")
 
 
-def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
+def picked_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picked term, and the lemma that it is published as."""
     inputs = Inputs(spark, data_dir)
     picked = keywords.pick_terms(inputs.texts(null_id=True), inputs.vocabulary(lemmas=True))
     return picked.select("review_id", F.inline("picks")).drop("relevance")
 
 
-def array_project_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's distinct keywords on one line."""
     inputs = Inputs(spark, data_dir)
     return inputs.extractor()(inputs.texts(null_id=True)).withColumn("keywords", F.array_join("keywords", ","))
 
 
-def explode_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the keyword table before they are stored, with a null for a text that has no keyword."""
     inputs = Inputs(spark, data_dir)
     return keywords.keyword_rows(inputs.extractor()(inputs.texts(null_id=True)))

@@ -1,17 +1,27 @@
 """The queries' results, stated a second time in DuckDB SQL over the archive's tables.
 
-The statements are brute force on purpose: they are what the tests hold the Spark jobs against. Each
-file is one SELECT. A line `-- uses: a, b` names the other files that it reads as tables, and `a as b`
-puts file a in the place of file b for the whole statement.
+The statements are brute force on purpose: they are what the tests hold the Spark jobs against. There
+is a folder for each query module with a file for each query, and `shared` has their building blocks.
+
+Each file is one SELECT. A line `-- uses: a, b` names the other files that it reads as tables, and
+`a as b` puts file a in the place of file b for the whole statement.
 """
 
 import re
 from importlib.resources import files
 
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for folder in files(__name__).iterdir()
+    if folder.is_dir()
+    for file in folder.iterdir()
+    if file.name.endswith(".sql")
+}
+
 
 def has_statement(name: str) -> bool:
     """Whether the query of that name has a result that SQL can state."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str) -> str:
@@ -21,7 +31,7 @@ def statement(name: str) -> str:
     def include(entry: str) -> None:
         file, _, alias = entry.partition(" as ")
         if (alias or file) not in bodies:
-            body = files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
+            body = _FILES[file].read_text(encoding="utf-8")
             for line in re.findall(r"^-- uses: (.+)$", body, re.MULTILINE):
                 for used in line.split(", "):
                     include(used)

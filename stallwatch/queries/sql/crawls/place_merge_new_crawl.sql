@@ -10,5 +10,6 @@ flagged AS (
                          WHERE r.place_id = merged.place_id AND contains(lower(r.text), 'chicken rice')) AS matched
     FROM merged)
 SELECT flagged.*, old.matched AS was_matched,
-       CASE WHEN old.place_id IS NULL THEN 'inserted' WHEN flagged IS DISTINCT FROM old THEN 'updated' ELSE 'kept' END AS action
+       CASE WHEN old.place_id IS NULL THEN 'inserted' WHEN flagged IS DISTINCT FROM old THEN 'updated'
+            ELSE 'kept' END AS action
 FROM flagged LEFT JOIN place_match old ON old.place_id = flagged.place_id

@@ -2,7 +2,8 @@
 -- uses: winning_entries, delivered_reviews
 WITH sides AS (
     SELECT *, (place_id, published_date, stars, text, likes_count, reviewer_id) AS content
-    FROM (SELECT *, false AS is_new FROM winning_entries UNION ALL BY NAME SELECT *, true AS is_new FROM delivered_reviews)
+    FROM (SELECT *, false AS is_new FROM winning_entries
+          UNION ALL BY NAME SELECT *, true AS is_new FROM delivered_reviews)
     WHERE review_id IS NOT NULL)
 SELECT won.place_id, review_id, won.published_date, won.stars, won.text, won.likes_count, won.reviewer_id,
        CASE WHEN old.is_new IS NULL THEN 'inserted' WHEN won.content IS DISTINCT FROM old.content THEN 'updated'

@@ -1,4 +1,5 @@
 -- Each poll's time as a date and as a date-time.
--- uses: union_all
-SELECT feed, poll_id, strftime(polled_at, '%Y-%m-%d') AS poll_date, strftime(polled_at, '%Y-%m-%d %H:%M:%S') AS poll_time
-FROM union_all
+-- uses: poll_log
+SELECT feed, poll_id, strftime(polled_at, '%Y-%m-%d') AS poll_date,
+       strftime(polled_at, '%Y-%m-%d %H:%M:%S') AS poll_time
+FROM poll_log

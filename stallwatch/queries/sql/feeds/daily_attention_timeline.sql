@@ -8,4 +8,5 @@ SELECT day,
        (SELECT count(*) FROM matched_reviews WHERE published_date::DATE = day) AS reviews,
        (SELECT avg(rating) FROM matched_reviews WHERE published_date::DATE = day) AS mean_stars,
        (SELECT count(*) FROM media_mentions WHERE published::DATE BETWEEN DATE '2022-06-01' AND day) AS mentions_to_date
-FROM (SELECT unnest(generate_series(TIMESTAMP '2022-06-01', max(polled_at), INTERVAL 1 DAY))::DATE AS day FROM all_polls)
+FROM (SELECT unnest(generate_series(TIMESTAMP '2022-06-01', max(polled_at), INTERVAL 1 DAY))::DATE AS day
+      FROM all_polls)

@@ -1,6 +1,7 @@
 -- Places and the ratings of matched ones at four levels of area.
 -- uses: place_match, matched_reviews
-SELECT (3 - bit_count(grouping(country_code, p.city, neighborhood)))::INTEGER AS level, country_code, p.city, neighborhood,
+SELECT (3 - bit_count(grouping(country_code, p.city, neighborhood)))::INTEGER AS level,
+       country_code, p.city, neighborhood,
        count(DISTINCT place_id) AS places, count(DISTINCT place_id) FILTER (matched) AS matched_places,
        count(rating) AS ratings, count(DISTINCT reviewer_id) FILTER (rating IS NOT NULL) AS reviewers,
        avg(rating) AS mean_stars

@@ -1,7 +1,8 @@
 -- Ten iterations of PageRank between places and authors, restarting at matched places.
 -- uses: identified_reviews, place_match
 WITH RECURSIVE links AS (
-    SELECT DISTINCT place_id, reviewer_id FROM identified_reviews WHERE place_id IS NOT NULL AND reviewer_id IS NOT NULL),
+    SELECT DISTINCT place_id, reviewer_id FROM identified_reviews
+    WHERE place_id IS NOT NULL AND reviewer_id IS NOT NULL),
 authors AS (SELECT reviewer_id, count(*) AS places FROM links GROUP BY reviewer_id),
 linked AS (
     SELECT place_id, matched, count(*) AS reviewers,

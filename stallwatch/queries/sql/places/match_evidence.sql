@@ -10,6 +10,7 @@ WITH found AS (
     FROM place_match LEFT JOIN winning_entries USING (place_id)
     WHERE matched
     GROUP BY place_id, title)
-SELECT *, CASE WHEN title_hit AND review_hits > 0 THEN 'both' WHEN title_hit THEN 'title' ELSE 'reviews' END AS evidence,
+SELECT *,
+       CASE WHEN title_hit AND review_hits > 0 THEN 'both' WHEN title_hit THEN 'title' ELSE 'reviews' END AS evidence,
        NOT title_words AND processed_hits < 2 AS weak
 FROM found

@@ -7,8 +7,8 @@ WITH scored AS (
     WHERE rating IS NOT NULL AND p.city IS NOT NULL AND neighborhood IS NOT NULL
     GROUP BY p.city, neighborhood, place_id, title)
 SELECT city, neighborhood,
-       row_number() OVER (PARTITION BY city, neighborhood ORDER BY round(score, 9) DESC, ratings DESC, place_id)::INTEGER
-           AS rank,
+       row_number() OVER (PARTITION BY city, neighborhood
+                          ORDER BY round(score, 9) DESC, ratings DESC, place_id)::INTEGER AS rank,
        place_id, title, ratings, mean_stars, score
 FROM scored
 QUALIFY rank <= 5

@@ -1,3 +1,4 @@
 -- Whether either test of a place passes.
--- uses: left_equi_join
-SELECT place_id, title_hit OR coalesce(review_hit, false) AS matched FROM left_equi_join WHERE place_id IS NOT NULL
+-- uses: title_and_review_mentions
+SELECT place_id, title_hit OR coalesce(review_hit, false) AS matched
+FROM title_and_review_mentions WHERE place_id IS NOT NULL

@@ -5,7 +5,8 @@ WITH visits AS (
            [title, category_name, address, phone] AS tracked
     FROM place_visits WHERE place_id IS NOT NULL),
 marked AS (
-    SELECT *, tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY place_id ORDER BY crawled_at, crawl_id) AS changed
+    SELECT *,
+           tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY place_id ORDER BY crawled_at, crawl_id) AS changed
     FROM visits),
 numbered AS (
     SELECT *, sum(changed::INTEGER) OVER (PARTITION BY place_id ORDER BY crawled_at, crawl_id)::INTEGER AS version

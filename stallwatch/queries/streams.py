@@ -1,92 +1,86 @@
 """Queries that replay the archive through a streaming job, and return its table once it has caught up.
 
-The files land in no particular order and are taken in `batches` micro-batches.
+The files land in no particular order and are taken in about `batches` micro-batches.
 """
 
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.queries.inputs import RANKING_FIELDS, Inputs
-from stallwatch.sources import crawl
+from stallwatch.queries.inputs import Inputs
+from stallwatch.sources.files import count_files
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS, Feed
-from stallwatch.sources.schemas import REVIEW_FIELDS
 from stallwatch.sources.scratch import new_folder
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
+from stallwatch.streaming.job import StreamJob
 
 BATCHES = 2
 
 
 def stream_news_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The news history, with each poll folded in as it arrives."""
-    inputs = Inputs(spark, data_dir)
-    job = feeds.NewsUpsert(spark, new_folder(spark, "stream"), inputs.table("news_sheet"))
-    return job.catch_up(_polls(inputs, NEWS, batches))
+    job = feeds.NewsUpsert(spark, new_folder(spark, "stream"), history=Inputs(spark, data_dir).table("news_sheet"))
+    return _over_polls(job, data_dir, batches, NEWS)
 
 
 def stream_trend_snapshot(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The current search-interest series of every keyword and region."""
-    job = feeds.TrendSnapshot(spark, new_folder(spark, "stream"))
-    return job.catch_up(_polls(Inputs(spark, data_dir), TRENDS, batches))
+    return _over_polls(feeds.TrendSnapshot(spark, new_folder(spark, "stream")), data_dir, batches, TRENDS)
 
 
 def stream_video_snapshot(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Every channel's current list of videos on the subject."""
-    job = feeds.VideoSnapshot(spark, new_folder(spark, "stream"))
-    return job.catch_up(_polls(Inputs(spark, data_dir), VIDEOS, batches))
+    return _over_polls(feeds.VideoSnapshot(spark, new_folder(spark, "stream")), data_dir, batches, VIDEOS)
 
 
 def stream_news_volume(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Articles on the export ban per source, in 24-hour periods that start every 6 hours."""
-    job = feeds.NewsVolume(spark, new_folder(spark, "stream"))
-    return job.catch_up(_polls(Inputs(spark, data_dir), NEWS, batches))
+    return _over_polls(feeds.NewsVolume(spark, new_folder(spark, "stream")), data_dir, batches, NEWS)
 
 
 def stream_story_followups(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Articles and the videos that carry their headline within two days."""
-    inputs = Inputs(spark, data_dir)
-    job = feeds.StoryFollowups(spark, new_folder(spark, "stream"))
-    return job.catch_up(job.headlines(_polls(inputs, NEWS, batches), _polls(inputs, VIDEOS, batches)))
+    return _over_polls(feeds.StoryFollowups(spark, new_folder(spark, "stream")), data_dir, batches, NEWS, VIDEOS)
 
 
 def stream_crawl_load(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Append crawl files to the raw table as they land, and return the record of every file."""
-    replay = Inputs(spark, data_dir).replay_crawl()
+    landing = Inputs(spark, data_dir).land_crawl()
     job = CrawlLoad(spark, new_folder(spark, "stream"))
-    return job.catch_up(crawl.stream_folder(spark, replay.folder, replay.files_per_batch(batches))).drop("reason")
+    return job.catch_up(landing, _batch_size(spark, landing, batches)).drop("reason")
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The cleaned review table, kept current while documents arrive."""
-    job = reviews.ReviewUpsert(spark, new_folder(spark, "stream"))
-    return job.catch_up(_documents(Inputs(spark, data_dir), REVIEW_FIELDS, batches))
+    return _over_documents(reviews.ReviewUpsert(spark, new_folder(spark, "stream")), data_dir, batches)
 
 
 def stream_place_match(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each place's chicken rice flag, kept current while documents arrive."""
-    job = reviews.PlaceMatch(spark, new_folder(spark, "stream"))
-    return job.catch_up(_documents(Inputs(spark, data_dir), [*RANKING_FIELDS, "text"], batches))
+    return _over_documents(reviews.PlaceMatch(spark, new_folder(spark, "stream")), data_dir, batches)
 
 
 def stream_topic_daily(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Daily counts of topics and complaints, kept current while documents arrive."""
-    inputs = Inputs(spark, data_dir)
-    job = reviews.TopicDaily(spark, new_folder(spark, "stream"), inputs.scorer())
-    return job.catch_up(_documents(inputs, [*RANKING_FIELDS, "published_at_date", "stars", "text"], batches))
+    job = reviews.TopicDaily(spark, new_folder(spark, "stream"), Inputs(spark, data_dir).scorer())
+    return _over_documents(job, data_dir, batches)
 
 
 def stream_review_bursts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Authors who post three or more reviews in quick succession."""
-    job = reviews.ReviewBursts(spark, new_folder(spark, "stream"))
-    return job.catch_up(_documents(Inputs(spark, data_dir), ["review_id", "reviewer_id", "published_at_date"], batches))
+    return _over_documents(reviews.ReviewBursts(spark, new_folder(spark, "stream")), data_dir, batches)
 
 
-def _polls(inputs: Inputs, feed: Feed, batches: int) -> DataFrame:
-    replay = inputs.replay_polls(feed)
-    return feed.stream(inputs.spark, replay.folder, replay.files_per_batch(batches))
+def _over_polls(job: StreamJob, data_dir: str, batches: int, *polled: Feed) -> DataFrame:
+    landing = Inputs(job.spark, data_dir).land_polls(*polled)
+    return job.catch_up(landing, max(_batch_size(job.spark, feed.folder(landing), batches) for feed in polled))
 
 
-def _documents(inputs: Inputs, review_fields: Iterable[str], batches: int) -> DataFrame:
-    replay = inputs.replay_documents(review_fields)
-    return reviews.stream_documents(inputs.spark, replay.folder, replay.files_per_batch(batches), review_fields)
+def _over_documents(job: reviews.DocumentJob, data_dir: str, batches: int) -> DataFrame:
+    landing = Inputs(job.spark, data_dir).land_documents(job.REVIEW_FIELDS)
+    return job.catch_up(landing, _batch_size(job.spark, landing, batches))
+
+
+def _batch_size(spark: SparkSession, folder: str, batches: int) -> int:
+    return math.ceil(count_files(spark, folder) / batches)

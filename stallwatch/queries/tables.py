@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.analytics import quality
 from stallwatch.operators.columns import localize_timestamps
-from stallwatch.queries.inputs import RANKING_FIELDS, Inputs
+from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import extract
 from stallwatch.settings import LOCAL_ZONE
 from stallwatch.sources.scratch import new_folder
@@ -72,7 +72,7 @@ def place_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose copies disagree, and whether the review table keeps an outdated one."""
-    return quality.copy_conflicts(Inputs(spark, data_dir).documents([*RANKING_FIELDS, "stars", "text"]))
+    return quality.copy_conflicts(Inputs(spark, data_dir).documents([*extract.RANKING_FIELDS, "stars", "text"]))
 
 
 def crawl_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected against advertised reviews per place, to decide what to crawl again."""
     inputs = Inputs(spark, data_dir)
     return quality.coverage(inputs.documents(), inputs.reviews())
+
+
+def translation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the translation cleanup removes, from real translations and from texts that only start like one."""
+    return quality.cleanup_losses(Inputs(spark, data_dir).reviews("text", mark=quality.mark_cleanup, null_id=True))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.analytics import estimates
+from stallwatch.analytics import estimates, upkeep
 from stallwatch.analytics import keywords as keyword_reports
 from stallwatch.analytics import topics as topic_reports
 from stallwatch.functions.text import has_text
@@ -83,7 +83,9 @@ def text_function_apply(
     return applied.select("review_id", "cents", "status")
 
 
-def review_boolean_search(spark: SparkSession, data_dir: str, searches: Mapping[str, Search] = SAVED_SEARCHES) -> DataFrame:
+def review_boolean_search(
+    spark: SparkSession, data_dir: str, searches: Mapping[str, Search] = SAVED_SEARCHES
+) -> DataFrame:
     """The reviews since the export ban that match each saved search."""
     marked = Inputs(spark, data_dir).reviews(
         "text", "published_at_date", "stars", mark=lambda entries: search.mark_searches(entries, searches)
@@ -162,6 +164,25 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_terms(terms)
 
 
+def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common words that cannot become keywords because they have no vector."""
+    inputs = Inputs(spark, data_dir)
+    return upkeep.missing_vectors(inputs.texts("place_id"), inputs.table("stop_words"), inputs.table("term_vectors"))
+
+
+def lexicon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each topic, twenty words that the hand labels suggest adding to its lexicon."""
+    inputs = Inputs(spark, data_dir)
+    labelled = inputs.texts().join(topic_reports.hand_topics(inputs.table("topic_labels")), "review_id")
+    return upkeep.suggest_lexicon_terms(labelled, inputs.table("stop_words"), inputs.table("topic_lexicon"))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater's hand labels agree with those that others gave the same reviews."""
+    labels = Inputs(spark, data_dir).table("topic_labels")
+    return upkeep.agreement_by_rater(topic_reports.hand_topics(labels, per_rater=True))
+
+
 def _first_price_in_cents(text: str) -> int:
     amount = _AMOUNT.match(text, text.index("$") + 1)
     if amount is None:

@@ -31,6 +31,9 @@ PLACE_COLUMNS = (
 REVIEWER_COLUMNS = ("reviewer_id", "is_local_guide", "reviewer_number_of_reviews")
 REVIEW_COLUMNS = ("place_id", "review_id", "published_date", "stars", "text", "likes_count", "reviewer_id")
 
+# The fields of an entry that decide which copy of a review wins.
+RANKING_FIELDS = ("review_id", "reviewer_number_of_reviews")
+
 
 def newest_document_first() -> list[Column]:
     """The order of visits. Landing numbers only break ties, since documents can land late."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions.text import digest
 from stallwatch.reviews.extract import PLACE_COLUMNS
 
 REVIEW_COUNT = "reviewer_number_of_reviews"
@@ -36,14 +37,11 @@ def place_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def changed_texts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ids of reviews that are new, gone, or have another `processed` text.
-
-    Texts are compared by their SHA-256 digests, so they are not shuffled.
-    """
+    """The ids of reviews that are new, gone, or have another `processed` text."""
 
     def digests(reviews: DataFrame, name: str) -> DataFrame:
-        digest = F.coalesce(F.unhex(F.sha2("processed", 256)), F.lit(b""))
-        return reviews.where(F.isnotnull("review_id")).select("review_id", digest.alias(name))
+        text = F.coalesce(digest("processed"), F.lit(b""))
+        return reviews.where(F.isnotnull("review_id")).select("review_id", text.alias(name))
 
     both = digests(before, "old").join(digests(after, "new"), "review_id", "full")
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("review_id")

@@ -37,7 +37,9 @@ def search_hits(marked_reviews: DataFrame) -> DataFrame:
     return hits.select("search_name", "review_id", "place_id", "published_date", "stars", "phrases_found")
 
 
-def closest_reviews(texts: DataFrame, vocabulary: Vocabulary, search_texts: Sequence[str], limit: int = 20) -> DataFrame:
+def closest_reviews(
+    texts: DataFrame, vocabulary: Vocabulary, search_texts: Sequence[str], limit: int = 20
+) -> DataFrame:
     """For each search text, the `limit` reviews whose vectors have the highest cosine with its own.
 
     The search is exact: one pass scores every review against the handful of search texts, and each

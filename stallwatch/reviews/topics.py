@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from stallwatch.functions.scores import comparable
 from stallwatch.functions.text import tokens
 from stallwatch.operators.joins import broadcast_if_small
 from stallwatch.operators.matrices import from_matrix, unit_rows
-from stallwatch.reviews.vocabulary import Vocabulary
+from stallwatch.reviews.vocabulary import TermBags, Vocabulary
 from stallwatch.settings import TOPIC_LABELS
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -46,9 +47,11 @@ def vector_scorer(vocabulary: Vocabulary, scale: float = 10.0) -> Scorer:
 
     def score(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
         directions = unit_rows(vocabulary.embeddings_of(labels)).T
-        return vocabulary.map_texts(
-            texts, lambda bags: [from_matrix(scale * (unit_rows(bags.text_vectors) @ directions))], "logits array<double>"
-        )
+
+        def logits(bags: TermBags) -> list[pa.Array]:
+            return [from_matrix(scale * (unit_rows(bags.text_vectors) @ directions))]
+
+        return vocabulary.map_texts(texts, logits, "logits array<double>")
 
     return score
 

@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from stallwatch.functions.text import tokens
 from stallwatch.operators.joins import salted_join
-from stallwatch.operators.matrices import from_matrix, row_dots, to_matrix, unit_rows
+from stallwatch.operators.matrices import from_matrix, list_owners, list_sizes, row_dots, to_lists, to_matrix, unit_rows
 from stallwatch.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
-MAX_NUMBERS_PER_STEP = 2**21
+NUMBERS_PER_SLICE = 2**18
 
 
 @dataclass
@@ -97,9 +97,11 @@ class Vocabulary:
 
     def text_vectors(self, texts: DataFrame) -> DataFrame:
         """Replace `processed` by the number of its known `terms` and their mean embedding, `vector`."""
-        return self.map_texts(
-            texts, lambda bags: [pa.array(bags.sizes), from_matrix(bags.text_vectors)], "terms bigint, vector array<double>"
-        )
+
+        def embed(bags: TermBags) -> list[pa.Array]:
+            return [pa.array(bags.sizes), from_matrix(bags.text_vectors)]
+
+        return self.map_texts(texts, embed, "terms bigint, vector array<double>")
 
     def map_texts(self, texts: DataFrame, compute: Callable[[TermBags], Sequence[pa.Array]], columns: str) -> DataFrame:
         """Replace `processed` by the `columns` (DDL) that `compute` derives from a batch of texts.
@@ -113,10 +115,9 @@ class Vocabulary:
         shared, width = self.broadcast, self.width
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for batch in _bounded_slices(whole, MAX_NUMBERS_PER_STEP // width):
-                    bags = _term_bags(batch, shared.value if shared else None, width)
-                    yield pa.record_batch([*batch.select(kept.names).columns, *compute(bags)], names=schema.names)
+            for batch in batches:
+                for rows, bags in _term_bags(batch, shared.value if shared else None, width):
+                    yield pa.record_batch([*rows.select(kept.names).columns, *compute(bags)], names=schema.names)
 
         return (words if shared else self._join_entries(words)).mapInArrow(run, schema)
 
@@ -135,24 +136,34 @@ class Vocabulary:
         return joined.groupBy(*others).agg(F.sort_array(F.collect_list(entry)).alias("words"))
 
 
-def _bounded_slices(batch: pa.RecordBatch, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Cut between texts, so that a run of very long ones does not need a huge embedding matrix."""
-    slice_of_row = np.cumsum(pc.list_value_length(batch["words"]).fill_null(0).to_numpy()) // max_words
-    _, starts, sizes = np.unique(slice_of_row, return_index=True, return_counts=True)
-    return map(batch.slice, starts, sizes)
-
-
-def _term_bags(batch: pa.RecordBatch, vocabulary: pa.StructArray | None, width: int) -> TermBags:
-    entries = batch["words"].flatten()
-    owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["words"]).fill_null(0).to_numpy())
-    if vocabulary is not None:
-        positions = pc.index_in(entries, value_set=vocabulary.field("term"))
-        owners = owners[positions.is_valid().to_numpy(zero_copy_only=False)]
-        entries = vocabulary.take(positions.drop_null())
-    return TermBags(
-        sizes=np.bincount(owners, minlength=len(batch)),
-        terms=entries.field("term"),
-        lemmas=entries.field("lemma"),
-        embeddings=to_matrix(entries.field("embedding"), width),
-        encoded_texts=to_matrix(batch["text_vector"], width) if "text_vector" in batch.schema.names else None,
-    )
+def _term_bags(
+    batch: pa.RecordBatch, vocabulary: pa.StructArray | None, width: int
+) -> Iterator[tuple[pa.RecordBatch, TermBags]]:
+    """The batch in slices of whole texts, each with its terms. A slice's embeddings fit in a CPU cache."""
+    entries, positions = _look_up(batch["words"], vocabulary)
+    slice_of_text = np.cumsum(list_sizes(positions)) * width // NUMBERS_PER_SLICE
+    _, starts, lengths = np.unique(slice_of_text, return_index=True, return_counts=True)
+    for start, length in zip(starts, lengths):
+        texts, found = batch.slice(start, length), positions.slice(start, length)
+        terms = entries.take(found.flatten())
+        bags = TermBags(
+            sizes=list_sizes(found),
+            terms=terms.field("term"),
+            lemmas=terms.field("lemma"),
+            embeddings=to_matrix(terms.field("embedding"), width),
+            encoded_texts=to_matrix(texts["text_vector"], width) if "text_vector" in batch.schema.names else None,
+        )
+        yield texts, bags
+
+
+def _look_up(words: pa.ListArray, vocabulary: pa.StructArray | None) -> tuple[pa.StructArray, pa.ListArray]:
+    """Vocabulary entries, and the positions of each text's known words among them.
+
+    Without a `vocabulary`, a join has already replaced the words by their entries.
+    """
+    if vocabulary is None:
+        entries = words.flatten()
+        return entries, to_lists(np.arange(len(entries)), list_sizes(words))
+    positions = pc.index_in(words.flatten(), value_set=vocabulary.field("term"))
+    known = positions.is_valid().to_numpy(zero_copy_only=False)
+    return vocabulary, to_lists(positions.drop_null(), np.bincount(list_owners(words)[known], minlength=len(words)))

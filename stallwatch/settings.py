@@ -1,8 +1,10 @@
 """What is being watched. The defaults follow chicken rice through the 2022 chicken export ban."""
 
+import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 # A search is a list of groups of phrases: a text must contain one phrase of every group.
 Search = Sequence[Sequence[str]]
@@ -16,11 +18,17 @@ TOPIC_LABELS = ("price", "portion", "taste", "service")
 
 @dataclass(frozen=True)
 class ReviewSettings:
-    """Parameters of the jobs that build the place and review tables."""
+    """Parameters of the jobs that build the place and review tables.
+
+    `zone` and `keep_tail` are those of `process_reviews`; the last two are those of `pick_terms`.
+    """
 
     dish: str = DISH
     zone: str = LOCAL_ZONE
+    keep_tail: bool = False
     labels: Sequence[str] = TOPIC_LABELS
+    keywords_per_review: int = 5
+    keyword_diversity: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -36,3 +44,31 @@ class FeedSettings:
     videos_per_channel: int = 50
     stamp_zone: str = LOCAL_ZONE
     stamp_format: str = "%Y-%m-%d %H:%M:%S"
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """Pretrained models to use instead of the word tables: two ONNX folders and a spaCy model's name."""
+
+    entailment_model: str | None = None
+    sentence_encoder: str | None = None
+    lemmatiser: str = "en_core_web_lg"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """All parameters. In a TOML file each field is a section."""
+
+    reviews: ReviewSettings = ReviewSettings()
+    feeds: FeedSettings = FeedSettings()
+    models: ModelSettings = ModelSettings()
+
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """The defaults, overridden by what the file sets. An unknown section or key is an error."""
+        kinds = {"reviews": ReviewSettings, "feeds": FeedSettings, "models": ModelSettings}
+        sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            return cls(**{name: kinds[name](**values) for name, values in sections.items()})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"unknown setting in {path}: {error}") from error

@@ -1,35 +1,10 @@
-"""The archive: a folder of Parquet tables that holds every delivery, poll and word list.
+"""The archive: a folder of Parquet tables that holds every delivery, poll and word list."""
 
-Reports read it directly. Jobs that start from landed files get them by replaying it, which is also
-how a backfill is run.
-"""
+from collections.abc import Iterable
 
-import gzip
-import re
-from collections.abc import Iterable, Iterator
-from functools import partial
-from typing import NamedTuple
+from pyspark.sql import DataFrame, SparkSession
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from stallwatch.sources import files, schemas
-from stallwatch.sources.polls import Feed
-from stallwatch.sources.scratch import new_folder
-
-LONGEST_NAME_PIECE = 200
-
-
-class Replay(NamedTuple):
-    """A landing folder, and how many files were put there."""
-
-    folder: str
-    files: int
-
-    def files_per_batch(self, batches: int) -> int:
-        """The batch size at which a stream takes the files in that many batches."""
-        return max(1, -(-self.files // batches))
+from stallwatch.sources import schemas
 
 
 class Archive:
@@ -47,56 +22,3 @@ class Archive:
         """The crawled place documents, with only the named fields of their reviews."""
         schema = schemas.place_documents(review_fields)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/place_docs.parquet")
-
-    def replay_documents(self, review_fields: Iterable[str] = schemas.REVIEW_FIELDS) -> Replay:
-        """Land the place documents as Parquet files in a new folder, in no particular order."""
-        folder = new_folder(self.spark, "landing")
-        self._scatter(self.documents(review_fields)).write.parquet(folder)
-        return Replay(folder, self._count_parts(folder))
-
-    def replay_polls(self, *feeds: Feed) -> Replay:
-        """Land the feeds' responses as JSON files in a new folder, in no particular order."""
-        folder = new_folder(self.spark, "landing")
-        for feed in feeds:
-            feed.land(self._scatter(self.table(feed.table)), folder)
-        return Replay(folder, max(self._count_parts(f"{folder}/{feed.name}") for feed in feeds))
-
-    def replay_crawl(self, compress_from_bytes: int = 64 * 1024) -> Replay:
-        """Land the crawl delivery in a new folder, one file per row and the larger ones gzipped."""
-        folder = new_folder(self.spark, "landing")
-        delivery = self.table("crawl_files")
-        since_epoch = (F.col("landed_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20,6)")
-        rows = delivery.withColumn("landed_at", (since_epoch * 1_000_000).cast("bigint"))
-        rows.foreachPartition(partial(_write_files, files.make_folder(self.spark, folder), compress_from_bytes))
-        return Replay(folder, delivery.count())
-
-    def _scatter(self, table: DataFrame) -> DataFrame:
-        """Spread a table of few files over all cores; one of many files lands without a shuffle."""
-        wanted = max(self.spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-        few_files = len(table.inputFiles()) < self.spark.sparkContext.defaultParallelism
-        return table.repartition(wanted) if few_files else table
-
-    def _count_parts(self, folder: str) -> int:
-        return sum(name.startswith("part-") for name in files.child_names(self.spark, folder))
-
-
-def _write_files(folder_uri: str, compress_from_bytes: int, rows: Iterator[Row]) -> None:
-    """Write one file per row. Names and bytes depend only on the row, so a retried task does no harm."""
-    system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
-    for row in rows:
-        # Spark does not list files of zero bytes, and a blank body must still be recorded as loaded.
-        content = row.body.encode() or b"\n"
-        path = f"{root}/{row.file_id}~{row.landed_at}~{_escape_name(row.file_name)}"
-        if len(content) >= compress_from_bytes:
-            content, path = gzip.compress(content, compresslevel=1, mtime=0), f"{path}.gz"
-        if "/~" in path:
-            system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
-
-
-def _escape_name(name: str) -> str:
-    """A name that any file system takes and Spark does not hide; a long one continues in subfolders."""
-    escaped = re.sub(rb"[^A-Za-z0-9.-]|\.(?=gz\Z)", lambda unsafe: b"@%02X" % unsafe[0][0], name.encode()).decode()
-    pieces = (escaped[start : start + LONGEST_NAME_PIECE] for start in range(0, len(escaped), LONGEST_NAME_PIECE))
-    return "/~".join(pieces)

@@ -10,11 +10,15 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NoReturn
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.functions.times import reading_from_micros
+from stallwatch.sources.files import file_stream
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A file replayed from the archive is named <file id>~<arrival in microseconds>~<escaped name>.
@@ -30,15 +34,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     others are ignored. Every row carries its file's outcome, so that a single write stores both
     `documents` and `load_record` and the two cannot disagree.
     """
-    return _load(_identify(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)))
+    return _load(_identify(spark.read.load(folder, "binaryFile", recursiveFileLookup=True)))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As `read_folder`, for files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(_identify(reader.load(folder)))
+    reader = file_stream(spark, FILE_SCHEMA, files_per_batch)
+    return _load(_identify(reader.load(folder, "binaryFile", recursiveFileLookup=True)))
 
 
 def load_bodies(delivery: DataFrame) -> DataFrame:
@@ -108,6 +110,7 @@ def split_documents(body: str) -> list[str]:
 
 
 def _load(named: DataFrame) -> DataFrame:
+    """Split the wanted files, and check that Spark can hold every document of a file as a variant."""
     wanted = named.withColumn("content", F.when(F.col("file_name").endswith(".json"), F.col("content")))
     split = wanted.mapInArrow(
         _split_files, "file_id bigint, file_name string, landed_at timestamp_ntz, texts array<string>, reason string"
@@ -138,7 +141,7 @@ def _identify(files: DataFrame) -> DataFrame:
     return files.select(
         F.coalesce(file_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         F.coalesce(replayed_name, F.substring_index(path, "/", -1)).alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + micros * F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
+        reading_from_micros(micros).alias("landed_at"),
         F.col("path").endswith(".gz").alias("compressed"),
         "content",
     )
@@ -155,6 +158,7 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_file(content: bytes | None, compressed: bool) -> tuple[list[str] | None, str | None]:
+    """The documents of a good file, or the reason why it is not good; neither for an ignored file."""
     if content is None:
         return None, None
     try:
@@ -163,5 +167,5 @@ def _split_file(content: bytes | None, compressed: bool) -> tuple[list[str] | No
         return None, str(error)
 
 
-def _reject_constant(name: str):
+def _reject_constant(name: str) -> NoReturn:
     raise ValueError(f"{name} is not a JSON value")

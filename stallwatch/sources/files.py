@@ -1,34 +1,66 @@
-"""Small bookkeeping files, on whichever file system the Spark session is set up to reach."""
+"""Folders and small bookkeeping files, on whichever file system the Spark session is set up to reach."""
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they land, by default all new ones in each micro-batch."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading a landing folder, whose files are many and often just a few kilobytes.
+
+    By default Spark charges 4 MB for opening a file and lists each path in a task of its own. Tasks
+    would then get 32 files each, and write tables made of equally tiny parts.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in and below a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder if need be, and return its full URI."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,7 +70,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with all its content at once. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -47,8 +79,3 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer has already published {path}")
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.sources import schemas
+from stallwatch.sources.files import file_stream
 
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# A failed request still lands as a response. A line that cannot be read is a fault of the fetcher,
+# and must stop the job before it publishes a sheet with rows missing.
+JSON_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 @dataclass(frozen=True)
@@ -23,31 +26,27 @@ class Feed:
         """The declared columns of a response."""
         return schemas.ARCHIVED_TABLES[self.table]
 
+    def folder(self, landing: str) -> str:
+        """Where this feed's responses are in a landing folder."""
+        return f"{landing}/{self.name}"
+
     def read(self, spark: SparkSession, landing: str) -> DataFrame:
         """All responses landed so far."""
-        return self._responses(spark.read, landing)
+        return spark.read.schema(self.schema).options(**JSON_OPTIONS).json(self.folder(landing))
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The responses as they land."""
-        reader = spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._responses(reader, landing)
+        return file_stream(spark, self.schema, files_per_batch).options(**JSON_OPTIONS).json(self.folder(landing))
 
     def land(self, responses: DataFrame, landing: str) -> None:
         """Add responses to the landing folder, in the form that the fetcher uses."""
-        responses.write.mode("append").options(**JSON_OPTIONS).json(f"{landing}/{self.name}")
+        responses.write.mode("append").options(**JSON_OPTIONS).json(self.folder(landing))
 
     def poll_log(self, responses: DataFrame) -> DataFrame:
         """(`feed`, `poll_id`, `polled_at`, `size`): the length of each response's list, null if it failed."""
         size = F.array_size(self.records).alias("size")
         return responses.select(F.lit(self.name).alias("feed"), "poll_id", "polled_at", size)
 
-    def _responses(self, reader, landing: str) -> DataFrame:
-        # A failed request still lands as a response. A line that cannot be read is a fault of the
-        # fetcher, and must stop the job before it publishes a sheet with rows missing.
-        return reader.schema(self.schema).options(**JSON_OPTIONS, mode="FAILFAST").json(f"{landing}/{self.name}")
-
 
 TRENDS = Feed("trends", "trend_polls", "points")
 NEWS = Feed("news", "news_polls", "articles")

@@ -3,43 +3,75 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.match(r"local(-cluster)?(\[|$)", context.master):
+        if not re.match(r"local(-cluster)?(\[|$)", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stallwatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stallwatch-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several readers or the next iteration.
 
     It is written as Parquet, so readers prune its columns and joins are planned on its true size.
+    The files stay until the enclosing `scratch_scope` ends, and for good if there is none.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "rows")
     frame.write.parquet(folder)
+    written = _written_in_scope.get()
+    if written is not None:
+        written.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialize` made inside it, and nothing else.
+
+    Frames built inside the block must be written or collected before it ends.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)
+
+
 def freeze_layout(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and the order of their rows."""
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()

@@ -1,12 +1,18 @@
 """Stored tables that can be rewritten from themselves while others read them.
 
 Overwriting a Parquet folder deletes it first: a job that reads the same folder fails, and one that
-stops half-way loses the table. Here Spark writes every change to a new folder, and a numbered note
-that lists the table's current folders is published last. Nothing is ever deleted; a retention job
-can remove `unused_folders` once no reader needs them. A table has one writer at a time.
+stops half-way loses the table. Here Spark writes every change to a new folder, and a numbered
+manifest that lists the table's current folders is published last:
+
+    place/_versions/0000000001.json     {"parts": ["rows-9f3c..."], "schema": ...}
+    place/rows-9f3c.../part-00000-....parquet
+
+Nothing is ever deleted; a retention job can remove `unused_folders` once no reader needs them. A
+table has one writer at a time, and of two that overlap the later one fails.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -15,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from stallwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """A Parquet table at `path`.
@@ -31,8 +39,12 @@ class Table:
 
     def version(self) -> int:
         """The number of the latest complete write, counting from 0; -1 before the first."""
-        notes = [name for name in files.child_names(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        return int(notes[-1].removesuffix(".json")) if notes else -1
+        names = files.child_names(self.spark, f"{self.path}/_versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+
+    def has_version(self, version: int) -> bool:
+        """Whether the write of that number has completed."""
+        return files.exists(self.spark, self._manifest_path(version))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -40,22 +52,23 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes don't affect the frame."""
-        note = self._note(version)
-        return self._read_parts(note["parts"], StructType.fromJson(note["schema"]))
+        manifest = self._manifest(version)
+        return self._read_parts(manifest["parts"], StructType.fromJson(manifest["schema"]))
 
     def folders(self) -> list[str]:
         """Where the current rows are, for tools that read the files themselves."""
-        return [f"{self.path}/{part}" for part in self._note()["parts"]]
+        return [f"{self.path}/{part}" for part in self._manifest()["parts"]]
 
     def unused_folders(self) -> list[str]:
         """The folders of older versions and of writes that have not completed."""
-        parts = (f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name.startswith("rows-"))
-        return sorted(set(parts) - set(self.folders()))
+        parts = (name for name in files.child_names(self.spark, self.path) if name.startswith("rows-"))
+        return sorted({f"{self.path}/{part}" for part in parts} - set(self.folders()))
 
     def replace(self, frame: DataFrame) -> None:
         """Make the frame's rows the whole table. The frame may be derived from this table."""
+        latest = self.version()
         part, schema = self._write_part(frame)
-        self._publish(self.version() + 1, schema, parts=[part])
+        self._publish(latest + 1, schema, parts=[part])
 
     def append(self, frame: DataFrame) -> None:
         """Add the frame's rows, which must have the table's columns."""
@@ -82,17 +95,18 @@ class Table:
         return stored.toDF(*self.schema.names) if self.headers else stored
 
     def _parts(self, version: int) -> list[str]:
-        return self._note(version)["parts"] if version >= 0 else []
+        return self._manifest(version)["parts"] if version >= 0 else []
 
-    def _note(self, version: int | None = None) -> dict:
+    def _manifest(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(files.read_text(self.spark, self._note_path(version)))
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
-    def _publish(self, version: int, schema: StructType, **contents) -> None:
-        note = json.dumps({**contents, "schema": schema.jsonValue()})
-        files.publish_text(self.spark, self._note_path(version), note)
+    def _publish(self, version: int, schema: StructType, **contents: str | list[str]) -> None:
+        manifest = json.dumps({**contents, "schema": schema.jsonValue()})
+        files.publish_text(self.spark, self._manifest_path(version), manifest)
+        log.info("published version %d of %s", version, self.path)
 
-    def _note_path(self, version: int) -> str:
+    def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"

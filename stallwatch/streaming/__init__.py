@@ -1,7 +1,7 @@
 """Tables that stay current while files land, built on Structured Streaming.
 
 No input is ever too late here: a review can arrive years after it was written, and an old poll after
-a newer one. Watermarks would drop such rows, and state without them would grow in the executors for
-ever. So state lives in Parquet, and each job states its result as a fold that gives the same answer
-for any order and any batching of its input.
+a newer one. A watermark would drop such rows, so there is none. Instead each job states its result as
+a fold, such as the newest row or the sum per key, that gives the same answer for any order and any
+batching of its input.
 """

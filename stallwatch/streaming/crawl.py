@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.sources import crawl
 from stallwatch.sources.schemas import ARCHIVED_TABLES
-from stallwatch.streaming.folding import StreamJob
+from stallwatch.streaming.job import StreamJob
 
 
 class CrawlLoad(StreamJob):
-    """Append the output of `crawl.stream_folder` to the raw table, each file exactly once.
+    """Append each landed file to the raw table exactly once, and record what became of it.
 
     The table is the one that `ReviewTables` reads under the same root.
     """
@@ -17,10 +17,14 @@ class CrawlLoad(StreamJob):
         super().__init__(spark, root)
         self.raw = self.table("raw_table")
 
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return crawl.stream_folder(self.spark, landing, files_per_batch)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.raw.add(batch_id, batch)
 
     def result(self) -> DataFrame:
         """The load record: one row per file."""
-        nothing_landed = self.spark.createDataFrame([], ARCHIVED_TABLES["crawl_files"])
-        return crawl.load_record(self.raw.read() if self.raw.exists() else crawl.load_bodies(nothing_landed))
+        if self.raw.exists():
+            return crawl.load_record(self.raw.read())
+        return crawl.load_record(crawl.load_bodies(self.spark.createDataFrame([], ARCHIVED_TABLES["crawl_files"])))

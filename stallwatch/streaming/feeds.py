@@ -2,38 +2,48 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.feeds import news, trends, videos
-from stallwatch.functions.text import fold_name
+from stallwatch.functions.text import digest, fold_name
 from stallwatch.functions.times import parse_reading, seconds_between, time_slot
 from stallwatch.operators.joins import salted_join
 from stallwatch.settings import FeedSettings
-from stallwatch.streaming.folding import StreamJob
-from stallwatch.streaming.memory import SeenRows
+from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
+from stallwatch.streaming.job import StreamJob
+from stallwatch.streaming.state import first_arrivals
 
 
 class NewsUpsert(StreamJob):
-    """The news history, starting from a sheet. An article's newest copy wins and nothing expires."""
+    """The news history. An article's newest copy wins and nothing expires.
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, settings: FeedSettings = FeedSettings()):
+    The rows of `history`, a sheet, go in with the first micro-batch and are not needed after that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings(), history: DataFrame | None = None
+    ):
         super().__init__(spark, root)
-        self.history = history
         self.settings = settings
+        self.history = history
         self.articles = self.table("articles", news.newest_copies)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return news.fresh_articles(stream, self.settings.news_search)
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return news.fresh_articles(NEWS.stream(self.spark, landing, files_per_batch), self.settings.news_search)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.history.where(F.lit(batch_id == 0))
-        self.articles.add(batch_id, news.stack_on_history(batch, history))
+        if batch_id == 0:
+            rows = news.stack_on_history(batch, self.history)
+        else:
+            stored_columns = self.articles.unfolded(batch_id - 1).limit(0)
+            rows = stored_columns.unionByName(batch, allowMissingColumns=True)
+        self.articles.add(batch_id, rows)
 
     def result(self) -> DataFrame:
         """One row per article, with the poll that supplied it; null for one that only the sheet has."""
         articles = self.articles.read()
-        return articles.select(*articles.drop(*news.ORIGIN_COLUMNS), "poll_id", "polled_at")
+        return articles.select(*articles.drop(*news.ORIGIN_COLUMNS).columns, "poll_id", "polled_at")
 
 
 class TrendSnapshot(StreamJob):
@@ -44,6 +54,9 @@ class TrendSnapshot(StreamJob):
         self.settings = settings
         self.series = self.table("series", trends.newest_responses)
 
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return TRENDS.stream(self.spark, landing, files_per_batch)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.series.add(batch_id, batch)
 
@@ -60,6 +73,9 @@ class VideoSnapshot(StreamJob):
         self.settings = settings
         self.lists = self.table("lists", videos.newest_responses)
 
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return VIDEOS.stream(self.spark, landing, files_per_batch)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.lists.add(batch_id, batch)
 
@@ -82,18 +98,18 @@ class NewsVolume(StreamJob):
         super().__init__(spark, root)
         self.settings = settings
         self.periods = F.window("published", period, slide)
-        self.seen = SeenRows(self.table("seen"), ["digest"])
         self.counts = self.table("counts", self._sum_counts)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        fresh = news.fresh_articles(stream, self.settings.news_search)
-        dated = fresh.withColumn("published", parse_reading("published_at")).where(F.isnotnull("published"))
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*news.ARTICLE_KEY, "published")), 256))
-        return dated.select(digest.alias("digest"), "source", "published")
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        fresh = news.fresh_articles(NEWS.stream(self.spark, landing, files_per_batch), self.settings.news_search)
+        wording = digest(F.to_json(F.struct("title", "description"))).alias("wording")
+        articles = fresh.select("source", wording, parse_reading("published_at").alias("published"))
+        return first_arrivals(articles.where(F.isnotnull("published")))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        periods = self.seen.admit(batch_id, batch).select(self.periods, "source")
-        ones = periods.selectExpr("window.start AS period_start", "window.end AS period_end", "source", "1 AS articles")
+        ones = batch.select(self.periods, "source").selectExpr(
+            "window.start AS period_start", "window.end AS period_end", "source", "1 AS articles"
+        )
         self.counts.add(batch_id, ones)
 
     def result(self) -> DataFrame:
@@ -106,50 +122,50 @@ class NewsVolume(StreamJob):
 
 
 class StoryFollowups(StreamJob):
-    """Links from articles to the videos that carry their headline soon after, whichever lands first.
-
-    Its input is the stream that `headlines` makes of the two feeds.
-    """
+    """Links from articles to the videos that carry their headline soon after, whichever lands first."""
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=48)):
         super().__init__(spark, root)
         self.within = within
-        self.seen = SeenRows(self.table("seen"), ["is_video", "ref", "headline", "published"])
+        self.stories = self.table("stories")
         self.links = self.table("links", self._shortest_lags)
 
-    @staticmethod
-    def headlines(news_polls: DataFrame, video_polls: DataFrame) -> DataFrame:
-        """The dated headlines of all article and video copies, as one frame or stream."""
-        articles = news.article_copies(news_polls).selectExpr("false AS is_video", "url AS ref", "title", "published_at")
-        clips = videos.video_copies(video_polls).selectExpr("true", "video_id", "title", "published_at")
-        headline, published = fold_name("title").alias("headline"), parse_reading("published_at").alias("published")
-        return articles.union(clips).select("is_video", "ref", headline, published).dropna()
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        def story(is_video: bool, ref: str) -> list[Column]:
+            return [
+                F.lit(is_video).alias("is_video"),
+                F.col(ref).alias("ref"),
+                fold_name("title").alias("headline"),
+                parse_reading("published_at").alias("published"),
+            ]
+
+        articles = news.article_copies(NEWS.stream(self.spark, landing, files_per_batch))
+        clips = videos.video_copies(VIDEOS.stream(self.spark, landing, files_per_batch))
+        stories = articles.select(story(False, "url")).union(clips.select(story(True, "video_id")))
+        return first_arrivals(stories.dropna())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.seen.admit(batch_id, batch)
-        self.links.add(batch_id, self._links(new, self.seen.table.read(batch_id)))
+        self.stories.add(batch_id, batch)
+        self.links.add(batch_id, self._links(self.stories.added(batch_id), self.stories.read(batch_id)))
 
     def result(self) -> DataFrame:
         """One row per article url and video id, with the smallest delay between their copies."""
         return self.links.read()
 
     def _links(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """Pair new copies with known ones of the other medium.
+        """Pair new stories with known ones of the other medium.
 
         Time is cut into slots as long as the allowed delay. An article need only meet the videos of
         its own slot and the next, so a headline that runs for months is not paired across them.
         """
         is_video = F.col("is_video")
         slot = time_slot("published", int(self.within.total_seconds()) + 1)
-        seekers = new.withColumn("slot", F.explode(F.array(slot, slot + F.when(is_video, -1).otherwise(1))))
-        sought = known.select(
-            (~is_video).alias("is_video"),
-            "headline",
-            slot.alias("slot"),
-            F.struct("ref", "published").alias("partner"),
+        probes = new.withColumn("slot", F.explode(F.array(slot, slot + F.when(is_video, -1).otherwise(1))))
+        partners = known.select(
+            (~is_video).alias("is_video"), "headline", slot.alias("slot"), F.struct("ref", "published").alias("partner")
         )
         own, partner = F.struct("ref", "published"), F.col("partner")
-        pairs = salted_join(sought, seekers, ["is_video", "headline", "slot"]).select(
+        pairs = salted_join(partners, probes, ["is_video", "headline", "slot"]).select(
             F.when(is_video, partner).otherwise(own).alias("article"),
             F.when(is_video, own).otherwise(partner).alias("video"),
         )

@@ -1,4 +1,4 @@
-"""Streaming jobs over crawled place documents."""
+"""Streaming jobs over crawled place documents, which land as Parquet files."""
 
 from collections.abc import Iterable
 from datetime import timedelta
@@ -10,32 +10,30 @@ from stallwatch.functions.scores import is_complaint, is_rated, rating
 from stallwatch.functions.text import has_text
 from stallwatch.functions.times import day_of, time_slot
 from stallwatch.reviews.cleaning import clean_text, process_reviews
-from stallwatch.reviews.extract import REVIEW_COLUMNS, review_entries, winning_copies
+from stallwatch.reviews.extract import RANKING_FIELDS, REVIEW_COLUMNS, review_entries, winning_copies
 from stallwatch.reviews.matching import mark_mentions, serves_dish
 from stallwatch.reviews.topics import Scorer, main_topics
 from stallwatch.settings import ReviewSettings
 from stallwatch.sources import schemas
-from stallwatch.streaming.folding import StreamJob
-from stallwatch.streaming.memory import SeenRows, winner_changes
+from stallwatch.sources.files import file_stream
+from stallwatch.streaming.job import StreamJob
+from stallwatch.streaming.state import first_arrivals, winner_changes
 
 # What a stored copy of a review must keep in order to be ranked against later ones.
 PRECEDENCE_COLUMNS = ("reviewer_number_of_reviews", "crawled_at", "crawl_id", "position")
 
 
-def stream_documents(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    review_fields: Iterable[str] = schemas.REVIEW_FIELDS,
-) -> DataFrame:
-    """Place documents as their Parquet files land in the folder."""
-    reader = spark.readStream.schema(schemas.place_documents(review_fields))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+class DocumentJob(StreamJob):
+    """A job whose input is place documents. Of their reviews it reads only `REVIEW_FIELDS`."""
 
+    REVIEW_FIELDS: Iterable[str] = schemas.REVIEW_FIELDS
 
-class ReviewUpsert(StreamJob):
+    def documents(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        """The documents as their files land."""
+        return file_stream(self.spark, schemas.place_documents(self.REVIEW_FIELDS), files_per_batch).parquet(landing)
+
+
+class ReviewUpsert(DocumentJob):
     """The cleaned review table. An arriving copy replaces the stored one only if it ranks higher."""
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
@@ -43,36 +41,47 @@ class ReviewUpsert(StreamJob):
         self.settings = settings
         self.processed = self.table("review_processed", winning_copies)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return process_reviews(review_entries(stream).select(*REVIEW_COLUMNS, *PRECEDENCE_COLUMNS), self.settings.zone)
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return review_entries(self.documents(landing, files_per_batch)).select(*REVIEW_COLUMNS, *PRECEDENCE_COLUMNS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.processed.add(batch_id, batch)
+        cleaned = process_reviews(winning_copies(batch), self.settings.zone, self.settings.keep_tail)
+        self.processed.add(batch_id, cleaned)
 
     def result(self) -> DataFrame:
         """One row per review, with the `crawl_id` of the document that supplied it."""
         return self.processed.read().select(*REVIEW_COLUMNS, "processed", "crawl_id")
 
 
-class PlaceMatch(StreamJob):
+class PlaceMatch(DocumentJob):
     """Each place's dish flag, withdrawn again when its evidence is edited away or moves elsewhere."""
 
+    REVIEW_FIELDS = (*RANKING_FIELDS, "text")
+    VISIT_COLUMNS = ("place_id", "crawled_at", "crawl_id", "title")
+
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
         super().__init__(spark, root)
         self.dish = settings.dish
         self.evidence = self.table("evidence", winning_copies)
         self.flags = self.table("flags", self._fold_flags)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("crawl_id", "crawled_at", "place_id", "title", "reviews")
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        """A narrow row for each review entry, and one without a `position` for each visit."""
+        documents = self.documents(landing, files_per_batch)
+        entries = mark_mentions(review_entries(documents), self.dish)
+        evidence = entries.select("review_id", "place_id", "mentions_dish", *PRECEDENCE_COLUMNS)
+        return evidence.unionByName(documents.select(*self.VISIT_COLUMNS), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        marked = mark_mentions(review_entries(batch), self.dish)
-        self.evidence.add(batch_id, marked.select("review_id", "place_id", "mentions_dish", *PRECEDENCE_COLUMNS))
-        changes = winner_changes(self.evidence, batch_id).where("mentions_dish")
-        hits = changes.select("place_id", F.col("sign").alias("review_hits"))
-        updates = batch.drop("reviews").unionByName(hits, allowMissingColumns=True)
-        self.flags.add(batch_id, updates.where(F.isnotnull("place_id")))
+        batch.persist()
+        try:
+            self.evidence.add(batch_id, batch.where(F.isnotnull("position")).drop("title"))
+            changes = winner_changes(self.evidence, batch_id).where("mentions_dish")
+            hits = changes.select("place_id", F.col("sign").alias("review_hits"))
+            visits = batch.where(F.isnull("position")).select(*self.VISIT_COLUMNS)
+            self.flags.add(batch_id, visits.unionByName(hits, allowMissingColumns=True).where(F.isnotnull("place_id")))
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         """One row per place, with its flag and the number of reviews that support it."""
@@ -88,36 +97,44 @@ class PlaceMatch(StreamJob):
         return current.withColumn("matched", serves_dish(F.col("review_hits"), self.dish))
 
 
-class TopicDaily(StreamJob):
+class TopicDaily(DocumentJob):
     """Daily counts of main topics and complaints. A superseded copy of a review is subtracted again."""
 
+    REVIEW_FIELDS = (*RANKING_FIELDS, "published_at_date", "stars", "text")
     SUMS = ("reviews", "complaints", "ratings", "star_sum")
 
     def __init__(self, spark: SparkSession, root: str, scorer: Scorer, settings: ReviewSettings = ReviewSettings()):
         super().__init__(spark, root)
         self.scorer = scorer
-        self.labels = settings.labels
+        self.settings = settings
         self.scored = self.table("scored", winning_copies)
         self.counts = self.table("counts", self._sum_counts)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        entries = clean_text(review_entries(stream).where(F.isnotnull("review_id")))
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        entries = review_entries(self.documents(landing, files_per_batch)).where(F.isnotnull("review_id"))
         # A copy without text or date is not counted, but it is kept since it can displace one that is.
-        counts = has_text("processed") & F.isnotnull("published_date")
-        return entries.select(
+        counted = has_text("processed") & F.isnotnull("published_date")
+        return clean_text(entries, self.settings.keep_tail).select(
             "review_id",
-            F.when(counts, day_of("published_date")).alias("review_date"),
+            F.when(counted, day_of("published_date")).alias("review_date"),
             "stars",
-            F.when(counts, F.col("processed")).otherwise("").alias("processed"),
+            F.when(counted, F.col("processed")).otherwise("").alias("processed"),
             *PRECEDENCE_COLUMNS,
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.scored.add(batch_id, main_topics(winning_copies(batch), self.scorer, self.labels).drop("logits"))
+        self.scored.add(batch_id, main_topics(winning_copies(batch), self.scorer, self.settings.labels).drop("logits"))
+        sign = F.col("sign")
         changes = winner_changes(self.scored, batch_id).where(F.isnotnull("review_date"))
-        amounts = (F.lit(1), is_complaint().cast("int"), is_rated().cast("int"), rating())
-        signed = ((F.col("sign") * F.coalesce(amount, F.lit(0))).alias(name) for name, amount in zip(self.SUMS, amounts))
-        self.counts.add(batch_id, changes.select("review_date", "topic", *signed))
+        amounts = changes.select(
+            "review_date",
+            "topic",
+            sign.alias("reviews"),
+            F.when(is_complaint(), sign).alias("complaints"),
+            F.when(is_rated(), sign).alias("ratings"),
+            (sign * rating()).alias("star_sum"),
+        )
+        self.counts.add(batch_id, amounts.fillna(0))
 
     def result(self) -> DataFrame:
         """One row per day and main topic that has reviews."""
@@ -129,26 +146,29 @@ class TopicDaily(StreamJob):
         return sums.where(F.greatest(*map(F.abs, self.SUMS)) > 0)
 
 
-class ReviewBursts(StreamJob):
+class ReviewBursts(DocumentJob):
     """Sittings in which one author posts several reviews, each at most `gap` after the one before.
 
     Sittings of any size are stored, since a late post can extend one or join two.
     """
 
+    REVIEW_FIELDS = ("review_id", "reviewer_id", "published_at_date")
+
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30), min_posts: int = 3):
         super().__init__(spark, root)
         self.gap = gap
         self.min_posts = min_posts
-        self.seen = SeenRows(self.table("posts"), ["reviewer_id", "review_id", "published_date"])
         self.sittings = self.table("sittings", self._merge_sittings)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return review_entries(stream).select(*self.seen.keys).dropna()
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        entries = review_entries(self.documents(landing, files_per_batch))
+        return first_arrivals(entries.select("reviewer_id", "review_id", "published_date").dropna())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        posts = self.seen.admit(batch_id, batch)
-        alone = posts.selectExpr("reviewer_id", "published_date AS first_post", "published_date AS last_post", "1 AS posts")
-        self.sittings.add(batch_id, alone)
+        single_posts = batch.selectExpr(
+            "reviewer_id", "published_date AS first_post", "published_date AS last_post", "1 AS posts"
+        )
+        self.sittings.add(batch_id, single_posts)
 
     def result(self) -> DataFrame:
         """One row per sitting of at least `min_posts` posts."""
@@ -160,11 +180,18 @@ class ReviewBursts(StreamJob):
         Those that start in the same gap-long slot always do. Merging them first leaves an author, however
         prolific, with no more rows than the calendar has slots, and only these go through a window.
         """
-        span = [F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"), F.sum("posts").alias("posts")]
+        span = [
+            F.min("first_post").alias("first_post"),
+            F.max("last_post").alias("last_post"),
+            F.sum("posts").alias("posts"),
+        ]
         slots = sittings.groupBy("reviewer_id", time_slot("first_post", int(self.gap.total_seconds()))).agg(*span)
         by_time = Window.partitionBy("reviewer_id").orderBy("first_post")
-        reach = F.max("last_post").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = slots.withColumn("opens", F.col("first_post") - reach > self.gap).withColumn(
-            "sitting", F.count_if("opens").over(by_time)
+        previous_post = F.max("last_post").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            slots.withColumn("opens", F.col("first_post") - previous_post > self.gap)
+            .withColumn("sitting", F.count_if("opens").over(by_time))
+            .groupBy("reviewer_id", "sitting")
+            .agg(*span)
+            .drop("sitting")
         )
-        return numbered.groupBy("reviewer_id", "sitting").agg(*span).drop("sitting")

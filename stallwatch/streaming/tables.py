@@ -1,0 +1,75 @@
+"""An exactly-once upsert target in plain Parquet, which costs one small write per micro-batch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from stallwatch.sources.tables import Table
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The fold of a table that is only appended to."""
+    return rows
+
+
+class FoldedTable(Table):
+    """A table whose rows are `fold` of everything added, such as the newest row or the sum per key.
+
+    `fold` must keep the columns, and give the same result if some of its input was folded before.
+    A micro-batch then only has to write its own folded rows, and readers fold the parts. Every
+    `fan_in` parts of one size are merged into one, so parts stay few and a row is rewritten only a
+    logarithmic number of times. Versions are batch ids, so a replayed batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Fold = keep_all, fan_in: int = 8):
+        super().__init__(spark, path)
+        self.fold = fold
+        self.fan_in = fan_in
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Fold one micro-batch into the table, unless that has been done."""
+        follows_on = batch_id == 0 or self.has_version(batch_id - 1)
+        if not follows_on or self.has_version(batch_id + 1):
+            raise ValueError(f"batch {batch_id} does not continue {self.path}; was it written by another stream?")
+        if self.has_version(batch_id):
+            # Spark commits a stream's state only while the rows of its micro-batch are read.
+            rows.write.format("noop").mode("append").save()
+            return
+        added, schema = self._write_part(self.fold(rows))
+        parts = [*self._parts(batch_id - 1), added]
+        due = self._parts_due(batch_id + 1)
+        if due > 1:
+            merged, _ = self._write_part(self._read_parts(parts[-due:], schema))
+            parts[-due:] = [merged]
+        self._publish(batch_id, schema, parts=parts, added=added)
+
+    def added(self, batch_id: int) -> DataFrame:
+        """The folded rows of one micro-batch."""
+        manifest = self._manifest(batch_id)
+        return self._read_parts([manifest["added"]], StructType.fromJson(manifest["schema"]))
+
+    def unfolded(self, version: int) -> DataFrame:
+        """The rows of a version as its parts hold them, for lookups that need no shuffle of the table."""
+        manifest = self._manifest(version)
+        return super()._read_parts(manifest["parts"], StructType.fromJson(manifest["schema"]))
+
+    def unused_folders(self) -> list[str]:
+        """As for any table, without those that a replay of the latest micro-batch would read."""
+        latest = self.version()
+        needed = (self._manifest(latest)["added"], *self._parts(latest - 1))
+        return [folder for folder in super().unused_folders() if not folder.endswith(needed)]
+
+    def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        rows = super()._read_parts(parts, schema)
+        return self.fold(rows) if len(parts) > 1 else rows
+
+    def _parts_due(self, batches: int) -> int:
+        """How many trailing parts to merge: as many as carry when counting batches in base `fan_in`."""
+        due = 1
+        while batches % self.fan_in == 0:
+            batches //= self.fan_in
+            due += self.fan_in - 1
+        return due
