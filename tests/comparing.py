@@ -1,7 +1,8 @@
 """Compare Spark results with expected rows and with DuckDB, whatever their order."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,18 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_order)
 
 
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns of the result, in a fixed order."""
+    return rows(result.select(*columns))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and rows. Doubles may differ by what the order of a sum can cause."""
     assert actual.columns == expected.schema.names
@@ -37,14 +50,17 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Change settings of the shared session for one block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _order(row: tuple) -> list:

@@ -4,20 +4,21 @@ from pathlib import Path
 import pytest
 
 from stallwatch.session import build_session
-from tests.rough_archive import RoughRows, write_tables
+from tests.builders import write_archive
+from tests.planted_archive import PlantedRows
+from tests.rough_archive import RoughRows
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose zone has summer time, so that any dependence on it shows."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -32,4 +33,16 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def rough(spark, tmp_path_factory) -> str:
     """An archive full of odd rows."""
-    return write_tables(tmp_path_factory.mktemp("rough"), **RoughRows(1).tables())
+    return write_archive(tmp_path_factory.mktemp("rough"), **RoughRows(1).tables())
+
+
+@pytest.fixture(scope="session")
+def planted(spark, tmp_path_factory) -> str:
+    """An archive of odd rows, and of rows with patterns to learn."""
+    return write_archive(tmp_path_factory.mktemp("planted"), **PlantedRows(0).tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    """An archive without any row."""
+    return write_archive(tmp_path_factory.mktemp("empty"))

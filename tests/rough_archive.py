@@ -7,19 +7,12 @@ so ids, times and counts tie often, and one place, author and headline each hold
 import json
 import random
 from datetime import date, datetime, timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from stallwatch.sources.schemas import ARCHIVED_TABLES
 
 WORDS = (
     "chicken rice price prices portion portions taste service cheap big tender slow frozen shortage friendly fast "
     "expensive small café 鸡饭 the and zero twin twins"
 ).split()
+LEMMAS = {"prices": "price", "portions": "portion", "price": "cost"}
 ODD_TEXTS = (
     None,
     "",
@@ -83,7 +76,21 @@ HEADLINES = (
     "Malaysia chicken export ～",
     "Malaysia chicken export 🐔",
 )
-CELLS = (None, "", " padded ", "NULL", "\\N", "007", "=A1", 'say "so"', "two\nlines", "return\r", "ends with \\", "#1", "重要")
+CELLS = (
+    None,
+    "",
+    " padded ",
+    "NULL",
+    "\\N",
+    "007",
+    "=A1",
+    'say "so"',
+    "two\nlines",
+    "return\r",
+    "ends with \\",
+    "#1",
+    "重要",
+)
 ODD_JSON_VALUES = (None, True, "true", "five", "12", "-4.5", "1,204", " 7", "", 4.5, 17.0, 10**20 + 1, 1e30, [], {}, 42)
 ODD_BODIES = (
     "",
@@ -104,14 +111,6 @@ ODD_BODIES = (
 ODD_FILE_NAMES = ("a.JSON", "a.json.gz", "a.json.tmp", "", ".json", "_a b/%41*[é]:.json", "鸡饭" * 30 + ".json")
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write an archive with the given rows; every other table is empty."""
-    for name, ddl in ARCHIVED_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 class RoughRows(random.Random):
     """Draws the rows of every table."""
 
@@ -123,21 +122,20 @@ class RoughRows(random.Random):
             "crawl_files": self.crawl_files(),
             "topic_labels": [self.label() for _ in range(300)],
             "trend_polls": self.landed("poll_id", "polled_at", self.trend_poll, 50),
-            "news_polls": self.landed("poll_id", "polled_at", lambda: {"status": "ok", "articles": self.some(self.article)}, 60),
+            "news_polls": self.landed("poll_id", "polled_at", self.news_poll, 60),
             "video_polls": self.landed("poll_id", "polled_at", self.video_poll, 40),
-            "news_sheet": [
-                {**self.article(), "row_no": 100 - row, "source": self.one(None, "", "A", "a"), "note": self.one(*CELLS)}
-                for row in range(60)
-            ],
+            "news_sheet": [self.sheet_row(100 - row) for row in range(60)],
             "topic_lexicon": [
                 {"topic": topic, "term": term, "weight": self.one(-0.5, 0.1, 0.2, 0.3, 1.0)}
                 for topic in ("price", "portion", "taste", "service", "other")
                 for term in self.sample(WORDS, 5)
             ],
             "stop_words": [{"term": "the"}, {"term": "and"}, {"term": "taste"}],
-            "lemma_forms": [{"form": f"{word}s", "lemma": word} for word in ("price", "portion")] + [{"form": "price", "lemma": "cost"}],
+            "lemma_forms": [{"form": form, "lemma": lemma} for form, lemma in LEMMAS.items()],
             "term_vectors": [
-                {"term": term, "embedding": fixed.get(term) or [self.gauss() for _ in range(32)]} for term in WORDS if term != "service"
+                {"term": term, "embedding": fixed.get(term) or [self.gauss() for _ in range(32)]}
+                for term in WORDS
+                if term != "service"
             ],
         }
 
@@ -156,7 +154,8 @@ class RoughRows(random.Random):
         return day + timedelta(hours=self.one(0, 1, 2, 23), microseconds=self.one(0, 0, 1, 999_999, 1_500_000))
 
     def written_time(self) -> str | None:
-        moment = datetime(2022, 6, 1) + timedelta(days=self.one(-120, -89, -31, 0, 1, 2, 7, 9), minutes=15 * self.randrange(12))
+        day = datetime(2022, 6, 1) + timedelta(days=self.one(-120, -89, -31, 0, 1, 2, 7, 9))
+        moment = day + timedelta(minutes=15 * self.randrange(12))
         return self.one(self.one(*ODD_TIMES), *[f"{moment.isoformat()}{self.one('', '', '.001')}Z"] * 3)
 
     def landed(self, number: str, time: str, make, count: int) -> list[dict]:
@@ -182,7 +181,8 @@ class RoughRows(random.Random):
         return {
             "place_id": self.name("P", 120),
             "title": self.one(*TITLES),
-            **{name: self.one(None, "", "X", "X", "x") for name in ("category_name", "city", "country_code", "neighborhood")},
+            "category_name": self.one(None, "", "X", "X", "x"),
+            **{name: self.one(None, "", "X", "X", "x") for name in ("city", "country_code", "neighborhood")},
             **{name: self.one(None, *["1 Road"] * 9) for name in ("address", "located_in", "street", "url")},
             "postal_code": self.one(None, "", "069184", " 69184 ", "S069184", "-1", "9" * 19, "١٢٣", "12\n"),
             "location": self.one(None, *[dict(zip(("lat", "lng"), self.one(nearby, self.one(*ODD_POSITIONS))))] * 9),
@@ -195,6 +195,7 @@ class RoughRows(random.Random):
         return {
             "review_id": f"R{self.randrange(400)}",
             "topic": self.one(None, "other", "price", " Portion ", "TASTE", "service", "\tprice"),
+            "rater": self.one(None, "A", "B", "C"),
             "labelled_at": datetime(2022, 11, self.one(22, 23, 24)),
         }
 
@@ -205,19 +206,39 @@ class RoughRows(random.Random):
             return self.one(None, *[{"trend_date": trend_date, "interest": interest, "is_partial": is_partial}] * 20)
 
         points = [point(day) for day in [*range(85), *self.sample(range(85), 9)]]
-        keyword = self.one("chicken rice", "chicken rice", "Chicken Rice")
-        return {"keyword": keyword, "geo": self.one("SG", "MY", ""), "points": self.one(None, [], [None], *[points] * 12)}
+        return {
+            "keyword": self.one("chicken rice", "chicken rice", "Chicken Rice"),
+            "geo": self.one("SG", "MY", ""),
+            "points": self.one(None, [], [None], *[points] * 12),
+        }
 
     def story(self) -> dict:
-        return {"title": self.one(*HEADLINES), "description": self.one(None, "", "export", "price"), "published_at": self.written_time()}
+        return {
+            "title": self.one(*HEADLINES),
+            "description": self.one(None, "", "export", "price"),
+            "published_at": self.written_time(),
+        }
 
     def article(self) -> dict:
         source = self.one(None, *({"name": name} for name in (None, "", "A", "A", "a", "B")))
-        return {**self.story(), "source": source, "author": self.one(*CELLS), "url": self.name("N", 30), "content": self.one(*CELLS)}
+        return {
+            **self.story(),
+            "source": source,
+            "author": self.one(*CELLS),
+            "url": self.name("N", 30),
+            "content": self.one(*CELLS),
+        }
+
+    def news_poll(self) -> dict:
+        return {"status": "ok", "articles": self.some(self.article)}
+
+    def sheet_row(self, row_no: int) -> dict:
+        return {**self.article(), "row_no": row_no, "source": self.one(None, "", "A", "a"), "note": self.one(*CELLS)}
 
     def video_poll(self) -> dict:
         def item() -> dict:
-            snippet = {**self.story(), "channel_id": self.one(None, "other", "watch-2", *["watch-1"] * 5), "channel_title": self.one(*CELLS)}
+            channel = self.one(None, "other", "watch-2", *["watch-1"] * 5)
+            snippet = {**self.story(), "channel_id": channel, "channel_title": self.one(*CELLS)}
             identity = {"kind": self.one(None, "Video", "playlist", *["video"] * 12), "video_id": self.name("V", 900)}
             return {"id": self.one(None, *[identity] * 15), "snippet": self.one(None, *[snippet] * 15)}
 

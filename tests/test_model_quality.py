@@ -1,4 +1,7 @@
-"""Learned and approximate jobs on the largest archive, against held-out data or exact answers."""
+"""Learned and approximate jobs against held-out data or exact answers.
+
+Each is held to the same bounds on a small made-up archive with odd rows, and on the largest sample.
+"""
 
 from collections import Counter, defaultdict
 
@@ -12,9 +15,11 @@ from stallwatch.sources.tables import Table
 from tests.comparing import rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def archive(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["planted", "sf0.1"])
+def archive(request):
+    if request.param == "planted":
+        return request.getfixturevalue("planted")
+    return str(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +46,27 @@ def test_topic_classifier_agrees_with_held_out_labels(spark, archive, exact, tmp
         "hand_topics",
     )
 
-    later = spark.createDataFrame([("new", "The waiter was rude and the service slow")], "review_id string, processed string")
+    later = spark.createDataFrame([("new", "The waiter was rude and the service slow")], ["review_id", "processed"])
     assert predict_topics(PipelineModel.load(str(tmp_path / "model")), later).first().predicted_topic == "service"
 
 
+def test_zero_shot_topics_agree_with_hand_labels_that_they_never_saw(spark, archive, exact):
+    scores = models.review_topics_zero_shot(spark, archive).toPandas()
+    [(texts_with_words,)] = exact("SELECT count(*) FROM review_texts", "review_texts")
+    assert list(scores.groupby("review_id", dropna=False).score.sum()) == pytest.approx([1] * texts_with_words)
+    hand = dict(exact("SELECT review_id, hand_topic FROM hand_topics", "hand_topics"))
+    best = scores[(scores["rank"] == 1) & scores.review_id.isin(hand)]
+    assert (best.label == best.review_id.map(hand)).mean() >= 0.6
+
+
+def test_encoder_keywords_mostly_agree_with_those_of_the_word_tables(spark, archive, exact):
+    found = rows(models.review_keywords_neural(spark, archive))
+    expected = exact("FROM review_keywords", "review_keywords")
+    per_review = Counter(review_id for review_id, _ in found)
+    assert set(per_review) == {review_id for review_id, _ in expected} and max(per_review.values()) <= 5
+    assert len(set(found) & set(expected)) / len(found) >= 0.8
+
+
 def test_predicted_stars_beat_the_training_mean(spark, archive, exact):
     result = models.stars_from_text(spark, archive).toPandas()
     [(mean, later)] = exact(
