@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable, is_rated, mood
 from stallwatch.functions.times import reading
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import SaltedRows, salted_join
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.settings import EVENT_START
 from stallwatch.sources.scratch import materialize
@@ -54,10 +54,10 @@ def pair_lift(reviews: DataFrame, min_together: int = 5) -> DataFrame:
     total = counts.where("keyword_a IS NULL").agg(F.max("count").cast("double")).scalar()
     singles = counts.where("keyword_a IS NOT NULL AND keyword_b IS NULL").drop("keyword_b")
     pairs = counts.where("keyword_b IS NOT NULL").withColumnRenamed("count", "together")
-    for side in "ab":
-        pairs = salted_join(pairs, singles.toDF(f"keyword_{side}", f"reviews_{side}"), [f"keyword_{side}"])
+    with_a = salted_join(pairs, singles.toDF("keyword_a", "reviews_a"), ["keyword_a"])
+    with_both = SaltedRows(with_a, ["keyword_b"], same_keys=pairs).join(singles.toDF("keyword_b", "reviews_b"))
     lift = F.col("together") * total / (F.col("reviews_a").cast("double") * F.col("reviews_b"))
-    return pairs.select("keyword_a", "keyword_b", "together", "reviews_a", "reviews_b", lift.alias("lift"))
+    return with_both.select("keyword_a", "keyword_b", "together", "reviews_a", "reviews_b", lift.alias("lift"))
 
 
 def event_shift(places: DataFrame, reviews: DataFrame, event: date = EVENT_START, min_reviews: int = 5) -> DataFrame:

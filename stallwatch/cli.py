@@ -30,6 +30,7 @@ REVIEW_STREAMS = {"reviews": reviews.ReviewUpsert, "place-match": reviews.PlaceM
 PLAIN_STREAMS = {"crawl": CrawlLoad, "followups": feeds.StoryFollowups, "bursts": reviews.ReviewBursts}
 STREAMS = ("news", "topic-daily", *FEED_STREAMS, *REVIEW_STREAMS, *PLAIN_STREAMS)
 
+JSON_LINES_HELP = "no JSON value spans lines, so that files of any size can be split among tasks"
 FOLDER_HELP = {
     "archive": "folder of archived Parquet tables",
     "crawl": "folder of crawled JSON files",
@@ -58,7 +59,7 @@ def rebuild(spark: SparkSession, settings: Settings, options: argparse.Namespace
     """Rebuild every place and review table from crawled files."""
     words = Archive(spark, options.words)
     tables = ReviewTables(spark, options.tables, settings.reviews)
-    tables.rebuild(options.crawl, topic_scorer(words, settings), keyword_extractor(words, settings))
+    tables.rebuild(options.crawl, topic_scorer(words, settings), keyword_extractor(words, settings), options.json_lines)
 
 
 def stage(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -66,7 +67,7 @@ def stage(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     tables = ReviewTables(spark, options.tables, settings.reviews)
     match options.name:
         case "load":
-            tables.load(_needed(options, "crawl"), reset=not options.append)
+            tables.load(_needed(options, "crawl"), reset=not options.append, json_lines=options.json_lines)
         case "normalize":
             tables.normalize()
         case "match":
@@ -154,12 +155,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=name in required, metavar="PATH", help=FOLDER_HELP[name])
         return command
 
-    add(rebuild, ["crawl", "tables", "words"])
-    add(merge, ["crawl", "tables", "words"])
+    command = add(rebuild, ["crawl", "tables", "words"])
+    command.add_argument("--json-lines", action="store_true", help=JSON_LINES_HELP)
 
     command = add(stage, ["tables"], ["crawl", "words"])
     command.add_argument("name", choices=STAGES)
     command.add_argument("--append", action="store_true", help="load in addition to the rows of the raw table")
+    command.add_argument("--json-lines", action="store_true", help=JSON_LINES_HELP)
+
+    add(merge, ["crawl", "tables", "words"])
 
     command = add(refresh, ["landing", "sheets"], ["history"])
     command.add_argument("--run-time", type=datetime.fromisoformat, help="time for the stamp, in UTC; by default now")

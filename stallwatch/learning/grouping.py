@@ -1,5 +1,6 @@
 """Structure that nobody labelled: clusters and themes of reviews, and places that read alike."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import CountVectorizerModel
@@ -15,6 +16,7 @@ from stallwatch.reviews.keywords import content_words
 from stallwatch.reviews.vocabulary import TermBags, Vocabulary
 from stallwatch.sources.scratch import materialize
 
+COMMON_WORD_PENALTY = 0.6
 THEMES_SCHEMA = "review_id string, theme int, weight double, leading_words string"
 
 
@@ -63,8 +65,8 @@ def discover_themes(
     counted = CountVectorizerModel.from_vocabulary(known, "words", "features").transform(bags)
     corpus = materialize(counted.select("review_id", "features").where(F.size(F.unwrap_udt("features")["values"]) > 0))
     model = _online_lda(themes, corpus.count()).fit(corpus)
-    described = sorted(model.describeTopics(leading_words).collect())
-    names = F.lit([",".join(known[index] for index in row.termIndices) for row in described])
+    leading = _leading_words(model.topicsMatrix().toArray(), leading_words)
+    names = F.lit([",".join(known[index] for index in theme) for theme in leading])
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
     mixes = model.transform(corpus).select("review_id", weights)
     return mixes.where(F.col("weight") >= min_weight).withColumn("leading_words", names[F.col("theme")])
@@ -94,6 +96,15 @@ def _widespread_words(bags: DataFrame, limit: int) -> list[str]:
     return [row.word for row in spread.where("count > 1").orderBy(F.desc("count"), "word").limit(limit).collect()]
 
 
+def _leading_words(counts: np.ndarray, limit: int) -> np.ndarray:
+    """For each column of a word-by-theme matrix, the rows of the words that describe it best.
+
+    Words that are common in every theme are marked down (Sievert and Shirley, 2014).
+    """
+    relevance = np.log(counts) - COMMON_WORD_PENALTY * np.log(counts.sum(axis=1, keepdims=True))
+    return np.argsort(-relevance, axis=0, kind="stable")[:limit].T
+
+
 def _norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
 

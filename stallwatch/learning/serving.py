@@ -4,6 +4,7 @@ A model is passed as a function that loads it, which each task calls once. The m
 in batches. See `stallwatch.learning.pretrained` for ready-made ones.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions.text import digest
+from stallwatch.operators.joins import salted_join
 from stallwatch.operators.matrices import from_matrix, unit_rows
 from stallwatch.reviews.keywords import Extractor, content_words, vector_extractor
 from stallwatch.reviews.topics import Scorer
@@ -22,6 +25,8 @@ Classifier = Callable[[list[str], Sequence[str]], np.ndarray]
 Encoder = Callable[[list[str]], np.ndarray]
 Lemmatiser = Callable[[list[str]], list[str]]
 
+TEXTS_PER_TASK = 10_000
+
 
 class KeywordModels(NamedTuple):
     """The loaders of the two models that keyword extraction needs."""
@@ -35,7 +40,7 @@ def model_scorer(load_classifier: Callable[[], Classifier]) -> Scorer:
 
     def score(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
         logits = _served(load_classifier, lambda model, batch: _as_vectors(model(batch, labels)), "array<double>")
-        return texts.withColumn("logits", logits("processed")).drop("processed")
+        return once_per_text(texts, lambda rows: rows.withColumn("logits", logits("processed")).drop("processed"))
 
     return score
 
@@ -64,11 +69,27 @@ def model_extractor(models: KeywordModels, stop_words: DataFrame, top_n: int = 5
         described = materialize(words.withColumns({"embedding": encode("term"), "lemma": lemmatise("term")}))
         term_vectors = described.where(F.exists("embedding", lambda part: part != 0)).drop("lemma")
         vocabulary = Vocabulary(term_vectors, stop_words, described.selectExpr("term AS form", "lemma"))
-        return vector_extractor(vocabulary, top_n, diversity)(texts.withColumn("text_vector", encode("processed")))
+        pick = vector_extractor(vocabulary, top_n, diversity)
+        return once_per_text(texts, lambda rows: pick(rows.withColumn("text_vector", encode("processed"))))
 
     return extract
 
 
+def once_per_text(
+    texts: DataFrame, infer: Callable[[DataFrame], DataFrame], texts_per_task: int = TEXTS_PER_TASK
+) -> DataFrame:
+    """Replace `processed` by the columns that `infer` puts in its place, for a slow `infer`.
+
+    A neural model takes far longer over a text than a shuffle does. So equal texts are handled once,
+    tasks are sized by texts instead of bytes, and the answers are stored: a lost executor then costs
+    minutes of inference, not hours.
+    """
+    keyed = materialize(texts.withColumn("_digest", digest("processed")))
+    tasks = max(1, math.ceil(keyed.count() / texts_per_task))
+    answers = materialize(infer(keyed.select("_digest", "processed").distinct().repartition(tasks, "_digest")))
+    return salted_join(keyed.drop("processed"), answers, ["_digest"]).drop("_digest")
+
+
 def _served(
     load_model: Callable[[], Callable], answer: Callable[[Callable, list[str]], pa.Array], result_type: str
 ) -> Callable[[str], Column]:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import SaltedRows
 from stallwatch.sources.scratch import materialize
 
 
@@ -27,24 +27,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later steps have fewer nodes, so following the merges from the end keeps the joins small.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _rename(merge, "target", labels)
+        labels = _rename(SaltedRows(merge, ["target"]), labels).select("node", "target")
     return labels.withColumnRenamed("target", "component")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in "ab"))
+    """(`node`, `target`): among each node and its neighbours, the one with the smallest hash."""
+    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return ends.groupBy("node").agg(F.min("first")["node"].alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return _tidy(_rename(_rename(edges, "a", merge), "b", merge))
+    half_done = _rename(SaltedRows(edges, ["a"]), merge)
+    return _tidy(_rename(SaltedRows(half_done, ["b"], same_keys=edges), merge))
 
 
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their targets, where they have one."""
-    joined = salted_join(rows, merge.toDF(column, "_target"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+def _rename(rows: SaltedRows, merge: DataFrame) -> DataFrame:
+    """Replace the nodes in the rows' key column by their targets, where they have one."""
+    [column] = rows.keys
+    joined = rows.join(merge.toDF(column, "_target"), "left")
+    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

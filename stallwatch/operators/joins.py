@@ -25,13 +25,16 @@ class SaltedRows:
 
     A key is hot if it has more rows than an even share of one shuffle partition. So there are at
     most as many hot keys as partitions, and their list is safe to collect and broadcast. A sample
-    finds them; it decides only where rows go, never which rows are joined. `rows` is read twice,
-    so it should be stored. A row's shard is a hash of its values, so retried tasks agree on it.
+    finds them; it decides only where rows go, never which rows are joined. A row's shard is a hash of
+    its values, so retried tasks agree on it.
+
+    Sampling reads `rows` a second time, so they should be stored. If they are not, `same_keys` can
+    name a stored frame in which the keys are as frequent.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], same_keys: DataFrame | None = None):
         self.keys = list(keys)
-        self._hot_keys = _find_hot_keys(rows, self.keys)
+        self._hot_keys = _find_hot_keys(rows if same_keys is None else same_keys, self.keys)
         self._rows = rows
         if self._hot_keys is not None:
             shard = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))

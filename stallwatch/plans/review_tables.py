@@ -69,20 +69,24 @@ class ReviewTables:
         self.keywords = Table(spark, f"{root}/review_keywords", KEYWORDS_SCHEMA, KEYWORDS_HEADERS)
         self._flagged_place = Table(spark, self.place.path, f"{PLACE_SCHEMA}, matched boolean")
 
-    def rebuild(self, crawl_folder: str, scorer: Scorer, extractor: Extractor) -> None:
+    def rebuild(self, crawl_folder: str, scorer: Scorer, extractor: Extractor, json_lines: bool = False) -> None:
         """Run every stage, from the crawled files on."""
-        self.load(crawl_folder)
+        self.load(crawl_folder, json_lines=json_lines)
         self.normalize()
         self.match()
         self.clean()
         self.score_topics(scorer)
         self.extract_keywords(extractor)
 
-    def load(self, crawl_folder: str, reset: bool = True) -> None:
-        """Load a folder of crawled files into the raw table; without `reset`, in addition to its rows."""
+    def load(self, crawl_folder: str, reset: bool = True, json_lines: bool = False) -> None:
+        """Load a folder of crawled files into the raw table; without `reset`, in addition to its rows.
+
+        `json_lines` promises that no value spans lines, which lets many tasks share one large file.
+        """
+        read = crawl.read_json_lines if json_lines else crawl.read_folder
         store = self.raw.replace if reset else self.raw.append
-        with preferred_settings(self.spark, small_file_settings(self.spark)):
-            store(crawl.read_folder(self.spark, crawl_folder))
+        with scratch_scope(self.spark), preferred_settings(self.spark, small_file_settings(self.spark)):
+            store(read(self.spark, crawl_folder))
         report_skipped_files(self.raw)
 
     def normalize(self) -> None:

@@ -1,5 +1,6 @@
 """Queries that learn a model from the archive, or run a pretrained one over it."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -14,10 +15,14 @@ from stallwatch.learning.pretrained import word_table_models
 from stallwatch.learning.recommend import recommend_places
 from stallwatch.learning.word_vectors import train_term_vectors
 from stallwatch.queries.inputs import Inputs
+from stallwatch.reviews.keywords import Extractor, vector_extractor
+from stallwatch.reviews.topics import Scorer, vector_scorer
 from stallwatch.sources import schemas
 from stallwatch.sources.scratch import materialize, new_folder
 from stallwatch.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_LABELS_FROM = date(2022, 11, 24)
 HELD_OUT_VISITS_FROM = date(2022, 8, 1)
 
@@ -30,10 +35,8 @@ def review_topics_zero_shot(
     Without `load_classifier` no neural model runs: the archive's pretrained word vectors stand in.
     """
     inputs = Inputs(spark, data_dir)
-    if load_classifier is None:
-        load_classifier = serving.similarity_classifier(word_table_models(inputs.vocabulary()).load_encoder)
     tables = inputs.cleaned_tables()
-    tables.score_topics(serving.model_scorer(load_classifier))
+    tables.score_topics(serving.model_scorer(load_classifier) if load_classifier else _stand_in_scorer(inputs))
     return tables.topics.read()
 
 
@@ -45,9 +48,8 @@ def review_keywords_neural(
     Without `models` no neural model runs: the archive's word vectors and lemma table stand in.
     """
     inputs = Inputs(spark, data_dir)
-    models = models or word_table_models(inputs.vocabulary(lemmas=True))
-    tables = inputs.cleaned_tables()
-    tables.extract_keywords(serving.model_extractor(models, inputs.table("stop_words")))
+    tables, stop_words = inputs.cleaned_tables(), inputs.table("stop_words")
+    tables.extract_keywords(serving.model_extractor(models, stop_words) if models else _stand_in_extractor(inputs))
     return tables.keywords.read()
 
 
@@ -100,3 +102,21 @@ def place_recommendations(spark: SparkSession, data_dir: str, before: date = HEL
 def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each series' latest week from the weeks before, beside what really happened."""
     return backtest_forecast(Inputs(spark, data_dir).settled_points())
+
+
+def _stand_in_scorer(inputs: Inputs) -> Scorer:
+    """The word vectors served like a model, or joined to the texts if they are too large to load."""
+    log.warning("no pretrained classifier was given, so topics are scored with the archive's word vectors")
+    vocabulary = inputs.vocabulary()
+    if vocabulary.broadcast is None:
+        return vector_scorer(vocabulary)
+    return serving.model_scorer(serving.similarity_classifier(word_table_models(vocabulary).load_encoder))
+
+
+def _stand_in_extractor(inputs: Inputs) -> Extractor:
+    """The word tables served like models, or joined to the texts if they are too large to load."""
+    log.warning("no pretrained encoder was given, so keywords are chosen with the archive's word tables")
+    vocabulary = inputs.vocabulary(lemmas=True)
+    if vocabulary.broadcast is None:
+        return vector_extractor(vocabulary)
+    return serving.model_extractor(word_table_models(vocabulary), inputs.table("stop_words"))

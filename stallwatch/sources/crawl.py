@@ -1,52 +1,72 @@
-"""Crawled JSON files: find them, check each one whole, and split it into documents.
+"""Crawled JSON files as rows of the raw table: one per document, or per file without any.
 
-Spark's JSON reader takes either one document per line or one per file, and silently ignores what
-follows the first. Crawls mix both with arrays and runs of indented objects, and a cut-off file must
-not be half loaded. So tasks read the files as bytes and a small helper finds where documents end.
+Files named *.json or *.json.gz are loaded, or skipped whole if any part is not standard JSON; all
+others are ignored. Every row carries its file's outcome, so that a single write stores both the
+`documents` and the `load_record`, and the two cannot disagree.
 """
 
-import gzip
-import json
-import re
-import zlib
-from collections.abc import Iterator
-from typing import NoReturn
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwatch.functions.times import reading_from_micros
 from stallwatch.sources.files import file_stream
+from stallwatch.sources.json_text import split_bodies
+from stallwatch.sources.scratch import materialize
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
 # A file replayed from the archive is named <file id>~<arrival in microseconds>~<escaped name>.
 REPLAYED_PATH = r"/(-?\d+)~(-?\d+)~((?:[A-Za-z0-9.@-]++|/~)*+)\z"
 
-_SPACE = re.compile(r"[ \t\r\n]*")
-
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows for the raw table from the files below a folder: one per document, or per file without any.
-
-    Files named *.json or *.json.gz are loaded, or skipped whole if any part is not standard JSON; all
-    others are ignored. Every row carries its file's outcome, so that a single write stores both
-    `documents` and `load_record` and the two cannot disagree.
-    """
-    return _load(_identify(spark.read.load(folder, "binaryFile", recursiveFileLookup=True)))
+    """Raw rows from the files below a folder, in any layout. Each file must fit in a task's memory."""
+    return _from_binary_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As `read_folder`, for files as they land."""
-    reader = file_stream(spark, FILE_SCHEMA, files_per_batch)
-    return _load(_identify(reader.load(folder, "binaryFile", recursiveFileLookup=True)))
+    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
+    return _from_binary_files(reader.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
 def load_bodies(delivery: DataFrame) -> DataFrame:
     """As `read_folder`, for files held as rows of (`file_id`, `file_name`, `landed_at`, `body`)."""
-    content = F.col("body").cast("binary").alias("content")
-    return _load(delivery.select("file_id", "file_name", "landed_at", F.lit(False).alias("compressed"), content))
+    return _whole_files(_split(delivery, F.col("body").cast("binary"), compressed=F.lit(False)))
+
+
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """As `read_folder`, for files of any size in which no value spans lines.
+
+    Spark cuts a large file into blocks, and a task checks and numbers the documents of one block. A
+    row per block then settles the file's outcome and where each block's numbers start.
+    """
+    identity = _identity(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    position = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
+    text = spark.read.text(folder, recursiveFileLookup=True).select(*identity, *position, "value")
+    lines = materialize(_split(text, F.col("value").cast("binary"), compressed=F.lit(False)).drop("value"))
+
+    whole_file = Window.partitionBy("file_id")
+    blocks = (
+        lines.groupBy(*FILE_COLUMNS, "block")
+        .agg(F.sum("documents").alias("found"), F.min("reason").alias("reason"))
+        .select(
+            *FILE_COLUMNS,
+            "block",
+            F.min("reason").over(whole_file).alias("reason"),
+            F.sum("found").over(whole_file).alias("documents"),
+            (F.sum("found").over(whole_file.orderBy("block")) - F.col("found")).alias("before_block"),
+        )
+        .withColumn("documents", F.when(F.isnull("reason"), F.col("documents")).otherwise(0))
+    )
+    found = lines.select("file_id", "block", "line", F.posexplode("texts").alias("element", "document"))
+    in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line", "element")) - 1
+    loaded = found.join(blocks.where("documents > 0"), ["file_id", "block"]).select(
+        *_file_outcome(), (F.col("before_block") + in_block).cast("int").alias("doc_index"), "document"
+    )
+    others = blocks.where("documents = 0").select(*_file_outcome()).distinct()
+    return loaded.unionByName(others, allowMissingColumns=True)
 
 
 def documents(raw: DataFrame) -> DataFrame:
@@ -73,99 +93,48 @@ def outline(raw_documents: DataFrame) -> DataFrame:
 
 def load_record(raw: DataFrame) -> DataFrame:
     """One row per file of the raw table: whether it was loaded, skipped (and why) or ignored."""
-    return raw.where(F.coalesce("doc_index", F.lit(0)) == 0).select(
-        "file_id", "file_name", "status", "documents", "reason"
-    )
+    first_rows = raw.where(F.coalesce("doc_index", F.lit(0)) == 0)
+    return first_rows.select("file_id", "file_name", "status", "documents", "reason")
 
 
-def split_documents(body: str) -> list[str]:
-    """The text of each JSON value in the body, a top-level array giving its elements instead.
+def _from_binary_files(files: DataFrame) -> DataFrame:
+    named = files.select(*_identity(F.col("path"), F.col("modificationTime")), "path", "content")
+    return _whole_files(_split(named, F.col("content"), compressed=F.col("path").endswith(".gz")))
 
-    Raises ValueError unless the whole body is standard JSON values and white space.
-    """
-    decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    found = []
-
-    def skip_space(at: int) -> int:
-        return _SPACE.match(body, at).end()
-
-    def take_value(at: int) -> int:
-        end = decoder.raw_decode(body, at)[1]
-        found.append(body[at:end])
-        return skip_space(end)
-
-    def take_elements(at: int) -> int:
-        if not body.startswith("]", at):
-            at = take_value(at)
-            while body.startswith(",", at):
-                at = take_value(skip_space(at + 1))
-        if not body.startswith("]", at):
-            raise json.JSONDecodeError("Expecting ',' or ']'", body, at)
-        return skip_space(at + 1)
-
-    position = skip_space(0)
-    while position < len(body):
-        position = take_elements(skip_space(position + 1)) if body[position] == "[" else take_value(position)
-    return found
-
-
-def _load(named: DataFrame) -> DataFrame:
-    """Split the wanted files, and check that Spark can hold every document of a file as a variant."""
-    wanted = named.withColumn("content", F.when(F.col("file_name").endswith(".json"), F.col("content")))
-    split = wanted.mapInArrow(
-        _split_files, "file_id bigint, file_name string, landed_at timestamp_ntz, texts array<string>, reason string"
-    )
-    unreadable = F.exists("texts", lambda text: F.try_parse_json(text).isNull())
-    checked = split.withColumn(
-        "reason", F.coalesce("reason", F.when(unreadable, "a document repeats a key or is too large or deep"))
-    )
-    status = F.when(F.isnotnull("reason"), "skipped").when(F.isnull("texts"), "ignored").otherwise("loaded")
-    texts = F.when(F.isnull("reason"), F.col("texts"))
-    return checked.select(
-        "file_id",
-        "file_name",
-        "landed_at",
-        status.alias("status"),
-        "reason",
-        F.coalesce(F.array_size(texts), F.lit(0)).cast("bigint").alias("documents"),
-        F.posexplode_outer(texts).alias("doc_index", "document"),
-    )
 
-
-def _identify(files: DataFrame) -> DataFrame:
-    """Each file's id, name and arrival: from its name if it was replayed, else from the file system."""
-    path = F.regexp_replace("path", r"\.gz\z", "")
-    file_id, arrival, escaped_name = (F.regexp_extract(path, REPLAYED_PATH, group) for group in (1, 2, 3))
+def _identity(path: Column, modified: Column) -> list[Column]:
+    """A file's id, name and arrival: from its name if it was replayed, else from the file system."""
+    unpacked = F.regexp_replace(path, r"\.gz\z", "")
+    file_id, arrival, escaped_name = (F.regexp_extract(unpacked, REPLAYED_PATH, group) for group in (1, 2, 3))
     replayed_name = F.when(file_id != "", F.try_url_decode(F.translate(escaped_name, "@/~", "%")))
-    micros = F.coalesce(arrival.try_cast("bigint"), F.unix_micros("modificationTime"))
-    return files.select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        F.coalesce(replayed_name, F.substring_index(path, "/", -1)).alias("file_name"),
-        reading_from_micros(micros).alias("landed_at"),
-        F.col("path").endswith(".gz").alias("compressed"),
-        "content",
+    return [
+        F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(replayed_name, F.substring_index(unpacked, "/", -1)).alias("file_name"),
+        reading_from_micros(F.coalesce(arrival.try_cast("bigint"), F.unix_micros(modified))).alias("landed_at"),
+    ]
+
+
+def _split(bodies: DataFrame, content: Column, compressed: Column) -> DataFrame:
+    """Add each wanted body's `texts` and their number, `documents`, or the `reason` why it has none."""
+    split = bodies.withColumn("split", split_bodies(F.when(_is_wanted(), content), compressed))
+    no_variant = F.exists("split.texts", lambda text: F.try_parse_json(text).isNull())
+    reason = F.coalesce("split.reason", F.when(no_variant, "a document repeats a key or is too large or deep"))
+    return (
+        split.withColumn("reason", reason)
+        .withColumn("texts", F.when(F.isnull("reason"), F.col("split.texts")))
+        .withColumn("documents", F.coalesce(F.array_size("texts"), F.lit(0)).cast("bigint"))
+        .drop("split")
     )
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        outcomes = list(map(_split_file, batch["content"].to_pylist(), batch["compressed"].to_pylist()))
-        yield (
-            batch.select(["file_id", "file_name", "landed_at"])
-            .append_column("texts", pa.array([texts for texts, _ in outcomes], pa.list_(pa.string())))
-            .append_column("reason", pa.array([reason for _, reason in outcomes], pa.string()))
-        )
+def _whole_files(split_files: DataFrame) -> DataFrame:
+    return split_files.select(*_file_outcome(), F.posexplode_outer("texts").alias("doc_index", "document"))
 
 
-def _split_file(content: bytes | None, compressed: bool) -> tuple[list[str] | None, str | None]:
-    """The documents of a good file, or the reason why it is not good; neither for an ignored file."""
-    if content is None:
-        return None, None
-    try:
-        return split_documents((gzip.decompress(content) if compressed else content).decode()), None
-    except (ValueError, RecursionError, gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return None, str(error)
+def _file_outcome() -> list[Column | str]:
+    status = F.when(~_is_wanted(), "ignored").when(F.isnotnull("reason"), "skipped").otherwise("loaded")
+    return [*FILE_COLUMNS, status.alias("status"), "reason", "documents"]
 
 
-def _reject_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not a JSON value")
+def _is_wanted() -> Column:
+    return F.col("file_name").endswith(".json")

@@ -14,6 +14,7 @@ table has one writer at a time, and of two that overlap the later one fails.
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,11 @@ class Table:
 
     def version(self) -> int:
         """The number of the latest complete write, counting from 0; -1 before the first."""
-        names = files.child_names(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        # A stream leaves too many manifests to list. Their numbers have no gaps, so a search finds the last.
+        bound = 1
+        while self.has_version(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda version: not self.has_version(version)) - 1
 
     def has_version(self, version: int) -> bool:
         """Whether the write of that number has completed."""
@@ -48,7 +52,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version() >= 0
+        return self.has_version(0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes don't affect the frame."""

@@ -11,7 +11,8 @@ from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews.documents import flat_entries, typed_documents
 from stallwatch.sources import crawl
-from tests.comparing import assert_same, rows, values
+from stallwatch.sources.json_text import split_documents
+from tests.comparing import assert_same, rows, session_settings, values
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
@@ -24,25 +25,25 @@ JSON_OBJECTS = st.dictionaries(st.text(), JSON_VALUES, max_size=3)
 @given(st.lists(JSON_OBJECTS, max_size=4), st.sampled_from(["", "\n", " \r\n\t"]), st.sampled_from([None, 2]))
 def test_objects_in_a_row_are_split_whatever_the_layout(documents, separator, indent):
     body = separator.join(json.dumps(document, indent=indent) for document in documents)
-    assert list(map(json.loads, crawl.split_documents(body))) == documents
+    assert list(map(json.loads, split_documents(body))) == documents
 
 
 @given(st.lists(JSON_VALUES, max_size=4))
 def test_an_outer_array_is_stripped_one_level(elements):
-    assert list(map(json.loads, crawl.split_documents(json.dumps(elements, indent=1)))) == elements
+    assert list(map(json.loads, split_documents(json.dumps(elements, indent=1)))) == elements
 
 
 @given(st.lists(JSON_OBJECTS, max_size=3), st.data())
 def test_a_body_that_is_cut_off_anywhere_is_rejected(documents, data):
     body = json.dumps(documents)
     with pytest.raises(ValueError):
-        crawl.split_documents(body[: data.draw(st.integers(1, len(body) - 1))])
+        split_documents(body[: data.draw(st.integers(1, len(body) - 1))])
 
 
 @pytest.mark.parametrize("body", ["<html>", "{} x", "[1,]", "[1 2]", "{}, {}", "{'a': 1}", "[NaN]", "﻿{}"])
 def test_only_standard_json_is_accepted(body):
     with pytest.raises(ValueError):
-        crawl.split_documents(body)
+        split_documents(body)
 
 
 @pytest.fixture
@@ -95,6 +96,19 @@ def test_a_load_appends_unless_it_resets(spark, folder, tmp_path):
     assert counts == [5, 10, 5]
 
 
+def test_json_lines_load_alike_when_a_file_is_shared_among_tasks(spark, tmp_path):
+    lines = [json.dumps([{"placeId": f"P{number}"}] * (number % 3)) for number in range(400)] + ["", "{} {}"]
+    (tmp_path / "large.json").write_text("\r\n".join(lines))
+    (tmp_path / "broken.json").write_text("\n".join([*lines, '{"placeId": "cut', *lines]))
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"{}\n[1, 2]"))
+    (tmp_path / "blank.json").write_text("\n")
+    (tmp_path / "notes.txt").write_text("\n".join(lines))
+    whole = crawl.read_folder(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert_same(crawl.read_json_lines(spark, str(tmp_path)).drop("reason"), whole.drop("reason"))
+    assert ("large.json", 401) in values(crawl.load_record(whole), "file_name", "documents")
+
+
 def test_replayed_files_load_as_their_archived_rows_do(spark, rough):
     inputs = Inputs(spark, rough)
     assert_same(crawl.read_folder(spark, inputs.land_crawl(compress_from_bytes=500)), inputs.delivery())

@@ -139,14 +139,18 @@ def test_every_zoneless_column_is_localized_once(spark):
         (
             variants.as_text,
             {'"a"': "a", "17": "17", "1" * 21: "1" * 21, "1" + "0" * 20: "1" + "0" * 20},
-            ["17.0", "4.5", "1e2", "true", "null", "[]", "{}"],
+            ["17.0", "1200.0", "4.5", "1e2", "true", "null", "[]", "{}"],
         ),
         (
             variants.as_integer,
-            {"4.5": 5, '"-4.5"': -5, "4.49": 4, '"007"': 7, "1e2": 100, str(2**63 - 1): 2**63 - 1},
+            {"4.5": 5, '"-4.5"': -5, "4.49": 4, '"007"': 7, "1e2": 100, "1200.0": 1200, str(2**63 - 1): 2**63 - 1},
             ['"1,204"', '" 7"', '"1e2"', '"+1"', '""', "true", str(2**63), "[1]"],
         ),
-        (variants.as_double, {"1.25": 1.25, '"103.5"': 103.5, "1e-2": 0.01}, ['"NaN"', "1e999", "false", "null"]),
+        (
+            variants.as_double,
+            {"1.25": 1.25, '"103.5"': 103.5, "1e-2": 0.01, "0.00000001": 1e-8, "100.0": 100, "0.0": 0},
+            ['"NaN"', "1e999", "false", "null"],
+        ),
         (variants.as_boolean, {"true": True, '"false"': False}, ['"True"', "1", "null"]),
     ],
 )

@@ -6,6 +6,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallwatch.learning import pretrained, serving
 from stallwatch.plans.text_models import topic_scorer
@@ -67,6 +68,18 @@ def test_neural_keywords_come_from_the_encoder_and_the_lemmatiser(spark, archive
     assert rows(keywords) == [(None, None), ("R1", "TASTE"), ("R2", "SERVICE")]
 
 
+def test_a_model_sees_each_text_once_and_in_small_tasks(spark):
+    texts = spark.range(90).select("id", F.greatest("id", F.lit(60)).cast("string").alias("processed"))
+
+    def note_task(distinct):
+        assert distinct.count() == 30
+        return distinct.withColumn("task", F.spark_partition_id()).withColumnRenamed("processed", "seen")
+
+    answered = serving.once_per_text(texts, note_task, texts_per_task=15)
+    assert values(answered, "id", "seen") == rows(texts)
+    assert len(set(values(answered, "task"))) == 6
+
+
 def test_the_settings_choose_the_entailment_model(spark, archive, entailment_model):
     scorer = topic_scorer(Archive(spark, archive), Settings(models=ModelSettings(entailment_model)))
     assert values(main_topics(frame(spark, "processed string", [("portion",)]), scorer), "topic") == [("portion",)]
