@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.queries.inputs import Inputs
+from stallwatch.session import preferred_settings
 from stallwatch.sources.files import count_files
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS, Feed
 from stallwatch.sources.scratch import new_folder
@@ -48,7 +49,7 @@ def stream_crawl_load(spark: SparkSession, data_dir: str, batches: int = BATCHES
     """Append crawl files to the raw table as they land, and return the record of every file."""
     landing = Inputs(spark, data_dir).land_crawl()
     job = CrawlLoad(spark, new_folder(spark, "stream"))
-    return job.catch_up(landing, _batch_size(spark, landing, batches)).drop("reason")
+    return _catch_up(job, landing, count_files(spark, landing), batches).drop("reason")
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -74,13 +75,16 @@ def stream_review_bursts(spark: SparkSession, data_dir: str, batches: int = BATC
 
 def _over_polls(job: StreamJob, data_dir: str, batches: int, *polled: Feed) -> DataFrame:
     landing = Inputs(job.spark, data_dir).land_polls(*polled)
-    return job.catch_up(landing, max(_batch_size(job.spark, feed.folder(landing), batches) for feed in polled))
+    return _catch_up(job, landing, max(count_files(job.spark, feed.folder(landing)) for feed in polled), batches)
 
 
 def _over_documents(job: reviews.DocumentJob, data_dir: str, batches: int) -> DataFrame:
     landing = Inputs(job.spark, data_dir).land_documents(job.REVIEW_FIELDS)
-    return job.catch_up(landing, _batch_size(job.spark, landing, batches))
+    return _catch_up(job, landing, count_files(job.spark, landing), batches)
 
 
-def _batch_size(spark: SparkSession, folder: str, batches: int) -> int:
-    return math.ceil(count_files(spark, folder) / batches)
+def _catch_up(job: StreamJob, landing: str, files: int, batches: int) -> DataFrame:
+    # A replay is never resumed, so its state needs no room to grow: one store per core will do.
+    cores = job.spark.sparkContext.defaultParallelism
+    with preferred_settings(job.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        return job.catch_up(landing, math.ceil(files / batches))
