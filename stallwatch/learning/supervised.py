@@ -1,5 +1,6 @@
 """Models that learn from the words of reviews: their main topic, and their stars."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,8 @@ from stallwatch.functions.times import reading
 from stallwatch.settings import EVENT_START
 from stallwatch.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Words are hashed, so a model's size does not grow with the vocabulary.
 WORD_FEATURES = 2**16
 
@@ -53,6 +56,7 @@ def classify_topics(texts: DataFrame, hand_topics: DataFrame, test_from: date, m
     model = train_topic_model(reviews.where(F.col("split") == "train"))
     if model is not None:
         model.save(model_folder)
+        log.info("saved the topic model in %s", model_folder)
     return predict_topics(model, reviews)
 
 

@@ -11,7 +11,11 @@ from stallwatch.sources import crawl
 
 
 def review_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every table from the crawl files, and show each review with what all of them say about it."""
+    """Build every table from the crawl files, and show each review with what all of them say about it.
+
+    This is the whole job, from a folder of files to topics and keywords. One row per review is read back from
+    the stored tables, with its place's flag, its top topic and its keywords.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.rebuild(inputs.land_crawl(), inputs.scorer(), inputs.extractor())
@@ -20,7 +24,11 @@ def review_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the crawl files into the raw table, and list each stored document's place and review count."""
+    """Load the crawl files into the raw table, and list each stored document's place and review count.
+
+    Documents are stored whole, so a key that nobody reads today can still be used later. A broken file
+    contributes nothing, not even its intact beginning.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.load(inputs.land_crawl())
@@ -28,12 +36,19 @@ def crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_documents_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared fields of every raw document and review with their types, bad values being null."""
+    """The declared fields of every raw document and review with their types, bad values being null.
+
+    One row per review, or per document without any. Nothing is deduplicated yet, so a surprising value can be
+    traced to its file and position.
+    """
     return flat_entries(typed_documents(Inputs(spark, data_dir).raw_documents()))
 
 
 def raw_table_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored raw table into places, reviewers and reviews, and show the places with review counts."""
+    """Turn the stored raw table into places, reviewers and reviews, and show the places with review counts.
+
+    The counts come from the other two tables, so one row per place shows that all three fit together.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.raw.replace(inputs.delivery())
@@ -42,12 +57,18 @@ def raw_table_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that the raw documents really have, to notice a drifting format."""
+    """The keys and value types that the raw documents really have, to notice a drifting format.
+
+    One row per key and JSON type of places, locations and reviews, with the share of objects that have it.
+    """
     return quality.schema_profile(Inputs(spark, data_dir).raw_documents())
 
 
 def review_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the delivery into the stored review table, and show what happened to each review."""
+    """Upsert the delivery into the stored review table, and show what happened to each review.
+
+    Only the delivery is parsed, which is far cheaper than a rebuild. No review is ever deleted.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
@@ -55,7 +76,10 @@ def review_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the delivery into the stored place table, renew all flags, and show what happened to each place."""
+    """Upsert the delivery into the stored place table, renew all flags, and show what happened to each place.
+
+    A place that was not visited again can still change, when the review that flagged it is edited or moves.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
@@ -66,7 +90,10 @@ def place_merge_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keywords_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivery, extract keywords only for new or edited texts, and mark those as `rescored`."""
+    """Merge the delivery, extract keywords only for new or edited texts, and mark those as `rescored`.
+
+    Extraction is the slowest stage, and most reviews don't change. The rows equal those of a full run.
+    """
     inputs = Inputs(spark, data_dir)
     tables, extractor = inputs.new_tables(), inputs.extractor()
     tables.extract_reviews(inputs.documents())

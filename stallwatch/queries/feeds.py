@@ -12,7 +12,10 @@ from stallwatch.sources.sheets import Sheet
 
 
 def feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three sheets and the stamp as of the latest poll, and report what was published."""
+    """Publish the three sheets and the stamp as of the latest poll, and report what was published.
+
+    This is the dashboard's scheduled job. One row per feed sheet gives its size and its latest date.
+    """
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.news.replace(inputs.table("news_sheet"))
@@ -21,7 +24,10 @@ def feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the current daily search interest in chicken rice for Singapore and Malaysia."""
+    """Publish the current daily search interest in chicken rice for Singapore and Malaysia.
+
+    One row per day and country, all from that country's newest response, since each has its own scale.
+    """
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.publish_trends(inputs.land_polls(TRENDS))
@@ -29,7 +35,11 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the polled articles on the export ban into the news sheet, newest first."""
+    """Merge the polled articles on the export ban into the news sheet, newest first.
+
+    A poll shows only recent articles, so the sheet is the one full record. It has each article once, and a
+    polled copy replaces the stored one.
+    """
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.news.replace(inputs.table("news_sheet"))
@@ -38,7 +48,10 @@ def news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each watched channel's fifty newest videos on the ban, exports or prices."""
+    """Publish each watched channel's fifty newest videos on the ban, exports or prices.
+
+    A video is judged by the title and description of its newest poll.
+    """
     inputs = Inputs(spark, data_dir)
     dashboard = inputs.new_dashboard()
     dashboard.publish_videos(inputs.land_polls(VIDEOS))
@@ -46,24 +59,36 @@ def video_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archived news sheet as CSV and read it back, every value unchanged."""
+    """Publish the archived news sheet as CSV and read it back, every value unchanged.
+
+    The sheet is the input of the next refresh, so any change on the way would duplicate articles.
+    """
     sheet = Sheet(spark, new_folder(spark, "sheet"), schemas.NEWS_SHEET)
     sheet.replace(Inputs(spark, data_dir).table("news_sheet"))
     return sheet.read()
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and day: how often it was polled, failed or was empty, and its longest silence."""
+    """Per feed and day: how often it was polled, failed or was empty, and its longest silence.
+
+    It tells a quiet day in the news from a day on which the fetcher was down.
+    """
     return quality.feed_health(Inputs(spark, data_dir).poll_log())
 
 
 def media_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dated list of the articles and videos about the export ban."""
+    """One dated list of the articles and videos about the export ban.
+
+    It covers all sources and channels, watched or not, and the reports on coverage start from it.
+    """
     return Inputs(spark, data_dir).mentions()
 
 
 def daily_attention_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search interest, articles, videos and chicken rice reviews for every day since the export ban."""
+    """Search interest, articles, videos and chicken rice reviews for every day since the export ban.
+
+    One row per calendar day without gaps, so that all of them can be drawn on one axis.
+    """
     inputs = Inputs(spark, data_dir)
     return media.daily_timeline(
         trends.interest_by_country(inputs.table("trend_polls")),
@@ -75,31 +100,49 @@ def daily_attention_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_news_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each keyword's search interest follows or leads the news, and by how many days."""
+    """Whether each keyword's search interest follows or leads the news, and by how many days.
+
+    One row per keyword, region and lag of up to a week either way. At a positive lag, searches follow.
+    """
     inputs = Inputs(spark, data_dir)
     return media.lag_correlation(inputs.settled_points(), inputs.news_mentions())
 
 
 def trend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which interest in a keyword jumped to at least twice its recent level."""
+    """The days on which interest in a keyword jumped to at least twice its recent level.
+
+    The level is the mean of the 28 days before, and faint interest never counts as a spike.
+    """
     return interest.spikes(Inputs(spark, data_dir).settled_points())
 
 
 def trend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the interest reported for a past day changed from poll to poll."""
+    """How the interest reported for a past day changed from poll to poll.
+
+    Every response is rescaled to its own peak. This shows how far a figure quoted earlier may have moved.
+    """
     return interest.revisions(Inputs(spark, data_dir).table("trend_polls"))
 
 
 def outlet_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News sources and video channels, ranked each week by their share of the coverage."""
+    """News sources and video channels, ranked each week by their share of the coverage.
+
+    It shows whether a peak in coverage is broad or the work of one outlet.
+    """
     return media.weekly_outlet_shares(Inputs(spark, data_dir).mentions())
 
 
 def news_syndication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headlines that several sources carried, who was first, and how long they spread."""
+    """Headlines that several sources carried, who was first, and how long they spread.
+
+    Reprints make one story look like many in the article counts.
+    """
     return media.syndicated_headlines(Inputs(spark, data_dir).news_mentions())
 
 
 def news_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after publication each source's articles first show up in a poll."""
+    """How long after publication each source's articles first show up in a poll.
+
+    It tells for how long the article count of a recent day will still rise.
+    """
     return media.arrival_delays(news.article_copies(Inputs(spark, data_dir).table("news_polls")))

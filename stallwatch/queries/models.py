@@ -54,7 +54,11 @@ def review_keywords_neural(
 
 
 def topic_classifier(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Learn main topics from the hand labels, store the model, and label every text with it."""
+    """Learn main topics from the hand labels, store the model, and label every text with it.
+
+    It is the alternative to keeping up a lexicon. The latest labels are held out as the 'test' `split`, so
+    the result carries its own measure of accuracy.
+    """
     inputs = Inputs(spark, data_dir)
     labels = hand_topics(inputs.table("topic_labels"))
     model_folder = model_folder or new_folder(spark, "model")
@@ -62,30 +66,45 @@ def topic_classifier(spark: SparkSession, data_dir: str, model_folder: str | Non
 
 
 def stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stars predicted for reviews since the export ban, by a model of those before it."""
+    """Stars predicted for reviews since the export ban, by a model of those before it.
+
+    The prediction is a sentiment score on a fixed scale, against which later stars can be compared.
+    """
     return supervised.predict_stars(Inputs(spark, data_dir).texts("published_date", "stars"))
 
 
 def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews in eight clusters by meaning."""
+    """Reviews in eight clusters by meaning.
+
+    Reading the reviews closest to each centre suggests subjects that the four topics miss.
+    """
     inputs = Inputs(spark, data_dir)
     return grouping.cluster_reviews(inputs.texts(), inputs.vocabulary())
 
 
 def review_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's mix of themes that were found without labels, with each theme's leading words."""
+    """Each review's mix of themes that were found without labels, with each theme's leading words.
+
+    Unlike clusters, themes overlap: one review can be about both the queue and the soup.
+    """
     inputs = Inputs(spark, data_dir)
     return grouping.discover_themes(inputs.texts(), inputs.table("stop_words"), inputs.table("lemma_forms"))
 
 
 def approx_similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every place, five others whose reviews read most alike."""
+    """For every place, five others whose reviews read most alike.
+
+    These are its competitors by menu and style, wherever they are. A few may be near misses.
+    """
     inputs = Inputs(spark, data_dir)
     return grouping.similar_places(inputs.texts("place_id"), inputs.vocabulary())
 
 
 def term_vector_training(spark: SparkSession, data_dir: str, vectors_folder: str | None = None) -> DataFrame:
-    """Learn word vectors from the reviews, and store them in the shape of term_vectors."""
+    """Learn word vectors from the reviews, and store them in the shape of term_vectors.
+
+    General vectors lack local dishes and slang, so those words can only become keywords this way.
+    """
     inputs = Inputs(spark, data_dir)
     learned = materialize(train_term_vectors(inputs.texts(null_id=True), inputs.table("stop_words")))
     vectors_folder = vectors_folder or new_folder(spark, "term_vectors")
@@ -94,13 +113,19 @@ def term_vector_training(spark: SparkSession, data_dir: str, vectors_folder: str
 
 
 def place_recommendations(spark: SparkSession, data_dir: str, before: date = HELD_OUT_VISITS_FROM) -> DataFrame:
-    """Ten new places for each regular reviewer, learned from the reviews published `before` a date."""
+    """Ten new places for each regular reviewer, learned from the reviews published `before` a date.
+
+    Later reviews are held out, so that the recommendations can be checked against where people really went.
+    """
     reviews = Inputs(spark, data_dir).reviews("published_at_date", "reviewer_id")
     return recommend_places(reviews.where(F.col("published_date") < reading(before)))
 
 
 def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of each series' latest week from the weeks before, beside what really happened."""
+    """A forecast of each series' latest week from the weeks before, beside what really happened.
+
+    It shows how far next week's forecast could be trusted, and which days were a surprise.
+    """
     return backtest_forecast(Inputs(spark, data_dir).settled_points())
 
 

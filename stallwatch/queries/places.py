@@ -12,108 +12,162 @@ DISHES = ("chicken rice", "duck rice", "fish soup", "prawn noodles", "laksa", "s
 
 
 def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each chicken rice place is flagged, and whether the evidence is weak."""
+    """Why each chicken rice place is flagged, and whether the evidence is weak.
+
+    The flag's substring test is generous. Someone should look at the weak places before they are published.
+    """
     inputs = Inputs(spark, data_dir)
     return matching.explain_flags(inputs.places(), inputs.reviews("text", mark=matching.mark_mentions, null_id=True))
 
 
 def multi_dish_match(spark: SparkSession, data_dir: str, dishes: Sequence[str] = DISHES) -> DataFrame:
-    """Which places serve each dish on a list."""
+    """Which places serve each dish on a list.
+
+    One row per place and dish, by the test for chicken rice and in one pass over the reviews.
+    """
     inputs = Inputs(spark, data_dir)
     marked = inputs.reviews("text", mark=lambda entries: matching.mark_dishes(entries, dishes), null_id=True)
     return matching.match_dishes(inputs.places(), marked, dishes)
 
 
 def place_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews, ratings and audience of every chicken rice place."""
+    """The reviews, ratings and audience of every chicken rice place.
+
+    One row per place, even without reviews, for its card on the dashboard.
+    """
     inputs = Inputs(spark, data_dir)
     reviews = inputs.reviews("published_at_date", "stars", "likes_count", "reviewer_id")
     return places.scorecard(inputs.flagged_places(), reviews, inputs.reviewers())
 
 
 def neighborhood_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best chicken rice places of each neighborhood."""
+    """The five best chicken rice places of each neighborhood.
+
+    Means are pulled towards the overall mean, so a place needs many good ratings to lead.
+    """
     inputs = Inputs(spark, data_dir)
     return places.best_by_neighborhood(inputs.flagged_places(), inputs.reviews("stars"))
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places, chicken rice places and their ratings by neighborhood, city, country and in all."""
+    """Places, chicken rice places and their ratings by neighborhood, city, country and in all.
+
+    Means and distinct reviewers cannot be added up afterwards, so every `level` of a drill-down has its rows.
+    """
     inputs = Inputs(spark, data_dir)
     return places.area_totals(inputs.flagged_places(), inputs.reviews("stars", "reviewer_id"))
 
 
 def place_rolling_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's trailing 90-day rating beside its all-time rating so far."""
+    """Each place's trailing 90-day rating beside its all-time rating so far.
+
+    One row per place and rated day. A gap between the two means shows a recent change.
+    """
     return places.rolling_rating(Inputs(spark, data_dir).reviews("published_at_date", "stars"))
 
 
 def quoted_price_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices quoted in reviews of chicken rice places, by country and month."""
+    """The prices quoted in reviews of chicken rice places, by country and month.
+
+    Menus are not crawled, so dollar amounts in reviews are the only trace of what a plate costs.
+    """
     inputs = Inputs(spark, data_dir)
     marked = inputs.reviews("text", "published_at_date", mark=places.mark_prices)
     return places.monthly_prices(inputs.flagged_places(), marked)
 
 
 def place_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the price that reviewers quote at each chicken rice place moved with the export ban."""
+    """How the price that reviewers quote at each chicken rice place moved with the export ban.
+
+    One row per place that has quotes both before and since.
+    """
     inputs = Inputs(spark, data_dir)
     marked = inputs.reviews("text", "published_at_date", mark=places.mark_prices)
     return impact.price_changes(inputs.flagged_places(), marked)
 
 
 def ban_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, whether the export ban moved the ratings of chicken rice places more than those of others."""
+    """Per country, whether the export ban moved the ratings of chicken rice places more than those of others.
+
+    The other places stand for whatever else changed at the time.
+    """
     inputs = Inputs(spark, data_dir)
     return impact.rating_effect(inputs.flagged_places(), inputs.reviews("published_at_date", "stars"))
 
 
 def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every chicken rice place, the number of others within 300 metres and the nearest of them."""
+    """For every chicken rice place, the number of others within 300 metres and the nearest of them.
+
+    It tells how easily a diner can walk elsewhere when a price goes up.
+    """
     return geography.competitors(Inputs(spark, data_dir).flagged_places())
 
 
 def place_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense clusters of chicken rice places on the map."""
+    """The dense clusters of chicken rice places on the map.
+
+    One row per located place, with its hotspot and that hotspot's size if it is in one.
+    """
     return geography.hotspots(Inputs(spark, data_dir).flagged_places())
 
 
 def duplicate_place_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings that belong to one business."""
+    """Listings that belong to one business.
+
+    One row per place, with its group. Without this a relisted stall or a chain counts several times.
+    """
     return network.business_groups(Inputs(spark, data_dir).places())
 
 
 def adjusted_place_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's rating, corrected for how its reviewers rate elsewhere."""
+    """Each place's rating, corrected for how its reviewers rate elsewhere.
+
+    A place with generous regulars would otherwise beat a better one with strict regulars.
+    """
     return network.adjusted_ratings(Inputs(spark, data_dir).reviews("stars", "reviewer_id"))
 
 
 def dish_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the diners of chicken rice places also eat."""
+    """Where the diners of chicken rice places also eat.
+
+    One row per reviewed place. Unmatched places with a high score are where those diners may go instead.
+    """
     inputs = Inputs(spark, data_dir)
     return network.dish_affinity(inputs.flagged_places(), inputs.reviews("reviewer_id"))
 
 
 def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each author writes, how they rate, and how others rate the same places."""
+    """How much each author writes, how they rate, and how others rate the same places.
+
+    One row per author. The two means side by side show who is harsh and who is generous.
+    """
     inputs = Inputs(spark, data_dir)
     reviews = inputs.reviews("published_at_date", "stars", "reviewer_id")
     return audience.profiles(inputs.flagged_places(), reviews, inputs.reviewers())
 
 
 def local_guide_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings, texts and likes of local guides and other authors, by experience."""
+    """The ratings, texts and likes of local guides and other authors, by experience.
+
+    Guides write more, so they are compared only with authors who have written about as much.
+    """
     inputs = Inputs(spark, data_dir)
     marked = inputs.reviews("text", "stars", "likes_count", "reviewer_id", mark=audience.mark_length)
     return audience.compare_guides(marked, inputs.reviewers())
 
 
 def approx_reviewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct authors per city and month, per city, and in all."""
+    """The estimated number of distinct authors per city and month, per city, and in all.
+
+    It measures the audience behind the reports, to within a few percent and in one pass.
+    """
     return estimates.reviewer_reach(Inputs(spark, data_dir).documents(["reviewer_id", "published_at_date"]))
 
 
 def approx_review_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of review length and likes in each place category."""
+    """The estimated median and tail of review length and likes in each place category.
+
+    A few huge values would distort a mean. Each estimate is a real value close to the wanted rank.
+    """
     inputs = Inputs(spark, data_dir)
     return estimates.review_quantiles(inputs.places(), inputs.reviews("text", "likes_count", mark=audience.mark_length))

@@ -20,56 +20,86 @@ BATCHES = 2
 
 
 def stream_news_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The news history, with each poll folded in as it arrives."""
+    """The news history, with each poll folded in as it arrives.
+
+    One row per article, with the poll that supplied it. A late, older poll adds but never overwrites.
+    """
     job = feeds.NewsUpsert(spark, new_folder(spark, "stream"), history=Inputs(spark, data_dir).table("news_sheet"))
     return _over_polls(job, data_dir, batches, NEWS)
 
 
 def stream_trend_snapshot(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The current search-interest series of every keyword and region."""
+    """The current search-interest series of every keyword and region.
+
+    A newer response replaces its series whole, because values of different responses are not comparable.
+    """
     return _over_polls(feeds.TrendSnapshot(spark, new_folder(spark, "stream")), data_dir, batches, TRENDS)
 
 
 def stream_video_snapshot(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Every channel's current list of videos on the subject."""
+    """Every channel's current list of videos on the subject.
+
+    A newer response replaces its channel's list, so a video that was taken down disappears.
+    """
     return _over_polls(feeds.VideoSnapshot(spark, new_folder(spark, "stream")), data_dir, batches, VIDEOS)
 
 
 def stream_news_volume(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Articles on the export ban per source, in 24-hour periods that start every 6 hours."""
+    """Articles on the export ban per source, in 24-hour periods that start every 6 hours.
+
+    Polls overlap, so each article is counted only when it is first seen. A surge shows within hours.
+    """
     return _over_polls(feeds.NewsVolume(spark, new_folder(spark, "stream")), data_dir, batches, NEWS)
 
 
 def stream_story_followups(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Articles and the videos that carry their headline within two days."""
+    """Articles and the videos that carry their headline within two days.
+
+    One row per url and video, with the delay. It shows which stories cross from print to screen.
+    """
     return _over_polls(feeds.StoryFollowups(spark, new_folder(spark, "stream")), data_dir, batches, NEWS, VIDEOS)
 
 
 def stream_crawl_load(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Append crawl files to the raw table as they land, and return the record of every file."""
+    """Append crawl files to the raw table as they land, and return the record of every file.
+
+    The record says whether a file was loaded, skipped or ignored, so the crawler can be asked for it again.
+    """
     landing = Inputs(spark, data_dir).land_crawl()
     job = CrawlLoad(spark, new_folder(spark, "stream"))
     return _catch_up(job, landing, count_files(spark, landing), batches).drop("reason")
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The cleaned review table, kept current while documents arrive."""
+    """The cleaned review table, kept current while documents arrive.
+
+    Its rows are those that a rebuild would give, without waiting for one.
+    """
     return _over_documents(reviews.ReviewUpsert(spark, new_folder(spark, "stream")), data_dir, batches)
 
 
 def stream_place_match(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Each place's chicken rice flag, kept current while documents arrive."""
+    """Each place's chicken rice flag, kept current while documents arrive.
+
+    A flag is withdrawn again when its last evidence is renamed, edited or moved to another place.
+    """
     return _over_documents(reviews.PlaceMatch(spark, new_folder(spark, "stream")), data_dir, batches)
 
 
 def stream_topic_daily(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Daily counts of topics and complaints, kept current while documents arrive."""
+    """Daily counts of topics and complaints, kept current while documents arrive.
+
+    Each review counts once, by its current copy, so an edit moves it from one count to another.
+    """
     job = reviews.TopicDaily(spark, new_folder(spark, "stream"), Inputs(spark, data_dir).scorer())
     return _over_documents(job, data_dir, batches)
 
 
 def stream_review_bursts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Authors who post three or more reviews in quick succession."""
+    """Authors who post three or more reviews in quick succession.
+
+    One row per such sitting. Ratings that are handed out in bulk deserve less trust.
+    """
     return _over_documents(reviews.ReviewBursts(spark, new_folder(spark, "stream")), data_dir, batches)
 
 

@@ -12,7 +12,11 @@ from stallwatch.sources.tables import Table
 
 
 def place_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the place table: one typed row per place, from its newest document."""
+    """Publish the place table: one typed row per place, from its newest document.
+
+    Crawls visit a place again and again. Everything that joins on a place relies on finding it here once,
+    with a numeric postal code and a phone without spaces.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_places(inputs.documents())
@@ -20,7 +24,10 @@ def place_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reviewer table: each author's record with the highest review count."""
+    """Publish the reviewer table: each author's record with the highest review count.
+
+    An author's count only grows, so that record is the most recent view of them and of their guide status.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviewers(inputs.documents(extract.REVIEWER_COLUMNS))
@@ -28,7 +35,11 @@ def reviewer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the review table: one row per review across all places and visits."""
+    """Publish the review table: one row per review across all places and visits.
+
+    A review recurs on later visits, edited or even under another place. The copy with its author's highest
+    review count is kept whole, and ties go to the newest visit.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
@@ -36,7 +47,11 @@ def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored place table with the flag that says whether a place serves chicken rice."""
+    """Rewrite the stored place table with the flag that says whether a place serves chicken rice.
+
+    A search for the dish also finds places that don't serve it. The flag separates the subject of the reports
+    from their control group.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_places(inputs.documents())
@@ -46,7 +61,11 @@ def place_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reviews without translation wrappers, their time labelled as Singapore time."""
+    """Publish the reviews without translation wrappers, their time labelled as Singapore time.
+
+    Topics and keywords are taken from the column `processed`, so that neither the wrapper's own words nor the
+    untranslated original count.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.new_tables()
     tables.extract_reviews(inputs.documents())
@@ -55,28 +74,45 @@ def review_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct typed row that the crawls have seen for any place."""
+    """Every distinct typed row that the crawls have seen for any place.
+
+    The place table shows only the newest one. This shows what it replaced, whenever it was seen.
+    """
     return extract.place_versions(Inputs(spark, data_dir).documents())
 
 
 def timestamps_localize(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The visit and publication time of every review entry, both labelled as time in `zone`."""
+    """The visit and publication time of every review entry, both labelled as time in `zone`.
+
+    Tools that need instants cannot use zoneless times. The clock readings stay as they are, and the columns
+    to label are found from the schema.
+    """
     entries = extract.review_entries(Inputs(spark, data_dir).documents(["review_id", "published_at_date"]))
     return localize_timestamps(entries.drop("place_id", "position"), zone)
 
 
 def place_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's successive names, categories, addresses and phones, with when they were valid."""
+    """Each place's successive names, categories, addresses and phones, with when they were valid.
+
+    One row per place and version, so that an old review can be read against the listing of its time.
+    """
     return quality.change_history(Inputs(spark, data_dir).documents())
 
 
 def review_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews whose copies disagree, and whether the review table keeps an outdated one."""
+    """Reviews whose copies disagree, and whether the review table keeps an outdated one.
+
+    One row per such review, with the number of different places, stars and texts among its copies. It shows
+    how often the rule that picks a copy misses an edit.
+    """
     return quality.copy_conflicts(Inputs(spark, data_dir).documents([*extract.RANKING_FIELDS, "stars", "text"]))
 
 
 def crawl_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every broken rule of a document or review in a quarantine table, and count them per rule."""
+    """Put every broken rule of a document or review in a quarantine table, and count them per rule.
+
+    The typed tables turn bad values into nulls without complaint. This is where they become visible.
+    """
     inputs = Inputs(spark, data_dir)
     failures = Table(spark, new_folder(spark, "quarantine"))
     failures.replace(quality.quarantine(inputs.documents(["review_id", "reviewer_id", "published_at_date", "stars"])))
@@ -84,11 +120,17 @@ def crawl_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collected against advertised reviews per place, to decide what to crawl again."""
+    """Collected against advertised reviews per place, to decide what to crawl again.
+
+    A visit brings only one page of reviews, so a popular place can be far from complete.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.coverage(inputs.documents(), inputs.reviews())
 
 
 def translation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the translation cleanup removes, from real translations and from texts that only start like one."""
+    """What the translation cleanup removes, from real translations and from texts that only start like one.
+
+    One row per kind of wrapper, to judge whether `keep_tail` or a stricter test would be worth a rebuild.
+    """
     return quality.cleanup_losses(Inputs(spark, data_dir).reviews("text", mark=quality.mark_cleanup, null_id=True))

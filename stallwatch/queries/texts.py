@@ -28,7 +28,10 @@ _AMOUNT = re.compile(r"([0-9]{1,6})(?![0-9])(?:\.([0-9]{1,2}))?")
 
 
 def review_topics(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    """Publish each text's scores and ranks for price, portion, taste and service, by default from the lexicon."""
+    """Publish each text's scores and ranks for price, portion, taste and service, by default from the lexicon.
+
+    Four rows per review, whose scores sum to 1. They tell what a rating was given for.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.cleaned_tables()
     tables.score_topics(scorer or inputs.scorer())
@@ -36,7 +39,10 @@ def review_topics(spark: SparkSession, data_dir: str, scorer: Scorer | None = No
 
 
 def review_keywords(spark: SparkSession, data_dir: str, extractor: keywords.Extractor | None = None) -> DataFrame:
-    """Publish up to five varied keywords per text as lemmas, by default from the word tables."""
+    """Publish up to five varied keywords per text as lemmas, by default from the word tables.
+
+    One row per review and keyword, for word clouds and trends. A text without a usable word has one null.
+    """
     inputs = Inputs(spark, data_dir)
     tables = inputs.cleaned_tables()
     tables.extract_keywords(extractor or inputs.extractor())
@@ -46,25 +52,37 @@ def review_keywords(spark: SparkSession, data_dir: str, extractor: keywords.Extr
 def topic_scores_supplied_model(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = TOPIC_LABELS, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Score texts against any labels with any scorer, by default by closeness of word vectors."""
+    """Score texts against any labels with any scorer, by default by closeness of word vectors.
+
+    A new question, say about queues or hygiene, then needs neither a lexicon nor hand labels.
+    """
     inputs = Inputs(spark, data_dir)
     return rank_topics(inputs.texts(null_id=True), scorer or vector_scorer(inputs.vocabulary()), labels)
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct words of each text that are no stop words, and how often they occur in it."""
+    """The distinct words of each text that are no stop words, and how often they occur in it.
+
+    These are the words that keywords are chosen from.
+    """
     inputs = Inputs(spark, data_dir)
     return keywords.candidate_terms(inputs.texts(null_id=True), inputs.table("stop_words"))
 
 
 def keyword_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each candidate's embedding is to that of its whole text."""
+    """How close each candidate's embedding is to that of its whole text.
+
+    One row per review and word with a vector. A high cosine means that the word sums the review up well.
+    """
     inputs = Inputs(spark, data_dir)
     return keywords.term_relevance(inputs.texts(null_id=True), inputs.vocabulary())
 
 
 def keyword_mmr(spark: SparkSession, data_dir: str, top_n: int = 5, diversity: float = 0.5) -> DataFrame:
-    """Each text's keywords in the order in which maximal marginal relevance picks them."""
+    """Each text's keywords in the order in which maximal marginal relevance picks them.
+
+    The picks are not yet lemmatised, which makes this the place to try out `top_n` and `diversity`.
+    """
     inputs = Inputs(spark, data_dir)
     picked = keywords.pick_terms(inputs.texts(null_id=True), inputs.vocabulary(), top_n, diversity)
     picks = picked.select("review_id", F.posexplode("picks"))
@@ -77,7 +95,10 @@ def text_function_apply(
     function: Callable[[str], int] | None = None,
     tolerated: tuple[type[Exception], ...] = (ValueError,),
 ) -> DataFrame:
-    """Run a Python function over every text, by default one that reads its first price in cents."""
+    """Run a Python function over every text, by default one that reads its first price in cents.
+
+    A `tolerated` error gives that review a null, so that one odd text cannot fail a long job.
+    """
     reviews = Inputs(spark, data_dir).cleaned_reviews(null_id=True)
     applied = apply_text_function(reviews, "processed", function or _first_price_in_cents, "bigint", "cents", tolerated)
     return applied.select("review_id", "cents", "status")
@@ -86,7 +107,10 @@ def text_function_apply(
 def review_boolean_search(
     spark: SparkSession, data_dir: str, searches: Mapping[str, Search] = SAVED_SEARCHES
 ) -> DataFrame:
-    """The reviews since the export ban that match each saved search."""
+    """The reviews since the export ban that match each saved search.
+
+    One row per search and review, with how many of the search's phrases it contains.
+    """
     marked = Inputs(spark, data_dir).reviews(
         "text", "published_at_date", "stars", mark=lambda entries: search.mark_searches(entries, searches)
     )
@@ -94,13 +118,19 @@ def review_boolean_search(
 
 
 def review_semantic_search(spark: SparkSession, data_dir: str, search_texts: Sequence[str] = SEARCH_TEXTS) -> DataFrame:
-    """The twenty reviews closest in meaning to each search text."""
+    """The twenty reviews closest in meaning to each search text.
+
+    Unlike a phrase search, it also finds reviews that say the same in other words.
+    """
     inputs = Inputs(spark, data_dir)
     return search.closest_reviews(inputs.texts("place_id"), inputs.vocabulary(), search_texts)
 
 
 def place_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chicken rice place's ratings and talk about price, before and since the export ban."""
+    """Each chicken rice place's ratings and talk about price, before and since the export ban.
+
+    One row per place, to find those whose diners minded the ban most.
+    """
     inputs = Inputs(spark, data_dir)
     reviews = inputs.cleaned_reviews("published_at_date", "stars").select(
         "review_id", "place_id", "published_date", "stars", has_text("processed").alias("has_text"), "processed"
@@ -110,28 +140,40 @@ def place_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each chicken rice place's reviews are about each topic, and how they rate it."""
+    """How much each chicken rice place's reviews are about each topic, and how they rate it.
+
+    Four rows per place, which show what it is praised for and what draws its complaints.
+    """
     inputs = Inputs(spark, data_dir)
     scored = main_topics(inputs.texts("place_id", "stars"), inputs.scorer())
     return topic_reports.place_profiles(inputs.flagged_places(), scored)
 
 
 def topic_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reviews are about month by month, at chicken rice places and at all others."""
+    """What reviews are about month by month, at chicken rice places and at all others.
+
+    A shift that only the chicken rice places show points to the ban and not to the season.
+    """
     inputs = Inputs(spark, data_dir)
     scored = main_topics(inputs.texts("place_id", "published_date", "stars"), inputs.scorer())
     return topic_reports.monthly_shares(inputs.flagged_places(), scored)
 
 
 def topic_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion table of scored against hand-given topics. Only labelled texts are scored."""
+    """The confusion table of scored against hand-given topics. Only labelled texts are scored.
+
+    It shows which topics the lexicon mixes up, and which it misses altogether.
+    """
     inputs = Inputs(spark, data_dir)
     labelled = inputs.texts().join(topic_reports.hand_topics(inputs.table("topic_labels")), "review_id")
     return topic_reports.label_agreement(main_topics(labelled, inputs.scorer()))
 
 
 def topic_keyword_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most common keywords of praise and complaints about each topic at chicken rice places."""
+    """The most common keywords of praise and complaints about each topic at chicken rice places.
+
+    Twenty keywords for each main topic and mood of the rating, ready to be drawn as word clouds.
+    """
     inputs = Inputs(spark, data_dir)
     texts = inputs.texts("place_id", "stars").withColumn("text", F.col("processed"))
     with_keywords = inputs.extractor()(texts).withColumnRenamed("text", "processed")
@@ -139,46 +181,67 @@ def topic_keyword_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten keywords that best set each place apart from the others."""
+    """The ten keywords that best set each place apart from the others.
+
+    Plain counts would list the same few words everywhere. These point to what a place is known for.
+    """
     inputs = Inputs(spark, data_dir)
     return keyword_reports.distinctive_by_place(inputs.extractor()(inputs.texts("place_id")))
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keywords that occur together, and how much more often than by chance."""
+    """Keywords that occur together, and how much more often than by chance.
+
+    One row per pair that shares five reviews or more: the edges of a keyword network.
+    """
     inputs = Inputs(spark, data_dir)
     return keyword_reports.pair_lift(inputs.extractor()(inputs.texts()))
 
 
 def keyword_event_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords that rose or fell at chicken rice places once the export ban began."""
+    """The keywords that rose or fell at chicken rice places once the export ban began.
+
+    One row per keyword of five reviews or more. A `ratio` above 1 means that it became more common.
+    """
     inputs = Inputs(spark, data_dir)
     reviews = inputs.extractor()(inputs.texts("place_id", "published_date"))
     return keyword_reports.event_shift(inputs.flagged_places(), reviews)
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that occur in the most reviews, as themes to watch or candidates for the stop list."""
+    """The words that occur in the most reviews, as themes to watch or candidates for the stop list.
+
+    The counts come from a sketch, so the long tail of rare words is never shuffled.
+    """
     inputs = Inputs(spark, data_dir)
     terms = keywords.content_words(inputs.texts(null_id=True), inputs.table("stop_words"), distinct=True)
     return estimates.frequent_terms(terms)
 
 
 def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common words that cannot become keywords because they have no vector."""
+    """Common words that cannot become keywords because they have no vector.
+
+    They tend to be local dishes and slang, which `term_vector_training` can learn.
+    """
     inputs = Inputs(spark, data_dir)
     return upkeep.missing_vectors(inputs.texts("place_id"), inputs.table("stop_words"), inputs.table("term_vectors"))
 
 
 def lexicon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each topic, twenty words that the hand labels suggest adding to its lexicon."""
+    """For each topic, twenty words that the hand labels suggest adding to its lexicon.
+
+    They are for a person to look through; the lexicon itself is not changed.
+    """
     inputs = Inputs(spark, data_dir)
     labelled = inputs.texts().join(topic_reports.hand_topics(inputs.table("topic_labels")), "review_id")
     return upkeep.suggest_lexicon_terms(labelled, inputs.table("stop_words"), inputs.table("topic_lexicon"))
 
 
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rater's hand labels agree with those that others gave the same reviews."""
+    """How often each rater's hand labels agree with those that others gave the same reviews.
+
+    A rater who often stands alone makes the labels a poor yardstick and poor training data.
+    """
     labels = Inputs(spark, data_dir).table("topic_labels")
     return upkeep.agreement_by_rater(topic_reports.hand_topics(labels, per_rater=True))
 

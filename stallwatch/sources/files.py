@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of files as they land, by default all new ones in each micro-batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would ignore a late file whose modification time is a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -78,7 +78,7 @@ class Table:
         """Add the frame's rows, which must have the table's columns."""
         latest = self.version()
         part, schema = self._write_part(frame)
-        self._publish(latest + 1, schema, parts=[*self._parts(latest), part])
+        self._publish(latest + 1, schema, parts=self._parts_with(latest, part, schema))
 
     def _save(self, frame: DataFrame, folder: str) -> None:
         frame.write.parquet(folder)
@@ -101,6 +101,13 @@ class Table:
     def _parts(self, version: int) -> list[str]:
         return self._manifest(version)["parts"] if version >= 0 else []
 
+    def _parts_with(self, version: int, part: str, schema: StructType) -> list[str]:
+        """The parts of a version and one more, which must have the same columns."""
+        stored = StructType.fromJson(self._manifest(version)["schema"]) if version >= 0 else schema
+        if stored.simpleString() != schema.simpleString():
+            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
+        return [*self._parts(version), part]
+
     def _manifest(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version < 0:

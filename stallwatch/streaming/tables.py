@@ -39,7 +39,7 @@ class FoldedTable(Table):
             rows.write.format("noop").mode("append").save()
             return
         added, schema = self._write_part(self.fold(rows))
-        parts = [*self._parts(batch_id - 1), added]
+        parts = self._parts_with(batch_id - 1, added, schema)
         due = self._parts_due(batch_id + 1)
         if due > 1:
             merged, _ = self._write_part(self._read_parts(parts[-due:], schema))

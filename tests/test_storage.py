@@ -35,6 +35,14 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, tmp_path):
     assert len(table.folders()) == 2 and len(table.unused_folders()) == 1
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="holds struct<id:bigint>"):
+        table.append(spark.range(1).toDF("number"))
+    assert table.version() == 0
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(2))

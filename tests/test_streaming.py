@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, whatever arrives when and wherever they are stopped."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -106,12 +107,13 @@ def test_an_empty_response_clears_a_channel_and_a_failed_one_does_not(spark, lan
 
 
 def test_crawl_files_load_once_and_feed_the_batch_stages(spark, tmp_path, landing, root):
-    # Made-up files: two with the same body, and one that is cut off.
+    # Made-up files: two with the same body, of which one lands years late, and one that is cut off.
     folder = tmp_path / "landing"
     folder.mkdir()
     (folder / "a.json").write_text('{"placeId": "P1"}')
     CrawlLoad(spark, root).run(landing)
     (folder / "b.json").write_text('{"placeId": "P1"}')
+    os.utime(folder / "b.json", (1e9, 1e9))
     (folder / "c.json").write_text('{"placeId": "P2"} {')
     with stop_before_publishing("raw_table"), pytest.raises(StreamingQueryException):
         CrawlLoad(spark, root).run(landing)
