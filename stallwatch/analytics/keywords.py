@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.analytics.impact import periods
 from stallwatch.functions.scores import comparable, is_rated, mood
-from stallwatch.functions.times import reading
 from stallwatch.operators.joins import SaltedRows, salted_join
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.settings import EVENT_START
@@ -15,11 +15,9 @@ from stallwatch.sources.scratch import materialize
 
 def topic_clouds(places: DataFrame, reviews: DataFrame, limit: int = 20) -> DataFrame:
     """The most common keywords at matched places per main `topic` and mood of the rating."""
-    rated = reviews.where(is_rated())
-    uses = rated.select("place_id", "topic", mood().alias("mood"), F.explode("keywords").alias("keyword"))
-    by_place = materialize(uses.groupBy(*uses.columns).count())
-    matched = salted_join(by_place, places.where("matched").select("place_id"), ["place_id"], "semi")
-    counts = matched.groupBy("topic", "mood", "keyword").agg(F.sum("count").alias("reviews"))
+    rated = _at_matched_places(reviews.where(is_rated()), places, "topic", "stars")
+    uses = rated.select("topic", mood().alias("mood"), F.explode("keywords").alias("keyword"))
+    counts = uses.groupBy("topic", "mood", "keyword").agg(F.count("*").alias("reviews"))
     best = top_per_key(counts, ["topic", "mood"], [F.desc("reviews"), "keyword"], limit)
     return best.select("topic", "mood", "rank", "keyword", "reviews")
 
@@ -65,17 +63,16 @@ def event_shift(places: DataFrame, reviews: DataFrame, event: date = EVENT_START
 
     Both shares are smoothed, so the `ratio` is finite even for a keyword that only one period has.
     """
-    uses = reviews.where(F.isnotnull("published_date")).select(
-        "place_id",
-        (F.col("published_date") < reading(event)).alias("early"),
-        F.posexplode("keywords").alias("position", "keyword"),
-    )
+    dated = _at_matched_places(reviews.where(F.isnotnull("published_date")), places, "published_date")
+    uses = dated.select("published_date", F.posexplode("keywords").alias("position", "keyword"))
     # A review is counted in the totals through its first keyword.
-    early, first = F.col("early"), F.col("position") == 0
-    tests = {"reviews_before": early, "reviews_after": ~early, "all_before": early & first, "all_after": ~early & first}
-    by_place = uses.groupBy("place_id", "keyword").agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
-    matched = salted_join(materialize(by_place), places.where("matched").select("place_id"), ["place_id"], "semi")
-    counts = materialize(matched.groupBy("keyword").agg(*(F.sum(name).alias(name) for name in tests)))
+    first = F.col("position") == 0
+    counts = materialize(
+        uses.groupBy("keyword").agg(
+            *(F.count_if(within).alias(f"reviews_{name}") for name, within in periods(event).items()),
+            *(F.count_if(within & first).alias(f"all_{name}") for name, within in periods(event).items()),
+        )
+    )
 
     def smoothed_share(period: str) -> Column:
         return (F.col(f"reviews_{period}") + 1) / (counts.agg(F.sum(f"all_{period}")).scalar() + 2)
@@ -83,3 +80,9 @@ def event_shift(places: DataFrame, reviews: DataFrame, event: date = EVENT_START
     ratio = smoothed_share("after") / smoothed_share("before")
     frequent = counts.where(F.col("reviews_before") + F.col("reviews_after") >= min_reviews)
     return frequent.select("keyword", "reviews_before", "reviews_after", ratio.alias("ratio"))
+
+
+def _at_matched_places(reviews: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """Join while a review is still one row. Its keywords can then be counted where they lie."""
+    narrow = materialize(reviews.select("review_id", "place_id", "keywords", *columns))
+    return salted_join(narrow, places.where("matched").select("place_id"), ["place_id"], "semi")

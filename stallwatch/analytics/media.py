@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.scores import mean_of_sums, rating_sums
 from stallwatch.functions.text import fold_name
 from stallwatch.functions.times import day_of, parse_reading, seconds_between, week_of
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import broadcast_if_small, salted_join
 from stallwatch.settings import FeedSettings
 from stallwatch.sources.scratch import materialize
 
@@ -69,15 +69,15 @@ def lag_correlation(points: DataFrame, mentions: DataFrame, max_lag: int = 7, mi
     At a positive lag, searches follow the news. The shifting is done on the daily counts, which the
     calendar bounds, so the points are joined once and summed where they lie.
     """
-    lags = range(-max_lag, max_lag + 1)
+    each_lag = F.explode(F.lit(list(range(-max_lag, max_lag + 1))))
     daily = mentions.groupBy(day_of("published").alias("day")).count()
-    shifted = daily.select("*", F.explode(F.lit(list(lags))).alias("lag"))
+    shifted = daily.withColumn("lag", each_lag)
     by_lag = materialize(
         shifted.groupBy(F.date_add("day", F.col("lag")).alias("trend_date")).agg(
             F.map_from_entries(F.collect_list(F.struct("lag", "count"))).alias("coverage_at")
         )
     )
-    pairs = points.join(by_lag, "trend_date", "left").select("*", F.explode(F.lit(list(lags))).alias("lag_days"))
+    pairs = points.join(broadcast_if_small(by_lag), "trend_date", "left").withColumn("lag_days", each_lag)
     interest, coverage = F.col("interest"), F.coalesce(F.try_element_at("coverage_at", "lag_days"), F.lit(0))
     both_vary = (F.min(interest) < F.max(interest)) & (F.min(coverage) < F.max(coverage))
     pearson = F.try_divide(F.covar_pop(interest, coverage), F.stddev_pop(interest) * F.stddev_pop(coverage))

@@ -87,6 +87,11 @@ def merge(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     merge_delivery(tables, options.crawl, topic_scorer(words, settings), keyword_extractor(words, settings))
 
 
+def views(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Point views in the session's catalog at the current versions of the stored tables."""
+    ReviewTables(spark, options.tables, settings.reviews).create_views(options.database)
+
+
 def refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish the search-interest, news and video sheets, then the stamp."""
     dashboard = Dashboard(spark, options.sheets, settings.feeds)
@@ -165,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(merge, ["crawl", "tables", "words"])
 
+    command = add(views, ["tables"])
+    command.add_argument("--database", required=True, help="the database in which the views are created or replaced")
+
     command = add(refresh, ["landing", "sheets"], ["history"])
     command.add_argument("--run-time", type=datetime.fromisoformat, help="time for the stamp, in UTC; by default now")
 

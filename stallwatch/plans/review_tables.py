@@ -26,7 +26,7 @@ from stallwatch.settings import ReviewSettings
 from stallwatch.sources import crawl
 from stallwatch.sources.files import small_file_settings
 from stallwatch.sources.scratch import materialize, scratch_scope
-from stallwatch.sources.tables import Table
+from stallwatch.sources.tables import Table, create_view
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +127,12 @@ class ReviewTables:
         """Replace review_keywords with the keywords of every cleaned text."""
         self.keywords.replace(keyword_rows(extractor(review_texts(self.processed.read()))))
 
+    def create_views(self, database: str) -> None:
+        """Show the current typed and derived tables as views of the same names in an existing database."""
+        for table in (self.place, self.reviewer, self.review, self.processed, self.topics, self.keywords):
+            if table.exists():
+                create_view(table, f"{database}.{table.path.rpartition('/')[2]}")
+
 
 def report_skipped_files(raw: Table) -> int:
     """Warn if the raw table records broken files, and return their number."""

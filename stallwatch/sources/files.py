@@ -52,6 +52,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same in every session."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder if need be, and return its full URI."""
     system, location = resolve(spark, folder)

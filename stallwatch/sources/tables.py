@@ -121,3 +121,10 @@ class Table:
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
+
+
+def create_view(table: Table, name: str) -> None:
+    """Point a view in the session's catalog at a Parquet table's current version, for tools that speak SQL."""
+    folders = (files.absolute(table.spark, folder).replace("`", "``") for folder in table.folders())
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")

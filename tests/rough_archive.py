@@ -31,6 +31,7 @@ ODD_TEXTS = (
     "café isn't_cheap x ①② 鸡饭",
     "$4.5 or S$3.999 or $0.99, $50, $50.01, $007 and $",
     "$1234567 $5",
+    "nul\0byte price\u2028cheap 𠜎𠜱 $٣ $3",
     "$ 5 $5.",
     "cheap " * 3000 + "chicken rice",
 )
@@ -48,6 +49,8 @@ ODD_TIMES = (
     "2022-03-13T02:30:00Z",
     "2022-11-06T01:30:00Z",
     "1969-12-31T23:59:59.500Z",
+    "1582-10-10T00:00:00Z",
+    "1981-12-31T23:15:00Z",
     "2032-10-09T12:50:41.177Z",
 )
 TITLES = (None, "", "  ", "Chicken Price Club", "RICE and Chicken", " rice and chicken ", "Noodles", "Duck Rice", "鸡饭")
@@ -147,7 +150,8 @@ class RoughRows(random.Random):
         return self.one(None, [], *[items] * 8)
 
     def name(self, prefix: str, count: int) -> str | None:
-        return self.one(None, *[f"{prefix}0"] * 4, f"{prefix.lower()}0", *[f"{prefix}{self.randrange(count)}"] * 8)
+        odd = self.one(f"{prefix.lower()}0", "", "～", "🍗")
+        return self.one(None, odd, *[f"{prefix}0"] * 4, *[f"{prefix}{self.randrange(count)}"] * 8)
 
     def moment(self) -> datetime:
         day = datetime(2022, *self.one((6, 1), (8, 10), (8, 11), (11, 6)))
@@ -168,7 +172,7 @@ class RoughRows(random.Random):
         return {
             "review_id": self.name("R", 600),
             "published_at_date": self.written_time(),
-            "stars": self.one(None, 0, 10, 1, 2, 3, 4, 5, 5),
+            "stars": self.one(None, 0, 10, 2**63 - 1, 1, 2, 3, 4, 5, 5),
             "text": self.one(self.one(*ODD_TEXTS), " ".join(self.choices(WORDS, k=self.randrange(12)))),
             "likes_count": self.one(None, -1, 0, 3),
             "reviewer_id": self.name("U", 40),
@@ -187,7 +191,7 @@ class RoughRows(random.Random):
             "postal_code": self.one(None, "", "069184", " 69184 ", "S069184", "-1", "9" * 19, "١٢٣", "12\n"),
             "location": self.one(None, *[dict(zip(("lat", "lng"), self.one(nearby, self.one(*ODD_POSITIONS))))] * 9),
             "phone": self.one(None, " ", "12 3456", f"+65 6000 {self.randrange(30)}", f"65-6000 {self.randrange(30)}"),
-            "reviews_count": self.one(None, -1, 0, 2, 50),
+            "reviews_count": self.one(None, -(2**63), -1, 0, 2, 50),
             "reviews": self.some(self.review),
         }
 

@@ -11,6 +11,7 @@ from stallwatch.queries import sql
 from stallwatch.queries.catalog import QUERIES
 from stallwatch.settings import FeedSettings, Settings
 from stallwatch.streaming.feeds import TrendSnapshot
+from tests.builders import frame
 from tests.comparing import assert_same, rows, run_sql, values
 
 
@@ -37,6 +38,14 @@ def test_a_rebuild_and_then_one_stage_with_other_settings(spark, archive, landin
     assert set(values(tables.topics.read(), "label")) == {("taste",), ("price",)}
 
 
+def test_views_show_the_stored_columns_of_the_current_version(spark, tmp_path):
+    keywords = ReviewTables(spark, str(tmp_path)).keywords
+    for store, keyword in ((keywords.replace, "old"), (keywords.replace, "rice"), (keywords.append, "soup")):
+        store(frame(spark, "review_id string, keyword string", [("R1", keyword)]))
+        cli.main(["views", "--tables", str(tmp_path), "--database", "default"])
+    assert rows(spark.sql("SELECT REVIEWID, KEYWORDS FROM default.review_keywords")) == [("R1", "rice"), ("R1", "soup")]
+
+
 def test_a_refresh_is_stamped_with_its_run_time(spark, landing, tmp_path):
     cli.main(["refresh", "--landing", f"{landing}/feeds", "--sheets", str(tmp_path), "--run-time", "2022-11-30T16:00"])
     assert rows(Dashboard(spark, str(tmp_path)).last_stamp()) == [("2022-12-01 00:00:00",)]

@@ -52,8 +52,8 @@ def test_topic_classifier_agrees_with_held_out_labels(spark, archive, exact, tmp
 
 def test_zero_shot_topics_agree_with_hand_labels_that_they_never_saw(spark, archive, exact):
     scores = models.review_topics_zero_shot(spark, archive).toPandas()
-    [(texts_with_words,)] = exact("SELECT count(*) FROM review_texts", "review_texts")
-    assert list(scores.groupby("review_id", dropna=False).score.sum()) == pytest.approx([1] * texts_with_words)
+    [(scored,)] = exact("SELECT count(*) FROM review_texts", "review_texts")
+    assert list(scores.groupby("review_id", dropna=False).score.sum()) == pytest.approx([1] * scored)
     hand = dict(exact("SELECT review_id, hand_topic FROM hand_topics", "hand_topics"))
     best = scores[(scores["rank"] == 1) & scores.review_id.isin(hand)]
     assert (best.label == best.review_id.map(hand)).mean() >= 0.6
@@ -81,7 +81,8 @@ def test_predicted_stars_beat_the_training_mean(spark, archive, exact):
 
 def test_clusters_are_tight_and_stable(spark, archive, exact):
     ids, clusters, distances = map(np.array, zip(*rows(models.review_clusters(spark, archive))))
-    vectors = {key: vector for key, vector in exact("FROM review_vectors", "review_vectors") if key and any(vector)}
+    identified = exact("FROM review_vectors WHERE review_id IS NOT NULL", "review_vectors")
+    vectors = {key: vector for key, vector in identified if any(vector)}
     assert list(ids) == sorted(vectors)
     points = _unit([vectors[key] for key in ids])
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(8)])
