@@ -28,7 +28,7 @@ def reviewer_reach(documents: DataFrame) -> DataFrame:
     )
     levels = sketches.rollup("city", "month").agg(
         (2 - F.bit_count(F.grouping_id())).alias("level"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers")
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"),
     )
     return levels.select("level", "city", "month", "reviewers")
 
@@ -60,7 +60,7 @@ def frequent_terms(terms: DataFrame, min_share: float = 0.002) -> DataFrame:
     sketches = groups.agg(
         F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"), F.count("*").alias("rows")
     )
-    # Spark fails to combine no sketches at all, which a grouping never asks of it.
+    # A global aggregate would fail on input without any sketch. A single group gives no row instead.
     merged = sketches.groupBy(F.lit("all").alias("group")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total")
     )

@@ -7,7 +7,7 @@ once. A site is named by its smallest place id, and its `weight` is the number o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.geo import chord_length, earth_position, is_usable_location
+from stallwatch.functions.geo import chord_length, earth_position, is_usable_location, millimetres
 from stallwatch.operators.components import connected_components
 from stallwatch.operators.joins import salted_join
 from stallwatch.operators.proximity import SITES_PER_CUBE, cube_of, sites_within
@@ -75,7 +75,7 @@ def _sites(located: DataFrame) -> DataFrame:
 
 def _rival(place_id: Column, metres: Column) -> Column:
     """A competitor as a struct whose minimum is the nearest one."""
-    return F.struct(F.rint(metres * 1000).alias("millimetres"), place_id.alias("place_id"), metres.alias("metres"))
+    return F.struct(millimetres(metres).alias("millimetres"), place_id.alias("place_id"), metres.alias("metres"))
 
 
 def _with_clumps(sites: DataFrame, metres: float, min_places: int) -> DataFrame:

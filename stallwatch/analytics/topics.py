@@ -11,7 +11,7 @@ from stallwatch.functions.scores import is_complaint, rating, rating_sums
 from stallwatch.functions.text import fold_name
 from stallwatch.functions.times import month_of
 from stallwatch.operators.ranking import first_per_key
-from stallwatch.reviews.topics import NO_TOPIC, label_scores
+from stallwatch.reviews.topics import NO_TOPIC
 from stallwatch.settings import EVENT_START, TOPIC_LABELS
 
 
@@ -21,11 +21,11 @@ def place_profiles(places: DataFrame, reviews: DataFrame, labels: Sequence[str]
         F.struct(
             F.lit(label).alias("label"),
             F.count_if(F.col("topic") == label).alias("main_reviews"),
-            F.avg(score).alias("mean_score"),
+            F.avg(F.col("scores")[index]).alias("mean_score"),
             F.avg(F.when(F.col("topic") == label, rating())).alias("mean_stars"),
             F.count_if((F.col("topic") == label) & is_complaint()).alias("complaints"),
         )
-        for label, score in zip(labels, label_scores(len(labels)))
+        for index, label in enumerate(labels)
     )
     profiles = reviews.where(F.isnotnull("topic")).groupBy("place_id").agg(F.array(*per_label).alias("labels"))
     return profiles.join(places.where("matched"), "place_id", "semi").select("place_id", F.inline("labels"))

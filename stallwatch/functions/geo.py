@@ -32,3 +32,8 @@ def chord_length(arc_metres: float) -> float:
 def arc_length(chord_metres: Column) -> Column:
     """The great-circle distance between two points that lie `chord_metres` apart in a straight line."""
     return 2 * EARTH_RADIUS_METRES * F.asin(chord_metres / (2 * EARTH_RADIUS_METRES))
+
+
+def millimetres(metres: Column) -> Column:
+    """A distance in the form that is compared: the nearest whole number of millimetres."""
+    return F.rint(metres * 1000)

@@ -1,10 +1,14 @@
 """An exact radius search on the globe that does not pair up everything in a crowded spot.
 
 Space is cut into cubes, and each site probes the cubes that its radius reaches. In a cube of few
-sites it meets each of them. A crowded cube is judged by its bounding box instead: out of reach it is
-dropped, wholly in reach it is counted at once, and only otherwise is it split into eight.
+members it meets each of them. A crowded cube is judged by its bounding box instead: out of reach it is
+dropped, and wholly in reach it is counted at once. If that leaves only a few probes open, they meet
+each member after all. Otherwise the cube is split into eight, and these are probed in turn.
+
+So wherever probes and members are paired, one of the two sides is small.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 from operator import add
@@ -12,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.geo import arc_length, chord_length
+from stallwatch.functions.geo import arc_length, chord_length, millimetres
 from stallwatch.operators.joins import SaltedRows
 from stallwatch.sources.scratch import materialize
 
@@ -20,11 +24,13 @@ AXES = ("x", "y", "z")
 SITES_PER_CUBE = 128
 
 # Distances are compared in whole millimetres. Cubes much smaller than that are not split further.
-TIE_METRES = 0.002
 SMALLEST_SIDE_METRES = 1e-5
 
+# A probe is `counted` once the weight of its cube, or of a larger one around it, has gone to its site.
+PROBE_COLUMNS = ("site", *AXES, "counted", "cube")
+
 
-def cube_of(side: float, position: list[Column] | None = None) -> Column:
+def cube_of(side: float, position: Sequence[Column] = ()) -> Column:
     """The cube of the given side that holds the position, by default the row's x, y and z."""
     position = position or [F.col(axis) for axis in AXES]
     return F.struct(*(F.floor(along / side).alias(axis) for axis, along in zip(AXES, position)))
@@ -36,80 +42,98 @@ def sites_within(sites: DataFrame, metres: float, nearest: bool = False, crowd:
     `sites` is a stored frame of (`site`, `weight`, `x`, `y`, `z`) with distinct positions. A site's
     rows sum to the exact weight in its reach. One row may stand for more than `crowd` sites that are
     all within `metres` of the site and of each other; `other` is then the smallest of them. With
-    `nearest`, each site's closest others are sure to have rows too, of weight 0 if already counted.
+    `nearest`, the smallest of a site's closest others, to the millimetre, is sure to have a row too,
+    of weight 0 if it was already counted.
     """
     reach = chord_length(metres)
     side = 2 * reach * (1 + 1e-9)
     probes = _first_probes(sites, reach, side)
-    members, found = sites, []
+    members = sites.select(F.struct("site", *AXES).alias("other"), "weight")
+    found = []
     while True:
-        members = members.withColumn("cube", cube_of(side))
-        crowds = materialize(_crowded_cubes(members, side, crowd))
-        salted_probes = SaltedRows(probes, ["cube"])
-        if crowds.isEmpty():
-            found.append(_meet_each(salted_probes, members, reach))
-            break
-        salted_members = SaltedRows(members, ["cube"])
-        found.append(_meet_each(salted_probes, salted_members.join(crowds.select("cube"), "anti"), reach))
-        facing = materialize(_face_crowds(salted_probes, crowds, reach))
-        found.append(facing.where("whole").select("site", "other", _distance().alias("chord"), "weight"))
-        probes = _descend(facing, nearest)
-        members = materialize(salted_members.join(crowds.select("cube"), "semi").drop("cube"))
+        members = members.withColumn("cube", cube_of(side, _position("other")))
+        crowded = materialize(_crowded_cubes(members, side, crowd))
+        all_probes = SaltedRows(probes, ["cube"])
+        if crowded.isEmpty():
+            found.append(_in_reach(all_probes.join(members), reach))
+            return reduce(DataFrame.unionByName, found)
+
+        all_members = SaltedRows(members, ["cube"])
+        judged = materialize(_judge(all_probes.join(crowded), reach, nearest))
+        still_open = judged.where("is_open").withColumn("counted", F.col("whole")).select(*PROBE_COLUMNS, "eighths")
+        to_split = materialize(still_open.groupBy("cube").count().where(F.col("count") > crowd).select("cube"))
+        open_probes = SaltedRows(still_open, ["cube"])
+        found += [
+            _in_reach(all_probes.join(all_members.join(crowded.select("cube"), "anti")), reach),
+            _in_reach(judged.where("whole AND NOT (counted AND is_open)"), reach),
+            _in_reach(all_members.join(open_probes.join(to_split, "anti")), reach),
+        ]
+        probes = open_probes.join(to_split, "semi").withColumn("cube", F.explode("eighths")).select(*PROBE_COLUMNS)
+        members = materialize(all_members.join(to_split, "semi").drop("cube"))
         side /= 2
-    pairs = reduce(DataFrame.unionByName, found)
-    distance = arc_length(F.col("chord")).alias("metres")
-    return pairs.select("site", F.col("other.site").alias("other"), "weight", distance)
 
 
 def _first_probes(sites: DataFrame, reach: float, side: float) -> DataFrame:
-    """Each site with every `cube` in its reach, of which there are at most eight."""
+    """Each site with every cube in its reach, of which there are at most eight."""
     corners = ([F.col(axis) + sign * reach for axis, sign in zip(AXES, signs)] for signs in product((-1, 1), repeat=3))
     touched = F.array_distinct(F.array(*(cube_of(side, corner) for corner in corners)))
     return sites.select("site", *AXES, F.lit(False).alias("counted"), F.explode(touched).alias("cube"))
 
 
 def _crowded_cubes(members: DataFrame, side: float, crowd: int) -> DataFrame:
-    """The cubes of more than `crowd` sites, with their bounding box, smallest site and filled eighths."""
+    """The cubes of more than `crowd` members, with their bounding box, smallest member and filled eighths."""
+    position = dict(zip(AXES, _position("other")))
     cubes = members.groupBy("cube").agg(
-        F.count("*").alias("sites"),
+        F.count("*").alias("members"),
         F.sum("weight").alias("weight"),
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
-        F.min(F.struct("site", *AXES)).alias("other"),
-        F.collect_set(cube_of(side / 2)).alias("eighths"),
+        F.struct(*(F.min(along).alias(axis) for axis, along in position.items())).alias("low"),
+        F.struct(*(F.max(along).alias(axis) for axis, along in position.items())).alias("high"),
+        F.min("other").alias("other"),
+        F.collect_set(cube_of(side / 2, _position("other"))).alias("eighths"),
     )
-    return cubes.where((F.col("sites") > crowd) & F.lit(side > SMALLEST_SIDE_METRES))
-
+    return cubes.where((F.col("members") > crowd) & F.lit(side > SMALLEST_SIDE_METRES))
 
-def _meet_each(probes: SaltedRows, members: DataFrame, reach: float) -> DataFrame:
-    """Each probe with the sites of its cube that are in reach. None of these cubes is crowded."""
-    pairs = probes.join(members.select("cube", "weight", F.struct("site", *AXES).alias("other")))
-    weight = F.when(F.col("counted"), 0).otherwise(F.col("weight")).alias("weight")
-    return pairs.select("site", "other", _distance().alias("chord"), weight).where(F.col("chord") <= reach)
 
+def _judge(probed_cubes: DataFrame, reach: float, nearest: bool) -> DataFrame:
+    """The probes that reach their crowded cube: whether they reach it `whole`, and whether it `is_open`.
 
-def _face_crowds(probes: SaltedRows, crowds: DataFrame, reach: float) -> DataFrame:
-    """Each probe with the crowded cubes in its reach, and whether it can count them `whole`."""
-    below, above = ([F.col(f"{corner}.{axis}") - F.col(axis) for axis in AXES] for corner in ("low", "high"))
-    near = _length([F.greatest(low, -high, F.lit(0.0)) for low, high in zip(below, above)])
-    far = _length([F.greatest(-low, high) for low, high in zip(below, above)])
-    across = _length([F.col(f"high.{axis}") - F.col(f"low.{axis}") for axis in AXES])
-    whole = ~F.col("counted") & (far <= reach) & (across <= reach)
-    facing = probes.join(crowds).withColumns({"near": near, "far": far, "whole": whole})
-    return facing.where(F.col("near") <= reach).drop("cube", "low", "high", "sites")
+    A cube stays open until it is counted, and with `nearest` for as long as it may hide the closest other.
+    """
+    low, high = _offsets("low"), _offsets("high")
+    near = _length([F.greatest(start, -end, F.lit(0.0)) for start, end in zip(low, high)])
+    far = _length([F.greatest(-start, end) for start, end in zip(low, high)])
+    across = _length([end - start for start, end in zip(low, high)])
+    reached = probed_cubes.withColumns({"near": near, "far": far}).where(F.col("near") <= reach)
+
+    whole = F.col("counted") | (F.greatest("far", across) <= reach)
+    is_open = ~whole
+    if nearest:
+        least, most = (millimetres(arc_length(F.col(bound))) for bound in ("near", "far"))
+        # If all members of a cube tie, its smallest wins among them.
+        decided = (least == most) & (F.col("other.site") != F.col("site"))
+        is_open |= (least <= F.min(most).over(Window.partitionBy("site"))) & ~decided
+    return reached.select(*PROBE_COLUMNS, "other", "weight", "eighths", whole.alias("whole"), is_open.alias("is_open"))
+
+
+def _in_reach(pairs: DataFrame, reach: float) -> DataFrame:
+    """The result rows for probes that are paired with an `other`."""
+    chord = _length(_offsets("other"))
+    return pairs.where(chord <= reach).select(
+        "site",
+        F.col("other.site").alias("other"),
+        F.when(F.col("counted"), 0).otherwise(F.col("weight")).alias("weight"),
+        arc_length(chord).alias("metres"),
+    )
 
 
-def _descend(facing: DataFrame, nearest: bool) -> DataFrame:
-    """Probes for the eighths of the cubes that are uncounted, or that may hold a site's closest other."""
-    facing = facing.withColumn("counted", F.col("counted") | F.col("whole"))
-    promising = F.col("near") <= F.min("far").over(Window.partitionBy("site")) + TIE_METRES if nearest else F.lit(False)
-    open_cubes = facing.withColumn("promising", promising).where("promising OR NOT counted")
-    return open_cubes.select("site", *AXES, "counted", F.explode("eighths").alias("cube"))
+def _position(point: str) -> list[Column]:
+    return [F.col(f"{point}.{axis}") for axis in AXES]
 
 
-def _distance() -> Column:
-    return _length([F.col(f"other.{axis}") - F.col(axis) for axis in AXES])
+def _offsets(point: str) -> list[Column]:
+    """The way from the probing site to a point, along each axis."""
+    return [along - F.col(axis) for axis, along in zip(AXES, _position(point))]
 
 
-def _length(parts: list[Column]) -> Column:
+def _length(parts: Sequence[Column]) -> Column:
     return F.sqrt(reduce(add, (part * part for part in parts)))

@@ -7,7 +7,7 @@ the whole merge is simply run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import replace_keys
+from stallwatch.operators.joins import replace_keys, salted_join
 from stallwatch.plans.review_tables import ReviewTables, report_skipped_files
 from stallwatch.reviews import extract, merge
 from stallwatch.reviews.cleaning import clean_text, review_texts
@@ -21,11 +21,12 @@ from stallwatch.sources.scratch import materialize, scratch_scope
 
 
 def merge_delivery(tables: ReviewTables, crawl_folder: str, scorer: Scorer, extractor: Extractor) -> None:
-    """Bring every typed and derived table up to date with the files in the folder."""
+    """Bring every table up to date with the files in the folder."""
     spark = tables.spark
     with scratch_scope(spark):
         with preferred_settings(spark, small_file_settings(spark)):
             documents = receive(tables, crawl.read_folder(spark, crawl_folder))
+        merge_raw(tables)
         merge_reviewers(tables, documents)
         merge_reviews(tables, documents)
         merge_places(tables, documents)
@@ -39,6 +40,15 @@ def receive(tables: ReviewTables, loaded_files: DataFrame) -> DataFrame:
     return materialize(typed_documents(crawl.documents(tables.raw_delivery.read())))
 
 
+def merge_raw(tables: ReviewTables) -> None:
+    """Append the delivered files that the raw table lacks, so that a later `normalize` does not undo the merge."""
+    known_files = tables.raw.read().select(*crawl.FILE_COLUMNS).distinct()
+    delivered = tables.raw_delivery.read()
+    new = salted_join(delivered, known_files, crawl.FILE_COLUMNS, "anti").select(*delivered.columns)
+    if not new.isEmpty():
+        tables.raw.append(new)
+
+
 def merge_reviewers(tables: ReviewTables, documents: DataFrame) -> None:
     """Upsert the delivered reviewers."""
     stored = tables.reviewer.read().where(F.isnotnull("reviewer_id"))

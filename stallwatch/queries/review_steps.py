@@ -102,16 +102,15 @@ def flagged_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_score_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's main topic, with one score column per label."""
     inputs = Inputs(spark, data_dir)
-    scores = (score.alias(label) for label, score in zip(TOPIC_LABELS, topics.label_scores(len(TOPIC_LABELS))))
+    scores = (F.col("scores")[index].alias(label) for index, label in enumerate(TOPIC_LABELS))
     return topics.main_topics(inputs.texts(null_id=True), inputs.scorer()).select("review_id", "topic", *scores)
 
 
 def label_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's labels, with the logit behind each score."""
     inputs = Inputs(spark, data_dir)
-    scores = F.array(*topics.label_scores(len(TOPIC_LABELS)))
-    lists = {"label": F.lit(list(TOPIC_LABELS)), "logit": F.col("logits"), "score": scores}
-    scored = inputs.scorer()(inputs.texts(null_id=True), TOPIC_LABELS).withColumns(lists)
+    lists = {"label": F.lit(list(TOPIC_LABELS)), "logit": F.col("logits"), "score": F.col("scores")}
+    scored = topics.score_labels(inputs.texts(null_id=True), inputs.scorer()).withColumns(lists)
     return scored.select("review_id", F.inline(F.arrays_zip(*lists)))
 
 

@@ -56,30 +56,48 @@ def vector_scorer(vocabulary: Vocabulary, scale: float = 10.0) -> Scorer:
     return score
 
 
-def label_scores(count: int) -> list[Column]:
-    """The softmax of `logits`, with the largest subtracted first so that long texts cannot overflow."""
-    powers = [F.exp(F.col("logits")[index] - F.array_max("logits")) for index in range(count)]
-    total = reduce(add, powers)
-    return [power / total for power in powers]
+def score_labels(texts: DataFrame, scorer: Scorer, labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
+    """Replace `processed` by `logits` and by their softmax, `scores`, both in the order of the labels.
+
+    The largest logit is subtracted first, so that the sums of a long text cannot overflow.
+    """
+    powers = [F.exp(logit - F.col("_largest")) for logit in _per_label("logits", labels)]
+    scores = [power / F.col("_total") for power in _per_label("_powers", labels)]
+    return (
+        scorer(texts, labels)
+        .withColumn("_largest", F.array_max("logits"))
+        .withColumn("_powers", F.array(*powers))
+        .withColumn("_total", reduce(add, _per_label("_powers", labels)))
+        .withColumn("scores", F.array(*scores))
+        .drop("_largest", "_powers", "_total")
+    )
 
 
 def rank_topics(texts: DataFrame, scorer: Scorer, labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
-    """One row per review and label, with its `score` and `rank`. Ties follow the order of the labels."""
-    options = (
-        F.struct((-key).alias("key"), F.lit(index).alias("index"), F.lit(label).alias("label"), score.alias("score"))
-        for index, (label, key, score) in enumerate(zip(labels, _logit_keys(len(labels)), label_scores(len(labels))))
-    )
-    ranked = scorer(texts, labels).select("review_id", F.posexplode(F.sort_array(F.array(*options))))
+    """One row per review and label, with its `score` and `rank`. Ties follow the order of the labels.
+
+    Labels are sorted inside the review's row, so ranking them needs no window.
+    """
+    options = [
+        F.struct(
+            (-comparable(F.col("logits")[index])).alias("sort_key"),
+            F.lit(index).alias("index"),
+            F.lit(label).alias("label"),
+            F.col("scores")[index].alias("score"),
+        )
+        for index, label in enumerate(labels)
+    ]
+    ranked = score_labels(texts, scorer, labels).select("review_id", F.posexplode(F.sort_array(F.array(*options))))
     return ranked.select("review_id", "col.label", "col.score", (F.col("pos") + 1).alias("rank"))
 
 
 def main_topics(texts: DataFrame, scorer: Scorer, labels: Sequence[str] = TOPIC_LABELS) -> DataFrame:
-    """Replace `processed` by `logits` and `topic`: the best label, or `NO_TOPIC` if all tie."""
-    keys = F.array(*_logit_keys(len(labels)))
+    """As `score_labels`, with `topic` added: the best label, or `NO_TOPIC` if all tie."""
+    keys = F.array(*map(comparable, _per_label("logits", labels)))
     best = F.element_at(F.lit(list(labels)), F.array_position(keys, F.array_max(keys)).cast("int"))
     topic = F.when(F.array_max(keys) == F.array_min(keys), NO_TOPIC).otherwise(best)
-    return scorer(texts, labels).withColumn("topic", topic)
+    return score_labels(texts, scorer, labels).withColumn("topic", topic)
 
 
-def _logit_keys(count: int) -> list[Column]:
-    return [comparable(F.col("logits")[index]) for index in range(count)]
+def _per_label(array: str, labels: Sequence[str]) -> list[Column]:
+    return [F.col(array)[index] for index in range(len(labels))]

@@ -123,7 +123,8 @@ class TopicDaily(DocumentJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.scored.add(batch_id, main_topics(winning_copies(batch), self.scorer, self.settings.labels).drop("logits"))
+        scored = main_topics(winning_copies(batch), self.scorer, self.settings.labels)
+        self.scored.add(batch_id, scored.drop("logits", "scores"))
         sign = F.col("sign")
         changes = winner_changes(self.scored, batch_id).where(F.isnotnull("review_date"))
         amounts = changes.select(

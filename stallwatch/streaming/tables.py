@@ -31,15 +31,15 @@ class FoldedTable(Table):
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Fold one micro-batch into the table, unless that has been done."""
-        follows_on = batch_id == 0 or self.has_version(batch_id - 1)
-        if not follows_on or self.has_version(batch_id + 1):
-            raise ValueError(f"batch {batch_id} does not continue {self.path}; was it written by another stream?")
-        if self.has_version(batch_id):
+        latest = self.version()
+        if batch_id == latest and "added" in self._manifest(latest):
             # Spark commits a stream's state only while the rows of its micro-batch are read.
             rows.write.format("noop").mode("append").save()
             return
+        if batch_id != latest + 1:
+            raise ValueError(f"batch {batch_id} does not continue {self.path}; has another job written to it?")
         added, schema = self._write_part(self.fold(rows))
-        parts = self._parts_with(batch_id - 1, added, schema)
+        parts = self._parts_with(latest, added, schema)
         due = self._parts_due(batch_id + 1)
         if due > 1:
             merged, _ = self._write_part(self._read_parts(parts[-due:], schema))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from stallwatch.analytics import geography
+from stallwatch.operators.proximity import sites_within
 from stallwatch.queries import sql
 from stallwatch.queries.inputs import Inputs
 from tests.builders import document, write_archive
@@ -13,12 +14,8 @@ from tests.comparing import assert_same, run_sql
 DEGREES_PER_METRE = 1 / 111_195
 
 
-@pytest.fixture(scope="module")
-def crowded(spark, tmp_path_factory):
-    draw = random.Random(0)
-    positions = [(draw.gauss(0, 40), draw.gauss(0, 40)) for _ in range(250)]
-    positions += [(draw.uniform(-2000, 2000), draw.uniform(-2000, 2000)) for _ in range(400)]
-    positions += [(3000 + 140 * step, 0) for step in range(30)] + [(500, 500)] * 40
+def archive_of(folder, positions: list[tuple[float, float]]) -> str:
+    """Matched places at the given metres north and east of one point, with ids in no particular order."""
     documents = [
         document(
             number,
@@ -26,9 +23,18 @@ def crowded(spark, tmp_path_factory):
             title="Chicken Rice",
             location={"lat": 1.3 + north * DEGREES_PER_METRE, "lng": 103.8 + east * DEGREES_PER_METRE},
         )
-        for number, (north, east) in enumerate(draw.sample(positions, len(positions)))
+        for number, (north, east) in enumerate(random.Random(0).sample(positions, len(positions)))
     ]
-    return write_archive(tmp_path_factory.mktemp("crowded"), place_docs=documents)
+    return write_archive(folder, place_docs=documents)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    draw = random.Random(0)
+    positions = [(draw.gauss(0, 40), draw.gauss(0, 40)) for _ in range(250)]
+    positions += [(draw.uniform(-2000, 2000), draw.uniform(-2000, 2000)) for _ in range(400)]
+    positions += [(3000 + 140 * step, 0) for step in range(30)] + [(500, 500)] * 40
+    return archive_of(tmp_path_factory.mktemp("crowded"), positions)
 
 
 def test_competitors_are_exact_where_cubes_are_counted_whole(spark, crowded):
@@ -39,3 +45,18 @@ def test_competitors_are_exact_where_cubes_are_counted_whole(spark, crowded):
 def test_hotspots_are_exact_where_cubes_are_counted_whole(spark, crowded):
     found = geography.hotspots(Inputs(spark, crowded).flagged_places(), crowd=12)
     assert_same(found, run_sql(crowded, sql.statement("place_hotspots")))
+
+
+def test_places_that_differ_only_by_rounding_noise_are_not_paired_up(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    archive = archive_of(tmp_path, [(draw.uniform(0, 3e-4), draw.uniform(0, 3e-4)) for _ in range(200)] + [(10, 0)])
+    searches = []
+
+    def watched_search(*arguments, **options):
+        searches.append(sites_within(*arguments, **options))
+        return searches[-1]
+
+    monkeypatch.setattr(geography, "sites_within", watched_search)
+    found = geography.competitors(Inputs(spark, archive).flagged_places())
+    assert_same(found, run_sql(archive, sql.statement("nearby_competitors")))
+    assert searches[0].count() < 5 * 200

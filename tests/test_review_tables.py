@@ -113,3 +113,7 @@ def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, mo
     texts = review_texts(tables.processed.read())
     assert_same(tables.keywords.read(), keyword_rows(extractor(texts)))
     assert_same(tables.topics.read(), rank_topics(texts, scorer))
+
+    tables.normalize()
+    tables.match()
+    assert contents(tables) == merged and tables.raw.read().count() == 2

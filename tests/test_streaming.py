@@ -11,6 +11,7 @@ from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries import sql
 from stallwatch.queries.inputs import Inputs
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
+from stallwatch.sources.tables import Table
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
 from stallwatch.streaming.tables import FoldedTable
@@ -135,6 +136,7 @@ def test_a_folded_table_keeps_few_parts_and_refuses_foreign_batches(spark, root)
     assert rows(table.read()) == [(0, 12), (1, 16)] and rows(table.added(7)) == [(1, 7)]
     needed = [*table.unfolded(6).inputFiles(), *table.added(7).inputFiles(), *table.read().inputFiles()]
     assert not any(folder in path for folder in table.unused_folders() for path in needed)
-    for batch_id in (0, 9):
+    Table(spark, root).replace(table.read())
+    for batch_id in (0, 8, 10):
         with pytest.raises(ValueError, match="does not continue"):
             table.add(batch_id, table.read())
