@@ -14,6 +14,7 @@ from stallwatch.learning.serving import Classifier, Encoder, KeywordModels, Lemm
 from stallwatch.operators.matrices import to_matrix
 from stallwatch.reviews.vocabulary import Vocabulary
 
+# The sentence that a text must entail in order to be about a label.
 HYPOTHESIS = "This example is {}."
 
 

@@ -8,6 +8,7 @@ from stallwatch.analytics import audience, estimates, geography, impact, network
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import matching
 
+# Common hawker dishes, to set chicken rice against.
 DISHES = ("chicken rice", "duck rice", "fish soup", "prawn noodles", "laksa", "satay")
 
 

@@ -131,6 +131,6 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def translation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the translation cleanup removes, from real translations and from texts that only start like one.
 
-    One row per kind of wrapper, to judge whether `keep_tail` or a stricter test would be worth a rebuild.
+    One row per kind of wrapper, to decide whether `keep_tail` or a stricter test would be worth a rebuild.
     """
     return quality.cleanup_losses(Inputs(spark, data_dir).reviews("text", mark=quality.mark_cleanup, null_id=True))

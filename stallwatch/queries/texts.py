@@ -17,6 +17,7 @@ from stallwatch.reviews import keywords, search
 from stallwatch.reviews.topics import Scorer, main_topics, rank_topics, vector_scorer
 from stallwatch.settings import EVENT_START, TOPIC_LABELS, Search
 
+# The standing searches of the dashboard: by phrases, and by meaning.
 SAVED_SEARCHES = {
     "dish": [["chicken rice"]],
     "event": [["chicken"], ["ban", "export", "price"]],

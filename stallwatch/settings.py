@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 # A search is a list of groups of phrases: a text must contain one phrase of every group.
 Search = Sequence[Sequence[str]]
 
-# The dish, the first day of the export ban, the home time zone and the aspects that diners judge.
+# The dish, the first day of the export ban, the home time zone and the aspects that diners rate.
 DISH = "chicken rice"
 EVENT_START = date(2022, 6, 1)
 LOCAL_ZONE = "Asia/Singapore"
@@ -33,7 +34,10 @@ class ReviewSettings:
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """Parameters of the search-interest, news and video sheets."""
+    """Parameters of the search-interest, news and video sheets.
+
+    The defaults are the two countries of the ban, the searches for it, and the channels that cover it.
+    """
 
     keyword: str = DISH
     regions: Sequence[str] = ("SG", "MY")
@@ -69,6 +73,13 @@ class Settings:
         kinds = {"reviews": ReviewSettings, "feeds": FeedSettings, "models": ModelSettings}
         sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         try:
-            return cls(**{name: kinds[name](**values) for name, values in sections.items()})
+            return cls(**{name: kinds[name](**_frozen(values)) for name, values in sections.items()})
         except (KeyError, TypeError) as error:
             raise ValueError(f"unknown setting in {path}: {error}") from error
+
+
+def _frozen(value: Any) -> Any:
+    """Parsed TOML with tuples for its arrays, like the defaults."""
+    if isinstance(value, dict):
+        return {key: _frozen(item) for key, item in value.items()}
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

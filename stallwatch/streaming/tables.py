@@ -9,6 +9,8 @@ from stallwatch.sources.tables import Table
 
 Fold = Callable[[DataFrame], DataFrame]
 
+MERGE_LEVELS = 3
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The fold of a table that is only appended to."""
@@ -19,9 +21,11 @@ class FoldedTable(Table):
     """A table whose rows are `fold` of everything added, such as the newest row or the sum per key.
 
     `fold` must keep the columns, and give the same result if some of its input was folded before.
-    A micro-batch then only has to write its own folded rows, and readers fold the parts. Every
-    `fan_in` parts of one size are merged into one, so parts stay few and a row is rewritten only a
-    logarithmic number of times. Versions are batch ids, so a replayed batch changes nothing.
+    A micro-batch then only has to write its own folded rows, and readers fold the parts. Versions
+    are batch ids, so a replayed batch changes nothing.
+
+    To keep the parts few, every `fan_in` of one size are merged into one. That happens to a row at
+    most `MERGE_LEVELS` times, so no micro-batch ever has to rewrite a long history.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold = keep_all, fan_in: int = 8):
@@ -67,9 +71,6 @@ class FoldedTable(Table):
         return self.fold(rows) if len(parts) > 1 else rows
 
     def _parts_due(self, batches: int) -> int:
-        """How many trailing parts to merge: as many as carry when counting batches in base `fan_in`."""
-        due = 1
-        while batches % self.fan_in == 0:
-            batches //= self.fan_in
-            due += self.fan_in - 1
-        return due
+        """How many trailing parts to merge: the new one, and the others of every size that it completes."""
+        full_levels = sum(batches % self.fan_in**level == 0 for level in range(1, MERGE_LEVELS + 1))
+        return 1 + full_levels * (self.fan_in - 1)

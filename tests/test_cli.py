@@ -1,6 +1,7 @@
 """The commands, from a backfill of the smallest archive to the published tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -73,10 +74,14 @@ def test_a_stage_names_the_option_that_it_lacks(spark, tmp_path):
         cli.main(["stage", "load", "--tables", str(tmp_path)])
 
 
+def test_the_example_settings_are_the_defaults():
+    assert Settings.from_toml(str(Path(__file__).parents[1] / "settings.example.toml")) == Settings()
+
+
 def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('[feeds]\nstart = 2023-01-01\nnews_search = [["egg"], ["price", "ban"]]')
-    expected = FeedSettings(start=date(2023, 1, 1), news_search=[["egg"], ["price", "ban"]])
+    expected = FeedSettings(start=date(2023, 1, 1), news_search=(("egg",), ("price", "ban")))
     assert Settings.from_toml(str(path)) == Settings(feeds=expected)
     for misspelt in ("[feed]", "[feeds]\nkeywords = 'laksa'"):
         path.write_text(misspelt)

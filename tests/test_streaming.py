@@ -88,10 +88,16 @@ def test_a_published_batch_that_is_replayed_counts_once(spark, landing, root):
     assert rows(job.catch_up(landing)) == [("U1", datetime(2019, 1, 1, 10), datetime(2019, 1, 1, 11), 3)]
 
 
-def test_a_flag_follows_its_evidence(spark, landing, root):
+def test_a_flag_follows_its_evidence_while_the_stream_runs(spark, landing, root, request):
+    os.mkdir(landing)
+    job = reviews.PlaceMatch(spark, root)
+    query = job.start(landing, every="1 second")
+    request.addfinalizer(query.stop)
+
     def flags_after(visit: dict) -> list[tuple]:
         frame(spark, "place_docs", [visit]).write.mode("append").parquet(landing)
-        return values(reviews.PlaceMatch(spark, root).catch_up(landing), "place_id", "matched")
+        query.processAllAvailable()
+        return values(job.result(), "place_id", "matched")
 
     assert flags_after(document(1, "P1", review("R1", "chicken rice", 1))) == [("P1", True)]
     assert flags_after(document(2, "P2", review("R1", "chicken rice", 2))) == [("P1", False), ("P2", True)]
