@@ -1,5 +1,6 @@
 """Word vectors, brought together with the words of each text."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, PandasCogroupedOps, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,8 @@ from stallwatch.operators.matrices import from_matrix, list_owners, list_sizes,
 from stallwatch.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_WORDS_PER_BLOCK = 2**19
+MAX_NUMBERS_PER_BLOCK = 2**27
 NUMBERS_PER_SLICE = 2**18
 
 
@@ -58,7 +61,7 @@ class Vocabulary:
     """The terms that can carry meaning: those of `term_vectors` that are not in `stop_words`.
 
     Its size is measured. Up to `max_broadcast_bytes` it is sent to every task, and texts are handled
-    where they lie. A larger one is joined to the texts' words, with frequent words salted.
+    where they lie. Of a larger one, a join fetches what each block of texts needs.
     """
 
     def __init__(
@@ -86,9 +89,7 @@ class Vocabulary:
         """The entries as a broadcast Arrow struct array, or None if they are too large for that."""
         if (self._size.bytes or 0) > self.max_broadcast_bytes:
             return None
-        table = self.entries.toArrow()
-        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
-        return self.entries.sparkSession.sparkContext.broadcast(entries)
+        return self.entries.sparkSession.sparkContext.broadcast(_as_structs(self.entries.toArrow()))
 
     def embeddings_of(self, words: Sequence[str]) -> np.ndarray:
         """One row for each of a few words, stop words included; zero for an unknown one."""
@@ -106,20 +107,24 @@ class Vocabulary:
     def map_texts(self, texts: DataFrame, compute: Callable[[TermBags], Sequence[pa.Array]], columns: str) -> DataFrame:
         """Replace `processed` by the `columns` (DDL) that `compute` derives from a batch of texts.
 
-        Rows must be distinct apart from the text. A column `text_vector` is taken as the text's
-        embedding and is replaced too.
+        A column `text_vector` is taken as the text's embedding and is replaced too.
         """
         kept = texts.drop("processed", "text_vector").schema
         schema = StructType([*kept, *StructType.fromDDL(columns)])
         words = texts.withColumn("words", F.sort_array(F.array_distinct(tokens("processed")))).drop("processed")
         shared, width = self.broadcast, self.width
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], entries: pa.StructArray) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows, bags in _term_bags(batch, shared.value if shared else None, width):
+                for rows, bags in _term_bags(batch, entries, width):
                     yield pa.record_batch([*rows.select(kept.names).columns, *compute(bags)], names=schema.names)
 
-        return (words if shared else self._join_entries(words)).mapInArrow(run, schema)
+        def run_block(block: pa.Table, entries: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(run(block.to_batches(), _as_structs(entries)))
+
+        if shared is not None:
+            return words.mapInArrow(lambda batches: run(batches, shared.value), schema)
+        return self._blocks_with_entries(words).applyInArrow(run_block, schema)
 
     @cached_property
     def _size(self) -> Row:
@@ -127,20 +132,26 @@ class Vocabulary:
         entry_bytes = 8 * length + 2 * F.octet_length("term")
         return self.term_vectors.agg(F.max(length).alias("width"), F.sum(entry_bytes).alias("bytes")).first()
 
-    def _join_entries(self, words: DataFrame) -> DataFrame:
-        """Swap each text's words for their entries. A group is one text, so its size is bounded."""
-        others = [name for name in words.columns if name != "words"]
-        occurrences = materialize(words).select(*others, F.explode_outer("words").alias("term"))
-        entry = F.when(F.isnotnull("embedding"), F.struct(*self.entries.columns))
-        joined = salted_join(occurrences, self.entries, ["term"], "left")
-        return joined.groupBy(*others).agg(F.sort_array(F.collect_list(entry)).alias("words"))
+    def _blocks_with_entries(self, words: DataFrame) -> PandasCogroupedOps:
+        """Hash the texts into blocks of a bounded number of words, each beside the entries that it needs.
+
+        An embedding is shuffled once for each block that has its word, instead of once for each text.
+        """
+        words = materialize(words)
+        total = words.agg(F.sum(F.greatest(F.array_size("words"), F.lit(1)))).first()[0] or 1
+        block_count = math.ceil(total / min(MAX_WORDS_PER_BLOCK, MAX_NUMBERS_PER_BLOCK // self.width))
+        blocks = words.withColumn("_block", F.pmod(F.xxhash64(*words.columns), F.lit(block_count)))
+        needed = materialize(blocks.select("_block", F.explode("words").alias("term")).distinct())
+        return blocks.groupBy("_block").cogroup(salted_join(needed, self.entries, ["term"]).groupBy("_block"))
+
 
+def _as_structs(table: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
 
-def _term_bags(
-    batch: pa.RecordBatch, vocabulary: pa.StructArray | None, width: int
-) -> Iterator[tuple[pa.RecordBatch, TermBags]]:
+
+def _term_bags(batch: pa.RecordBatch, entries: pa.StructArray, width: int) -> Iterator[tuple[pa.RecordBatch, TermBags]]:
     """The batch in slices of whole texts, each with its terms. A slice's embeddings fit in a CPU cache."""
-    entries, positions = _look_up(batch["words"], vocabulary)
+    positions = _look_up(batch["words"], entries.field("term"))
     slice_of_text = np.cumsum(list_sizes(positions)) * width // NUMBERS_PER_SLICE
     _, starts, lengths = np.unique(slice_of_text, return_index=True, return_counts=True)
     for start, length in zip(starts, lengths):
@@ -156,14 +167,8 @@ def _term_bags(
         yield texts, bags
 
 
-def _look_up(words: pa.ListArray, vocabulary: pa.StructArray | None) -> tuple[pa.StructArray, pa.ListArray]:
-    """Vocabulary entries, and the positions of each text's known words among them.
-
-    Without a `vocabulary`, a join has already replaced the words by their entries.
-    """
-    if vocabulary is None:
-        entries = words.flatten()
-        return entries, to_lists(np.arange(len(entries)), list_sizes(words))
-    positions = pc.index_in(words.flatten(), value_set=vocabulary.field("term"))
+def _look_up(words: pa.ListArray, terms: pa.Array) -> pa.ListArray:
+    """The positions of each text's known words among the terms."""
+    positions = pc.index_in(words.flatten(), value_set=terms)
     known = positions.is_valid().to_numpy(zero_copy_only=False)
-    return vocabulary, to_lists(positions.drop_null(), np.bincount(list_owners(words)[known], minlength=len(words)))
+    return to_lists(positions.drop_null(), np.bincount(list_owners(words)[known], minlength=len(words)))

@@ -2,7 +2,7 @@
 
 Files named *.json or *.json.gz are loaded, or skipped whole if any part is not standard JSON; all
 others are ignored. Every row carries its file's outcome, so that a single write stores both the
-`documents` and the `load_record`, and the two cannot disagree.
+`documents` and the `load_record`, and the two cannot disagree. Spark does not see files of zero bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

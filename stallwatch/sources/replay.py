@@ -52,10 +52,10 @@ def _write_files(folder_uri: str, compress_from_bytes: int, rows: Iterator[Row])
     """Write one file per row. Names and bytes depend only on the row, so a retried task does no harm."""
     system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
     for row in rows:
-        # Spark does not read files of zero bytes, and a blank body must still be recorded as loaded.
-        content = row.body.encode() or b"\n"
+        content = row.body.encode()
         name = f"{row.file_id}~{row.landed_at}~{_escape_name(row.file_name)}"
-        if len(content) >= compress_from_bytes:
+        # Spark does not see files of zero bytes, so an empty body is gzipped too.
+        if not content or len(content) >= compress_from_bytes:
             content, name = gzip.compress(content, compresslevel=1, mtime=0), f"{name}.gz"
         if "/" in name:
             system.create_dir(f"{root}/{name.rpartition('/')[0]}")

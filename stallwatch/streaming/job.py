@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.session import preferred_settings
 from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.scratch import scratch_scope
 from stallwatch.streaming.tables import Fold, FoldedTable, keep_all
 
 # State never expires, so it is kept on the executors' disks and only its changes are checkpointed.
@@ -42,7 +43,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source(landing, files_per_batch).writeStream.outputMode("update").trigger(**trigger)
         with preferred_settings(self.spark, STATE_SETTINGS):
-            return writer.foreachBatch(self.absorb).start(checkpointLocation=f"{self.root}/_checkpoint")
+            return writer.foreachBatch(self._absorb_and_tidy).start(checkpointLocation=f"{self.root}/_checkpoint")
 
     def run(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> None:
         """As `start`, but wait until the query ends."""
@@ -57,3 +58,7 @@ class StreamJob(ABC):
     def table(self, name: str, fold: Fold = keep_all) -> FoldedTable:
         """One of this job's tables."""
         return FoldedTable(self.spark, f"{self.root}/{name}", fold)
+
+    def _absorb_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, batch_id)

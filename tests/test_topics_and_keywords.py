@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import keywords, topics
 from stallwatch.reviews.search import closest_reviews
 from stallwatch.reviews.vocabulary import Vocabulary
+from stallwatch.sources.scratch import materialize
 from tests.builders import frame
-from tests.comparing import plan_of, rows, values
+from tests.comparing import assert_same, plan_of, rows, values
 
 TEXTS = "review_id string, processed string"
 
@@ -78,7 +80,8 @@ def test_any_labels_can_be_scored_by_their_vectors(spark):
 @pytest.mark.parametrize(
     ("top_n", "diversity", "max_broadcast_bytes"), [(5, 0.5, 2**20), (3, 0.9, 2**20), (1, 0.0, 2**20), (5, 0.5, 0)]
 )
-def test_picks_equal_those_made_text_by_text(spark, top_n, diversity, max_broadcast_bytes):
+def test_picks_equal_those_made_text_by_text(spark, monkeypatch, top_n, diversity, max_broadcast_bytes):
+    monkeypatch.setattr("stallwatch.reviews.vocabulary.MAX_WORDS_PER_BLOCK", 200)
     draw = random.Random(0)
     vectors = dict(zip((f"w{number}" for number in range(40)), np.random.default_rng(0).normal(size=(40, 512))))
     vectors |= {"zero": np.zeros(512), "twin": vectors["w1"], "é鸡": 3 * vectors["w1"]}
@@ -107,6 +110,16 @@ def test_keywords_are_lemmatised_once_and_a_text_without_any_keeps_a_row(spark):
     ]
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, rough, monkeypatch):
+    monkeypatch.setattr("stallwatch.reviews.vocabulary.MAX_WORDS_PER_BLOCK", 3)
+    inputs = Inputs(spark, rough)
+    texts = materialize(inputs.cleaned_reviews("published_at_date", null_id=True))
+    sent, joined = (Vocabulary(inputs.table("term_vectors"), inputs.table("stop_words"), None, n) for n in (2**20, 0))
+    assert sent.broadcast is not None and joined.broadcast is None
+    assert_same(keywords.term_relevance(texts, joined), keywords.term_relevance(texts, sent))
+    assert_same(*(topics.rank_topics(texts, topics.vector_scorer(vocabulary)) for vocabulary in (joined, sent)))
+
+
 def test_search_finds_reviews_that_share_no_word_with_it(spark):
     vocabulary = vocabulary_of(spark, {"costly": [1, 0], "expensive": [1, 0.1], "tasty": [0, 1]})
     texts = frame(spark, TEXTS, [("R1", "tasty"), ("R2", "so costly"), ("R3", "costly"), ("R4", "unknown")])
