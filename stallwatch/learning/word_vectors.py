@@ -9,11 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import tokens
-from stallwatch.operators.matrices import from_matrix, list_owners, unit_rows
+from stallwatch.operators.matrices import from_matrix, list_owners, to_matrix, unit_rows
 from stallwatch.sources.scratch import materialize
 
 CONTEXT_SMOOTHING = 0.75
@@ -79,12 +81,10 @@ def _principal_axes(described: DataFrame, chance: np.ndarray, width: int) -> np.
         for batch in batches:
             rows = _associations(batch["contexts"], chance)
             gram += rows.T @ rows
-        cells = np.flatnonzero(np.tril(gram))
-        yield pa.record_batch({"cell": cells, "value": gram.flat[cells]})
+        yield pa.record_batch({"row": np.arange(size), "values": from_matrix(gram)})
 
-    partials = described.select("contexts").mapInArrow(partial_grams, "cell bigint, value double")
-    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros((size, size))
-    gram.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    partials = described.select("contexts").mapInArrow(partial_grams, "row bigint, values array<double>")
+    sums = partials.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+    gram = to_matrix(sums.toArrow().sort_by("row")["values"], size)
     axes = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :width]
     return np.pad(axes, [(0, 0), (0, width - axes.shape[1])])

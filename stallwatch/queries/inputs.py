@@ -104,10 +104,10 @@ class Inputs(Archive):
         """The latest `polled_at` of any feed, or None without polls."""
         return self.poll_log().agg(F.max("polled_at")).first()[0]
 
-    def land_crawl(self, compress_from_bytes: int = replay.COMPRESS_FROM_BYTES) -> str:
+    def land_crawl(self) -> str:
         """A new landing folder with the files of the crawl delivery."""
         landing = new_folder(self.spark, "landing")
-        replay.replay_crawl(self, landing, compress_from_bytes)
+        replay.replay_crawl(self, landing)
         return landing
 
     def land_polls(self, *feeds: Feed) -> str:

@@ -40,12 +40,6 @@ def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.load_record(tables.raw.read()).drop("reason")
 
 
-def gzipped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of the delivery, read from a folder in which every file is gzipped."""
-    folder = Inputs(spark, data_dir).land_crawl(compress_from_bytes=0)
-    return crawl.outline(crawl.documents(crawl.read_folder(spark, folder)))
-
-
 def values_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values from the top of each raw document, from a nested object and from a list, by JSON path."""
     paths = {
@@ -71,15 +65,6 @@ def stored_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.review.read().select("place_id", "review_id", "stars")
 
 
-def replaced_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed place table after it was built from the archive, and then again from the delivery alone."""
-    inputs = Inputs(spark, data_dir)
-    tables = inputs.new_tables()
-    tables.extract_places(inputs.documents())
-    tables.extract_places(typed_documents(inputs.raw_documents()))
-    return tables.place.read()
-
-
 def stored_dish_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dish mentions per place, stored in a table that takes its columns from the frame."""
     table = Table(spark, new_folder(spark, "mentions"))

@@ -12,6 +12,7 @@ from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews.documents import flat_entries, typed_documents
 from stallwatch.sources import crawl
 from stallwatch.sources.json_text import split_documents
+from stallwatch.sources.replay import replay_crawl
 from tests.comparing import assert_same, rows, session_settings, values
 
 JSON_VALUES = st.recursive(
@@ -109,9 +110,10 @@ def test_json_lines_load_alike_when_a_file_is_shared_among_tasks(spark, tmp_path
     assert ("large.json", 401) in values(crawl.load_record(whole), "file_name", "documents")
 
 
-def test_replayed_files_load_as_their_archived_rows_do(spark, rough):
+def test_replayed_files_load_as_their_archived_rows_do(spark, rough, tmp_path):
     inputs = Inputs(spark, rough)
-    assert_same(crawl.read_folder(spark, inputs.land_crawl(compress_from_bytes=500)), inputs.delivery())
+    replay_crawl(inputs, str(tmp_path), compress_from_bytes=500)
+    assert_same(crawl.read_folder(spark, str(tmp_path)), inputs.delivery())
 
 
 def test_entries_keep_their_positions_among_other_values(spark, tmp_path):
