@@ -65,7 +65,8 @@ def model_extractor(models: KeywordModels, stop_words: DataFrame, top_n: int = 5
     lemmatise = _served(models.load_lemmatiser, lambda model, batch: pa.array(model(batch), pa.string()), "string")
 
     def extract(texts: DataFrame) -> DataFrame:
-        words = content_words(texts.select("processed"), stop_words, distinct=True).distinct()
+        words = materialize(content_words(texts.select("processed"), stop_words, distinct=True).distinct())
+        words = words.repartition(_task_count(words, TEXTS_PER_TASK), "term")
         described = materialize(words.withColumns({"embedding": encode("term"), "lemma": lemmatise("term")}))
         term_vectors = described.where(F.exists("embedding", lambda part: part != 0)).drop("lemma")
         vocabulary = Vocabulary(term_vectors, stop_words, described.selectExpr("term AS form", "lemma"))
@@ -85,11 +86,15 @@ def once_per_text(
     minutes of inference, not hours.
     """
     keyed = materialize(texts.withColumn("_digest", digest("processed")))
-    tasks = max(1, math.ceil(keyed.count() / texts_per_task))
+    tasks = _task_count(keyed, texts_per_task)
     answers = materialize(infer(keyed.select("_digest", "processed").distinct().repartition(tasks, "_digest")))
     return salted_join(keyed.drop("processed"), answers, ["_digest"]).drop("_digest")
 
 
+def _task_count(stored: DataFrame, rows_per_task: int) -> int:
+    return max(1, math.ceil(stored.count() / rows_per_task))
+
+
 def _served(
     load_model: Callable[[], Callable], answer: Callable[[Callable, list[str]], pa.Array], result_type: str
 ) -> Callable[[str], Column]:

@@ -7,8 +7,8 @@ manifest that lists the table's current folders is published last:
     place/_versions/0000000001.json     {"parts": ["rows-9f3c..."], "schema": ...}
     place/rows-9f3c.../part-00000-....parquet
 
-Nothing is ever deleted; a retention job can remove `unused_folders` once no reader needs them. A
-table has one writer at a time, and of two that overlap the later one fails.
+Nothing is ever deleted. A retention job can remove `unused_folders` while no job reads or writes
+them, but must leave the manifests. A table has one writer at a time; of two that overlap, the later fails.
 """
 
 import json

@@ -122,11 +122,16 @@ class NewsVolume(StreamJob):
 
 
 class StoryFollowups(StreamJob):
-    """Links from articles to the videos that carry their headline soon after, whichever lands first."""
+    """Links from articles to the videos that carry their headline soon after, whichever lands first.
+
+    Time is cut into slots as long as the allowed delay. An article need only meet the videos of its own
+    slot and the next, so a headline that runs for months is not paired across them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=48)):
         super().__init__(spark, root)
         self.within = within
+        self.slot_seconds = int(within.total_seconds()) + 1
         self.stories = self.table("stories")
         self.links = self.table("links", self._shortest_lags)
 
@@ -145,7 +150,7 @@ class StoryFollowups(StreamJob):
         return first_arrivals(stories.dropna())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.stories.add(batch_id, batch)
+        self.stories.add(batch_id, batch.withColumn("slot", time_slot("published", self.slot_seconds)))
         self.links.add(batch_id, self._links(self.stories.added(batch_id), self.stories.read(batch_id)))
 
     def result(self) -> DataFrame:
@@ -153,16 +158,12 @@ class StoryFollowups(StreamJob):
         return self.links.read()
 
     def _links(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """Pair new stories with known ones of the other medium.
-
-        Time is cut into slots as long as the allowed delay. An article need only meet the videos of
-        its own slot and the next, so a headline that runs for months is not paired across them.
-        """
-        is_video = F.col("is_video")
-        slot = time_slot("published", int(self.within.total_seconds()) + 1)
+        """Pair new stories with known ones of the other medium. Stored files of other times are skipped."""
+        is_video, slot = F.col("is_video"), F.col("slot")
+        first, last = new.agg(F.min(slot) - 1, F.max(slot) + 1).first()
         probes = new.withColumn("slot", F.explode(F.array(slot, slot + F.when(is_video, -1).otherwise(1))))
-        partners = known.select(
-            (~is_video).alias("is_video"), "headline", slot.alias("slot"), F.struct("ref", "published").alias("partner")
+        partners = known.where(slot.between(first, last)).select(
+            (~is_video).alias("is_video"), "headline", "slot", F.struct("ref", "published").alias("partner")
         )
         own, partner = F.struct("ref", "published"), F.col("partner")
         pairs = salted_join(partners, probes, ["is_video", "headline", "slot"]).select(

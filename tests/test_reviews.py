@@ -2,10 +2,13 @@
 
 from datetime import datetime
 
+import pytest
+
 from stallwatch.reviews import extract, matching, merge
 from stallwatch.reviews.cleaning import process_reviews, review_texts
+from stallwatch.sources.archive import Archive
 from tests.builders import document, frame, review
-from tests.comparing import rows, values
+from tests.comparing import assert_same, rows, values
 
 
 def test_a_place_is_its_newest_document_nulls_included(spark):
@@ -107,3 +110,9 @@ def test_a_text_has_changed_unless_it_is_exactly_the_same(spark):
     after = [("same", "a"), ("edited", "A"), ("filled", ""), ("cleared", None), ("blank", None), ("new", None)]
     changed = merge.changed_texts(frame(spark, schema, before), frame(spark, schema, after))
     assert rows(changed) == [("cleared",), ("edited",), ("filled",), ("gone",), ("new",)]
+
+
+@pytest.mark.parametrize("table", [extract.current_places, extract.current_reviews, extract.current_reviewers])
+def test_repeats_and_partitioning_never_change_a_table(spark, rough, table):
+    documents = Archive(spark, rough).documents()
+    assert_same(table(documents.union(documents).repartition(7)), table(documents))

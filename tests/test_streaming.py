@@ -15,7 +15,7 @@ from stallwatch.sources.tables import Table
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
 from stallwatch.streaming.tables import FoldedTable
-from tests.builders import document, frame, review, video, video_poll
+from tests.builders import article, document, frame, news_poll, review, video, video_poll
 from tests.comparing import assert_same, rows, run_sql, values
 from tests.stops import stop_before_publishing
 
@@ -113,6 +113,20 @@ def test_an_empty_response_clears_a_channel_and_a_failed_one_does_not(spark, lan
     assert videos_after(video_poll(3, day=3), video_poll(4, video("landed late"), day=2)) == []
 
 
+def test_a_late_article_finds_its_videos_up_to_exactly_two_days_later(spark, landing, root):
+    def links_after(feed, *polls: dict) -> list[tuple]:
+        feed.land(frame(spark, feed.table, list(polls)), landing)
+        return rows(feeds.StoryFollowups(spark, root).catch_up(landing))
+
+    times = {"early": "01T07:59:59.999", "same": "01T08:00:00", "last": "03T08:00:00", "late": "03T08:00:00.001"}
+    clips = [video(name, published_at=f"2022-06-{time}Z") for name, time in times.items()]
+    os.makedirs(NEWS.folder(landing))
+    assert links_after(VIDEOS, video_poll(1, *clips)) == []
+    expected = [("a/1", "last", 48 * 3600), ("a/1", "same", 0)]
+    assert links_after(NEWS, news_poll(1, article("A", "a/1", published_at="2022-06-01T08:00:00Z"))) == expected
+    assert links_after(VIDEOS, video_poll(2, *clips)) == expected
+
+
 def test_crawl_files_load_once_and_feed_the_batch_stages(spark, tmp_path, landing, root):
     # Made-up files: two with the same body, of which one lands years late, and one that is cut off.
     folder = tmp_path / "landing"
