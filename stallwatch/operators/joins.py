@@ -13,11 +13,15 @@ MIN_ROWS_PER_SHARD = 20_000
 KEY_SAMPLE_SHARE = 0.05
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored lookup table and mark it for broadcast if it fits; else it is shuffled."""
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a stored frame, and say whether it is small enough to be sent to every executor."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_BROADCAST_ROW
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if size <= max_bytes else frame
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A stored lookup table, marked for broadcast if it fits; else a join shuffles it."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 class SaltedRows:
@@ -60,14 +64,6 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return SaltedRows(rows, keys).join(other, how)
 
 
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """`stored` without the rows of the listed keys, plus `rows`.
-
-    While the keys are few enough for Spark to broadcast them, the stored rows are not shuffled.
-    """
-    return stored.join(keys, keys.columns, "anti").unionByName(rows).select(*stored.columns)
-
-
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """(`_key`, `_shards`): the hash of each hot key, and enough shards to halve a fair share."""
     spark = rows.sparkSession

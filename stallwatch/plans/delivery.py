@@ -7,7 +7,8 @@ the whole merge is simply run again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import replace_keys, salted_join
+from stallwatch.operators.joins import salted_join
+from stallwatch.operators.lookups import replace_keys, with_keys
 from stallwatch.plans.review_tables import ReviewTables, report_skipped_files
 from stallwatch.reviews import extract, merge
 from stallwatch.reviews.cleaning import clean_text, review_texts
@@ -18,6 +19,7 @@ from stallwatch.session import preferred_settings
 from stallwatch.sources import crawl
 from stallwatch.sources.files import small_file_settings
 from stallwatch.sources.scratch import materialize, scratch_scope
+from stallwatch.sources.tables import Table
 
 
 def merge_delivery(tables: ReviewTables, crawl_folder: str, scorer: Scorer, extractor: Extractor) -> None:
@@ -51,16 +53,12 @@ def merge_raw(tables: ReviewTables) -> None:
 
 def merge_reviewers(tables: ReviewTables, documents: DataFrame) -> None:
     """Upsert the delivered reviewers."""
-    stored = tables.reviewer.read().where(F.isnotnull("reviewer_id"))
-    changes = materialize(merge.winning_changes(stored, extract.current_reviewers(documents), "reviewer_id"))
-    tables.reviewer.replace(replace_keys(stored, changes.select("reviewer_id"), changes.drop("action")))
+    _upsert(tables.reviewer, extract.current_reviewers(documents), "reviewer_id")
 
 
 def merge_reviews(tables: ReviewTables, documents: DataFrame) -> DataFrame:
     """Upsert the delivered reviews, and return the new table with the `action` taken on each row."""
-    stored = tables.review.read().where(F.isnotnull("review_id"))
-    changes = materialize(merge.winning_changes(stored, extract.current_reviews(documents), "review_id"))
-    tables.review.replace(replace_keys(stored, changes.select("review_id"), changes.drop("action")))
+    changes = _upsert(tables.review, extract.current_reviews(documents), "review_id")
     merged = tables.review.read().join(changes.select("review_id", "action"), "review_id", "left")
     return merged.fillna({"action": "kept"}).select(*extract.REVIEW_COLUMNS, "action")
 
@@ -84,7 +82,7 @@ def refresh_texts(tables: ReviewTables, extractor: Extractor, scorer: Scorer | N
     """
     current = clean_text(tables.review.read(), tables.settings.keep_tail)
     changed = materialize(merge.changed_texts(tables.processed.read(), current))
-    texts = review_texts(current).join(changed, "review_id", "semi")
+    texts = with_keys(review_texts(current), changed)
     renewals = [(tables.keywords, keyword_rows(extractor(texts)))]
     if scorer:
         renewals.append((tables.topics, rank_topics(texts, scorer, tables.settings.labels)))
@@ -92,3 +90,11 @@ def refresh_texts(tables: ReviewTables, extractor: Extractor, scorer: Scorer | N
         table.replace(replace_keys(table.read().where(F.isnotnull("review_id")), changed, rows))
     tables.clean()
     return changed
+
+
+def _upsert(table: Table, delivered: DataFrame, key: str) -> DataFrame:
+    """Put the delivered rows that win into the table, and return them with their `action`."""
+    stored = table.read().where(F.isnotnull(key))
+    changes = materialize(merge.winning_changes(stored, materialize(delivered), key))
+    table.replace(replace_keys(stored, changes.select(key), changes.drop("action")))
+    return changes

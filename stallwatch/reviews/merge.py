@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import digest
+from stallwatch.operators.lookups import with_keys
 from stallwatch.reviews.extract import PLACE_COLUMNS
 
 REVIEW_COUNT = "reviewer_number_of_reviews"
@@ -23,7 +24,7 @@ def winning_changes(stored: DataFrame, delivered: DataFrame, key: str) -> DataFr
     """
     compared = [name for name in stored.columns if name != REVIEW_COUNT]
     delivered = delivered.where(F.isnotnull(key))
-    affected = stored.join(delivered.select(key), key, "semi")
+    affected = with_keys(stored, delivered.select(key))
     rivals = affected.select(key, F.struct(*compared).alias("old"), F.col(REVIEW_COUNT).alias("old_count"))
     wins = F.isnull("old_count") | (F.col(REVIEW_COUNT) >= F.col("old_count"))
     return delivered.join(rivals, key, "left").where(wins).select(*stored.columns, _action(compared))

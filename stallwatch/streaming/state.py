@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallwatch.operators.lookups import with_keys
 from stallwatch.reviews.extract import best_entry_first
 from stallwatch.streaming.tables import FoldedTable
 
@@ -22,14 +23,12 @@ def winner_changes(winners: FoldedTable, batch_id: int) -> DataFrame:
     """How a micro-batch changed a table of winning review copies.
 
     A copy that took the lead has `sign` 1, and the stored copy that it displaced has -1. The stored
-    copies are scanned for the micro-batch's ids; while Spark can broadcast those, only matches are
-    shuffled.
+    copies are scanned for the micro-batch's ids, but not shuffled.
     """
     arrived = winners.added(batch_id).withColumn("sign", F.lit(1))
     if batch_id == 0:
         return arrived
-    ids = arrived.select(F.col("review_id").alias("arrived_id"))
-    rivals = winners.unfolded(batch_id - 1).join(ids, F.col("review_id").eqNullSafe(F.col("arrived_id")), "semi")
+    rivals = with_keys(winners.unfolded(batch_id - 1), arrived.select("review_id"))
     # A review has at most one copy per stored part. A stored copy goes before a replay of itself.
     best_first = Window.partitionBy("review_id").orderBy(*best_entry_first(), "sign")
     ranked = arrived.unionByName(rivals.withColumn("sign", F.lit(-1))).withColumns(

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from stallwatch.operators import joins, lookups
 from stallwatch.operators.apply import apply_text_function
 from stallwatch.operators.components import connected_components
-from stallwatch.operators.joins import broadcast_if_small, replace_keys, salted_join
+from stallwatch.operators.joins import broadcast_if_small, salted_join
+from stallwatch.operators.lookups import replace_keys, with_keys, without_keys
 from stallwatch.operators.neighbours import nearest_neighbours
 from stallwatch.operators.ordering import collapse_runs, number_rows
 from stallwatch.operators.ranking import MAP_SIDE_LIMIT_SETTING, top_per_key
@@ -55,11 +57,29 @@ def test_a_salted_join_refuses_to_keep_the_copied_side(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
-def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(spark):
+def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
     words = frame(spark, "term string", [("x" * 1000,), ("y",)])
     with session_settings(spark, LARGE_INPUT):
-        assert "BroadcastHashJoin" in plan_of(words.join(broadcast_if_small(words, max_bytes=2000), "term"))
-        assert "Broadcast" not in plan_of(words.join(broadcast_if_small(words, max_bytes=1000), "term"))
+        assert "BroadcastHashJoin" in plan_of(words.join(broadcast_if_small(words), "term"))
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+        assert "Broadcast" not in plan_of(words.join(broadcast_if_small(words), "term"))
+
+
+@pytest.mark.parametrize(("max_bytes", "filter_words"), [(2**20, 1), (0, 1), (0, 16), (0, 2**21)])
+def test_lookups_are_exact_however_full_their_filter_is(spark, monkeypatch, max_bytes, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(lookups, "FILTER_WORDS", filter_words)
+    stored = list(enumerate([None, "", *(f"R{number % 900}" for number in range(1000))]))
+    listed = {None, *(f"R{number}" for number in range(0, 2000, 7))}
+    table, keys = frame(spark, "value int, key string", stored), frame(spark, "key string", [(key,) for key in listed])
+    assert rows(with_keys(table, keys)) == [row for row in stored if row[1] in listed]
+    assert rows(without_keys(table, keys)) == [row for row in stored if row[1] not in listed]
+
+
+def test_a_filter_with_five_keys_per_word_lets_few_other_rows_through(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 2**10)
+    possible, _ = lookups._prefilter(spark.range(100_000), spark.range(-5 * 2**10, 0))
+    assert possible.count() < 2_000
 
 
 def test_replacing_keys_can_also_remove_them(spark):

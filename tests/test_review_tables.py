@@ -88,7 +88,8 @@ def test_a_stopped_rebuild_is_finished_by_running_it_again(spark, tables, models
     assert tables.raw.read().count() == 1
 
 
-def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, models, tmp_path):
+def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, models, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallwatch.operators.joins.MAX_BROADCAST_BYTES", 0)
     scorer, extractor = models
     tables.rebuild(crawl_folder(tmp_path / "first", FIRST_CRAWL), *models)
     second, scratch = crawl_folder(tmp_path / "second", SECOND_CRAWL), scratch_folders(spark)
