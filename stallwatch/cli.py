@@ -84,7 +84,8 @@ def merge(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     """Merge a new delivery of crawled files into the stored tables."""
     words = Archive(spark, options.words)
     tables = ReviewTables(spark, options.tables, settings.reviews)
-    merge_delivery(tables, options.crawl, topic_scorer(words, settings), keyword_extractor(words, settings))
+    scorer, extractor = topic_scorer(words, settings), keyword_extractor(words, settings)
+    merge_delivery(tables, options.crawl, scorer, extractor, options.json_lines)
 
 
 def views(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -168,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--append", action="store_true", help="load in addition to the rows of the raw table")
     command.add_argument("--json-lines", action="store_true", help=JSON_LINES_HELP)
 
-    add(merge, ["crawl", "tables", "words"])
+    command = add(merge, ["crawl", "tables", "words"])
+    command.add_argument("--json-lines", action="store_true", help=JSON_LINES_HELP)
 
     command = add(views, ["tables"])
     command.add_argument("--database", required=True, help="the database in which the views are created or replaced")

@@ -22,12 +22,15 @@ from stallwatch.sources.scratch import materialize, scratch_scope
 from stallwatch.sources.tables import Table
 
 
-def merge_delivery(tables: ReviewTables, crawl_folder: str, scorer: Scorer, extractor: Extractor) -> None:
-    """Bring every table up to date with the files in the folder."""
+def merge_delivery(
+    tables: ReviewTables, crawl_folder: str, scorer: Scorer, extractor: Extractor, json_lines: bool = False
+) -> None:
+    """Bring every table up to date with the files in the folder, which are read as in `ReviewTables.load`."""
     spark = tables.spark
+    read = crawl.read_json_lines if json_lines else crawl.read_folder
     with scratch_scope(spark):
         with preferred_settings(spark, small_file_settings(spark)):
-            documents = receive(tables, crawl.read_folder(spark, crawl_folder))
+            documents = receive(tables, read(spark, crawl_folder))
         merge_raw(tables)
         merge_reviewers(tables, documents)
         merge_reviews(tables, documents)

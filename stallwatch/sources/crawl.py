@@ -13,7 +13,7 @@ from stallwatch.sources.files import file_stream
 from stallwatch.sources.json_text import split_bodies
 from stallwatch.sources.scratch import materialize
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
 # A file replayed from the archive is named <file id>~<arrival in microseconds>~<escaped name>.

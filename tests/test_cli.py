@@ -28,12 +28,17 @@ def landing(archive, tmp_path_factory) -> str:
     return folder
 
 
-def test_a_rebuild_and_then_one_stage_with_other_settings(spark, archive, landing, tmp_path):
+def test_a_rebuild_a_merge_and_one_stage_with_other_settings(spark, archive, landing, tmp_path):
     folders = ["--tables", str(tmp_path / "tables"), "--words", archive]
     cli.main(["rebuild", "--crawl", f"{landing}/crawl", *folders])
     tables = ReviewTables(spark, str(tmp_path / "tables"))
     assert len(set(values(tables.topics.read(), "label"))) == 4
 
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery" / "new.json").write_text('{"placeId": "made up", "title": "Chicken Rice"}\n')
+    cli.main(["merge", "--crawl", str(tmp_path / "delivery"), "--json-lines", *folders])
+    assert ("made up", True) in values(tables.place.read(), "place_id", "matched")
+
     (tmp_path / "settings.toml").write_text('[reviews]\nlabels = ["taste", "price"]')
     cli.main(["--settings", str(tmp_path / "settings.toml"), "stage", "topics", *folders])
     assert set(values(tables.topics.read(), "label")) == {("taste",), ("price",)}
