@@ -96,6 +96,8 @@ def test_a_flag_follows_its_evidence_while_the_stream_runs(spark, landing, root,
 
     def flags_after(visit: dict) -> list[tuple]:
         frame(spark, "place_docs", [visit]).write.mode("append").parquet(landing)
+        # The first wait can end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
         query.processAllAvailable()
         return values(job.result(), "place_id", "matched")
 
