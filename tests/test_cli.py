@@ -12,6 +12,7 @@ from stallwatch.queries import sql
 from stallwatch.queries.catalog import QUERIES
 from stallwatch.settings import FeedSettings, Settings
 from stallwatch.streaming.feeds import TrendSnapshot
+from stallwatch.streaming.job import StreamJob
 from tests.builders import frame
 from tests.comparing import assert_same, rows, run_sql, values
 
@@ -62,6 +63,15 @@ def test_a_stream_catches_up(spark, archive, landing, tmp_path):
     assert_same(TrendSnapshot(spark, str(tmp_path)).result(), run_sql(archive, sql.statement("stream_trend_snapshot")))
 
 
+def test_every_stream_name_starts_a_job_of_its_own_kind(archive, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(StreamJob, "run", lambda job, *options: started.append((type(job), options)))
+    for name in cli.STREAMS:
+        cli.main(["stream", name, "--landing", "in", "--tables", str(tmp_path), "--words", archive, "--every", "1 day"])
+    assert len({kind for kind, _ in started}) == len(cli.STREAMS)
+    assert {options for _, options in started} == {("in", None, "1 day")}
+
+
 def test_a_query_result_outlives_its_scratch_data(spark, archive, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "area_rollup", "--archive", archive, "--output", output])

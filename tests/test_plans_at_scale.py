@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stallwatch.operators.lookups import with_keys
 from stallwatch.queries.catalog import QUERIES
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import extract
@@ -52,6 +53,14 @@ def test_keywords_of_stored_texts_need_no_shuffle(inputs):
     assert "Not(EqualTo(processed,None))" in scan and "struct<review_id:string,processed:string>" in scan
 
 
+def test_stored_rows_are_filtered_before_a_lookup_shuffles_them(inputs, monkeypatch):
+    monkeypatch.setattr("stallwatch.operators.joins.MAX_BROADCAST_BYTES", 0)
+    plan = plan_of(with_keys(materialize(inputs.reviews("text")), inputs.table("topic_labels").select("review_id")))
+    [prefilter] = [step for step in details(plan, "Filter") if "_bits#" in step]
+    [shuffle] = [step for step in details(plan, "Exchange") if "text#" in step]
+    assert plan.index(prefilter) < plan.index(shuffle)
+
+
 @pytest.mark.parametrize(
     "name",
     """
