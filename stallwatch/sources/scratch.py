@@ -3,17 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.session import preferred_settings
 from stallwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A stored result no longer needs the shuffle files behind it, which else stay until a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,38 +36,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder.
+
+    What is written there stays until the enclosing `scratch_scope` ends, and for good if there is none.
+    """
+    return _claim_folder(spark, purpose, _made_in_scope.get())
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for several readers or the next iteration.
+    """Compute a frame once into a `new_folder`, for several readers or the next iteration.
 
     It is written as Parquet, so readers prune its columns and joins are planned on its true size.
-    The files stay until the enclosing `scratch_scope` ends, and for good if there is none.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "rows")
-    frame.write.parquet(folder)
-    written = _written_in_scope.get()
-    if written is not None:
-        written.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store(frame, _made_in_scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that `materialize` made inside it, and nothing else.
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the scratch folders that were made inside it, and nothing else.
 
-    Frames built inside the block must be written or collected before it ends.
+    Frames built inside the block must be written or collected before it ends. The block is handed a
+    function like `materialize` whose results belong to the enclosing scope, and so outlive it.
     """
-    written: list[str] = []
-    token = _written_in_scope.set(written)
+    outer, made = _made_in_scope.get(), []
+    token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda frame: _store(frame, outer)
     finally:
-        _written_in_scope.reset(token)
-        for folder in written:
+        _made_in_scope.reset(token)
+        for folder in made:
             system, location = files.resolve(spark, folder)
             system.delete(location, True)
 
@@ -75,3 +75,18 @@ def freeze_layout(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def _claim_folder(spark: SparkSession, purpose: str, owner: list[str] | None) -> str:
+    folder = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if owner is not None:
+        owner.append(folder)
+    return folder
+
+
+def _store(frame: DataFrame, owner: list[str] | None) -> DataFrame:
+    spark = frame.sparkSession
+    folder = _claim_folder(spark, "rows", owner)
+    with preferred_settings(spark, RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
