@@ -1,8 +1,9 @@
 """Exact near-duplicate vectors by dual traversal of cover trees.
 
 One tree over all vectors would not fit a task, so Spark first splits them around pivots into nested cells,
-each with a centre and a covering radius. Pairs of cells are refined level by level and pruned by those
-radii. Every final cell grows a cover tree, and each surviving pair of cells is one dual traversal.
+each with a centre and a covering radius. Pairs of cells are refined level by level until those radii show
+that none or all of their vectors are linked. Every final cell grows a cover tree, and each pair of cells
+that is still undecided is one dual traversal.
 
 The result is exact on any data; the work is not. Clusters prune well and copies cost next to nothing.
 Vectors spread evenly in many dimensions defeat any distance bound, and the work then nears that of
@@ -10,6 +11,7 @@ comparing all cells with each other.
 """
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from stallwatch.operators.matrices import from_matrix, to_matrix, unit_rows
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 MAX_PIVOTS = 32
+SIDES = ("left", "right")
 POINT = "vec_id long, weight long, vector array<double>, cell string"
 
 
@@ -49,12 +52,14 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.9, cell_size
         points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
         points, pairs = _near_cells(points, math.sqrt(2 - 2 * min_cosine), cell_size)
         trees = materialize(points.groupBy("cell").applyInArrow(_grown, f"{POINT}, slot long, level long, parent long"))
-        found = materialize(_traverse(trees, pairs, min_cosine))
+        whole = pairs.where("whole")
+        found = materialize(_traverse(trees, pairs.where("NOT whole"), min_cosine).union(_inherit(trees, whole)))
 
         counts = found.groupBy("cell", "slot").agg((F.sum("linked") - 1).alias("n_links"))
         counted = trees.join(counts, ["cell", "slot"]).select("vector", F.col("vec_id").alias("root"), "n_links")
         rows = materialize(salted_join(rows, counted, ["vector"], "left").drop("vector"))
-        links = found.select("vec_id", "root").union(rows.select("vec_id", "root")).toDF("a", "b").where("a <> b")
+        links = found.select("vec_id", "root").union(rows.select("vec_id", "root"))
+        links = links.union(whole.select("left.root", "right.root")).toDF("a", "b").where("a <> b")
         grouped = rows.join(smallest_reachable(links).toDF("vec_id", "component_id"), "vec_id", "left")
         component = F.coalesce("component_id", "vec_id")
         columns = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
@@ -64,22 +69,29 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.9, cell_size
 def _near_cells(points: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """The points with their final `cell`, and the pairs of cells (`left`, `right`) that may hold a link.
 
-    A cell is named by the path to it. Its `centre` is null at the top, where it covers the whole sphere.
+    In a `whole` pair, which can be of any level, all vectors are linked; the others are of final cells. A
+    cell is named by the path to it. Its `centre` is null at the top, where it covers the whole sphere.
     """
     points = materialize(points.select("vec_id", "weight", "vector", F.size("vector").cast("string").alias("cell")))
-    sphere = {"centre": F.lit(None).cast("array<double>"), "radius": F.lit(2.0)}
-    cells = materialize(points.groupBy("cell").count().withColumns(sphere))
-    pairs = cells.select(F.col("cell").alias("left"), F.col("cell").alias("right"))
+    contents = F.count("*").alias("count"), F.sum("weight").alias("weight"), F.min("vec_id").alias("root")
+    sphere = F.lit(None).cast("array<double>").alias("centre"), F.lit(2.0).alias("radius")
+    cells = materialize(points.groupBy("cell").agg(*contents, *sphere))
+    pairs = cells.select(_summary().alias("left"), _summary().alias("right"), F.lit(False).alias("whole"))
     while not (crowded := cells.where(F.col("count") > cell_size).select("cell", "count")).isEmpty():
-        moved = materialize(_to_nearest_pivots(materialize(salted_join(points, crowded, ["cell"])), cell_size))
-        points = materialize(salted_join(points, crowded, ["cell"], "anti")).unionByName(moved.select(points.columns))
-        extent = F.count("*").alias("count"), F.max("centre").alias("centre"), F.max("distance").alias("radius")
+        sized = materialize(salted_join(points, crowded, ["cell"], "left"))
+        moved = materialize(_to_nearest_pivots(sized.where("count IS NOT NULL"), cell_size))
+        points = sized.where("count IS NULL").select(points.columns).union(moved.select(points.columns))
+        ball = F.max("centre").alias("centre"), F.max("distance").alias("radius")
         unchanged = cells.where(F.col("count") <= cell_size).withColumn("parent", F.col("cell"))
-        cells = materialize(moved.groupBy("parent", "cell").agg(*extent).unionByName(unchanged))
-        pairs = materialize(_near_children(pairs, cells, reach))
+        cells = materialize(moved.groupBy("parent", "cell").agg(*contents, *ball).unionByName(unchanged))
+        pairs = materialize(pairs.where("whole").union(_near_children(pairs.where("NOT whole"), cells, reach)))
     return points, pairs
 
 
+def _summary() -> Column:
+    return F.struct("cell", "weight", "root")
+
+
 def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
     """Move the points of crowded cells into child cells. A pivot's own row carries the child's `centre`.
 
@@ -120,14 +132,15 @@ def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _near_children(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    def children(side: str) -> DataFrame:
-        return cells.select(F.col("parent").alias(side), F.struct("cell", "centre", "radius").alias(f"{side}_child"))
-
-    a, b = F.col("left_child"), F.col("right_child")
-    refined = pairs.join(children("left"), "left").join(children("right"), "right")
-    refined = refined.where((F.col("left") != F.col("right")) | (a["cell"] <= b["cell"]))
-    gap = F.coalesce(_distance(a["centre"], b["centre"]), F.lit(0.0)) - a["radius"] - b["radius"]
-    return refined.where(gap <= reach + SLACK).select(a["cell"].alias("left"), b["cell"].alias("right"))
+    children = cells.select("parent", _summary(), "centre", "radius")
+    refined = pairs.select(F.col("left.cell").alias("left_parent"), F.col("right.cell").alias("right_parent"))
+    for side in SIDES:
+        columns = f"{side}_parent", side, f"{side}_centre", f"{side}_radius"
+        refined = refined.join(children.toDF(*columns), f"{side}_parent")
+    once = refined.where((F.col("left_parent") != F.col("right_parent")) | (F.col("left.cell") <= F.col("right.cell")))
+    apart, radii = _distance(F.col("left_centre"), F.col("right_centre")), F.col("left_radius") + F.col("right_radius")
+    near = once.withColumn("apart", F.coalesce(apart, F.lit(0.0))).where(F.col("apart") - radii <= reach + SLACK)
+    return near.select("left", "right", (F.col("apart") + radii < reach - SLACK).alias("whole"))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -154,11 +167,23 @@ def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFram
         roots = traversal.roots[np.searchsorted(traversal.nodes, points["vec_id"].to_numpy())]
         return points.append_column("linked", pa.array(linked[linked > 0])).append_column("root", pa.array(roots))
 
-    sides = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+    names = pairs.select("left.cell", "right.cell").toDF("left", "right")
+    sides = names.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
     schema = "cell string, slot long, vec_id long, linked long, root long"
     return trees.join(sides, "cell").groupBy("left", "right").applyInArrow(traverse, schema)
 
 
+def _inherit(trees: DataFrame, whole_pairs: DataFrame) -> DataFrame:
+    """As `_traverse`, for the links that a point has because a cell on its path is in a whole pair."""
+    views = F.array(*(F.struct(F.col(a).alias("own"), F.col(b).alias("other")) for a, b in permutations(SIDES)))
+    gains = whole_pairs.select(F.inline(F.array_distinct(views))).groupBy(F.col("own.cell").alias("above"), "own.root")
+    depths = F.sequence(F.lit(1), F.size(F.split("cell", r"\.")))
+    path = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("cell"), F.lit("."), depth))
+    paths = trees.where("slot = 0").select("cell", F.explode(path).alias("above"))
+    inherited = paths.join(gains.agg(F.sum("other.weight").alias("linked")), "above")
+    return trees.join(inherited, "cell").select("cell", "slot", "vec_id", "linked", "root")
+
+
 def _tree(cell: pa.Table) -> CoverTree:
     ids, weights, levels, parents = (cell[name].to_numpy() for name in ("vec_id", "weight", "level", "parent"))
     return CoverTree(ids, to_matrix(cell["vector"]), weights, levels, parents)

@@ -57,7 +57,8 @@ def test_a_tree_covers_and_separates_with_halving_radii(width):
 def test_two_trees_are_traversed_exactly(monkeypatch, width, min_cosine):
     monkeypatch.setattr(cover_tree, "TILE", 50)
     vectors, weights = cloud(width), np.arange(600) % 3 + 1
-    left, right = (CoverTree(ids, vectors[ids], weights[ids], *grow(vectors[ids])) for ids in np.split(np.arange(600), [250]))
+    cells = np.split(np.arange(600), [250])
+    left, right = (CoverTree(ids, vectors[ids], weights[ids], *grow(vectors[ids])) for ids in cells)
     traversal, matrix = DualTraversal(left, right, min_cosine), linked(vectors, min_cosine)[:250, 250:]
     assert (traversal.found[0] == matrix @ weights[250:]).all() and (traversal.found[1] == weights[:250] @ matrix).all()
     edges = (np.argwhere(matrix) + [0, 250]).tolist()
@@ -73,6 +74,14 @@ def test_distant_cells_are_never_paired(spark):
     assert cells >= 15 and pairs.count() < 4 * cells
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_its_cells(spark):
+    crowd = (1 + np.random.default_rng(0).normal(0, 0.02, (300, 16))).tolist()
+    table = frame(spark, VECTORS, list(enumerate(crowd)))
+    _, pairs = embedding_dedup._near_cells(table.selectExpr("vec_id", "1L AS weight", "embedding AS vector"), 0.44, 99)
+    assert pairs.where("NOT whole").isEmpty()
+    assert rows(similar_vector_groups(table, cell_size=99)) == [(n, 299, 0, n == 0) for n in range(300)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     cases = [
