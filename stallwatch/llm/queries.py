@@ -1,7 +1,5 @@
 """Each corpus operator over a folder with the tables `documents`, `labels` and `embeddings`."""
 
-import secrets
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +58,13 @@ def repeated_span_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with stand-ins for its personal data.
 
-    The key is the session's `spark.stallwatch.surrogates.secret`. Without one, each run takes a fresh key.
+    The key is the session's `spark.stallwatch.surrogates.secret`. Without one it is a hash of all original
+    texts: a rerun then gives the same result, and yet the key cannot be worked out from that result.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
-    replaced = replace_personal_data(_texts(spark, data_dir), key)
+    docs = _texts(spark, data_dir)
+    hash_sums = (F.sum(F.xxhash64(F.lit(seed), "text").cast("decimal(28)")) for seed in range(2))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or ":".join(map(str, docs.agg(*hash_sums).first()))
+    replaced = replace_personal_data(docs, key)
     return replaced.select("doc_id", "text", F.size("replaced_kinds").alias("n_replaced"), "replaced_kinds")
 
 

@@ -20,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.llm.frames import binary_labels, with_fields
 from stallwatch.llm.words import CHUNK_BYTES, Words, chunks, text_udf
 from stallwatch.operators.matrices import from_matrix, list_sizes, to_lists, to_matrix
+from stallwatch.operators.ranking import top_per_key
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 CODE_BYTES = 8
@@ -172,8 +173,7 @@ def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionarie
     shelved = counts.where(both > 1).withColumn("shelf", shelf)
     is_everyday = F.col("shelf") == "everyday"
     merit = F.when(is_everyday, both).otherwise(g_statistic)
-    rank = F.row_number().over(Window.partitionBy("left_out", "shelf").orderBy(merit.desc(), "code"))
-    best = shelved.withColumn("rank", rank).where(F.col("rank") <= max_words)
+    best = top_per_key(shelved, ["left_out", "shelf"], [merit.desc(), "code"], max_words)
     best = best.where(~is_everyday | (F.col("rank") <= EVERYDAY_WORDS)).select("left_out", "shelf", "code").collect()
 
     def content(left_out: int, name: str) -> bytes:

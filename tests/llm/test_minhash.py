@@ -69,7 +69,8 @@ def test_the_prefix_filter_pairs_neither_boilerplate_nor_a_settled_group(spark):
 
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     def pair(number: int, shared: int) -> list[tuple]:
-        return [(2 * number + n, " ".join(f"{number}.{at}" for at in range(size))) for n, size in enumerate([100, shared])]
+        words = [f"{number}.{at}" for at in range(100)]
+        return [(2 * number, " ".join(words)), (2 * number + 1, " ".join(words[:shared]))]
 
     docs = docs_frame(spark, (doc for number in range(1000) for doc in pair(number, 80 if number < 900 else 79)))
     groups = near_duplicate_groups(docs, shingle_words=1, banding=Banding(half_keys=3))

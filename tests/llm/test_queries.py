@@ -13,7 +13,7 @@ from stallwatch.llm import pieces, queries, sql
 from stallwatch.sources.files import child_names
 from stallwatch.sources.scratch import materialize, shared_folder
 from tests.builders import frame
-from tests.comparing import assert_same, plan_of, rows, values
+from tests.comparing import assert_same, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, junk, prose, run_sql, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
