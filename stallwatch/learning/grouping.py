@@ -1,24 +1,17 @@
-"""Structure that nobody labelled: clusters and themes of reviews, and places that read alike."""
+"""Structure that nobody labelled: clusters of reviews, and places that read alike."""
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import broadcast_if_small
-from stallwatch.operators.matrices import from_matrix, unit_rows
+from stallwatch.operators.matrices import from_matrix, unit_rows, vector_sum
 from stallwatch.operators.neighbours import nearest_neighbours
-from stallwatch.reviews.keywords import content_words
 from stallwatch.reviews.vocabulary import TermBags, Vocabulary
 from stallwatch.sources.scratch import materialize
 
-COMMON_WORD_PENALTY = 0.6
-THEMES_SCHEMA = "review_id string, theme int, weight double, leading_words string"
-
 
 def cluster_reviews(texts: DataFrame, vocabulary: Vocabulary, clusters: int = 8) -> DataFrame:
     """Each review's `cluster` by k-means over its vector at length 1, and its `distance` from the centre.
@@ -40,38 +33,6 @@ def cluster_reviews(texts: DataFrame, vocabulary: Vocabulary, clusters: int = 8)
     return assigned.join(F.broadcast(centres), "cluster").select("review_id", "cluster", distance.alias("distance"))
 
 
-def discover_themes(
-    texts: DataFrame,
-    stop_words: DataFrame,
-    lemma_forms: DataFrame,
-    themes: int = 8,
-    leading_words: int = 8,
-    min_weight: float = 0.05,
-    model_words: int = 20_000,
-) -> DataFrame:
-    """Overlapping themes by online LDA (Hoffman, Blei and Bach, NIPS 2010) over lemmas.
-
-    One row per review and `theme` with at least `min_weight` of its mix, with the theme's leading
-    words. The model knows the `model_words` lemmas that occur in the most reviews, and in two at
-    least; a review with none of them has no mix.
-    """
-    lemmas = broadcast_if_small(lemma_forms.withColumnRenamed("form", "term"))
-    words = content_words(texts, stop_words).join(lemmas, "term", "left")
-    bags = materialize(words.groupBy("review_id").agg(F.collect_list(F.coalesce("lemma", "term")).alias("words")))
-    known = _widespread_words(bags, model_words)
-    if not known:
-        return texts.sparkSession.createDataFrame([], THEMES_SCHEMA)
-
-    counted = CountVectorizerModel.from_vocabulary(known, "words", "features").transform(bags)
-    corpus = materialize(counted.select("review_id", "features").where(F.size(F.unwrap_udt("features")["values"]) > 0))
-    model = _online_lda(themes, corpus.count()).fit(corpus)
-    leading = _leading_words(model.topicsMatrix().toArray(), leading_words)
-    names = F.lit([",".join(known[index] for index in theme) for theme in leading])
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
-    mixes = model.transform(corpus).select("review_id", weights)
-    return mixes.where(F.col("weight") >= min_weight).withColumn("leading_words", names[F.col("theme")])
-
-
 def similar_places(texts: DataFrame, vocabulary: Vocabulary, count: int = 5) -> DataFrame:
     """For each place, `count` others whose reviews read most alike. A few may be near misses.
 
@@ -83,33 +44,12 @@ def similar_places(texts: DataFrame, vocabulary: Vocabulary, count: int = 5) ->
         return [from_matrix(bags.text_vectors * bags.sizes[:, None])]
 
     reviews = vocabulary.map_texts(texts.where(F.isnotnull("place_id")), term_sums, "vector array<double>")
-    axis_sums = (F.sum(F.col("vector")[axis]) for axis in range(vocabulary.width))
-    sums = reviews.groupBy("place_id").agg(F.array(*axis_sums).alias("vector"))
+    sums = reviews.groupBy("place_id").agg(vector_sum(F.col("vector"), vocabulary.width).alias("vector"))
     places = materialize(sums.withColumn("norm", _norm(F.col("vector")))).where("norm > 0")
     direction = F.transform("vector", lambda part: part / F.col("norm"))
     neighbours = nearest_neighbours(places.select(F.col("place_id").alias("id"), direction.alias("vector")), count)
     return neighbours.toDF("place_id", "rank", "similar_place_id", "similarity")
 
 
-def _widespread_words(bags: DataFrame, limit: int) -> list[str]:
-    spread = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    return [row.word for row in spread.where("count > 1").orderBy(F.desc("count"), "word").limit(limit).collect()]
-
-
-def _leading_words(counts: np.ndarray, limit: int) -> np.ndarray:
-    """For each column of a word-by-theme matrix, the rows of the words that describe it best.
-
-    Words that are common in every theme are marked down (Sievert and Shirley, 2014).
-    """
-    relevance = np.log(counts) - COMMON_WORD_PENALTY * np.log(counts.sum(axis=1, keepdims=True))
-    return np.argsort(-relevance, axis=0, kind="stable")[:limit].T
-
-
 def _norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
-
-
-def _online_lda(themes: int, documents: int) -> LDA:
-    """Twenty updates, each from a twentieth of the documents, or from 2,000 if that is more."""
-    share = min(1.0, max(0.05, 2_000 / documents))
-    return LDA(k=themes, maxIter=20, subsamplingRate=share, learningOffset=1.0, optimizeDocConcentration=False, seed=0)

@@ -4,15 +4,12 @@ An ONNX model is a folder with `model.onnx` and `tokenizer.json` that every exec
 example one sent with `spark-submit --archives`. Its libraries are imported only when it is loaded.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from itertools import batched
 
 import numpy as np
 
-from stallwatch.learning.serving import Classifier, Encoder, KeywordModels, Lemmatiser
-from stallwatch.operators.matrices import to_matrix
-from stallwatch.reviews.vocabulary import Vocabulary
+from stallwatch.learning.serving import Classifier, Encoder, Lemmatiser
 
 # The sentence that a text must entail in order to be about a label.
 HYPOTHESIS = "This example is {}."
@@ -97,29 +94,3 @@ def spacy_lemmatiser(model_name: str) -> Lemmatiser:
 
     language = spacy.load(model_name, disable=["parser", "ner"])
     return lambda words: ["".join(token.lemma_ for token in parsed).lower() for parsed in language.pipe(words)]
-
-
-def word_table_models(vocabulary: Vocabulary) -> KeywordModels:
-    """Loaders of an encoder and a lemmatiser that stand in for neural ones, made of the word tables.
-
-    The encoder averages the pretrained vectors of a text's words, so it sees no word order.
-    """
-    shared, width = vocabulary.broadcast, vocabulary.width
-    if shared is None:
-        raise ValueError("the word tables are too large to load in a task; use vector_scorer or vector_extractor")
-
-    def load_encoder() -> Encoder:
-        row_of = {term: row for row, term in enumerate(shared.value.field("term").to_pylist())}
-        embeddings = to_matrix(shared.value.field("embedding"), width)
-
-        def encode(text: str) -> np.ndarray:
-            rows = [row_of[word] for word in re.findall(r"\w\w+", text.lower()) if word in row_of]
-            return embeddings[rows].sum(axis=0) / max(len(rows), 1)
-
-        return lambda texts: np.array([encode(text) for text in texts])
-
-    def load_lemmatiser() -> Lemmatiser:
-        lemma_of = dict(zip(shared.value.field("term").to_pylist(), shared.value.field("lemma").to_pylist()))
-        return lambda words: [lemma_of.get(word, word) for word in words]
-
-    return KeywordModels(load_encoder, load_lemmatiser)

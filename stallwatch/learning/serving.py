@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions.text import digest
 from stallwatch.operators.joins import salted_join
-from stallwatch.operators.matrices import from_matrix, unit_rows
+from stallwatch.operators.matrices import from_matrix
 from stallwatch.reviews.keywords import Extractor, content_words, vector_extractor
 from stallwatch.reviews.topics import Scorer
 from stallwatch.reviews.vocabulary import Vocabulary
@@ -45,16 +45,6 @@ def model_scorer(load_classifier: Callable[[], Classifier]) -> Scorer:
     return score
 
 
-def similarity_classifier(load_encoder: Callable[[], Encoder], scale: float = 10.0) -> Callable[[], Classifier]:
-    """Zero-shot logits from any text encoder: `scale` times the cosine of a text with each label."""
-
-    def load() -> Classifier:
-        encode = load_encoder()
-        return lambda texts, labels: scale * unit_rows(encode(texts)) @ unit_rows(encode(list(labels))).T
-
-    return load
-
-
 def model_extractor(models: KeywordModels, stop_words: DataFrame, top_n: int = 5, diversity: float = 0.5) -> Extractor:
     """Extract keywords by comparing an encoder's embedding of each text with those of its words.
 

@@ -19,8 +19,8 @@ from stallwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Words are hashed, so a model's size does not grow with the vocabulary.
-WORD_FEATURES = 2**16
+# Words are hashed into this many slots for each distinct word of the training texts, so few share one.
+SLOTS_PER_WORD, MIN_SLOTS = 8, 2**16
 
 
 def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
@@ -32,7 +32,7 @@ def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
     examples = _with_words(labelled).select("words", label.alias("label"))
     regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    return Pipeline(stages=[_word_features(), regression, naming]).fit(examples)
+    return Pipeline(stages=[_word_features(examples), regression, naming]).fit(examples)
 
 
 def predict_topics(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def predict_stars(reviews: DataFrame, predict_from: date = EVENT_START) -> DataF
     It is a ridge regression on the words that occur, trained only on reviews before `predict_from`.
     """
     reviews = materialize(reviews.select("review_id", "published_date", "stars", "processed"))
-    featured = _word_features().transform(_with_words(reviews))
-    earlier = F.col("published_date") < reading(predict_from)
+    worded, earlier = _with_words(reviews), F.col("published_date") < reading(predict_from)
+    featured = _word_features(worded.where(earlier & is_rated())).transform(worded)
     training, later = featured.where(earlier & is_rated()), featured.where(~earlier)
     if training.isEmpty():
         predicted = later.withColumn("prediction", F.lit(None).cast("double"))
@@ -81,5 +81,6 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", tokens("processed"))
 
 
-def _word_features() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+def _word_features(training: DataFrame) -> HashingTF:
+    slots = max(MIN_SLOTS, SLOTS_PER_WORD * training.select(F.explode("words")).distinct().count())
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)

@@ -1,24 +1,25 @@
 """Word vectors learned from the reviews themselves.
 
-A word is described by how much more often than chance it stands near each of the most common words,
-and that description is compressed by a truncated SVD (Levy and Goldberg, NIPS 2014). Counting is done
-by Spark. Only a square matrix over the common words is ever collected, whatever the vocabulary's size.
+A word is described by how much more often than chance it stands near each other word, and that sparse
+matrix is compressed by a truncated SVD (Levy and Goldberg, NIPS 2014). The SVD is randomised (Halko,
+Martinsson and Tropp, 2011): products with the matrix are joins and sums, and only Gram matrices about as
+wide as the vectors are ever collected, whatever the vocabulary's size.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.text import tokens
-from stallwatch.operators.matrices import from_matrix, list_owners, to_matrix, unit_rows
-from stallwatch.sources.scratch import materialize
+from stallwatch.operators.joins import SaltedRows, salted_join
+from stallwatch.operators.matrices import from_matrix, to_matrix, unit_rows, vector_sum
+from stallwatch.sources.scratch import materialize, scratch_scope
 
 CONTEXT_SMOOTHING = 0.75
+OVERSAMPLING = 16
 
 
 def train_term_vectors(
@@ -27,64 +28,77 @@ def train_term_vectors(
     width: int = 32,
     min_occurrences: int = 5,
     reach: int = 4,
-    contexts: int = 512,
+    power_iterations: int = 2,
 ) -> DataFrame:
-    """(`term`, `occurrences`, `embedding`) for the terms that are frequent enough and no stop words.
+    """Stored rows of (`term`, `occurrences`, `embedding`) for the terms that are frequent enough and no stop words.
 
-    Words are near each other if at most `reach` apart in a text. The `contexts` most common terms
-    serve as the dimensions that are compressed; a term never seen near any gets a zero vector.
+    Words are near each other if at most `reach` apart in a text. Every word counts as a context, however
+    rare or common. Only a term that is near no word more often than by chance gets a zero vector.
     """
-    sentences = materialize(texts.select(tokens("processed").alias("words")))
-    placed = sentences.select("words", F.posexplode("words").alias("position", "term"))
-    counted = placed.groupBy("term").agg(F.count("*").alias("occurrences"))
-    terms = materialize(counted.where(F.col("occurrences") >= min_occurrences).join(stop_words, "term", "anti"))
-
-    common = terms.orderBy(F.desc("occurrences"), "term").limit(contexts).toArrow()
-    chance = common["occurrences"].to_numpy() ** CONTEXT_SMOOTHING
-    chance = chance / chance.sum()
-    described = materialize(terms.join(_context_counts(placed, common["term"], reach), "term", "left"))
-    axes = _principal_axes(described, chance, width)
-
-    @F.arrow_udf("array<double>")
-    def embed(context_counts: pa.Array) -> pa.Array:
-        return from_matrix(unit_rows(_associations(context_counts, chance) @ axes))
-
-    return described.select("term", "occurrences", embed("contexts").alias("embedding"))
-
-
-def _context_counts(placed: DataFrame, context_words: pa.ChunkedArray, reach: int) -> DataFrame:
-    """Per `term`, the list `contexts` of how often it stands near each of the few context words."""
-    numbers = pa.table({"term": context_words, "context": np.arange(len(context_words))})
-    at_context = placed.join(F.broadcast(placed.sparkSession.createDataFrame(numbers)), "term")
+    with scratch_scope(texts.sparkSession) as keep:
+        sentences = materialize(texts.select(tokens("processed").alias("words")))
+        placed = sentences.select("words", F.posexplode("words").alias("position", "term"))
+        counted = placed.groupBy("term").agg(F.count("*").alias("occurrences"))
+        terms = materialize(counted.where(F.col("occurrences") >= min_occurrences).join(stop_words, "term", "anti"))
+        matrix, size = _associations(placed, terms, reach), width + OVERSAMPLING
+        by_context, by_term = SaltedRows(matrix, ["context"]), SaltedRows(matrix, ["term"])
+        weighted_sum = vector_sum(F.col("vector"), size, F.col("value")).alias("vector")
+
+        def product(cells: DataFrame, key: str) -> DataFrame:
+            return materialize(cells.groupBy(key).agg(weighted_sum))
+
+        noise = F.array(*(F.xxhash64("context", F.lit(axis)) / 2.0**63 for axis in range(size)))
+        sketch = product(matrix.withColumn("vector", noise), "term")
+        for _ in range(power_iterations):
+            contexts = product(by_term.join(sketch), "context")
+            scales, axes = _principal_axes(contexts, size)
+            orthonormal = contexts.withColumn("vector", _times(axes / np.where(scales > 0, scales, np.inf)))
+            sketch = product(by_context.join(orthonormal), "term")
+        embedding = _times(_principal_axes(sketch, size)[1][:, :width], at_unit_length=True)
+        embedded = terms.join(sketch.select("term", embedding.alias("embedding")), "term", "left")
+        return keep(embedded.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), width))))
+
+
+def _associations(placed: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+    """(`term`, `context`, `value`): positive pointwise mutual information, each term's row scaled to length 1."""
     position = F.col("position")
     first = F.greatest(position - reach, F.lit(0))
     near = F.concat(F.slice("words", first + 1, position - first), F.slice("words", position + 2, reach))
-    counts = at_context.select(F.explode(near).alias("term"), "context").groupBy("term", "context").count()
-    return counts.groupBy("term").agg(F.collect_list(F.struct("context", "count")).alias("contexts"))
-
-
-def _associations(context_counts: pa.ListArray, chance: np.ndarray) -> np.ndarray:
-    """Each term's positive pointwise mutual information with every context, scaled to length 1."""
-    cells = context_counts.flatten()
-    counts = np.zeros((len(context_counts), len(chance)))
-    counts[list_owners(context_counts), cells.field("context").to_numpy()] = cells.field("count").to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return unit_rows(np.log(np.maximum(shares / chance, 1)))
-
-
-def _principal_axes(described: DataFrame, chance: np.ndarray, width: int) -> np.ndarray:
-    """The leading right singular vectors of the association matrix, from its summed Gram matrix."""
-    size = len(chance)
+    counts = materialize(placed.select("term", F.explode(near).alias("context")).groupBy("term", "context").count())
+    totals = materialize(counts.groupBy("term").agg(F.sum("count").alias("total")))
+    smoothed = F.pow("total", CONTEXT_SMOOTHING)
+    chances = totals.select("term", smoothed / totals.agg(F.sum(smoothed)).first()[0]).toDF("context", "chance")
+    cells = salted_join(counts, totals.join(terms, "term", "semi"), ["term"])
+    cells = SaltedRows(cells, ["context"], same_keys=counts).join(chances)
+    value = F.log(F.col("count") / F.col("total") / F.col("chance"))
+    positive = materialize(cells.select("term", "context", value.alias("value")).where("value > 0"))
+    lengths = positive.groupBy("term").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    scaled = salted_join(positive, lengths, ["term"]).withColumn("value", F.col("value") / F.col("length"))
+    return materialize(scaled.drop("length"))
+
+
+def _principal_axes(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values of the rows in `vector`, largest first and 0 if negligible, and their right vectors."""
 
     def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((size, size))
         for batch in batches:
-            rows = _associations(batch["contexts"], chance)
+            rows = to_matrix(batch["vector"], size)
             gram += rows.T @ rows
         yield pa.record_batch({"row": np.arange(size), "values": from_matrix(gram)})
 
-    partials = described.select("contexts").mapInArrow(partial_grams, "row bigint, values array<double>")
-    sums = partials.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
-    gram = to_matrix(sums.toArrow().sort_by("row")["values"], size)
-    axes = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :width]
-    return np.pad(axes, [(0, 0), (0, width - axes.shape[1])])
+    partials = vectors.select("vector").mapInArrow(partial_grams, "row bigint, values array<double>")
+    gram = np.zeros((size, size))
+    for row, values in partials.groupBy("row").agg(vector_sum(F.col("values"), size)).collect():
+        gram[row] = values
+    squares, axes = np.linalg.eigh(gram)
+    return np.sqrt(np.where(squares > 1e-14 * squares.max(), squares, 0))[::-1], axes[:, ::-1]
+
+
+def _times(matrix: np.ndarray, at_unit_length: bool = False) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        rows = to_matrix(vectors, len(matrix)) @ matrix
+        return from_matrix(unit_rows(rows) if at_unit_length else rows)
+
+    return multiply("vector")

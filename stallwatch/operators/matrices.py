@@ -1,7 +1,14 @@
-"""NumPy views of Arrow vector columns, for the arithmetic that runs inside tasks."""
+"""Vector columns: their sums, and NumPy views of them for the arithmetic that runs inside tasks."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def vector_sum(vectors: Column, width: int, weight: Column | float = 1.0) -> Column:
+    """An aggregate: the weighted sum of lists of `width` numbers, added up on the map side like any sum."""
+    return F.array(*(F.sum(vectors[axis] * weight) for axis in range(width)))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

@@ -1,12 +1,10 @@
 """Approximate nearest neighbours by cosine, with an inverted file (Jégou et al., TPAMI 2011).
 
-k-means cuts the vectors into about sqrt(n) cells. Each vector is compared with everything in the few
-cells whose centres are closest to it. How many cells that takes depends on the data, so it is
-measured: a sample's exact neighbours are found, and enough cells are probed to reach them.
+k-means over all vectors cuts them into sqrt(n) cells, so a billion vectors have some 30,000 centres to
+collect and broadcast. Each vector is compared with everything in the cells whose centres are closest to it.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,18 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import broadcast_if_small, salted_join
 from stallwatch.operators.matrices import from_matrix, row_dots, to_matrix
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.sources.scratch import materialize
 
-# Bounds the centres and the per-cell counts, which are collected and broadcast.
-MAX_CELLS = 2**15
-TRAINING_ROWS_PER_CELL = 64
-CALIBRATION_ROWS = 256
 BLOCK_ROWS = 2**14
 SCORES_PER_STEP = 2**22
-MATCH_SCHEMA = "query string, other string, similarity double, cell bigint"
+MATCH_SCHEMA = "query string, other string, similarity double"
 
 
 @dataclass(frozen=True)
@@ -48,22 +42,24 @@ class Cells:
         return self.numbers[np.concatenate([_largest(self.closeness(rows), count) for rows in steps])]
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, k: int, probes: int | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """(`id`, `rank`, `other`, `similarity`): `k` near others for each (`id`, `vector`) of length 1.
 
-    Similarities are true cosines, and about the share `recall` of the rows are among the true `k`
-    nearest. Ties go to the smallest id.
+    Similarities are true cosines, and ties go to the smallest id. The more cells each vector `probes`, the
+    fewer true neighbours it misses; the default is three times the square root of the number of cells.
     """
     # Equal vectors make one query, and only their k + 1 smallest ids can ever be anyone's answer.
     named = materialize(vectors.select("id", "vector", F.sha2(F.col("vector").cast("string"), 256).alias("query")))
     candidates = materialize(top_per_key(named, ["query"], ["id"], k + 1))
-    matches = _search(candidates, k + 1, recall, block_rows).drop("cell")
+    matches = _search(candidates, k + 1, probes, block_rows)
     best = top_per_key(matches, ["query"], _best_first(), k + 1).drop("rank")
     others = salted_join(named.drop("vector"), best, ["query"]).where(F.col("id") != F.col("other"))
     return top_per_key(others, ["id"], _best_first(), k).select("id", "rank", "other", "similarity")
 
 
-def _search(candidates: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
+def _search(candidates: DataFrame, k: int, probes: int | None, block_rows: int) -> DataFrame:
     """Each distinct vector's `k` best matches in every cell that it probes."""
     spark, total = candidates.sparkSession, candidates.count()
     if total == 0:
@@ -76,7 +72,7 @@ def _search(candidates: DataFrame, k: int, recall: float, block_rows: int) -> Da
     filled = sizes["cell"].to_numpy()
     cells = Cells(filled, trained.centres[filled])
     queries = candidates.where("rank = 1").select("query", "vector")
-    probes = max(k, _probes_needed(queries, indexed, cells, k, recall))
+    probes = max(k, probes or math.ceil(3 * math.sqrt(len(filled))))
     routed = materialize(queries.withColumn("cells", _closest_cells(spark, cells, probes)))
     probing = routed.select("query", "vector", F.explode("cells").alias("cell"))
     return _compare_in_blocks(probing, indexed, spark.createDataFrame(sizes), k, block_rows)
@@ -100,7 +96,7 @@ def _compare_in_blocks(probing: DataFrame, indexed: DataFrame, sizes: DataFrame,
 
     pieces = F.ceil(F.col("count") / block_rows)
     groups = probing.groupBy("cell").count().select("cell", pieces.alias("groups"))
-    layout = F.broadcast(groups.join(sizes.select("cell", pieces.alias("shards")), "cell"))
+    layout = broadcast_if_small(materialize(groups.join(sizes.select("cell", pieces.alias("shards")), "cell")))
     queries = probing.join(layout, "cell").select(
         "cell", "query", "vector", one_of("groups", "query").alias("group"), each_of("shards").alias("shard")
     )
@@ -112,30 +108,11 @@ def _compare_in_blocks(probing: DataFrame, indexed: DataFrame, sizes: DataFrame,
 
 
 def _train_cells(candidates: DataFrame, total: int) -> Cells:
-    count = min(MAX_CELLS, max(2, math.isqrt(total)))
-    sample = candidates.sample(min(1.0, count * TRAINING_ROWS_PER_CELL / total), seed=0)
-    features = sample.select(array_to_vector("vector").alias("features"))
+    count, features = max(2, math.isqrt(total)), candidates.select(array_to_vector("vector").alias("features"))
     centres = np.array(KMeans(k=count, initMode="random", maxIter=4, seed=0).fit(features).clusterCenters())
     return Cells(np.arange(len(centres)), centres)
 
 
-def _probes_needed(queries: DataFrame, indexed: DataFrame, cells: Cells, k: int, recall: float) -> int:
-    """How many cells a sample of queries must probe to meet the share `recall` of their true neighbours."""
-    sample = queries.orderBy("query").limit(CALIBRATION_ROWS).toArrow()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(sample, pa.table(batch), k).to_batches()
-
-    exact = top_per_key(indexed.mapInArrow(scan, MATCH_SCHEMA), ["query"], _best_first(), k)
-    closeness = dict(zip(sample["query"].to_pylist(), cells.closeness(to_matrix(sample["vector"]))))
-    probes = [
-        np.sum(closeness[query] >= closeness[query][np.searchsorted(cells.numbers, cell)])
-        for query, cell in exact.where("rank > 1").select("query", "cell").collect()
-    ]
-    return math.ceil(np.quantile(probes or [1], recall))
-
-
 def _closest_cells(spark: SparkSession, cells: Cells, count: int) -> Column:
     shared = spark.sparkContext.broadcast((cells.numbers, cells.centres))
 
@@ -159,7 +136,6 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             "query": queries["query"].take(np.repeat(np.arange(len(queries)), k)),
             "other": candidates["id"].take(chosen),
             "similarity": similarity,
-            "cell": candidates["cell"].take(chosen),
         }
     )
 

@@ -1,7 +1,5 @@
-"""Queries that learn a model from the archive, or run a pretrained one over it."""
+"""Queries that learn a model from the archive."""
 
-import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,50 +7,20 @@ from pyspark.sql import functions as F
 
 from stallwatch.analytics.topics import hand_topics
 from stallwatch.functions.times import reading
-from stallwatch.learning import grouping, serving, supervised
+from stallwatch.learning import grouping, supervised
 from stallwatch.learning.forecast import backtest_forecast
-from stallwatch.learning.pretrained import word_table_models
 from stallwatch.learning.recommend import recommend_places
+from stallwatch.learning.themes import discover_themes
 from stallwatch.learning.word_vectors import train_term_vectors
 from stallwatch.queries.inputs import Inputs
-from stallwatch.reviews.keywords import Extractor, vector_extractor
-from stallwatch.reviews.topics import Scorer, vector_scorer
 from stallwatch.sources import schemas
-from stallwatch.sources.scratch import materialize, new_folder
+from stallwatch.sources.scratch import new_folder
 from stallwatch.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 HELD_OUT_LABELS_FROM = date(2022, 11, 24)
 HELD_OUT_VISITS_FROM = date(2022, 8, 1)
 
 
-def review_topics_zero_shot(
-    spark: SparkSession, data_dir: str, load_classifier: Callable[[], serving.Classifier] | None = None
-) -> DataFrame:
-    """Publish topic scores from a pretrained model that was never trained on these labels.
-
-    Without `load_classifier` no neural model runs: the archive's pretrained word vectors stand in.
-    """
-    inputs = Inputs(spark, data_dir)
-    tables = inputs.cleaned_tables()
-    tables.score_topics(serving.model_scorer(load_classifier) if load_classifier else _stand_in_scorer(inputs))
-    return tables.topics.read()
-
-
-def review_keywords_neural(
-    spark: SparkSession, data_dir: str, models: serving.KeywordModels | None = None
-) -> DataFrame:
-    """Publish keywords chosen by a pretrained text encoder and reduced by a trained lemmatiser.
-
-    Without `models` no neural model runs: the archive's word vectors and lemma table stand in.
-    """
-    inputs = Inputs(spark, data_dir)
-    tables, stop_words = inputs.cleaned_tables(), inputs.table("stop_words")
-    tables.extract_keywords(serving.model_extractor(models, stop_words) if models else _stand_in_extractor(inputs))
-    return tables.keywords.read()
-
-
 def topic_classifier(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Learn main topics from the hand labels, store the model, and label every text with it.
 
@@ -88,7 +56,7 @@ def review_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike clusters, themes overlap: one review can be about both the queue and the soup.
     """
     inputs = Inputs(spark, data_dir)
-    return grouping.discover_themes(inputs.texts(), inputs.table("stop_words"), inputs.table("lemma_forms"))
+    return discover_themes(inputs.texts(), inputs.table("stop_words"), inputs.table("lemma_forms"))
 
 
 def approx_similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +74,7 @@ def term_vector_training(spark: SparkSession, data_dir: str, vectors_folder: str
     General vectors lack local dishes and slang, so those words can only become keywords this way.
     """
     inputs = Inputs(spark, data_dir)
-    learned = materialize(train_term_vectors(inputs.texts(null_id=True), inputs.table("stop_words")))
+    learned = train_term_vectors(inputs.texts(null_id=True), inputs.table("stop_words"))
     vectors_folder = vectors_folder or new_folder(spark, "term_vectors")
     Table(spark, vectors_folder, schemas.ARCHIVED_TABLES["term_vectors"]).replace(learned)
     return learned
@@ -127,21 +95,3 @@ def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how far next week's forecast could be trusted, and which days were a surprise.
     """
     return backtest_forecast(Inputs(spark, data_dir).settled_points())
-
-
-def _stand_in_scorer(inputs: Inputs) -> Scorer:
-    """The word vectors served like a model, or joined to the texts if they are too large to load."""
-    log.warning("no pretrained classifier was given, so topics are scored with the archive's word vectors")
-    vocabulary = inputs.vocabulary()
-    if vocabulary.broadcast is None:
-        return vector_scorer(vocabulary)
-    return serving.model_scorer(serving.similarity_classifier(word_table_models(vocabulary).load_encoder))
-
-
-def _stand_in_extractor(inputs: Inputs) -> Extractor:
-    """The word tables served like models, or joined to the texts if they are too large to load."""
-    log.warning("no pretrained encoder was given, so keywords are chosen with the archive's word tables")
-    vocabulary = inputs.vocabulary(lemmas=True)
-    if vocabulary.broadcast is None:
-        return vector_extractor(vocabulary)
-    return serving.model_extractor(word_table_models(vocabulary), inputs.table("stop_words"))

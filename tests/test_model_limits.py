@@ -1,13 +1,18 @@
 """Learned jobs must not see held-out data, and must cope with next to nothing to learn from."""
 
 import copy
+import random
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 
+from stallwatch.learning.supervised import train_topic_model
+from stallwatch.learning.themes import discover_themes
+from stallwatch.learning.word_vectors import train_term_vectors
 from stallwatch.queries import models, sql
 from stallwatch.queries.catalog import QUERIES
-from tests.builders import document, review, write_archive
+from tests.builders import document, frame, review, write_archive
 from tests.comparing import assert_same, rows, values
 from tests.planted_archive import PlantedRows
 
@@ -86,3 +91,28 @@ def test_lists_are_as_long_as_they_can_be(spark, meagre):
     ]
     assert values(models.place_recommendations(spark, meagre), "reviewer_id", "rank", "place_id") == [("U1", 1, "P4")]
     assert values(models.review_clusters(spark, meagre), "review_id", "distance") == [("R1", 0.0), ("R2", 0.0)]
+
+
+def test_a_theme_of_rare_words_is_found_beside_a_large_vocabulary(spark):
+    texts = dict.fromkeys(["C1", "C2", "C3"], " ".join(f"common{number}" for number in range(21_000)))
+    texts |= dict.fromkeys(["R1", "R2"], " ".join(f"rare{number}" for number in range(20_000))) | {"single": "hapax"}
+    table = frame(spark, "review_id string, processed string", list(texts.items()))
+    mixes = discover_themes(table, frame(spark, "stop_words", []), frame(spark, "lemma_forms", []), 2, 3, 6)
+    [(leading,)] = values(mixes.where("review_id = 'R1' AND weight > 0.9"), "leading_words")
+    assert leading.count("rare") == 3
+    assert dict(rows(mixes.groupBy("review_id").sum("weight"))) == pytest.approx(dict.fromkeys(texts, 1))
+
+
+def test_slang_that_only_meets_rare_words_gets_a_vector(spark):
+    draw = random.Random(0)
+    common = [" ".join(f"common{draw.randrange(600)}" for _ in range(30)) for _ in range(600)]
+    slang = ["shiok sedap lah", "power sedap lah", "jialat sian leh"] * 5
+    texts = frame(spark, "processed string", [(text,) for text in common + slang])
+    vectors = dict(values(train_term_vectors(texts, frame(spark, "stop_words", [])), "term", "embedding"))
+    assert np.dot(vectors["shiok"], vectors["power"]) > 0.99 > np.dot(vectors["shiok"], vectors["jialat"])
+
+
+def test_the_features_grow_with_the_training_vocabulary(spark):
+    text = " ".join(f"word{number}" for number in range(20_000))
+    model = train_topic_model(frame(spark, "hand_topic string, processed string", [("price", text), ("taste", "good")]))
+    assert model.stages[0].getNumFeatures() > 8 * 20_000

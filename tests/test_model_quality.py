@@ -50,8 +50,8 @@ def test_topic_classifier_agrees_with_held_out_labels(spark, archive, exact, tmp
     assert predict_topics(PipelineModel.load(str(tmp_path / "model")), later).first().predicted_topic == "service"
 
 
-def test_zero_shot_topics_agree_with_hand_labels_that_they_never_saw(spark, archive, exact):
-    scores = models.review_topics_zero_shot(spark, archive).toPandas()
+def test_vector_topics_agree_with_hand_labels_that_they_never_saw(spark, archive, exact):
+    scores = texts.topic_scores_supplied_model(spark, archive).toPandas()
     [(scored,)] = exact("SELECT count(*) FROM review_texts", "review_texts")
     assert list(scores.groupby("review_id", dropna=False).score.sum()) == pytest.approx([1] * scored)
     hand = dict(exact("SELECT review_id, hand_topic FROM hand_topics", "hand_topics"))
@@ -59,14 +59,6 @@ def test_zero_shot_topics_agree_with_hand_labels_that_they_never_saw(spark, arch
     assert (best.label == best.review_id.map(hand)).mean() >= 0.6
 
 
-def test_encoder_keywords_mostly_agree_with_those_of_the_word_tables(spark, archive, exact):
-    found = rows(models.review_keywords_neural(spark, archive))
-    expected = exact("FROM review_keywords", "review_keywords")
-    per_review = Counter(review_id for review_id, _ in found)
-    assert set(per_review) == {review_id for review_id, _ in expected} and max(per_review.values()) <= 5
-    assert len(set(found) & set(expected)) / len(found) >= 0.8
-
-
 def test_predicted_stars_beat_the_training_mean(spark, archive, exact):
     result = models.stars_from_text(spark, archive).toPandas()
     [(mean, later)] = exact(
@@ -131,7 +123,9 @@ def test_learned_vectors_group_the_words_of_a_topic(spark, archive, exact, tmp_p
 
 def test_themes_recover_the_hand_topics_without_seeing_them(spark, archive, exact):
     mixes = models.review_theme_discovery(spark, archive).toPandas()
-    assert mixes.groupby("review_id").weight.sum().between(0.6, 1 + 1e-9).all()
+    assert mixes.groupby("review_id").weight.sum().between(1 - 1e-9, 1 + 1e-9).all()
+    worded = exact("SELECT DISTINCT review_id FROM keyword_candidates WHERE review_id NOTNULL", "keyword_candidates")
+    assert sorted(zip(mixes.review_id.unique())) == worded
     assert mixes.leading_words.nunique() == 8 and mixes.review_id.duplicated().any()
 
     hand = dict(exact("SELECT review_id, hand_topic FROM hand_topics", "hand_topics"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.learning import pretrained, serving
 from stallwatch.plans.text_models import topic_scorer
-from stallwatch.queries import models
+from stallwatch.queries.texts import review_keywords, review_topics
 from stallwatch.reviews.topics import main_topics
 from stallwatch.settings import ModelSettings, Settings
 from stallwatch.sources.archive import Archive
@@ -51,7 +51,7 @@ def test_an_embedding_ignores_padding_and_covers_the_whole_text(encoder):
 
 def test_zero_shot_topics_are_the_softmax_of_the_entailment_logits(spark, archive, entailment_model):
     load = partial(pretrained.onnx_entailment_classifier, entailment_model)
-    best = models.review_topics_zero_shot(spark, archive, load).where("rank = 1").drop("rank")
+    best = review_topics(spark, archive, serving.model_scorer(load)).where("rank = 1").drop("rank")
     assert rows(best) == [
         (None, "price", 0.25),
         ("R1", "taste", pytest.approx(math.e**2 / (math.e**2 + math.e + 2))),
@@ -64,7 +64,8 @@ def test_neural_keywords_come_from_the_encoder_and_the_lemmatiser(spark, archive
         return lambda words: [word.upper() for word in words]
 
     loaders = serving.KeywordModels(partial(pretrained.onnx_sentence_encoder, encoder), load_lemmatiser)
-    keywords = models.review_keywords_neural(spark, archive, loaders)
+    extractor = serving.model_extractor(loaders, Archive(spark, archive).table("stop_words"))
+    keywords = review_keywords(spark, archive, extractor)
     assert rows(keywords) == [(None, None), ("R1", "TASTE"), ("R2", "SERVICE")]
 
 
