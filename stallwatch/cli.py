@@ -18,6 +18,7 @@ from stallwatch.sources import replay
 from stallwatch.sources.archive import Archive
 from stallwatch.sources.scratch import scratch_scope
 from stallwatch.sources.sheets import read_exported_sheet
+from stallwatch.sources.tables import tables_below
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
 from stallwatch.streaming.job import StreamJob
@@ -52,7 +53,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stallwatch").setLevel(logging.INFO)
     settings = Settings.from_toml(options.settings) if options.settings else Settings()
-    options.run(SparkSession.getActiveSession() or build_session(options.master), settings, options)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    with scratch_scope(spark):
+        options.run(spark, settings, options)
 
 
 def rebuild(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -89,13 +92,20 @@ def merge(spark: SparkSession, settings: Settings, options: argparse.Namespace)
 
 
 def views(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Point views in the session's catalog at the current versions of the stored tables."""
+    """Show the stored tables as views in the session's catalog, which follow every later write."""
     ReviewTables(spark, options.tables, settings.reviews).create_views(options.database)
 
 
+def superseded(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Print the folders that no table uses any more, for a retention job to remove while no job is running."""
+    for table in tables_below(spark, options.tables):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish the search-interest, news and video sheets, then the stamp."""
-    dashboard = Dashboard(spark, options.sheets, settings.feeds)
+    dashboard = Dashboard(spark, options.sheets, settings.feeds, incremental=True)
     if options.history and not dashboard.news.exists():
         dashboard.import_news(options.history)
     dashboard.refresh(options.landing, options.run_time or datetime.now(UTC))
@@ -110,12 +120,11 @@ def query(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     """Run a ready-made query over an archive."""
     if settings != Settings():
         raise SystemExit("ready-made queries use the default settings; call the library's functions to change them")
-    with scratch_scope(spark):
-        result = QUERIES[options.name](spark, options.archive)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
+    result = QUERIES[options.name](spark, options.archive)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
 
 
 def backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -187,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="a name that the list command shows")
     command.add_argument("--output", metavar="PATH", help="new Parquet folder for the result; by default it is shown")
 
+    add(superseded, ["tables"])
     add(backfill, ["archive", "landing"])
     commands.add_parser("list", help="Show the ready-made queries.")
     return parser

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.feeds import newest_poll_first
 from stallwatch.functions.text import join_texts, matches_search
 from stallwatch.operators.ordering import number_rows
 from stallwatch.operators.ranking import first_per_key
@@ -11,6 +10,10 @@ from stallwatch.settings import FeedSettings, Search
 
 ARTICLE_KEY = ("source", "title", "description")
 ORIGIN_COLUMNS = ("poll_id", "polled_at", "position")
+# Beside a sheet's rows they are kept in one struct, so that they cannot clash with columns added by hand.
+ORIGIN = "_stallwatch_origin"
+# Headers that a sheet may have from the news service, and the columns that they mean.
+SERVICE_HEADERS = {"publishedAt": "published_at"}
 
 
 def article_copies(polls: DataFrame) -> DataFrame:
@@ -20,31 +23,51 @@ def article_copies(polls: DataFrame) -> DataFrame:
     return articles.withColumn("source", F.col("source.name"))
 
 
-def fresh_articles(polls: DataFrame, search: Search = FeedSettings.news_search) -> DataFrame:
+def on_subject(copies: DataFrame, search: Search = FeedSettings.news_search) -> DataFrame:
     """The article copies whose title and description, taken together, match the search."""
-    return article_copies(polls).where(matches_search(join_texts("title", "description"), search))
+    return copies.where(matches_search(join_texts("title", "description"), search))
+
+
+def fresh_articles(polls: DataFrame, search: Search = FeedSettings.news_search) -> DataFrame:
+    """The copies in some responses that are `on_subject`."""
+    return on_subject(article_copies(polls), search)
+
+
+def with_origin(copies: DataFrame) -> DataFrame:
+    """Article copies with their `ORIGIN_COLUMNS` moved into the struct `ORIGIN`."""
+    origin = F.struct("poll_id", "polled_at", F.col("position").cast("bigint").alias("position"))
+    return copies.withColumn(ORIGIN, origin).drop(*ORIGIN_COLUMNS)
 
 
 def stack_on_history(fresh: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Fresh copies and the rows of a sheet in one frame. Columns that only one side has are kept.
+    """Fresh copies and the rows of a sheet in one frame, `with_origin`. Columns that only one side has are kept.
 
     The sheet's order is in `row_no`, or in `sheet_row` if it was published by `sheet_rows`.
     """
     if history is None:
-        return fresh
+        return with_origin(fresh)
     order = "sheet_row" if "sheet_row" in history.columns else "row_no"
-    rows = history.withColumn("position", F.col(order).try_cast("bigint")).drop("sheet_row", "row_no")
-    return fresh.unionByName(rows, allowMissingColumns=True)
+    headers = {header: name for header, name in SERVICE_HEADERS.items() if name not in history.columns}
+    origin = F.struct(F.col(order).try_cast("bigint").alias("position"))
+    rows = history.withColumnsRenamed(headers).withColumn(ORIGIN, origin).drop("sheet_row", "row_no")
+    return with_origin(fresh).unionByName(rows, allowMissingColumns=True)
 
 
 def newest_copies(copies: DataFrame) -> DataFrame:
     """One row per article: from the newest poll that has it, and from the sheet only if none does."""
-    return first_per_key(copies, ARTICLE_KEY, [*newest_poll_first(), "position"])
+    origin = F.col(ORIGIN)
+    order = [origin["polled_at"].desc_nulls_last(), origin["poll_id"].desc(), origin["position"]]
+    return first_per_key(copies, ARTICLE_KEY, order)
+
+
+def merge_into_history(fresh: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The history with fresh article copies merged in. No article is ever removed."""
+    return newest_copies(stack_on_history(fresh, history)).drop(ORIGIN)
 
 
 def merged_history(polls: DataFrame, history: DataFrame | None, search: Search = FeedSettings.news_search) -> DataFrame:
-    """The history with the polls' matching articles merged in. No article is ever removed."""
-    return newest_copies(stack_on_history(fresh_articles(polls, search), history)).drop(*ORIGIN_COLUMNS)
+    """The history with the polls' matching articles merged in."""
+    return merge_into_history(fresh_articles(polls, search), history)
 
 
 def sheet_rows(articles: DataFrame) -> DataFrame:

@@ -23,9 +23,14 @@ def video_copies(polls: DataFrame) -> DataFrame:
     return videos.select("item.id.video_id", *snippet, "polled_channel", "poll_id", "polled_at", "position")
 
 
-def current_videos(polls: DataFrame) -> DataFrame:
+def newest_copies(copies: DataFrame) -> DataFrame:
     """One row per video, as its newest poll shows it. Filters come later, since titles change."""
-    return first_per_key(video_copies(polls), ["video_id"], [*newest_poll_first(), "position"])
+    return first_per_key(copies, ["video_id"], [*newest_poll_first(), "position"])
+
+
+def current_videos(polls: DataFrame) -> DataFrame:
+    """The `newest_copies` of the videos in some responses."""
+    return newest_copies(video_copies(polls))
 
 
 def on_subject(videos: DataFrame, search: Search = FeedSettings.video_search) -> DataFrame:
@@ -48,7 +53,12 @@ def newest_per_channel(videos: DataFrame, settings: FeedSettings = FeedSettings(
 
 def watched_videos(polls: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """The newest videos on the subject from each watched channel, over all polls."""
-    watched = in_channels(current_videos(polls), settings.channels)
+    return sheet_rows(current_videos(polls), settings)
+
+
+def sheet_rows(videos: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
+    """Of the current videos, the newest on the subject from each watched channel."""
+    watched = in_channels(videos, settings.channels)
     return newest_per_channel(watched, settings).select("video_id", *SNIPPET_COLUMNS, "channel_rank")
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 NUMERAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # Integers beyond 64 bits, such as unquoted 21-digit ids, are held as decimals without a fraction.
-TEXT_KINDS = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+MAX_DECIMAL_DIGITS = 38
+TEXT_KINDS = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, MAX_DECIMAL_DIGITS + 1)))
+# A value that is too long for a variant is held as an object with one of these keys, which lists its pieces.
+LONG_STRING, LONG_INTEGER = "stallwatch_long_string", "stallwatch_long_integer"
 
 
 def as_text(value: Column) -> Column:
     """A JSON string unchanged, or the digits of a JSON integer."""
-    return F.when(F.schema_of_variant(value).isin(*TEXT_KINDS), value.try_cast("string"))
+    plain = F.when(F.schema_of_variant(value).isin(*TEXT_KINDS), value.try_cast("string"))
+    return F.coalesce(plain, _joined(value, LONG_STRING), _joined(value, LONG_INTEGER))
 
 
 def as_integer(value: Column) -> Column:
@@ -21,8 +25,9 @@ def as_integer(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """A JSON number or quoted numeral as a finite double."""
-    number = value.try_cast("double")
-    return F.when(_is_numeric(value) & (F.abs(number) < float("inf")), number)
+    number = F.when(_is_numeric(value), value.try_cast("double"))
+    number = number.otherwise(_joined(value, LONG_INTEGER).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_boolean(value: Column) -> Column:
@@ -36,6 +41,8 @@ def json_type(value: Column) -> Column:
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     return (
         F.when(F.is_variant_null(value), "null")
+        .when(_joined(value, LONG_STRING).isNotNull(), "string")
+        .when(_joined(value, LONG_INTEGER).isNotNull(), "number")
         .when(kind.isin("string", "boolean", "array", "object"), kind)
         .otherwise("number")
     )
@@ -43,3 +50,7 @@ def json_type(value: Column) -> Column:
 
 def _is_numeric(value: Column) -> Column:
     return value.try_cast("string").rlike(NUMERAL_PATTERN) | (F.schema_of_variant(value) == "DOUBLE")
+
+
+def _joined(value: Column, kind: str) -> Column:
+    return F.array_join(F.try_variant_get(value, f"$.{kind}", "array<string>"), "")

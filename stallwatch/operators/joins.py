@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BROADCAST_ROW = 48
 MIN_ROWS_PER_SHARD = 20_000
 KEY_SAMPLE_SHARE = 0.05
+GRID_SIDE_ROWS = 500
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -64,6 +67,34 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return SaltedRows(rows, keys).join(other, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored frames that may both have many rows of one key.
+
+    Such a key is hot by the product of its counts. Each side is cut into shards of about `GRID_SIDE_ROWS`
+    rows, and each pair of shards meets under a join key of its own. Every pair of rows is built once.
+    """
+    keys = list(keys)
+
+    def shard_counts(frame: DataFrame, side: str) -> DataFrame:
+        return frame.groupBy(*keys).agg((F.count("*") / GRID_SIDE_ROWS).alias(f"{side}s"))
+
+    hot = shard_counts(left, "_row").join(shard_counts(right, "_column"), keys).where("_rows * _columns > 1")
+    hot = materialize(hot)
+    if hot.isEmpty():
+        return left.join(right, keys)
+    hot, tasks = broadcast_if_small(hot), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(frame: DataFrame, own: str, other: str) -> DataFrame:
+        own_shards, other_shards = (F.coalesce(F.ceil(f"{side}s"), F.lit(1)) for side in (own, other))
+        shard, partners = F.pmod(F.xxhash64(*frame.columns), own_shards), F.sequence(F.lit(0), other_shards - 1)
+        cells = frame.join(hot, keys, "left").select(*frame.columns, shard.alias(own), F.explode(partners).alias(other))
+        # The inputs are small beside the output, so adaptive execution must not merge their partitions.
+        return cells.repartition(tasks, *keys, "_row", "_column")
+
+    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), [*keys, "_row", "_column"])
+    return joined.drop("_row", "_column")
+
+
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """(`_key`, `_shards`): the hash of each hot key, and enough shards to halve a fair share."""
     spark = rows.sparkSession

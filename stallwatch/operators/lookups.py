@@ -1,35 +1,23 @@
-"""Find or replace the rows of some keys in a far larger stored table, without shuffling that table.
+"""Find or replace the rows of some keys. `keys` is a frame of the key columns alone, and null matches null.
 
-Keys that fit are broadcast. Of more, only a Bloom filter of fixed size is, and just the rows that pass
-it go on to an exact join. `keys` is a stored frame of the key columns alone, and null matches null.
+If it is stored, Spark knows its size: it broadcasts a few keys, and else shuffles both sides.
 """
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.operators.joins import fits_broadcast
-
-# The filter's 64-bit words. With 10 million keys it passes about 1% of the other rows, with 50 million a third.
-FILTER_WORDS = 2**21
-
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is listed."""
-    if fits_broadcast(keys):
-        return _join(rows, F.broadcast(keys), "semi")
-    possible, _ = _prefilter(rows, keys)
-    return _join(possible, keys, "semi")
+    return _join(rows, keys, "semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not listed."""
-    if fits_broadcast(keys):
-        return _join(rows, F.broadcast(keys), "anti")
-    possible, ruled_out = _prefilter(rows, keys)
-    return ruled_out.union(_join(possible, keys, "anti"))
+    return _join(rows, keys, "anti")
 
 
 def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -41,22 +29,3 @@ def _join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns))
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_listed_{name}")) for name in keys.columns))
     return rows.join(listed, same_key, how)
-
-
-def _prefilter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be listed, and those whose key is not.
-
-    A key's hash picks one word of the filter and three of its bits (Putze, Sanders and Singler, 2007).
-    """
-    hashed = F.xxhash64(*keys.columns)
-
-    def bit(shift: int) -> Column:
-        position = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    bits = bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

@@ -1,24 +1,36 @@
 """The media dashboard: three feed sheets, and a stamp that says when they were last refreshed."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.feeds import news, trends, videos
+from stallwatch.feeds import newest_poll_first, news, trends, videos
+from stallwatch.operators.ranking import first_per_key
 from stallwatch.settings import FeedSettings
-from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
+from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS, Feed
+from stallwatch.sources.scratch import scratch_scope
 from stallwatch.sources.sheets import Sheet, read_exported_sheet
+from stallwatch.streaming.feeds import FeedWinners, Step
 
 TRENDS_SCHEMA = "trend_date string, interest int, is_partial boolean, country string"
 
 
 class Dashboard:
-    """The four sheets under one folder, and the jobs that publish them from a landing folder."""
+    """The four sheets under one folder, and the jobs that publish them from a landing folder.
 
-    def __init__(self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings()):
+    An `incremental` dashboard, meant for a schedule, keeps the newest copy of every series, article and
+    video as Parquet beside its sheets. A refresh then parses only the files that have landed since the last.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings(), incremental: bool = False
+    ):
         self.spark = spark
+        self.root = root
+        self.incremental = incremental
         self.settings = settings
         trend_headers = ("DATE", settings.keyword.upper(), "ISPARTIAL", "COUNTRY")
         self.trends = Sheet(spark, f"{root}/trends", TRENDS_SCHEMA, trend_headers)
@@ -38,7 +50,8 @@ class Dashboard:
 
     def publish_trends(self, landing: str) -> None:
         """Replace the trend sheet with the current series, region after region."""
-        rows = trends.interest_by_country(TRENDS.read(self.spark, landing), self.settings)
+        polls = self._landed(landing, TRENDS, lambda polls: polls, trends.newest_responses, trends.SERIES_KEY)
+        rows = trends.interest_by_country(polls, self.settings)
         self.trends.replace(rows.sortWithinPartitions("country", "trend_date"))
 
     def import_news(self, exported_sheet: str) -> None:
@@ -50,12 +63,15 @@ class Dashboard:
     def publish_news(self, landing: str) -> None:
         """Merge the landed articles into the news sheet, which is its own history."""
         history = self.news.read() if self.news.exists() else None
-        merged = news.merged_history(NEWS.read(self.spark, landing), history, self.settings.news_search)
-        self.news.replace(news.sheet_rows(merged))
+        copies = self._landed(landing, NEWS, news.article_copies, _newest_articles, news.ARTICLE_KEY)
+        merged = news.merge_into_history(news.on_subject(copies, self.settings.news_search), history)
+        with scratch_scope(self.spark):
+            self.news.replace(news.sheet_rows(merged))
 
     def publish_videos(self, landing: str) -> None:
         """Replace the video sheet with each watched channel's newest videos on the subject."""
-        rows = videos.watched_videos(VIDEOS.read(self.spark, landing), self.settings)
+        copies = self._landed(landing, VIDEOS, videos.video_copies, videos.newest_copies, ["video_id"])
+        rows = videos.sheet_rows(videos.newest_copies(copies), self.settings)
         self.videos.replace(rows.sortWithinPartitions("channel_id", "channel_rank"))
 
     def publish_stamp(self, run_time: datetime | None) -> None:
@@ -87,3 +103,13 @@ class Dashboard:
     def last_stamp(self) -> DataFrame:
         """One row with the published `stamp`, which is null if the refresh had no run time."""
         return self.stamp.read().agg(F.max("stamp").alias("stamp"))
+
+    def _landed(self, landing: str, feed: Feed, items: Step, newest: Step, keys: Sequence[str]) -> DataFrame:
+        """The `items` of a feed's responses: all of them, or at least the `newest` of each key."""
+        if self.incremental:
+            return FeedWinners(self.spark, self.root, feed, items, newest, keys).catch_up(landing)
+        return items(feed.read(self.spark, landing))
+
+
+def _newest_articles(copies: DataFrame) -> DataFrame:
+    return first_per_key(copies, news.ARTICLE_KEY, [*newest_poll_first(), "position"])

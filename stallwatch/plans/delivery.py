@@ -1,25 +1,25 @@
 """Merge a new delivery of crawl files into stored tables.
 
 Each step publishes one complete table and gives the same rows when it is repeated, so after a stop
-the whole merge is simply run again.
+the whole merge is simply run again. Of the tables keyed by review or reviewer, only the buckets of the
+delivered ids are read and rewritten.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallwatch.operators.joins import salted_join
 from stallwatch.operators.lookups import replace_keys, with_keys
 from stallwatch.plans.review_tables import ReviewTables, report_skipped_files
 from stallwatch.reviews import extract, merge
-from stallwatch.reviews.cleaning import clean_text, review_texts
+from stallwatch.reviews.cleaning import process_reviews, review_texts
 from stallwatch.reviews.documents import typed_documents
 from stallwatch.reviews.keywords import Extractor, keyword_rows
 from stallwatch.reviews.topics import Scorer, rank_topics
 from stallwatch.session import preferred_settings
 from stallwatch.sources import crawl
 from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.keyed_tables import KeyedTable
 from stallwatch.sources.scratch import materialize, scratch_scope
-from stallwatch.sources.tables import Table
 
 
 def merge_delivery(
@@ -56,12 +56,15 @@ def merge_raw(tables: ReviewTables) -> None:
 
 def merge_reviewers(tables: ReviewTables, documents: DataFrame) -> None:
     """Upsert the delivered reviewers."""
-    _upsert(tables.reviewer, extract.current_reviewers(documents), "reviewer_id")
+    changes = _winners(tables.reviewer, extract.current_reviewers(documents))
+    _put(tables.reviewer, changes, changes)
 
 
 def merge_reviews(tables: ReviewTables, documents: DataFrame) -> DataFrame:
     """Upsert the delivered reviews, and return the new table with the `action` taken on each row."""
-    changes = _upsert(tables.review, extract.current_reviews(documents), "review_id")
+    changes = _winners(tables.review, extract.current_reviews(documents))
+    tables.pending.append(changes)
+    _put(tables.review, changes, changes)
     merged = tables.review.read().join(changes.select("review_id", "action"), "review_id", "left")
     return merged.fillna({"action": "kept"}).select(*extract.REVIEW_COLUMNS, "action")
 
@@ -80,24 +83,28 @@ def merge_places(tables: ReviewTables, documents: DataFrame) -> DataFrame:
 def refresh_texts(tables: ReviewTables, extractor: Extractor, scorer: Scorer | None = None) -> DataFrame:
     """Renew keywords, and topics if there is a `scorer`, only for reviews whose text is new or edited.
 
-    Returns the ids of those reviews. review_processed is the record of which texts have been dealt
-    with, so it is replaced last.
+    Returns the ids of those reviews. Only the reviews that a merge has noted in pending_reviews are
+    compared. That table and review_processed are the record of what is left to do, so they are written last.
     """
-    current = clean_text(tables.review.read(), tables.settings.keep_tail)
-    changed = materialize(merge.changed_texts(tables.processed.read(), current))
+    pending = materialize(tables.pending.read().distinct())
+    reviews = with_keys(tables.review.read_buckets(pending), pending)
+    current = materialize(process_reviews(reviews, tables.settings.zone, tables.settings.keep_tail))
+    changed = materialize(merge.changed_texts(with_keys(tables.processed.read_buckets(pending), pending), current))
     texts = with_keys(review_texts(current), changed)
-    renewals = [(tables.keywords, keyword_rows(extractor(texts)))]
+    _put(tables.keywords, changed, keyword_rows(extractor(texts)))
     if scorer:
-        renewals.append((tables.topics, rank_topics(texts, scorer, tables.settings.labels)))
-    for table, rows in renewals:
-        table.replace(replace_keys(table.read().where(F.isnotnull("review_id")), changed, rows))
-    tables.clean()
+        _put(tables.topics, changed, rank_topics(texts, scorer, tables.settings.labels))
+    _put(tables.processed, pending, current)
+    tables.pending.replace(pending.limit(0))
     return changed
 
 
-def _upsert(table: Table, delivered: DataFrame, key: str) -> DataFrame:
-    """Put the delivered rows that win into the table, and return them with their `action`."""
-    stored = table.read().where(F.isnotnull(key))
-    changes = materialize(merge.winning_changes(stored, materialize(delivered), key))
-    table.replace(replace_keys(stored, changes.select(key), changes.drop("action")))
-    return changes
+def _winners(table: KeyedTable, delivered: DataFrame) -> DataFrame:
+    """The delivered rows that win over the stored ones, with their `action`."""
+    delivered = materialize(delivered)
+    return materialize(merge.winning_changes(table.read_buckets(delivered), delivered, *table.keys))
+
+
+def _put(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> None:
+    """Replace the rows of some keys. Rows without a key go too, since no delivery could ever update them."""
+    table.put(keys.select(*table.keys).union(table.spark.sql("SELECT NULL")), rows)

@@ -25,8 +25,9 @@ from stallwatch.session import preferred_settings
 from stallwatch.settings import ReviewSettings
 from stallwatch.sources import crawl
 from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.keyed_tables import KeyedTable
 from stallwatch.sources.scratch import materialize, scratch_scope
-from stallwatch.sources.tables import Table, create_view
+from stallwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +63,13 @@ class ReviewTables:
         self.raw = Table(spark, f"{root}/raw_table")
         self.raw_delivery = Table(spark, f"{root}/raw_delivery")
         self.place = Table(spark, f"{root}/place", PLACE_SCHEMA)
-        self.reviewer = Table(spark, f"{root}/reviewer", REVIEWER_SCHEMA)
-        self.review = Table(spark, f"{root}/review", REVIEW_SCHEMA)
-        self.processed = Table(spark, f"{root}/review_processed", PROCESSED_SCHEMA, PROCESSED_HEADERS)
-        self.topics = Table(spark, f"{root}/review_topics", TOPICS_SCHEMA, TOPICS_HEADERS)
-        self.keywords = Table(spark, f"{root}/review_keywords", KEYWORDS_SCHEMA, KEYWORDS_HEADERS)
+        self.reviewer = KeyedTable(spark, f"{root}/reviewer", ["reviewer_id"], REVIEWER_SCHEMA)
+        by_review = ["review_id"]
+        self.review = KeyedTable(spark, f"{root}/review", by_review, REVIEW_SCHEMA)
+        self.processed = KeyedTable(spark, f"{root}/review_processed", by_review, PROCESSED_SCHEMA, PROCESSED_HEADERS)
+        self.topics = KeyedTable(spark, f"{root}/review_topics", by_review, TOPICS_SCHEMA, TOPICS_HEADERS)
+        self.keywords = KeyedTable(spark, f"{root}/review_keywords", by_review, KEYWORDS_SCHEMA, KEYWORDS_HEADERS)
+        self.pending = Table(spark, f"{root}/pending_reviews", "review_id string")
         self._flagged_place = Table(spark, self.place.path, f"{PLACE_SCHEMA}, matched boolean")
 
     def rebuild(self, crawl_folder: str, scorer: Scorer, extractor: Extractor, json_lines: bool = False) -> None:
@@ -130,10 +133,10 @@ class ReviewTables:
             self.keywords.replace(keyword_rows(extractor(review_texts(self.processed.read()))))
 
     def create_views(self, database: str) -> None:
-        """Show the current typed and derived tables as views of the same names in an existing database."""
+        """Show the typed and derived tables as views of the same names in a database. They follow each write."""
         for table in (self.place, self.reviewer, self.review, self.processed, self.topics, self.keywords):
             if table.exists():
-                create_view(table, f"{database}.{table.path.rpartition('/')[2]}")
+                table.create_view(f"{database}.{table.path.rpartition('/')[2]}")
 
 
 def report_skipped_files(raw: Table) -> int:

@@ -80,18 +80,19 @@ def matching_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def articles_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching article copies stacked on the rows of the news sheet."""
-    inputs = Inputs(spark, data_dir)
-    return news.stack_on_history(news.fresh_articles(inputs.table("news_polls")), inputs.table("news_sheet"))
+    stacked = _stacked_articles(spark, data_dir)
+    return stacked.select(*(f"{name}.*" if name == news.ORIGIN else name for name in stacked.columns))
 
 
 def article_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll and position, or the sheet row, that supplies each article."""
-    return news.newest_copies(articles_with_history(spark, data_dir)).select(*news.ARTICLE_KEY, "poll_id", "position")
+    articles = news.newest_copies(_stacked_articles(spark, data_dir))
+    return articles.select(*news.ARTICLE_KEY, f"{news.ORIGIN}.poll_id", f"{news.ORIGIN}.position")
 
 
 def article_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that each article gets in the news sheet."""
-    articles = news.newest_copies(articles_with_history(spark, data_dir))
+    articles = news.newest_copies(_stacked_articles(spark, data_dir))
     return news.sheet_rows(articles.select("published_at", *news.ARTICLE_KEY))
 
 
@@ -125,3 +126,8 @@ def watched_channel_videos(spark: SparkSession, data_dir: str, settings: FeedSet
 def newest_channel_videos(spark: SparkSession, data_dir: str, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """The newest videos on the subject from every channel, watched or not."""
     return videos.newest_per_channel(video_catalogue(spark, data_dir), settings)
+
+
+def _stacked_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return news.stack_on_history(news.fresh_articles(inputs.table("news_polls")), inputs.table("news_sheet"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.queries.inputs import Inputs
 from stallwatch.session import preferred_settings
-from stallwatch.sources.files import count_files
+from stallwatch.sources.files import count_files, total_bytes
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS, Feed
 from stallwatch.sources.scratch import new_folder
 from stallwatch.streaming import feeds, reviews
@@ -17,6 +17,7 @@ from stallwatch.streaming.crawl import CrawlLoad
 from stallwatch.streaming.job import StreamJob
 
 BATCHES = 2
+BYTES_PER_PARTITION = 128 * 2**20
 
 
 def stream_news_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -114,7 +115,8 @@ def _over_documents(job: reviews.DocumentJob, data_dir: str, batches: int) -> Da
 
 
 def _catch_up(job: StreamJob, landing: str, files: int, batches: int) -> DataFrame:
-    # A replay is never resumed, so its state needs no room to grow: one store per core will do.
-    cores = job.spark.sparkContext.defaultParallelism
-    with preferred_settings(job.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+    # A replay is never resumed, so its state needs no room to grow and is sized by what has landed.
+    needed = math.ceil(total_bytes(job.spark, landing) / BYTES_PER_PARTITION)
+    partitions = max(needed, job.spark.sparkContext.defaultParallelism)
+    with preferred_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return job.catch_up(landing, math.ceil(files / batches))

@@ -1,7 +1,7 @@
 """Bring stored tables up to date with a delivery, instead of rebuilding them from every crawl.
 
 A delivery is small beside the stored table. The changes are worked out first, from the stored rows
-with delivered ids, so that the rest of the table is only copied. Rows without an id are left out.
+with delivered ids. Rows without an id are left out.
 """
 
 from collections.abc import Sequence

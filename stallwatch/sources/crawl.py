@@ -2,55 +2,89 @@
 
 Files named *.json or *.json.gz are loaded, or skipped whole if any part is not standard JSON; all
 others are ignored. Every row carries its file's outcome, so that a single write stores both the
-`documents` and the `load_record`, and the two cannot disagree. Spark does not see files of zero bytes.
+`documents` and the `load_record`, and the two cannot disagree.
 """
 
+import gzip
+import io
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stallwatch.functions.times import reading_from_micros
-from stallwatch.sources.files import file_stream
-from stallwatch.sources.json_text import split_bodies
+from stallwatch.functions.variants import as_text, json_type
+from stallwatch.sources.files import open_store
+from stallwatch.sources.json_text import Document, read_documents
+from stallwatch.sources.listing import list_files
 from stallwatch.sources.scratch import materialize
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
+FOUND_SCHEMA = "reason string, documents bigint, doc_index int, document string, stand_in string"
+READ_ERRORS = (ValueError, RecursionError, gzip.BadGzipFile, EOFError, zlib.error)
+# A task holds about this much text. A file with more is read twice: to judge it, and then to load it.
+HELD_CHARS, ROW_OVERHEAD_CHARS = 16 * 2**20, 200
+BYTES_PER_TASK, FILE_OPENING_BYTES = 128 * 2**20, 64 * 2**10
 
 # A file replayed from the archive is named <file id>~<arrival in microseconds>~<escaped name>.
 REPLAYED_PATH = r"/(-?\d+)~(-?\d+)~((?:[A-Za-z0-9.@-]++|/~)*+)\z"
 
+Opener = Callable[[], BinaryIO]
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows from the files below a folder, in any layout. Each file must fit in a task's memory."""
-    return _from_binary_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    """Raw rows from all files below a folder, of any name, size and layout. One task reads each file."""
+    return read_files(identify(list_files(spark, folder)))
+
+
+def identify(listed: DataFrame) -> DataFrame:
+    """Add the `FILE_COLUMNS` to rows of `list_files`."""
+    return listed.select(*_identity(F.col("path"), F.col("modified")), "*")
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """As `read_folder`, for files as they land."""
-    reader = file_stream(spark, BINARY_FILE_SCHEMA, files_per_batch)
-    return _from_binary_files(reader.load(folder, "binaryFile", recursiveFileLookup=True))
+def read_files(identified: DataFrame) -> DataFrame:
+    """Raw rows from the files in a stored frame of `identify`."""
+
+    def openers(batch: pa.RecordBatch) -> Iterator[Opener]:
+        store_at = cache(open_store)
+        for store, key in zip(batch["store"].to_pylist(), batch["key"].to_pylist()):
+            yield partial(store_at(store)[0].open_input_stream, key, compression=None)
+
+    work = identified.agg(F.sum(F.col("size") + FILE_OPENING_BYTES)).first()[0] or 0
+    tasks = max(identified.sparkSession.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
+    spread = identified.repartition(tasks, "key").withColumn("gzipped", F.col("key").endswith(".gz"))
+    return _whole_files(_read_bodies(spread, FILE_COLUMNS, openers))
 
 
 def load_bodies(delivery: DataFrame) -> DataFrame:
     """As `read_folder`, for files held as rows of (`file_id`, `file_name`, `landed_at`, `body`)."""
-    return _whole_files(_split(delivery, F.col("body").cast("binary"), compressed=F.lit(False)))
+    return _whole_files(_read_column(delivery, FILE_COLUMNS, "body"))
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """As `read_folder`, for files of any size in which no value spans lines.
+    """As `read_folder`, where no value spans lines, which lets many tasks share one large file.
 
-    Spark cuts a large file into blocks, and a task checks and numbers the documents of one block. A
-    row per block then settles the file's outcome and where each block's numbers start.
+    Spark cuts a file into blocks, and a task checks and numbers the documents of one block. A row per
+    block then settles the file's outcome and where each block's numbers start. The files that Spark's
+    reader overlooks are read whole.
     """
-    identity = _identity(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     position = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
-    text = spark.read.text(folder, recursiveFileLookup=True).select(*identity, *position, "value")
-    lines = materialize(_split(text, F.col("value").cast("binary"), compressed=F.lit(False)).drop("value"))
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    text = text.select(*_identity(path, F.col("_metadata.file_modification_time")), *position, "value")
+    lines = materialize(_read_column(text, [*FILE_COLUMNS, "block", "line"], "value"))
 
     whole_file = Window.partitionBy("file_id")
     blocks = (
         lines.groupBy(*FILE_COLUMNS, "block")
-        .agg(F.sum("documents").alias("found"), F.min("reason").alias("reason"))
+        .agg(F.count("doc_index").alias("found"), F.min("reason").alias("reason"))
         .select(
             *FILE_COLUMNS,
             "block",
@@ -60,23 +94,23 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("documents", F.when(F.isnull("reason"), F.col("documents")).otherwise(0))
     )
-    found = lines.select("file_id", "block", "line", F.posexplode("texts").alias("element", "document"))
-    in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line", "element")) - 1
-    loaded = found.join(blocks.where("documents > 0"), ["file_id", "block"]).select(
-        *_file_outcome(), (F.col("before_block") + in_block).cast("int").alias("doc_index"), "document"
-    )
-    others = blocks.where("documents = 0").select(*_file_outcome()).distinct()
-    return loaded.unionByName(others, allowMissingColumns=True)
+    found = lines.where(F.isnotnull("doc_index")).drop("file_name", "landed_at", "reason", "documents")
+    in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line", "doc_index")) - 1
+    loaded = found.join(blocks.where("documents > 0"), ["file_id", "block"])
+    loaded = loaded.withColumn("doc_index", (F.col("before_block") + in_block).cast("int"))
+    others = blocks.where("documents = 0").select(*FILE_COLUMNS, "reason", "documents").distinct()
+    overlooked = materialize(identify(list_files(spark, folder)).join(blocks, "file_id", "anti"))
+    return _whole_files(loaded.unionByName(others, allowMissingColumns=True)).union(read_files(overlooked))
 
 
 def documents(raw: DataFrame) -> DataFrame:
-    """The documents of the raw table, each as the variant `src`.
+    """The documents of the raw table, each as the variant `src`; null for one beyond a variant's 128 MB.
 
     They are stored as written and parsed on reading, because Parquet's variant encoding may rescale
     numbers, and the typed tables must tell the postal code 17 from the number 17.0.
     """
-    stored = raw.where(F.isnotnull("doc_index"))
-    return stored.select("file_id", "doc_index", "landed_at", F.parse_json("document").alias("src"))
+    src = F.try_parse_json(F.coalesce("stand_in", "document")).alias("src")
+    return raw.where(F.isnotnull("doc_index")).select("file_id", "doc_index", "landed_at", src)
 
 
 def outline(raw_documents: DataFrame) -> DataFrame:
@@ -86,7 +120,7 @@ def outline(raw_documents: DataFrame) -> DataFrame:
     return raw_documents.select(
         "file_id",
         "doc_index",
-        F.when(F.schema_of_variant(place_id) == "STRING", place_id.cast("string")).alias("place_id"),
+        F.when(json_type(place_id) == "string", as_text(place_id)).alias("place_id"),
         F.coalesce(F.array_size(reviews), F.lit(0)).alias("review_elements"),
     )
 
@@ -97,43 +131,81 @@ def load_record(raw: DataFrame) -> DataFrame:
     return first_rows.select("file_id", "file_name", "status", "documents", "reason")
 
 
-def _from_binary_files(files: DataFrame) -> DataFrame:
-    named = files.select(*_identity(F.col("path"), F.col("modificationTime")), "path", "content")
-    return _whole_files(_split(named, F.col("content"), compressed=F.col("path").endswith(".gz")))
-
-
 def _identity(path: Column, modified: Column) -> list[Column]:
     """A file's id, name and arrival: from its name if it was replayed, else from the file system."""
     unpacked = F.regexp_replace(path, r"\.gz\z", "")
     file_id, arrival, escaped_name = (F.regexp_extract(unpacked, REPLAYED_PATH, group) for group in (1, 2, 3))
     replayed_name = F.when(file_id != "", F.try_url_decode(F.translate(escaped_name, "@/~", "%")))
     return [
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(file_id.try_cast("bigint"), F.xxhash64(F.regexp_replace(path, r"^\w+:/*", ""))).alias("file_id"),
         F.coalesce(replayed_name, F.substring_index(unpacked, "/", -1)).alias("file_name"),
         reading_from_micros(F.coalesce(arrival.try_cast("bigint"), F.unix_micros(modified))).alias("landed_at"),
     ]
 
 
-def _split(bodies: DataFrame, content: Column, compressed: Column) -> DataFrame:
-    """Add each wanted body's `texts` and their number, `documents`, or the `reason` why it has none."""
-    split = bodies.withColumn("split", split_bodies(F.when(_is_wanted(), content), compressed))
-    no_variant = F.exists("split.texts", lambda text: F.try_parse_json(text).isNull())
-    reason = F.coalesce("split.reason", F.when(no_variant, "a document repeats a key or is too large or deep"))
-    return (
-        split.withColumn("reason", reason)
-        .withColumn("texts", F.when(F.isnull("reason"), F.col("split.texts")))
-        .withColumn("documents", F.coalesce(F.array_size("texts"), F.lit(0)).cast("bigint"))
-        .drop("split")
-    )
-
-
-def _whole_files(split_files: DataFrame) -> DataFrame:
-    return split_files.select(*_file_outcome(), F.posexplode_outer("texts").alias("doc_index", "document"))
-
-
-def _file_outcome() -> list[Column | str]:
+def _read_column(rows: DataFrame, kept: Iterable[str], column: str) -> DataFrame:
+    def openers(batch: pa.RecordBatch) -> Iterator[Opener]:
+        return (partial(io.BytesIO, body.as_py() or b"") for body in batch["body"])
+
+    bodies = rows.select(*kept, F.col(column).cast("binary").alias("body"), F.lit(False).alias("gzipped"))
+    return _read_bodies(bodies, kept, openers)
+
+
+def _read_bodies(
+    bodies: DataFrame, kept: Iterable[str], openers: Callable[[pa.RecordBatch], Iterator[Opener]]
+) -> DataFrame:
+    """The `kept` columns and those of `FOUND_SCHEMA`, for each document or else once for its body."""
+    kept, found_schema = list(kept), StructType.fromDDL(FOUND_SCHEMA)
+    found_type = pa.struct(to_arrow_schema(found_schema))
+
+    def as_batch(batch: pa.RecordBatch, owners: list[int], found: list[tuple]) -> pa.RecordBatch:
+        repeated = batch.select(kept).take(pa.array(owners, pa.int64()))
+        return pa.record_batch([*repeated.columns, *pa.array(found, found_type).flatten()], [*kept, *found_type.names])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, found, chars = [], [], 0
+            flags = zip(batch["wanted"].to_pylist(), batch["gzipped"].to_pylist())
+            for owner, (opener, (wanted, gzipped)) in enumerate(zip(openers(batch), flags)):
+                for *outcome, document in _outcomes(opener if wanted else io.BytesIO, gzipped):
+                    owners.append(owner)
+                    found.append((*outcome, *(document or (None, None))))
+                    chars += len(document.text) + ROW_OVERHEAD_CHARS if document else 0
+                    if chars > HELD_CHARS:
+                        yield as_batch(batch, owners, found)
+                        owners, found, chars = [], [], 0
+            yield as_batch(batch, owners, found)
+
+    schema = StructType([*bodies.select(kept).schema, *found_schema])
+    return bodies.withColumn("wanted", _is_wanted()).mapInArrow(read, schema)
+
+
+def _outcomes(opener: Opener, gzipped: bool) -> Iterator[tuple[str | None, int, int | None, Document | None]]:
+    """(reason, documents, index, document) for each document of a good body, and else once."""
+
+    def read() -> Iterator[Document]:
+        with opener() as stream:
+            content = gzip.GzipFile(fileobj=stream, mode="rb") if gzipped else stream
+            yield from read_documents(io.TextIOWrapper(content, "utf-8", newline=""))
+
+    held, count, chars = [], 0, 0
+    try:
+        for count, document in enumerate(read(), 1):
+            chars += len(document.text) + ROW_OVERHEAD_CHARS
+            if chars <= HELD_CHARS:
+                held.append(document)
+    except READ_ERRORS as error:
+        yield str(error), 0, None, None
+        return
+    if count == 0:
+        yield None, 0, None, None
+    for index, document in enumerate(held if len(held) == count else read()):
+        yield None, count, index, document
+
+
+def _whole_files(found: DataFrame) -> DataFrame:
     status = F.when(~_is_wanted(), "ignored").when(F.isnotnull("reason"), "skipped").otherwise("loaded")
-    return [*FILE_COLUMNS, status.alias("status"), "reason", "documents"]
+    return found.select(*FILE_COLUMNS, status.alias("status"), *StructType.fromDDL(FOUND_SCHEMA).names)
 
 
 def _is_wanted() -> Column:

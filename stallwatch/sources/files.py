@@ -1,8 +1,10 @@
 """Folders and small bookkeeping files, on whichever file system the Spark session is set up to reach."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -46,6 +48,12 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the files in and below a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = resolve(spark, path)
@@ -58,11 +66,22 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, for `open_store`."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def open_store(full_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI and the path within it, for tasks, which have no Spark session."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", full_uri))
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder if need be, and return its full URI."""
     system, location = resolve(spark, folder)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toString()
+    return uri(spark, folder)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

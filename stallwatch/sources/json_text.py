@@ -2,75 +2,96 @@
 
 Spark's JSON reader takes either one document per line or one per file, and silently ignores what
 follows the first. Crawls mix both with arrays and runs of indented objects, and a cut-off file must
-not be half loaded. This is the only part of loading that runs in Python.
+not be half loaded. A body is read as a stream, so only one document at a time has to fit in memory.
 """
 
-import gzip
+import io
 import json
 import re
-import zlib
-from typing import NoReturn
+from collections.abc import Iterator
+from typing import NamedTuple, NoReturn, TextIO
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from stallwatch.sources import variant_limits
+
+READ_CHARS = 2**20
+# A value or an error this close to the end of what has been read may look different once more is read.
+LOOKAHEAD_CHARS = 16
 
 _SPACE = re.compile(r"[ \t\r\n]*")
-_OUTCOME = pa.struct({"texts": pa.list_(pa.string()), "reason": pa.string()})
 
 
-def split_bodies(content: Column, compressed: Column) -> Column:
-    """A struct with the `texts` of a good body's documents, or the `reason` why it is not good.
+class Document(NamedTuple):
+    """A JSON value as written, and a `stand_in` for it if a variant could not hold it faithfully."""
 
-    `content` is UTF-8, gzipped where `compressed` is true. For a null, both fields are null.
-    """
+    text: str
+    stand_in: str | None
 
-    @F.arrow_udf("texts array<string>, reason string")
-    def split(contents: pa.Array, gzipped: pa.Array) -> pa.Array:
-        return pa.array(map(_outcome, contents.to_pylist(), gzipped.to_pylist()), _OUTCOME)
 
-    # The mark keeps Spark from copying the call into each filter that uses its result.
-    return split.asNondeterministic()(content, compressed)
+def split_documents(body: str) -> list[str]:
+    """The text of each of the `read_documents` of a body."""
+    return [document.text for document in read_documents(io.StringIO(body, newline=""))]
 
 
-def split_documents(body: str) -> list[str]:
-    """The text of each JSON value in the body, a top-level array giving its elements instead.
+def read_documents(body: TextIO) -> Iterator[Document]:
+    """Each JSON value in the body, a top-level array giving its elements instead.
 
-    Raises ValueError unless the whole body is standard JSON values and white space.
+    Raises ValueError on reaching anything but standard JSON values and white space.
     """
-    decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    found = []
-
-    def skip_space(at: int) -> int:
-        return _SPACE.match(body, at).end()
-
-    def take_value(at: int) -> int:
-        end = decoder.raw_decode(body, at)[1]
-        found.append(body[at:end])
-        return skip_space(end)
-
-    def take_elements(at: int) -> int:
-        if not body.startswith("]", at):
-            at = take_value(at)
-            while body.startswith(",", at):
-                at = take_value(skip_space(at + 1))
-        if not body.startswith("]", at):
-            raise json.JSONDecodeError("Expecting ',' or ']'", body, at)
-        return skip_space(at + 1)
-
-    position = skip_space(0)
-    while position < len(body):
-        position = take_elements(skip_space(position + 1)) if body[position] == "[" else take_value(position)
-    return found
-
-
-def _outcome(content: bytes | None, compressed: bool) -> tuple[list[str] | None, str | None]:
-    if content is None:
-        return None, None
-    try:
-        return split_documents((gzip.decompress(content) if compressed else content).decode()), None
-    except (ValueError, RecursionError, gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return None, str(error)
+    reader = _Reader(body)
+    while reader.peek():
+        if not reader.skip("["):
+            yield reader.take_value()
+            continue
+        if reader.peek() != "]":
+            yield reader.take_value()
+            while reader.skip(","):
+                yield reader.take_value()
+        if not reader.skip("]"):
+            raise ValueError(f"Expecting ',' or ']' at character {reader.position}")
+
+
+class _Reader:
+    def __init__(self, body: TextIO):
+        self._body, self._text, self._at, self._dropped = body, "", 0, 0
+        self._watch = variant_limits.Watch()
+        self._decoder = json.JSONDecoder(parse_constant=_reject_constant, **self._watch.hooks())
+
+    @property
+    def position(self) -> int:
+        return self._dropped + self._at
+
+    def peek(self) -> str:
+        """Move to the next character that is not white space and return it; at the end, the empty string."""
+        while True:
+            self._at = _SPACE.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._read_more():
+                return self._text[self._at : self._at + 1]
+
+    def skip(self, mark: str) -> bool:
+        found = self.peek() == mark
+        self._at += found
+        return found
+
+    def take_value(self) -> Document:
+        self.peek()
+        while True:
+            try:
+                end = self._decoder.raw_decode(self._text, self._at)[1]
+            except json.JSONDecodeError as error:
+                cut_short = error.pos + LOOKAHEAD_CHARS > len(self._text) or error.msg.startswith("Unterminated")
+                if not (cut_short and self._read_more()):
+                    raise ValueError(f"{error.msg}: character {self._dropped + error.pos}") from None
+            else:
+                if end + LOOKAHEAD_CHARS <= len(self._text) or not self._read_more():
+                    text, self._at = self._text[self._at : end], end
+                    return Document(text, self._watch.stand_in(text))
+
+    def _read_more(self) -> bool:
+        """Drop what is done with, and at least double the rest, so that a large value takes few attempts."""
+        more = self._body.read(max(READ_CHARS, len(self._text) - self._at))
+        if more:
+            self._text, self._dropped, self._at = self._text[self._at :] + more, self.position, 0
+        return bool(more)
 
 
 def _reject_constant(name: str) -> NoReturn:

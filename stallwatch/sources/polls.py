@@ -34,6 +34,10 @@ class Feed:
         """All responses landed so far."""
         return spark.read.schema(self.schema).options(**JSON_OPTIONS).json(self.folder(landing))
 
+    def no_responses(self, spark: SparkSession) -> DataFrame:
+        """An empty frame with the columns of a response."""
+        return spark.range(0).limit(0).select(F.inline(F.array().cast(f"array<struct<{self.schema}>>")))
+
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The responses as they land."""
         return file_stream(spark, self.schema, files_per_batch).options(**JSON_OPTIONS).json(self.folder(landing))

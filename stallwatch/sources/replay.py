@@ -8,8 +8,8 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from stallwatch.functions.times import micros_since_epoch
 from stallwatch.sources import files, schemas
@@ -38,8 +38,9 @@ def replay_crawl(archive: Archive, folder: str, compress_from_bytes: int = COMPR
 
     Each file's name carries its archived id and arrival time, which the loader reads back.
     """
-    delivery = archive.table("crawl_files").withColumn("landed_at", micros_since_epoch("landed_at"))
-    delivery.foreachPartition(partial(_write_files, files.make_folder(archive.spark, folder), compress_from_bytes))
+    delivery = _spread(archive.table("crawl_files")).withColumn("landed_at", micros_since_epoch("landed_at"))
+    write = partial(_write_files, files.make_folder(archive.spark, folder), compress_from_bytes)
+    delivery.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def _spread(table: DataFrame) -> DataFrame:
@@ -48,23 +49,25 @@ def _spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
-def _write_files(folder_uri: str, compress_from_bytes: int, rows: Iterator[Row]) -> None:
+def _write_files(
+    folder_uri: str, compress_from_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write one file per row. Names and bytes depend only on the row, so a retried task does no harm."""
-    system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
-    for row in rows:
-        content = row.body.encode()
-        name = f"{row.file_id}~{row.landed_at}~{_escape_name(row.file_name)}"
-        # Spark does not see files of zero bytes, so an empty body is gzipped too.
-        if not content or len(content) >= compress_from_bytes:
-            content, name = gzip.compress(content, compresslevel=1, mtime=0), f"{name}.gz"
-        if "/" in name:
-            system.create_dir(f"{root}/{name.rpartition('/')[0]}")
-        with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-            stream.write(content)
+    system, root = files.open_store(folder_uri)
+    for batch in batches:
+        for file_id, landed_at, file_name, body in zip(*batch.select(["file_id", "landed_at", "file_name", "body"])):
+            content, name = body.as_buffer(), f"{file_id}~{landed_at}~{_escape_name(file_name.as_py())}"
+            if len(content) >= compress_from_bytes:
+                content, name = gzip.compress(content, compresslevel=1, mtime=0), f"{name}.gz"
+            if "/" in name:
+                system.create_dir(f"{root}/{name.rpartition('/')[0]}")
+            with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                stream.write(content)
+        yield batch.select(["file_id"])
 
 
 def _escape_name(name: str) -> str:
-    """A name that any file system takes and Spark does not hide; a long one continues in subfolders."""
+    """A name that any file system takes; a long one continues in subfolders."""
     escaped = re.sub(rb"[^A-Za-z0-9.-]|\.(?=gz\Z)", lambda unsafe: b"@%02X" % unsafe[0][0], name.encode()).decode()
     pieces = (escaped[start : start + LONGEST_NAME_PIECE] for start in range(0, len(escaped), LONGEST_NAME_PIECE))
     return "/~".join(pieces)

@@ -70,11 +70,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 def freeze_layout(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, keeping its partitions and the order of their rows."""
+    """As `materialize`, but keeping the frame's partitions and the order of their rows."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    frozen, made = frame.checkpoint(), _made_in_scope.get()
+    if made is not None:
+        made.append(frozen._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return frozen
 
 
 def _claim_folder(spark: SparkSession, purpose: str, owner: list[str] | None) -> str:

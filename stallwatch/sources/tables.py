@@ -7,15 +7,18 @@ manifest that lists the table's current folders is published last:
     place/_versions/0000000001.json     {"parts": ["rows-9f3c..."], "schema": ...}
     place/rows-9f3c.../part-00000-....parquet
 
-Nothing is ever deleted. A retention job can remove `unused_folders` while no job reads or writes
-them, but must leave the manifests. A table has one writer at a time; of two that overlap, the later fails.
+The listed folders hold the table's final rows as plain Parquet, whichever job wrote them. Nothing is
+ever deleted. A retention job can remove `unused_folders` while no job reads or writes them, but must
+leave the manifests. A table has one writer at a time; of two that overlap, the later fails.
 """
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +28,13 @@ from stallwatch.sources import files
 log = logging.getLogger(__name__)
 
 
+class MicroBatch(NamedTuple):
+    """Names a write of a stream. It is published with the rows, so that a replay can be recognised."""
+
+    stream: str
+    number: int
+
+
 class Table:
     """A Parquet table at `path`.
 
@@ -54,31 +64,52 @@ class Table:
         """Whether any write has completed."""
         return self.has_version(0)
 
+    def has_batch(self, batch: MicroBatch) -> bool:
+        """Whether a stream has already written this micro-batch here."""
+        last = self._latest()["batches"].get(batch.stream, -1)
+        if batch.number < last:
+            raise ValueError(f"{batch} does not continue {self.path}; has the stream's checkpoint been lost?")
+        return batch.number == last
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes don't affect the frame."""
-        manifest = self._manifest(version)
-        return self._read_parts(manifest["parts"], StructType.fromJson(manifest["schema"]))
+        manifest = self._manifest(self.version() if version is None else version)
+        return self._read_parts(manifest, manifest["parts"])
 
     def folders(self) -> list[str]:
         """Where the current rows are, for tools that read the files themselves."""
-        return [f"{self.path}/{part}" for part in self._manifest()["parts"]]
+        return [f"{self.path}/{part}" for part in self._latest()["parts"]]
 
     def unused_folders(self) -> list[str]:
         """The folders of older versions and of writes that have not completed."""
-        parts = (name for name in files.child_names(self.spark, self.path) if name.startswith("rows-"))
-        return sorted({f"{self.path}/{part}" for part in parts} - set(self.folders()))
+        used = set(self._latest()["parts"])
+        partly_used = {part.partition("/")[0] for part in used} - used
+        names = {name for name in files.child_names(self.spark, self.path) if name.startswith("rows-")}
+        for name in partly_used:
+            children = files.child_names(self.spark, f"{self.path}/{name}")
+            names.update(f"{name}/{child}" for child in children if "=" in child)
+        return sorted(f"{self.path}/{name}" for name in names - used - partly_used)
 
     def replace(self, frame: DataFrame) -> None:
         """Make the frame's rows the whole table. The frame may be derived from this table."""
-        latest = self.version()
+        before = self._latest()
         part, schema = self._write_part(frame)
-        self._publish(latest + 1, schema, parts=[part])
+        self._publish(before, [part], schema)
 
-    def append(self, frame: DataFrame) -> None:
+    def append(self, frame: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add the frame's rows, which must have the table's columns."""
-        latest = self.version()
+        before = self._latest()
         part, schema = self._write_part(frame)
-        self._publish(latest + 1, schema, parts=self._parts_with(latest, part, schema))
+        if before["parts"]:
+            self._check_columns(before, schema)
+        self._publish(before, [*before["parts"], part], schema, batch)
+
+    def create_view(self, name: str) -> None:
+        """Show the table in the session's catalog. Every later write renews the view, unless it has been dropped."""
+        before = self._manifest(self.version())
+        self._point_view(name, before["parts"])
+        if name not in before["views"]:
+            self._write_manifest({**before, "version": before["version"] + 1, "views": [*before["views"], name]})
 
     def _save(self, frame: DataFrame, folder: str) -> None:
         frame.write.parquet(folder)
@@ -86,45 +117,67 @@ class Table:
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write_part(self, frame: DataFrame) -> tuple[str, StructType]:
+    def _as_stored(self, frame: DataFrame) -> DataFrame:
         stored = frame.to(self.schema) if self.schema else frame
-        if self.headers:
-            stored = stored.toDF(*self.headers)
-        part = f"rows-{uuid.uuid4().hex}"
+        return stored.toDF(*self.headers) if self.headers else stored
+
+    def _write_part(self, frame: DataFrame) -> tuple[str, StructType]:
+        stored, part = self._as_stored(frame), self._new_part()
         self._save(stored, f"{self.path}/{part}")
         return part, stored.schema
 
-    def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        stored = self._load([f"{self.path}/{part}" for part in parts], schema)
-        return stored.toDF(*self.schema.names) if self.headers else stored
+    @staticmethod
+    def _new_part() -> str:
+        return f"rows-{uuid.uuid4().hex}"
 
-    def _parts(self, version: int) -> list[str]:
-        return self._manifest(version)["parts"] if version >= 0 else []
+    def _read_parts(self, manifest: dict, parts: Sequence[str]) -> DataFrame:
+        stored = self._load([f"{self.path}/{part}" for part in parts], StructType.fromJson(manifest["schema"]))
+        return stored.toDF(*self.schema.names) if self.headers else stored
 
-    def _parts_with(self, version: int, part: str, schema: StructType) -> list[str]:
-        """The parts of a version and one more, which must have the same columns."""
-        stored = StructType.fromJson(self._manifest(version)["schema"]) if version >= 0 else schema
+    def _check_columns(self, manifest: dict, schema: StructType) -> None:
+        stored = StructType.fromJson(manifest["schema"])
         if stored.simpleString() != schema.simpleString():
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
-        return [*self._parts(version), part]
 
-    def _manifest(self, version: int | None = None) -> dict:
-        version = self.version() if version is None else version
+    def _latest(self) -> dict:
+        version = self.version()
+        return self._manifest(version) if version >= 0 else {"version": -1, "parts": [], "batches": {}, "views": []}
+
+    def _manifest(self, version: int) -> dict:
         if version < 0:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
-
-    def _publish(self, version: int, schema: StructType, **contents: str | list[str]) -> None:
-        manifest = json.dumps({**contents, "schema": schema.jsonValue()})
-        files.publish_text(self.spark, self._manifest_path(version), manifest)
-        log.info("published version %d of %s", version, self.path)
+        written = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+        return {"version": version, "batches": {}, "views": [], **written}
+
+    def _publish(
+        self, before: dict, parts: list[str], schema: StructType, batch: MicroBatch | None = None, **layout: int
+    ) -> None:
+        self._write_manifest({
+            "version": before["version"] + 1,
+            "parts": parts,
+            "schema": schema.jsonValue(),
+            "batches": before["batches"] | dict([batch] if batch else []),
+            "views": before["views"],
+            **layout,
+        })
+        for name in filter(self.spark.catalog.tableExists, before["views"]):
+            self._point_view(name, parts)
+
+    def _write_manifest(self, manifest: dict) -> None:
+        files.publish_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest))
+        log.info("published version %d of %s", manifest["version"], self.path)
+
+    def _point_view(self, name: str, parts: list[str]) -> None:
+        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", files.absolute(self.spark, self.path)).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}/{{{','.join(parts)}}}`")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
 
-def create_view(table: Table, name: str) -> None:
-    """Point a view in the session's catalog at a Parquet table's current version, for tools that speak SQL."""
-    folders = (files.absolute(table.spark, folder).replace("`", "``") for folder in table.folders())
-    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+def tables_below(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables in a folder and its subfolders, other than those of stream checkpoints."""
+    if Table(spark, folder).exists():
+        return [Table(spark, folder)]
+    children = (f"{folder}/{name}" for name in files.child_names(spark, folder) if not name.startswith("_"))
+    return [table for child in children for table in tables_below(spark, child)]

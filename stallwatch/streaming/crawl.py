@@ -3,28 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.sources import crawl
-from stallwatch.sources.schemas import ARCHIVED_TABLES
+from stallwatch.sources.listing import list_files
+from stallwatch.sources.scratch import materialize
+from stallwatch.sources.tables import MicroBatch, Table
 from stallwatch.streaming.job import StreamJob
 
 
 class CrawlLoad(StreamJob):
     """Append each landed file to the raw table exactly once, and record what became of it.
 
-    The table is the one that `ReviewTables` reads under the same root.
+    The table is the one that `ReviewTables` reads and writes under the same root. Spark's file source
+    overlooks empty files and names that begin with a dot or an underscore, and keeps every name it has
+    seen in memory. So the stream only keeps time: each micro-batch lists the folder, and loads the files
+    that the table's own record lacks. Files must land whole, by a rename or an upload.
     """
 
+    NAME = "crawl_load"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.raw = self.table("raw_table")
+        self.raw = Table(spark, f"{root}/raw_table")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
-        return crawl.stream_folder(self.spark, landing, files_per_batch)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.raw.add(batch_id, batch)
+        self._landing, self._files_per_append = landing, files_per_batch
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        landed = crawl.identify(list_files(self.spark, self._landing))
+        if not self.raw.exists():
+            self.raw.append(crawl.read_files(landed.limit(0)))
+        while True:
+            new = landed.join(crawl.load_record(self.raw.read()), "file_id", "anti")
+            if self._files_per_append:
+                new = new.orderBy("landed_at", "file_id").limit(self._files_per_append)
+            new = materialize(new)
+            if new.isEmpty():
+                return
+            self.raw.append(crawl.read_files(new))
 
     def result(self) -> DataFrame:
         """The load record: one row per file."""
-        if self.raw.exists():
-            return crawl.load_record(self.raw.read())
-        return crawl.load_record(crawl.load_bodies(self.spark.createDataFrame([], ARCHIVED_TABLES["crawl_files"])))
+        return crawl.load_record(self.raw.read())

@@ -1,64 +1,97 @@
 """Streaming jobs over the search-interest, news and video polls."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.feeds import news, trends, videos
 from stallwatch.functions.text import digest, fold_name
 from stallwatch.functions.times import parse_reading, seconds_between, time_slot
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import grid_join
 from stallwatch.settings import FeedSettings
-from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
-from stallwatch.streaming.job import StreamJob
+from stallwatch.sources.files import make_folder
+from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS, Feed
+from stallwatch.sources.scratch import materialize
+from stallwatch.sources.tables import MicroBatch
+from stallwatch.streaming.job import StreamJob, fold_once
 from stallwatch.streaming.state import first_arrivals
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+class FeedWinners(StreamJob):
+    """What counts of all the responses of a feed: the `newest` of their `items` for each of the `keys`."""
+
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, items: Step, newest: Step, keys: Sequence[str]):
+        super().__init__(spark, root)
+        self.NAME, self.feed, self.items, self.newest = f"{feed.name}_winners", feed, items, newest
+        self.winners = self.table("winners", *keys)
+
+    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        return self.items(self.feed.stream(self.spark, landing, files_per_batch))
+
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        fold_once(self.winners, rows, self.newest, batch)
+
+    def result(self) -> DataFrame:
+        """One row per key; none before the first response."""
+        return self.winners.read() if self.winners.exists() else self.items(self.feed.no_responses(self.spark))
+
 
 class NewsUpsert(StreamJob):
     """The news history. An article's newest copy wins and nothing expires.
 
-    The rows of `history`, a sheet, go in with the first micro-batch and are not needed after that.
+    The rows of `history`, a sheet, are published when the job first starts and are not needed after that.
     """
 
+    NAME = "news_upsert"
+
     def __init__(
         self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings(), history: DataFrame | None = None
     ):
         super().__init__(spark, root)
         self.settings = settings
         self.history = history
-        self.articles = self.table("articles", news.newest_copies)
+        self.articles = self.table("articles", *news.ARTICLE_KEY)
+
+    def start(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+        if not self.articles.exists():
+            no_articles = news.article_copies(NEWS.no_responses(self.spark))
+            self.articles.replace(news.newest_copies(news.stack_on_history(no_articles, self.history)))
+        make_folder(self.spark, NEWS.folder(landing))
+        return super().start(landing, files_per_batch, every)
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
-        return news.fresh_articles(NEWS.stream(self.spark, landing, files_per_batch), self.settings.news_search)
+        polls = NEWS.stream(self.spark, landing, files_per_batch)
+        return news.with_origin(news.fresh_articles(polls, self.settings.news_search))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            rows = news.stack_on_history(batch, self.history)
-        else:
-            stored_columns = self.articles.unfolded(batch_id - 1).limit(0)
-            rows = stored_columns.unionByName(batch, allowMissingColumns=True)
-        self.articles.add(batch_id, rows)
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        fold_once(self.articles, rows, news.newest_copies, batch)
 
     def result(self) -> DataFrame:
         """One row per article, with the poll that supplied it; null for one that only the sheet has."""
-        articles = self.articles.read()
-        return articles.select(*articles.drop(*news.ORIGIN_COLUMNS).columns, "poll_id", "polled_at")
+        poll = {name: F.col(news.ORIGIN)[name] for name in ("poll_id", "polled_at")}
+        return self.articles.read().withColumns(poll).drop(news.ORIGIN)
 
 
 class TrendSnapshot(StreamJob):
     """The current series of every keyword and region. A series is one row, so it is replaced whole."""
 
+    NAME = "trend_snapshot"
+
     def __init__(self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings()):
         super().__init__(spark, root)
         self.settings = settings
-        self.series = self.table("series", trends.newest_responses)
+        self.series = self.table("series", *trends.SERIES_KEY)
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return TRENDS.stream(self.spark, landing, files_per_batch)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.series.add(batch_id, batch)
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        fold_once(self.series, rows, trends.newest_responses, batch)
 
     def result(self) -> DataFrame:
         """One row per keyword, region and day."""
@@ -68,16 +101,18 @@ class TrendSnapshot(StreamJob):
 class VideoSnapshot(StreamJob):
     """The current videos of every channel. A channel's list is one row, so it is replaced whole."""
 
+    NAME = "video_snapshot"
+
     def __init__(self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings()):
         super().__init__(spark, root)
         self.settings = settings
-        self.lists = self.table("lists", videos.newest_responses)
+        self.lists = self.table("lists", "channel_id")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return VIDEOS.stream(self.spark, landing, files_per_batch)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.lists.add(batch_id, batch)
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        fold_once(self.lists, rows, videos.newest_responses, batch)
 
     def result(self) -> DataFrame:
         """Each channel's newest videos on the subject."""
@@ -87,6 +122,8 @@ class VideoSnapshot(StreamJob):
 class NewsVolume(StreamJob):
     """Articles on the subject per source and sliding period, each counted once however often polled."""
 
+    NAME = "news_volume"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,7 +135,7 @@ class NewsVolume(StreamJob):
         super().__init__(spark, root)
         self.settings = settings
         self.periods = F.window("published", period, slide)
-        self.counts = self.table("counts", self._sum_counts)
+        self.counts = self.table("counts", "period_start")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         fresh = news.fresh_articles(NEWS.stream(self.spark, landing, files_per_batch), self.settings.news_search)
@@ -106,11 +143,11 @@ class NewsVolume(StreamJob):
         articles = fresh.select("source", wording, parse_reading("published_at").alias("published"))
         return first_arrivals(articles.where(F.isnotnull("published")))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        ones = batch.select(self.periods, "source").selectExpr(
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        ones = rows.select(self.periods, "source").selectExpr(
             "window.start AS period_start", "window.end AS period_end", "source", "1 AS articles"
         )
-        self.counts.add(batch_id, ones)
+        fold_once(self.counts, ones, self._sum_counts, batch)
 
     def result(self) -> DataFrame:
         """One row per period and source that has articles."""
@@ -128,12 +165,14 @@ class StoryFollowups(StreamJob):
     slot and the next, so a headline that runs for months is not paired across them.
     """
 
+    NAME = "story_followups"
+
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=48)):
         super().__init__(spark, root)
         self.within = within
         self.slot_seconds = int(within.total_seconds()) + 1
-        self.stories = self.table("stories")
-        self.links = self.table("links", self._shortest_lags)
+        self.stories = self.table("stories", "slot")
+        self.links = self.table("links", "url", "video_id")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         def story(is_video: bool, ref: str) -> list[Column]:
@@ -149,33 +188,32 @@ class StoryFollowups(StreamJob):
         stories = articles.select(story(False, "url")).union(clips.select(story(True, "video_id")))
         return first_arrivals(stories.dropna())
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.stories.add(batch_id, batch.withColumn("slot", time_slot("published", self.slot_seconds)))
-        self.links.add(batch_id, self._links(self.stories.added(batch_id), self.stories.read(batch_id)))
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """The stories are written last, so a replay pairs the new ones with the same earlier ones."""
+        new = materialize(rows.withColumn("slot", time_slot("published", self.slot_seconds)))
+        in_reach = new.select(F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+        earlier = self.stories.read_buckets(in_reach) if self.stories.exists() else new.limit(0)
+        fold_once(self.links, self.new_links(new, earlier), self._shortest_lags, batch)
+        fold_once(self.stories, new, lambda stories: stories, batch)
 
     def result(self) -> DataFrame:
         """One row per article url and video id, with the smallest delay between their copies."""
         return self.links.read()
 
-    def _links(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """Pair new stories with known ones of the other medium. Stored files of other times are skipped."""
-        is_video, slot = F.col("is_video"), F.col("slot")
-        first, last = new.agg(F.min(slot) - 1, F.max(slot) + 1).first()
-        probes = new.withColumn("slot", F.explode(F.array(slot, slot + F.when(is_video, -1).otherwise(1))))
-        partners = known.where(slot.between(first, last)).select(
-            (~is_video).alias("is_video"), "headline", "slot", F.struct("ref", "published").alias("partner")
-        )
-        own, partner = F.struct("ref", "published"), F.col("partner")
-        pairs = salted_join(partners, probes, ["is_video", "headline", "slot"]).select(
-            F.when(is_video, partner).otherwise(own).alias("article"),
-            F.when(is_video, own).otherwise(partner).alias("video"),
-        )
-        delay = F.col("video.published") - F.col("article.published")
-        return pairs.where(delay.between(timedelta(0), self.within)).select(
-            F.col("article.ref").alias("url"),
-            F.col("video.ref").alias("video_id"),
-            seconds_between("article.published", "video.published").alias("lag_seconds"),
+    def new_links(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pair new articles with all videos, and earlier articles with new videos, so that no pair is built twice."""
+        stories = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        slots = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+        articles = stories.where("NOT is_video").select(
+            "headline", slots, F.col("is_new").alias("new_article"), F.col("ref").alias("url"), "published"
         )
+        article_ages = F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True])))
+        clips = stories.where("is_video").withColumnsRenamed({"ref": "video_id", "published": "shown"})
+        clips = clips.select("headline", "slot", article_ages.alias("new_article"), "video_id", "shown")
+        pairs = grid_join(articles, clips, ["headline", "slot", "new_article"])
+        in_time = (F.col("shown") - F.col("published")).between(timedelta(0), self.within)
+        lag = seconds_between("published", "shown").alias("lag_seconds")
+        return pairs.where(in_time).select("url", "video_id", lag)
 
     @staticmethod
     def _shortest_lags(links: DataFrame) -> DataFrame:

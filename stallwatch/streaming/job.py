@@ -1,14 +1,16 @@
 """What all streaming jobs share: their folder, their checkpoint and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.session import preferred_settings
 from stallwatch.sources.files import small_file_settings
+from stallwatch.sources.keyed_tables import KeyedTable
 from stallwatch.sources.scratch import scratch_scope
-from stallwatch.streaming.tables import Fold, FoldedTable, keep_all
+from stallwatch.sources.tables import MicroBatch
 
 # State never expires, so it is kept on the executors' disks and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -20,7 +22,12 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Landing files folded into tables under a `root` of its own. Started again on that root, it resumes."""
+    """Landing files folded into tables under `root`. Started again on that root, it resumes.
+
+    Its checkpoint and its own tables lie in the subfolder `NAME`, so all jobs can share one root.
+    """
+
+    NAME: str
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,7 +38,7 @@ class StreamJob(ABC):
         """The stream of rows that the job needs from the files in the landing folder."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Fold one micro-batch of `source` into the tables. It may be called again after a stop."""
 
     @abstractmethod
@@ -42,8 +49,9 @@ class StreamJob(ABC):
         """Follow the landing folder at an interval such as '1 minute', or else until caught up with it."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source(landing, files_per_batch).writeStream.outputMode("update").trigger(**trigger)
+        checkpoint = f"{self.root}/{self.NAME}/_checkpoint"
         with preferred_settings(self.spark, STATE_SETTINGS):
-            return writer.foreachBatch(self._absorb_and_tidy).start(checkpointLocation=f"{self.root}/_checkpoint")
+            return writer.foreachBatch(self._absorb_and_tidy).start(checkpointLocation=checkpoint)
 
     def run(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> None:
         """As `start`, but wait until the query ends."""
@@ -55,10 +63,19 @@ class StreamJob(ABC):
         self.run(landing, files_per_batch)
         return self.result()
 
-    def table(self, name: str, fold: Fold = keep_all) -> FoldedTable:
-        """One of this job's tables."""
-        return FoldedTable(self.spark, f"{self.root}/{name}", fold)
+    def table(self, name: str, *keys: str) -> KeyedTable:
+        """One of this job's own tables."""
+        return KeyedTable(self.spark, f"{self.root}/{self.NAME}/{name}", keys)
 
-    def _absorb_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+    def _absorb_and_tidy(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
-            self.absorb(batch, batch_id)
+            self.absorb(rows, MicroBatch(self.NAME, number))
+
+
+def fold_once(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: MicroBatch) -> None:
+    """Fold a micro-batch into a table, unless that was done before a stop."""
+    if table.has_batch(batch):
+        # Spark commits a stream's state only while the rows of its micro-batch are read.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.fold(rows, combine, batch)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stallwatch.functions.scores import is_complaint, is_rated, rating
 from stallwatch.functions.text import has_text
 from stallwatch.functions.times import day_of, time_slot
+from stallwatch.operators.lookups import with_keys
+from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.reviews.cleaning import clean_text, process_reviews
 from stallwatch.reviews.extract import RANKING_FIELDS, REVIEW_COLUMNS, review_entries, winning_copies
 from stallwatch.reviews.matching import mark_mentions, serves_dish
@@ -16,8 +18,10 @@ from stallwatch.reviews.topics import Scorer, main_topics
 from stallwatch.settings import ReviewSettings
 from stallwatch.sources import schemas
 from stallwatch.sources.files import file_stream
-from stallwatch.streaming.job import StreamJob
-from stallwatch.streaming.state import first_arrivals, winner_changes
+from stallwatch.sources.scratch import materialize
+from stallwatch.sources.tables import MicroBatch
+from stallwatch.streaming.job import StreamJob, fold_once
+from stallwatch.streaming.state import first_arrivals, stored_copies, winner_changes
 
 # What a stored copy of a review must keep in order to be ranked against later ones.
 PRECEDENCE_COLUMNS = ("reviewer_number_of_reviews", "crawled_at", "crawl_id", "position")
@@ -34,36 +38,58 @@ class DocumentJob(StreamJob):
 
 
 class ReviewUpsert(DocumentJob):
-    """The cleaned review table. An arriving copy replaces the stored one only if it ranks higher."""
+    """The tables review and review_processed of `ReviewTables` under the same root, whoever built them.
+
+    An arriving copy replaces the stored one only if it ranks higher. Those tables do not say which document
+    a row came from, so the job notes that in `origins`. A row that a batch job wrote has none, and yields
+    to an arriving copy with the same review count, as it would in a merge.
+    """
+
+    NAME = "review_upsert"
+    VERSION_COLUMNS = ("review_id", "reviewer_number_of_reviews")
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
         super().__init__(spark, root)
         self.settings = settings
-        self.processed = self.table("review_processed", winning_copies)
+        self.tables = ReviewTables(spark, root, settings)
+        self.origins = self.table("origins", "review_id")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return review_entries(self.documents(landing, files_per_batch)).select(*REVIEW_COLUMNS, *PRECEDENCE_COLUMNS)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = process_reviews(winning_copies(batch), self.settings.zone, self.settings.keep_tail)
-        self.processed.add(batch_id, cleaned)
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """The origins are written last. Until then, a replay finds the same winners and writes them again."""
+        if self.origins.has_batch(batch):
+            return
+        arrived = materialize(winning_copies(rows))
+        versions = stored_copies(self.tables.review, arrived).select(*self.VERSION_COLUMNS)
+        stored = with_keys(stored_copies(self.origins, arrived), versions).unionByName(versions, True)
+        winners = materialize(winner_changes(stored, arrived).where("sign = 1"))
+        self.tables.processed.put(winners, process_reviews(winners, self.settings.zone, self.settings.keep_tail))
+        self.tables.review.put(winners, winners)
+        self.origins.put(winners, winners.select("review_id", *PRECEDENCE_COLUMNS), batch)
 
     def result(self) -> DataFrame:
-        """One row per review, with the `crawl_id` of the document that supplied it."""
-        return self.processed.read().select(*REVIEW_COLUMNS, "processed", "crawl_id")
+        """One row per review, with the `crawl_id` of the document that last supplied it to this job, if any did."""
+        processed = self.tables.processed.read()
+        if not self.origins.exists():
+            return processed.withColumn("crawl_id", F.lit(None).cast("bigint"))
+        origins = self.origins.read().select(F.col("review_id").alias("origin_of"), "crawl_id")
+        return processed.join(origins, F.col("review_id").eqNullSafe(F.col("origin_of")), "left").drop("origin_of")
 
 
 class PlaceMatch(DocumentJob):
     """Each place's dish flag, withdrawn again when its evidence is edited away or moves elsewhere."""
 
+    NAME = "place_match"
     REVIEW_FIELDS = (*RANKING_FIELDS, "text")
     VISIT_COLUMNS = ("place_id", "crawled_at", "crawl_id", "title")
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
         super().__init__(spark, root)
         self.dish = settings.dish
-        self.evidence = self.table("evidence", winning_copies)
-        self.flags = self.table("flags", self._fold_flags)
+        self.evidence = self.table("evidence", "review_id")
+        self.flags = self.table("flags", "place_id")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         """A narrow row for each review entry, and one without a `position` for each visit."""
@@ -72,16 +98,15 @@ class PlaceMatch(DocumentJob):
         evidence = entries.select("review_id", "place_id", "mentions_dish", *PRECEDENCE_COLUMNS)
         return evidence.unionByName(documents.select(*self.VISIT_COLUMNS), allowMissingColumns=True)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.evidence.add(batch_id, batch.where(F.isnotnull("position")).drop("title"))
-            changes = winner_changes(self.evidence, batch_id).where("mentions_dish")
-            hits = changes.select("place_id", F.col("sign").alias("review_hits"))
-            visits = batch.where(F.isnull("position")).select(*self.VISIT_COLUMNS)
-            self.flags.add(batch_id, visits.unionByName(hits, allowMissingColumns=True).where(F.isnotnull("place_id")))
-        finally:
-            batch.unpersist()
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """The evidence is written last, since the changes to the flags are worked out against it."""
+        rows = materialize(rows)
+        arrived = materialize(winning_copies(rows.where(F.isnotnull("position")).drop("title")))
+        changes = winner_changes(stored_copies(self.evidence, arrived), arrived).where("mentions_dish")
+        hits = changes.select("place_id", F.col("sign").alias("review_hits"))
+        updates = rows.where(F.isnull("position")).select(*self.VISIT_COLUMNS).unionByName(hits, True)
+        fold_once(self.flags, updates.where(F.isnotnull("place_id")), self._fold_flags, batch)
+        fold_once(self.evidence, arrived, winning_copies, batch)
 
     def result(self) -> DataFrame:
         """One row per place, with its flag and the number of reviews that support it."""
@@ -100,6 +125,7 @@ class PlaceMatch(DocumentJob):
 class TopicDaily(DocumentJob):
     """Daily counts of main topics and complaints. A superseded copy of a review is subtracted again."""
 
+    NAME = "topic_daily"
     REVIEW_FIELDS = (*RANKING_FIELDS, "published_at_date", "stars", "text")
     SUMS = ("reviews", "complaints", "ratings", "star_sum")
 
@@ -107,8 +133,8 @@ class TopicDaily(DocumentJob):
         super().__init__(spark, root)
         self.scorer = scorer
         self.settings = settings
-        self.scored = self.table("scored", winning_copies)
-        self.counts = self.table("counts", self._sum_counts)
+        self.scored = self.table("scored", "review_id")
+        self.counts = self.table("counts", "review_date")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         entries = review_entries(self.documents(landing, files_per_batch)).where(F.isnotnull("review_id"))
@@ -122,11 +148,11 @@ class TopicDaily(DocumentJob):
             *PRECEDENCE_COLUMNS,
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        scored = main_topics(winning_copies(batch), self.scorer, self.settings.labels)
-        self.scored.add(batch_id, scored.drop("logits", "scores"))
-        sign = F.col("sign")
-        changes = winner_changes(self.scored, batch_id).where(F.isnotnull("review_date"))
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """The scored reviews are written last, since the changes to the counts are worked out against them."""
+        scored = main_topics(winning_copies(rows), self.scorer, self.settings.labels)
+        arrived, sign = materialize(scored.drop("logits", "scores")), F.col("sign")
+        changes = winner_changes(stored_copies(self.scored, arrived), arrived).where(F.isnotnull("review_date"))
         amounts = changes.select(
             "review_date",
             "topic",
@@ -135,7 +161,8 @@ class TopicDaily(DocumentJob):
             F.when(is_rated(), sign).alias("ratings"),
             (sign * rating()).alias("star_sum"),
         )
-        self.counts.add(batch_id, amounts.fillna(0))
+        fold_once(self.counts, amounts.fillna(0), self._sum_counts, batch)
+        fold_once(self.scored, arrived, winning_copies, batch)
 
     def result(self) -> DataFrame:
         """One row per day and main topic that has reviews."""
@@ -153,23 +180,24 @@ class ReviewBursts(DocumentJob):
     Sittings of any size are stored, since a late post can extend one or join two.
     """
 
+    NAME = "review_bursts"
     REVIEW_FIELDS = ("review_id", "reviewer_id", "published_at_date")
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30), min_posts: int = 3):
         super().__init__(spark, root)
         self.gap = gap
         self.min_posts = min_posts
-        self.sittings = self.table("sittings", self._merge_sittings)
+        self.sittings = self.table("sittings", "reviewer_id")
 
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         entries = review_entries(self.documents(landing, files_per_batch))
         return first_arrivals(entries.select("reviewer_id", "review_id", "published_date").dropna())
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        single_posts = batch.selectExpr(
+    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
+        single_posts = rows.selectExpr(
             "reviewer_id", "published_date AS first_post", "published_date AS last_post", "1 AS posts"
         )
-        self.sittings.add(batch_id, single_posts)
+        fold_once(self.sittings, single_posts, self._merge_sittings, batch)
 
     def result(self) -> DataFrame:
         """One row per sitting of at least `min_posts` posts."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.operators.lookups import with_keys
 from stallwatch.reviews.extract import best_entry_first
-from stallwatch.streaming.tables import FoldedTable
+from stallwatch.sources.keyed_tables import KeyedTable
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -19,19 +19,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def winner_changes(winners: FoldedTable, batch_id: int) -> DataFrame:
-    """How a micro-batch changed a table of winning review copies.
+def stored_copies(winners: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The rows that a table keyed by review has for the reviews of a stored frame; none before its first write."""
+    if not winners.exists():
+        return arrived.limit(0)
+    return with_keys(winners.read_buckets(arrived), arrived.select("review_id"))
 
-    A copy that took the lead has `sign` 1, and the stored copy that it displaced has -1. The stored
-    copies are scanned for the micro-batch's ids, but not shuffled.
+
+def winner_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How the best arriving copy of each review changes the `stored` winners.
+
+    A copy that takes the lead has `sign` 1, and the stored copy that it displaces has -1.
     """
-    arrived = winners.added(batch_id).withColumn("sign", F.lit(1))
-    if batch_id == 0:
-        return arrived
-    rivals = with_keys(winners.unfolded(batch_id - 1), arrived.select("review_id"))
-    # A review has at most one copy per stored part. A stored copy goes before a replay of itself.
+    copies = arrived.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)), True)
+    # A stored copy goes before a repeat of itself.
     best_first = Window.partitionBy("review_id").orderBy(*best_entry_first(), "sign")
-    ranked = arrived.unionByName(rivals.withColumn("sign", F.lit(-1))).withColumns(
-        {"_rank": F.row_number().over(best_first), "_leader": F.first("sign").over(best_first)}
-    )
+    ranked = copies.withColumns({"_rank": F.row_number().over(best_first), "_leader": F.first("sign").over(best_first)})
     return ranked.where("_rank <= 2 AND _leader = 1").drop("_rank", "_leader")

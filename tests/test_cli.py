@@ -53,6 +53,16 @@ def test_views_show_the_stored_columns_of_the_current_version(spark, tmp_path):
     assert rows(spark.sql("SELECT REVIEWID, KEYWORDS FROM default.review_keywords")) == [("R1", "rice"), ("R1", "soup")]
 
 
+def test_superseded_folders_are_listed_and_left_alone(spark, tmp_path, capsys):
+    reviewers = ReviewTables(spark, str(tmp_path)).reviewer
+    (tmp_path / "notes.txt").touch()
+    reviewers.replace(spark.createDataFrame([], reviewers.schema))
+    old = reviewers.folders()
+    reviewers.replace(reviewers.read())
+    cli.main(["superseded", "--tables", str(tmp_path)])
+    assert capsys.readouterr().out.split() == old and Path(*old).exists()
+
+
 def test_a_refresh_is_stamped_with_its_run_time(spark, landing, tmp_path):
     cli.main(["refresh", "--landing", f"{landing}/feeds", "--sheets", str(tmp_path), "--run-time", "2022-11-30T16:00"])
     assert rows(Dashboard(spark, str(tmp_path)).last_stamp()) == [("2022-12-01 00:00:00",)]

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews.documents import flat_entries, typed_documents
-from stallwatch.sources import crawl
+from stallwatch.sources import crawl, json_text
 from stallwatch.sources.json_text import split_documents
 from stallwatch.sources.replay import replay_crawl
 from tests.comparing import assert_same, rows, session_settings, values
@@ -34,6 +35,13 @@ def test_an_outer_array_is_stripped_one_level(elements):
     assert list(map(json.loads, split_documents(json.dumps(elements, indent=1)))) == elements
 
 
+@given(st.lists(JSON_VALUES, max_size=4), st.integers(1, 40))
+def test_a_body_splits_alike_in_whatever_pieces_it_is_read(elements, read_chars):
+    body = f"{json.dumps(elements)} 1.5e+10 {' ' * 50}\n{json.dumps({'a': elements})}"
+    with patch.object(json_text, "READ_CHARS", read_chars):
+        assert list(map(json.loads, split_documents(body))) == [*elements, 1.5e10, {"a": elements}]
+
+
 @given(st.lists(JSON_OBJECTS, max_size=3), st.data())
 def test_a_body_that_is_cut_off_anywhere_is_rejected(documents, data):
     body = json.dumps(documents)
@@ -88,6 +96,47 @@ def test_broken_files_are_skipped_whole_and_reported(spark, folder, tmp_path, ca
     assert {"placeId": "P1", "unknownKey": [17.0]} in stored
 
 
+@pytest.mark.parametrize("json_lines", [False, True])
+def test_no_good_file_is_lost_for_its_name_or_size(spark, tmp_path, json_lines):
+    unread = {"long": json.dumps("x" * 21_000_000), "deep": "[" * 1001 + "]" * 1001, "digits": "9" * 5000}
+    bodies = {f"{name}.json": f'{{"placeId": "{name}", "unread": {value}}}\n{{}}' for name, value in unread.items()}
+    bodies |= {name: '{"placeId": "hidden"}' for name in ("_a.json", ".b.json", "_day/c d+e%.json")}
+    bodies |= {"empty.json": "", "twice é+%41.json": '{"placeId": "first", "placeId": "last"}'}
+    for name, body in bodies.items():
+        path = tmp_path / "crawl é" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    tables = ReviewTables(spark, str(tmp_path / "tables"))
+    tables.load(str(tmp_path / "crawl é"), json_lines=json_lines)
+
+    raw = tables.raw.read()
+    assert values(crawl.load_record(raw), "status") == [("loaded",)] * len(bodies)
+    places = [place for (place,) in values(typed_documents(crawl.documents(raw)), "place_id")]
+    assert places == [None] * 3 + ["deep", "digits", "hidden", "hidden", "hidden", "last", "long"]
+    assert raw.selectExpr("max(length(document))").first()[0] > 21_000_000
+
+
+def test_a_file_that_a_task_cannot_hold_is_still_loaded_or_skipped_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawl, "HELD_CHARS", 2000)
+    body = json.dumps([{"placeId": f"P{number}"} for number in range(500)], indent=1)
+    (tmp_path / "good.json.gz").write_bytes(gzip.compress(body.encode()))
+    (tmp_path / "cut.json").write_text(body[:-1])
+    raw = crawl.read_folder(spark, str(tmp_path))
+    assert values(crawl.load_record(raw), "status", "documents") == [("loaded", 500), ("skipped", 0)]
+    assert values(crawl.outline(crawl.documents(raw)), "doc_index", "place_id") == [(n, f"P{n}") for n in range(500)]
+
+
+def test_text_fields_take_integers_and_strings_of_any_length_but_no_fractions(spark, tmp_path):
+    digits = "123456789" * 5
+    fields = f'"placeId": {digits[:39]}, "phone": {digits[:20]}.0, "reviewsCount": {digits[:19]}.00'
+    title = json.dumps("é" * 21_000_000, ensure_ascii=False)
+    (tmp_path / "odd.json").write_text(f'{{{fields}, "location": {{"lat": {digits}}}, "title": {title}}}')
+    typed = typed_documents(crawl.documents(crawl.read_folder(spark, str(tmp_path))))
+    assert rows(typed.selectExpr("place_id", "phone", "reviews_count", "location.lat", "length(title)")) == [
+        (digits[:39], None, int(digits[:19]), float(digits), 21_000_000)
+    ]
+
+
 def test_a_load_appends_unless_it_resets(spark, folder, tmp_path):
     tables = ReviewTables(spark, str(tmp_path / "tables"))
     counts = []

@@ -87,6 +87,35 @@ def test_the_history_keeps_its_own_columns_and_yields_to_fresh_articles(dashboar
         dashboard.import_news(str(export))
 
 
+def test_hand_added_columns_of_any_name_survive_and_the_services_header_sorts(dashboard, landing, tmp_path):
+    export = tmp_path / "news.csv"
+    export.write_text("source,publishedAt,position,poll_id,polled_at\nZ,2022-06-02T00:00:00Z,top,reader poll,Monday\n")
+    dashboard.import_news(str(export))
+    for _ in range(2):
+        dashboard.publish_news(landing)
+    assert values(dashboard.news.read(), "sheet_row", "source", "position", "poll_id", "polled_at") == [
+        (1, "B", None, None, None),
+        (2, "Z", "top", "reader poll", "Monday"),
+        (3, "A", None, None, None),
+    ]
+
+
+def test_an_incremental_refresh_parses_only_new_files(spark, dashboard, landing, land, tmp_path):
+    incremental = Dashboard(spark, str(tmp_path / "incremental"), incremental=True)
+    incremental.refresh(landing, RUN_TIME)
+    parsed = list(Path(landing).rglob("*.json"))
+    land(TRENDS, trend_poll(4, 1, 2, 3, day=2))
+    land(NEWS, news_poll(2, article("A", "a/2"), day=2))
+    land(VIDEOS, video_poll(4, video("V2")))
+    dashboard.refresh(landing, RUN_TIME)
+    for file in parsed:
+        # Made-up damage, which would stop a job that read the file again.
+        file.write_text("{")
+    incremental.refresh(landing, RUN_TIME)
+    for sheet in ("trends", "news", "videos"):
+        assert lines(getattr(incremental, sheet)) == lines(getattr(dashboard, sheet))
+
+
 def test_the_history_may_be_an_empty_file(dashboard, landing, tmp_path):
     (tmp_path / "news.csv").touch()
     dashboard.import_news(str(tmp_path / "news.csv"))

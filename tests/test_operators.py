@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from stallwatch.operators import joins, lookups
+from stallwatch.operators import joins
 from stallwatch.operators.apply import apply_text_function
 from stallwatch.operators.components import connected_components
-from stallwatch.operators.joins import broadcast_if_small, salted_join
+from stallwatch.operators.joins import broadcast_if_small, grid_join, salted_join
 from stallwatch.operators.lookups import replace_keys, with_keys, without_keys
 from stallwatch.operators.neighbours import nearest_neighbours
 from stallwatch.operators.ordering import collapse_runs, number_rows
@@ -65,10 +65,17 @@ def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch):
         assert "Broadcast" not in plan_of(words.join(broadcast_if_small(words), "term"))
 
 
-@pytest.mark.parametrize(("max_bytes", "filter_words"), [(2**20, 1), (0, 1), (0, 16), (0, 2**21)])
-def test_lookups_are_exact_however_full_their_filter_is(spark, monkeypatch, max_bytes, filter_words):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
-    monkeypatch.setattr(lookups, "FILTER_WORDS", filter_words)
+def test_a_grid_join_builds_each_pair_once_and_spreads_a_key_that_is_hot_on_both_sides(spark):
+    left = spark.range(3100).select(F.greatest(F.col("id") - 2999, F.lit(0)).alias("key"), F.col("id").alias("a"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = grid_join(left, left.toDF("key", "b"), ["key"])
+        per_task = rows(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("a") * F.col("b"))))
+    _, sizes, products = zip(*per_task)
+    assert sum(sizes) == 3000**2 + 100 and max(sizes) < 0.2 * 3000**2
+    assert sum(products) == sum(range(3000)) ** 2 + sum(number**2 for number in range(3000, 3100))
+
+
+def test_lookups_match_null_with_null(spark):
     stored = list(enumerate([None, "", *(f"R{number % 900}" for number in range(1000))]))
     listed = {None, *(f"R{number}" for number in range(0, 2000, 7))}
     table, keys = frame(spark, "value int, key string", stored), frame(spark, "key string", [(key,) for key in listed])
@@ -76,12 +83,6 @@ def test_lookups_are_exact_however_full_their_filter_is(spark, monkeypatch, max_
     assert rows(without_keys(table, keys)) == [row for row in stored if row[1] not in listed]
 
 
-def test_a_filter_with_five_keys_per_word_lets_few_other_rows_through(spark, monkeypatch):
-    monkeypatch.setattr(lookups, "FILTER_WORDS", 2**10)
-    possible, _ = lookups._prefilter(spark.range(100_000), spark.range(-5 * 2**10, 0))
-    assert possible.count() < 2_000
-
-
 def test_replacing_keys_can_also_remove_them(spark):
     stored = frame(spark, "value int, key string", [(1, "a"), (2, "a"), (3, "b"), (4, "c")])
     keys, new = frame(spark, "key string", [("a",), ("b",)]), frame(spark, "key string, value int", [("a", 9)])

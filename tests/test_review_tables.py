@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch.plans.delivery import merge_delivery
 from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries.inputs import Inputs
+from stallwatch.reviews import merge
 from stallwatch.reviews.cleaning import review_texts
 from stallwatch.reviews.keywords import keyword_rows
 from stallwatch.reviews.topics import rank_topics
@@ -90,13 +91,20 @@ def test_a_stopped_rebuild_is_finished_by_running_it_again(spark, tables, models
 
 def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, models, tmp_path, monkeypatch):
     monkeypatch.setattr("stallwatch.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("stallwatch.sources.keyed_tables.BUCKET_BYTES", 1000)
     scorer, extractor = models
     tables.rebuild(crawl_folder(tmp_path / "first", FIRST_CRAWL), *models)
     second, scratch = crawl_folder(tmp_path / "second", SECOND_CRAWL), scratch_folders(spark)
     with stop_before_publishing("review_topics"), pytest.raises(Stop):
         merge_delivery(tables, second, *models)
 
-    extracted = []
+    extracted, compared, changed_texts = [], [], merge.changed_texts
+
+    def watched_comparison(before, after):
+        compared.append({review_id for side in (before, after) for (review_id,) in values(side, "review_id")})
+        return changed_texts(before, after)
+
+    monkeypatch.setattr(merge, "changed_texts", watched_comparison)
 
     def watched_extractor(texts):
         extracted.append(rows(texts))
@@ -106,6 +114,7 @@ def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, mo
     merged = contents(tables)
     merge_delivery(tables, second, scorer, watched_extractor)
     assert extracted == [[("R1", "tender"), ("R4", "frozen")], []]
+    assert compared == [{"R1", "R3", "R4"}] * 2
     assert contents(tables) == merged and scratch_folders(spark) == scratch
 
     assert values(tables.place.read(), "place_id", "matched") == [("P1", False), ("P2", True)]

@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallwatch.session import preferred_settings
-from stallwatch.sources import files
+from stallwatch.sources import files, keyed_tables
 from stallwatch.sources.archive import Archive
+from stallwatch.sources.keyed_tables import KeyedTable
 from stallwatch.sources.polls import FEEDS, NEWS
 from stallwatch.sources.replay import replay_polls
-from stallwatch.sources.scratch import materialize, scratch_scope, shared_folder
+from stallwatch.sources.scratch import freeze_layout, materialize, new_folder, scratch_scope, shared_folder
 from stallwatch.sources.sheets import Sheet, read_exported_sheet
-from stallwatch.sources.tables import Table
+from stallwatch.sources.tables import MicroBatch, Table
 from tests.builders import frame
 from tests.comparing import assert_same, rows, session_settings, values
 
@@ -71,6 +72,43 @@ def test_a_table_is_stored_with_its_declared_types_and_headers(spark, tmp_path):
     assert table.read().first().asDict() == {"review_id": "R1", "stars": 5}
 
 
+def test_a_view_follows_each_write_until_it_is_dropped(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(3))
+    table.create_view("followed")
+    table.replace(spark.range(9))
+    table.append(spark.range(1))
+    assert spark.table("followed").count() == 10
+    spark.sql("DROP VIEW followed")
+    table.replace(spark.range(2))
+    assert not spark.catalog.tableExists("followed")
+
+
+def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key bigint, total bigint", ["KEY", "TOTAL"])
+    table.replace(spark.range(10_000).selectExpr("id AS key", "id AS total"))
+    amounts = frame(spark, "key int, total int", [(1, 10), (None, 1)])
+    table.fold(amounts, lambda both: both.groupBy("key").agg(F.sum("total").alias("total")))
+    before = set(table.folders())
+    table.put(frame(spark, "key int", [(2,), (3,)]), frame(spark, "key int, total int", [(2, 20)]))
+
+    replaced = before - set(table.folders())
+    assert len(before) > 5 and 1 <= len(replaced) <= 2 and len(table.unused_folders()) == len(replaced) + 1
+    stored = rows(spark.read.parquet(*table.folders()))
+    assert stored[:5] == [(None, 1), (0, 0), (1, 11), (2, 20), (4, 4)] and len(stored) == 10_000
+
+
+def test_a_table_remembers_its_micro_batches_across_other_writes(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1), MicroBatch("stream", 4))
+    table.replace(spark.range(2))
+    assert table.has_batch(MicroBatch("stream", 4))
+    assert not table.has_batch(MicroBatch("stream", 5)) and not table.has_batch(MicroBatch("other", 0))
+    with pytest.raises(ValueError, match="does not continue"):
+        table.has_batch(MicroBatch("stream", 0))
+
+
 def test_a_sheet_gives_back_every_text(spark, tmp_path):
     # Made-up cells, from every piece that means something to a CSV reader.
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "NULL", "\\N", "007", "鸡", "'"]
@@ -127,6 +165,17 @@ def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
     assert rows(outside) == [(0,)]
 
 
+def test_a_scratch_scope_also_removes_checkpoints_and_folders_but_not_what_it_keeps(spark):
+    def stored_files() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    before = stored_files()
+    with scratch_scope(spark) as keep:
+        spark.range(1).write.parquet(new_folder(spark, "table"))
+        kept = keep(freeze_layout(spark.range(1, numPartitions=1)))
+    assert len(stored_files() - before) == 1 and rows(kept) == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)

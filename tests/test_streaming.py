@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, whatever arrives when and wherever they are stopped."""
 
+import json
 import os
 from datetime import datetime
 
@@ -11,15 +12,13 @@ from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries import sql
 from stallwatch.queries.inputs import Inputs
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
-from stallwatch.sources.tables import Table
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
-from stallwatch.streaming.tables import FoldedTable
 from tests.builders import article, document, frame, news_poll, review, video, video_poll
 from tests.comparing import assert_same, rows, run_sql, values
 from tests.stops import stop_before_publishing
 
-# Each job with the statement of its result, the table that it writes last, and its feeds if it has any.
+# Each job with the statement of its result, the table that holds that result, and its feeds if it has any.
 JOBS = [
     (feeds.NewsUpsert, "stream_news_upsert", "articles", [NEWS]),
     (feeds.TrendSnapshot, "stream_trend_snapshot", "series", [TRENDS]),
@@ -44,7 +43,10 @@ def root(tmp_path) -> str:
 
 
 @pytest.mark.parametrize(("kind", "statement", "last_table", "polled"), JOBS, ids=[job[1] for job in JOBS])
-def test_a_job_resumes_without_lost_or_doubled_rows(spark, rough, landing, root, kind, statement, last_table, polled):
+def test_a_job_resumes_without_lost_or_doubled_rows(
+    spark, rough, landing, root, monkeypatch, kind, statement, last_table, polled
+):
+    monkeypatch.setattr("stallwatch.sources.keyed_tables.BUCKET_BYTES", 3000)
     inputs = Inputs(spark, rough)
 
     def new_job():
@@ -148,17 +150,46 @@ def test_crawl_files_load_once_and_feed_the_batch_stages(spark, tmp_path, landin
     assert values(tables.place.read(), "place_id") == [("P1",)]
 
 
-def test_a_folded_table_keeps_few_parts_and_refuses_foreign_batches(spark, root):
-    table = FoldedTable(spark, root, lambda counts: counts.groupBy("key").agg(F.sum("total").alias("total")), fan_in=2)
-    parts = []
-    for batch_id in range(8):
-        table.add(batch_id, frame(spark, "key int, total bigint", [(batch_id % 2, batch_id)]))
-        parts.append(len(table.folders()))
-    assert parts == [1, 1, 2, 1, 2, 2, 3, 1]
-    assert rows(table.read()) == [(0, 12), (1, 16)] and rows(table.added(7)) == [(1, 7)]
-    needed = [*table.unfolded(6).inputFiles(), *table.added(7).inputFiles(), *table.read().inputFiles()]
-    assert not any(folder in path for folder in table.unused_folders() for path in needed)
-    Table(spark, root).replace(table.read())
-    for batch_id in (0, 8, 10):
-        with pytest.raises(ValueError, match="does not continue"):
-            table.add(batch_id, table.read())
+def test_the_crawl_stream_continues_a_batch_load_and_overlooks_no_file(spark, tmp_path, landing, root):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "first.json").write_text("{}")
+    ReviewTables(spark, root).load(landing)
+    for name, body in {"_a.json": "{} {}", ".b.json": "{}", "empty.json": ""}.items():
+        (folder / name).write_text(body)
+    record = CrawlLoad(spark, root).catch_up(landing, files_per_batch=2)
+    expected = [(".b.json", 1), ("_a.json", 2), ("empty.json", 0), ("first.json", 1)]
+    assert values(record, "file_name", "documents") == expected
+    assert values(record, "status") == [("loaded",)] * 4
+
+
+def test_a_rebuild_the_review_stream_and_a_later_stage_share_their_tables(spark, rough, tmp_path, landing, root):
+    stored = [{"reviewId": name, "text": "stored", "reviewerNumberOfReviews": 5} for name in ("R1", "R2", "R3")]
+    (tmp_path / "crawl.json").write_text(json.dumps({"placeId": "P1", "reviews": stored}))
+    inputs, tables = Inputs(spark, rough), ReviewTables(spark, root)
+    tables.rebuild(str(tmp_path / "crawl.json"), inputs.scorer(), inputs.extractor())
+    tables.processed.create_view("streamed_reviews")
+    arrivals = [[review("R1", "newer", 6), review("R2", "older", 4)], [review("R1", "late", 5), review("R4", "new")]]
+    for crawl_id, entries in enumerate(arrivals):
+        frame(spark, "place_docs", [document(crawl_id, "P1", *entries)]).write.mode("append").parquet(landing)
+        result = reviews.ReviewUpsert(spark, root).catch_up(landing)
+
+    expected = [("R1", "newer"), ("R2", "stored"), ("R3", "stored"), ("R4", "new")]
+    assert rows(spark.sql("SELECT REVIEWID, PROCESSED FROM streamed_reviews")) == expected
+    assert values(result, "review_id", "crawl_id") == [("R1", 0), ("R2", None), ("R3", None), ("R4", 1)]
+    tables.score_topics(inputs.scorer())
+    tables.clean()
+    assert tables.topics.read().count() == 16 and values(tables.processed.read(), "review_id", "processed") == expected
+
+
+def test_a_stop_between_two_tables_counts_no_evidence_twice(spark, landing, root):
+    frame(spark, "place_docs", [document(1, "P1", review("R1", "chicken rice"))]).write.parquet(landing)
+    with stop_before_publishing("evidence"), pytest.raises(StreamingQueryException):
+        reviews.PlaceMatch(spark, root).run(landing)
+    assert values(reviews.PlaceMatch(spark, root).catch_up(landing), "place_id", "review_hits") == [("P1", 1)]
+
+
+def test_the_news_history_can_be_read_before_any_poll(spark, landing, root):
+    sheet = frame(spark, "row_no bigint, title string, position string", [(1, "Old", "top"), (2, "Old", "copy")])
+    result = feeds.NewsUpsert(spark, root, history=sheet).catch_up(landing)
+    assert values(result, "title", "position", "poll_id") == [("Old", "top", None)]
