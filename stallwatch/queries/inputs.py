@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.analytics import media
 from stallwatch.feeds import news, trends, videos
+from stallwatch.operators.joins import salted_join
 from stallwatch.plans import text_models
 from stallwatch.plans.dashboard import Dashboard
 from stallwatch.plans.review_tables import ReviewTables
@@ -21,7 +22,7 @@ from stallwatch.reviews.vocabulary import Vocabulary
 from stallwatch.sources import crawl, replay
 from stallwatch.sources.archive import Archive
 from stallwatch.sources.polls import FEEDS, Feed
-from stallwatch.sources.scratch import new_folder
+from stallwatch.sources.scratch import materialize, new_folder
 
 Marker = Callable[[DataFrame], DataFrame]
 
@@ -62,6 +63,22 @@ class Inputs(Archive):
         """The current places with `matched`."""
         return flag_places(self.places(), self.reviews("text", mark=mark_mentions, null_id=True))
 
+    def places_with_reviews(self, *fields: str) -> tuple[DataFrame, DataFrame]:
+        """`flagged_places` and `reviews`, both stored, from a single resolution of the review copies."""
+
+        def mark(entries: DataFrame) -> DataFrame:
+            return mark_mentions(entries).drop("processed", *{"text"}.difference(fields))
+
+        reviews = materialize(self.reviews(*dict.fromkeys(["text", *fields]), mark=mark, null_id=True))
+        identified = reviews.where(F.isnotnull("review_id")).drop("mentions_dish", "cleaned_mentions_dish")
+        return materialize(flag_places(self.places(), reviews)), identified
+
+    def matched_reviews(self, *fields: str) -> tuple[DataFrame, DataFrame]:
+        """`flagged_places`, and the `cleaned_reviews` of those that match, so that no others need be scored."""
+        places, reviews = self.places_with_reviews("text", *fields)
+        matched = places.where("matched").select("place_id")
+        return places, clean_text(salted_join(reviews, matched, ["place_id"], "semi"))
+
     def delivery(self) -> DataFrame:
         """The rows that the crawl delivery gives the raw table, straight from the archived bodies."""
         return crawl.load_bodies(self.table("crawl_files"))

@@ -37,8 +37,8 @@ def place_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per place, even without reviews, for its card on the dashboard.
     """
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.reviews("published_at_date", "stars", "likes_count", "reviewer_id")
-    return places.scorecard(inputs.flagged_places(), reviews, inputs.reviewers())
+    flagged, reviews = inputs.places_with_reviews("published_at_date", "stars", "likes_count", "reviewer_id")
+    return places.scorecard(flagged, reviews, inputs.reviewers())
 
 
 def neighborhood_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,8 @@ def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per author. The two means side by side show who is harsh and who is generous.
     """
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.reviews("published_at_date", "stars", "reviewer_id")
-    return audience.profiles(inputs.flagged_places(), reviews, inputs.reviewers())
+    flagged, reviews = inputs.places_with_reviews("published_at_date", "stars", "reviewer_id")
+    return audience.profiles(flagged, reviews, inputs.reviewers())
 
 
 def local_guide_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

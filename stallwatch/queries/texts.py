@@ -14,6 +14,7 @@ from stallwatch.functions.times import reading
 from stallwatch.operators.apply import apply_text_function
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import keywords, search
+from stallwatch.reviews.cleaning import review_texts
 from stallwatch.reviews.topics import Scorer, main_topics, rank_topics, vector_scorer
 from stallwatch.settings import EVENT_START, TOPIC_LABELS, Search
 
@@ -133,11 +134,12 @@ def place_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per place, to find those whose diners minded the ban most.
     """
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.cleaned_reviews("published_at_date", "stars").select(
+    places, reviews = inputs.matched_reviews("published_at_date", "stars")
+    reviews = reviews.select(
         "review_id", "place_id", "published_date", "stars", has_text("processed").alias("has_text"), "processed"
     )
     scored = main_topics(reviews, inputs.scorer()).withColumn("topic", F.when(F.col("has_text"), F.col("topic")))
-    return topic_reports.event_impact(inputs.flagged_places(), scored)
+    return topic_reports.event_impact(places, scored)
 
 
 def place_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +148,9 @@ def place_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Four rows per place, which show what it is praised for and what draws its complaints.
     """
     inputs = Inputs(spark, data_dir)
-    scored = main_topics(inputs.texts("place_id", "stars"), inputs.scorer())
-    return topic_reports.place_profiles(inputs.flagged_places(), scored)
+    places, reviews = inputs.matched_reviews("stars")
+    scored = main_topics(review_texts(reviews, "place_id", "stars"), inputs.scorer())
+    return topic_reports.place_profiles(places, scored)
 
 
 def topic_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +179,10 @@ def topic_keyword_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     Twenty keywords for each main topic and mood of the rating, ready to be drawn as word clouds.
     """
     inputs = Inputs(spark, data_dir)
-    texts = inputs.texts("place_id", "stars").withColumn("text", F.col("processed"))
+    places, reviews = inputs.matched_reviews("stars")
+    texts = review_texts(reviews, "place_id", "stars").withColumn("text", F.col("processed"))
     with_keywords = inputs.extractor()(texts).withColumnRenamed("text", "processed")
-    return keyword_reports.topic_clouds(inputs.flagged_places(), main_topics(with_keywords, inputs.scorer()))
+    return keyword_reports.topic_clouds(places, main_topics(with_keywords, inputs.scorer()))
 
 
 def place_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +209,8 @@ def keyword_event_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per keyword of five reviews or more. A `ratio` above 1 means that it became more common.
     """
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.extractor()(inputs.texts("place_id", "published_date"))
-    return keyword_reports.event_shift(inputs.flagged_places(), reviews)
+    places, reviews = inputs.matched_reviews("published_at_date")
+    return keyword_reports.event_shift(places, inputs.extractor()(review_texts(reviews, "place_id", "published_date")))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,22 @@ number per label. Scores, ranks and main topics follow from the logits alike for
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable
 from stallwatch.functions.text import tokens
-from stallwatch.operators.joins import broadcast_if_small
-from stallwatch.operators.matrices import from_matrix, unit_rows
+from stallwatch.operators.joins import fits_broadcast, salted_join
+from stallwatch.operators.matrices import from_matrix, list_owners, unit_rows
 from stallwatch.reviews.vocabulary import TermBags, Vocabulary
 from stallwatch.settings import TOPIC_LABELS
+from stallwatch.sources.scratch import materialize
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -27,17 +30,20 @@ NO_TOPIC = "none"
 def lexicon_scorer(lexicon: DataFrame) -> Scorer:
     """A label's logit is the sum of its (`topic`, `term`, `weight`) entries over all words of the text.
 
-    Rows must be distinct apart from the text.
+    The lexicon is measured. If it fits in a task, texts are scored where they lie. A larger one is joined to
+    their words, for which rows must be distinct apart from the text.
     """
-    weights = broadcast_if_small(lexicon.selectExpr("term AS _term", "topic AS _topic", "weight AS _weight"))
+    lexicon = lexicon.select("term", "topic", "weight")
+    if not fits_broadcast(lexicon):
+        return partial(_joined_logits, lexicon)
+    shared = lexicon.sparkSession.sparkContext.broadcast(lexicon.toArrow())
 
     def score(texts: DataFrame, labels: Sequence[str]) -> DataFrame:
-        others = [name for name in texts.columns if name != "processed"]
-        words = texts.select(*others, F.posexplode_outer(tokens("processed")).alias("_position", "_term"))
-        # Besides its evidence every text keeps its first row, so that one without evidence is scored too.
-        evidence = words.join(weights, "_term", "left").where("_topic IS NOT NULL OR coalesce(_position, 0) = 0")
-        sums = (F.sum(F.when(F.col("_topic") == label, F.col("_weight")).otherwise(0.0)) for label in labels)
-        return evidence.groupBy(*others).agg(F.array(*sums).alias("logits"))
+        @F.arrow_udf("array<double>")
+        def logits(words: pa.Array) -> pa.Array:
+            return from_matrix(_summed_weights(words, shared.value, labels))
+
+        return texts.withColumn("logits", logits(tokens("processed"))).drop("processed")
 
     return score
 
@@ -99,5 +105,23 @@ def main_topics(texts: DataFrame, scorer: Scorer, labels: Sequence[str] = TOPIC_
     return score_labels(texts, scorer, labels).withColumn("topic", topic)
 
 
+def _summed_weights(words: pa.ListArray, lexicon: pa.Table, labels: Sequence[str]) -> np.ndarray:
+    terms = lexicon["term"].combine_chunks().dictionary_encode()
+    found = pc.index_in(words.flatten(), value_set=terms.dictionary).fill_null(-1).to_numpy()
+    owners, found, sums = list_owners(words)[found >= 0], found[found >= 0], np.zeros((len(words), len(labels)))
+    for column, label in enumerate(labels):
+        of_label = lexicon["weight"].to_numpy() * pc.equal(lexicon["topic"], label).to_numpy()
+        sums[:, column] = np.bincount(owners, np.bincount(terms.indices.to_numpy(), of_label)[found], len(words))
+    return sums
+
+
+def _joined_logits(lexicon: DataFrame, texts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    others = [name for name in texts.columns if name != "processed"]
+    words = materialize(texts).select(*others, F.explode_outer(tokens("processed")).alias("_term"))
+    evidence = salted_join(words, lexicon.toDF("_term", "_topic", "_weight"), ["_term"], "left")
+    sums = (F.sum(F.when(F.col("_topic") == label, F.col("_weight")).otherwise(0.0)) for label in labels)
+    return evidence.groupBy(*others).agg(F.array(*sums).alias("logits"))
+
+
 def _per_label(array: str, labels: Sequence[str]) -> list[Column]:
     return [F.col(array)[index] for index in range(len(labels))]

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from stallwatch.operators.lookups import with_keys
 from stallwatch.queries.catalog import QUERIES
 from stallwatch.queries.inputs import Inputs
 from stallwatch.reviews import extract
 from stallwatch.reviews.cleaning import review_texts
+from stallwatch.reviews.topics import rank_topics
 from stallwatch.sources.scratch import materialize
-from tests.comparing import plan_of, session_settings
+from tests.comparing import assert_same, plan_of, session_settings, values
 
 
 @pytest.fixture
@@ -53,12 +53,33 @@ def test_keywords_of_stored_texts_need_no_shuffle(inputs):
     assert "Not(EqualTo(processed,None))" in scan and "struct<review_id:string,processed:string>" in scan
 
 
-def test_stored_rows_are_filtered_before_a_lookup_shuffles_them(inputs, monkeypatch):
+def test_topics_of_stored_texts_need_no_shuffle_unless_the_lexicon_is_huge(inputs, monkeypatch):
+    texts = materialize(inputs.texts(null_id=True))
+    in_place = rank_topics(texts, inputs.scorer())
     monkeypatch.setattr("stallwatch.operators.joins.MAX_BROADCAST_BYTES", 0)
-    plan = plan_of(with_keys(materialize(inputs.reviews("text")), inputs.table("topic_labels").select("review_id")))
-    [prefilter] = [step for step in details(plan, "Filter") if "_bits#" in step]
-    [shuffle] = [step for step in details(plan, "Exchange") if "text#" in step]
-    assert plan.index(prefilter) < plan.index(shuffle)
+    joined = rank_topics(texts, inputs.scorer())
+    assert not details(plan_of(in_place), "Exchange") and details(plan_of(joined), "SortMergeJoin")
+    assert_same(in_place, joined)
+
+
+@pytest.mark.parametrize(
+    "name", ["topic_keyword_cloud", "keyword_event_shift", "place_topic_profile", "place_event_impact"]
+)
+def test_only_the_reviews_of_matched_places_are_scored(inputs, name, monkeypatch):
+    scored_places = set()
+
+    def watched(model):
+        def run(texts, *labels):
+            scored_places.update(values(texts, "place_id"))
+            return model(texts, *labels)
+
+        return lambda _: run
+
+    monkeypatch.setattr(Inputs, "scorer", watched(inputs.scorer()))
+    monkeypatch.setattr(Inputs, "extractor", watched(inputs.extractor()))
+    QUERIES[name](inputs.spark, inputs.folder)
+    flags = dict(values(inputs.flagged_places(), "place_id", "matched"))
+    assert {flags[place] for (place,) in scored_places} == {True} and not all(flags.values())
 
 
 @pytest.mark.parametrize(
