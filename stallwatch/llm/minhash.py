@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stallwatch.llm.components import smallest_reachable
 from stallwatch.llm.frames import spare_name
 from stallwatch.llm.words import GOLDEN_GAMMA, Words, mix, text_udf
-from stallwatch.operators.joins import SaltedRows, salted_join
+from stallwatch.operators.joins import SaltedRows, broadcast_if_small, salted_join
 from stallwatch.operators.matrices import from_matrix, to_lists
 from stallwatch.sources.scratch import materialize, scratch_scope
 
@@ -66,12 +66,13 @@ def near_duplicate_groups(
 
         followers = _bucket_followers(originals, banding)
         led = materialize(followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
-        involved = docs.join(led.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "semi")
-        sets = materialize(involved.distinct().select("doc_id", _shingles(shingle_words).alias("shingles")))
+        involved = materialize(led.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        candidates = docs.join(broadcast_if_small(involved), "doc_id", "semi").distinct()
+        sets = materialize(candidates.select("doc_id", _shingles(shingle_words).alias("shingles")))
         links = materialize(_confirmed(led, sets, min_percent))
 
-        unsettled = sets.join(_unsettled(followers, smallest_reachable(links)), "doc_id")
-        more_links = _confirmed(_possible_links(materialize(unsettled), min_percent), sets, min_percent)
+        unsettled = materialize(sets.join(_unsettled(followers, smallest_reachable(links)), "doc_id"))
+        more_links = _confirmed(_possible_links(unsettled, min_percent), unsettled.drop("group"), min_percent)
         groups = smallest_reachable(materialize(links.union(more_links).union(copies.where("a <> b").select("a", "b"))))
 
         grouped = signed.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
