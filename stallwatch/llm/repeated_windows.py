@@ -1,18 +1,20 @@
 """Find where a corpus may repeat a window of words, without making a Spark row of every window.
 
-Windows travel as packed blocks of (fingerprint, document, position), about six bytes each once
-compressed. A first shuffle brings equal fingerprints together, and a second returns the positions of the
-repeated ones to their documents. Fingerprints are short, so a few windows are reported needlessly, but
-none is missed, and all occurrences of a window are treated alike.
+Windows travel as packed blocks of (key, document, position), about six bytes each once compressed. They
+are first sorted into buckets by their hash, where equal ones meet, and the repeated ones are then sorted
+back to their documents. Hashes are short, so a few windows are reported needlessly, but none is missed,
+and all occurrences of a window are treated alike.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallwatch.llm.words import Words, mix, repeats, text_batches
@@ -20,46 +22,86 @@ from stallwatch.operators.matrices import to_lists
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 TEXT_BYTES_PER_CHUNK = 4 * 2**20
-BLOCKS = "bucket long, block binary"
-WINDOW = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("position", "<i4")])
-KNOWN_REPEAT = 0
+MAX_FAN_OUT = 1024
+BLOCKS = "bucket int, block binary"
+# The high half of a key is the bucket that the window is bound for. The low half is a fingerprint of its
+# words, or 0 once it is known to be repeated.
+WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
+
+
+@dataclass(frozen=True)
+class Router:
+    """Brings windows to their buckets one digit of the bucket's number at a time, with a shuffle for each digit.
+
+    If every task sent to every bucket, a large corpus would have blocks of single windows.
+    """
+
+    base: int
+    digits: int
+
+    @classmethod
+    def to_at_least(cls, buckets: int) -> "Router":
+        """The router with the fewest shuffles in which no bucket sends to more than `MAX_FAN_OUT` others."""
+        digits = max(1, math.ceil(math.log2(buckets) / math.log2(MAX_FAN_OUT)))
+        return cls(math.ceil(buckets ** (1 / digits)), digits)
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket for each 64-bit hash."""
+        return (hashes >> 32) % self.base**self.digits
+
+    def send(self, windows: np.ndarray, origin: int, digit: int) -> pa.RecordBatch:
+        """Blocks for the buckets that differ from `origin` in one digit, which becomes that of each window's own."""
+        unit, targets = self.base**digit, (windows["key"] >> 32).astype(np.int64)
+        return _pack(windows, origin + (targets // unit % self.base - origin // unit % self.base) * unit)
+
+    def relay(self, buckets: GroupedData, change: Callable[[np.ndarray], np.ndarray], digit: int) -> DataFrame:
+        """Let every bucket `change` the windows that have reached it, and send them on."""
+
+        def pass_on(blocks: pa.Table) -> pa.Table:
+            return pa.table(self.send(change(_unpack(blocks)), blocks["bucket"][0].as_py(), digit))
+
+        return buckets.applyInArrow(pass_on, BLOCKS)
+
+    def sift(self, windows: np.ndarray, more_to_meet: bool = True) -> np.ndarray:
+        """The repeated windows, now bound for their documents; and one of each kind if there are more to meet.
+
+        So a frequent window goes on only once from each task, which keeps the buckets even.
+        """
+        repeated, chosen = repeats(np.ascontiguousarray(windows["key"]))
+        known = windows["key"].astype(np.uint32) == 0
+        found = windows.compress(repeated | known)
+        found["key"] = self.bucket_of(mix(found["doc_id"].astype(np.uint64))) << 32
+        return np.concatenate([windows.compress(chosen & ~known), found]) if more_to_meet else found
 
 
 def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     """(`doc_id`, `starts`, `counts`): the longest runs of consecutive windows that each may occur twice.
 
-    `docs` must be stored and have ids, so that a retried task cuts it into the same chunks. A window
-    that is frequent reaches its bucket only once from each chunk, which keeps the buckets even.
+    `docs` must be stored and have ids, so that a retried task cuts it into the same chunks.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
-
-    def by_document(windows: np.ndarray) -> pa.RecordBatch:
-        windows["fingerprint"] = KNOWN_REPEAT
-        return _pack(windows, mix(windows["doc_id"].astype(np.uint64)) % buckets)
+    router = Router.to_at_least(partitions * math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET / partitions))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, TEXT_BYTES_PER_CHUNK):
-            words = Words(batch["text"])
+            words, doc_ids = Words(batch["text"]), batch["doc_id"].to_numpy()
             firsts, hashes = words.windows(words.hashes(), window)
-            owners = words.owners[firsts]
-            windows = np.empty(len(firsts), WINDOW)
-            windows["fingerprint"] = hashes.astype(np.uint32)
-            windows["doc_id"] = batch["doc_id"].to_numpy()[owners]
-            windows["position"] = firsts - words.bounds[owners]
-            repeated, chosen = repeats(hashes)
-            yield _pack(windows.compress(chosen), (hashes[chosen] >> 32) % buckets)
-            yield by_document(windows.compress(repeated))
+            owners, windows = words.owners[firsts], np.empty(len(firsts), WINDOW)
+            windows["key"] = router.bucket_of(hashes) << 32 | hashes.astype(np.uint32)
+            windows["doc_id"], windows["position"] = doc_ids[owners], firsts - words.bounds[owners]
+            origin = router.bucket_of(mix(doc_ids[:1].astype(np.uint64))).item()
+            yield router.send(router.sift(windows), origin, 0)
 
-    def sift(blocks: pa.Table) -> pa.Table:
-        windows = _unpack(blocks)
-        repeated = repeats(windows["fingerprint"])[0] | (windows["fingerprint"] == KNOWN_REPEAT)
-        return pa.table(by_document(windows.compress(repeated)))
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(partitions, "bucket").groupBy("bucket")
 
-    scattered = docs.select("doc_id", "text").mapInArrow(scatter, BLOCKS)
-    sifted = scattered.groupBy("bucket").applyInArrow(sift, BLOCKS)
-    return sifted.groupBy("bucket").applyInArrow(_stretches, "doc_id long, starts array<long>, counts array<long>")
+    there = [(digit, router.sift) for digit in range(1, router.digits)]
+    back = [(digit, np.asarray) for digit in range(1, router.digits)]
+    blocks = docs.select("doc_id", "text").mapInArrow(scatter, BLOCKS)
+    for digit, change in [*there, (0, partial(router.sift, more_to_meet=False)), *back]:
+        blocks = router.relay(by_bucket(blocks), change, digit)
+    return by_bucket(blocks).applyInArrow(_stretches, "doc_id long, starts array<long>, counts array<long>")
 
 
 def _stretches(blocks: pa.Table) -> pa.Table:
@@ -79,7 +121,8 @@ def _pack(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     rows = windows.view(np.uint8).reshape(-1, WINDOW.itemsize).take(ordered & (2**32 - 1), axis=0)
     starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1))
     blocks = [rows[start:end].T.tobytes() for start, end in pairwise([*starts, len(rows)])]
-    return pa.record_batch({"bucket": ordered[starts] >> 32, "block": pa.array(blocks, pa.binary())})
+    numbers = pa.array(ordered[starts] >> 32, pa.int32())
+    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
 
 
 def _unpack(blocks: pa.Table) -> np.ndarray:

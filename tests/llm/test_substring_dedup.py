@@ -1,12 +1,13 @@
 """Substring dedup against a table of all windows."""
 
 import random
+import re
 
 import pytest
 
 from stallwatch.llm import repeated_windows
 from stallwatch.llm.substring_dedup import remove_repeated_spans
-from tests.comparing import rows, values
+from tests.comparing import plan_of, rows, values
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, docs_frame, invented_words, with_clashes, words_of
 
 
@@ -26,6 +27,8 @@ def kept_by_hand(docs: list[tuple], window: int) -> list[tuple]:
 @pytest.mark.parametrize(("window", "chunk_bytes"), [(2, 2**20), (5, 300), (13, 2000)])
 def test_the_removed_words_are_those_in_earlier_windows(spark, salted, monkeypatch, window, chunk_bytes):
     monkeypatch.setattr(repeated_windows, "TEXT_BYTES_PER_CHUNK", chunk_bytes)
+    monkeypatch.setattr(repeated_windows, "TEXT_BYTES_PER_BUCKET", 10 * chunk_bytes)
+    monkeypatch.setattr(repeated_windows, "MAX_FAN_OUT", 4)
     draw = random.Random(window)
     passages = [invented_words(draw, 60), invented_words(draw, 25), ["la"] * 40, ["tick", "tock"] * 20]
 
@@ -43,6 +46,13 @@ def test_the_removed_words_are_those_in_earlier_windows(spark, salted, monkeypat
     assert sorted(found) == kept_by_hand(docs, window)
 
 
+def test_blocks_stay_few_and_are_shuffled_once_for_each_digit(spark):
+    router = repeated_windows.Router.to_at_least(12_000_000)
+    assert router.digits == 3 and router.base <= repeated_windows.MAX_FAN_OUT and router.base**3 >= 12_000_000
+    plan = plan_of(repeated_windows.repeated_stretches(docs_frame(spark, [(1, "a b c")]), 2))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
 def test_a_passage_is_one_span_up_to_where_the_graph_branches(spark):
     words = [f"w{number}" for number in range(30_000)]
     docs = [(1, ["intro", *words]), (2, ["a", "b", *words, "c"]), (3, words[:20_000])]
