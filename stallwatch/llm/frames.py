@@ -28,8 +28,8 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
 def with_lookup(frame: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Look `key` up in a stored table of (unique key, value), and add the struct `fields(value)` as columns.
 
-    The value is null where the table lacks the key. Both sides are shuffled as they are stored, which
-    lets adaptive execution split the rows of a hot key.
+    The value is null where the table lacks the key. Unless the table is marked for broadcast, both sides
+    are shuffled as they are stored, which lets adaptive execution split the rows of a hot key.
     """
     key_name, value_name = spare_name(frame, "key"), spare_name(frame, "value")
     joined = frame.join(table.toDF(key_name, value_name), key == F.col(key_name), "left")

@@ -1,4 +1,4 @@
-"""Replace personal data by realistic stand-ins, so that text stays natural and references stay consistent.
+"""Replace personal data by realistic stand-ins, so that text stays natural and mentions stay consistent.
 
 An entity's surrogate is drawn from an HMAC of the entity under a secret key. It has the same kind, length,
 script and layout; a name keeps its gender, and a card number passes the Luhn check. All mentions of an
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.llm.entities import GIVEN_NAMES, mention_pattern, parse_mention
 from stallwatch.llm.frames import row_key, with_lookup
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import broadcast_if_small, salted_join
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 DIGITS = "0123456789"
@@ -72,7 +72,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         text = F.when(entries.isNull(), F.col("text")).otherwise(_interleave(F.split("text", pattern), entries["text"]))
         return F.struct(text.alias("text"), F.coalesce(entries["kind"], F.array()).alias("replaced_kinds"))
 
-    return with_lookup(docs, row_key(), replacements, rewritten)
+    return with_lookup(docs, row_key(), broadcast_if_small(replacements), rewritten)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
