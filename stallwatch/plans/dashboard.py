@@ -50,7 +50,7 @@ class Dashboard:
 
     def publish_trends(self, landing: str) -> None:
         """Replace the trend sheet with the current series, region after region."""
-        polls = self._landed(landing, TRENDS, lambda polls: polls, trends.newest_responses, trends.SERIES_KEY)
+        polls = self._landed(landing, TRENDS, trends.SERIES_KEY, trends.newest_responses, lambda responses: responses)
         rows = trends.interest_by_country(polls, self.settings)
         self.trends.replace(rows.sortWithinPartitions("country", "trend_date"))
 
@@ -63,14 +63,14 @@ class Dashboard:
     def publish_news(self, landing: str) -> None:
         """Merge the landed articles into the news sheet, which is its own history."""
         history = self.news.read() if self.news.exists() else None
-        copies = self._landed(landing, NEWS, news.article_copies, _newest_articles, news.ARTICLE_KEY)
+        copies = self._landed(landing, NEWS, news.ARTICLE_KEY, _newest_articles, news.article_copies)
         merged = news.merge_into_history(news.on_subject(copies, self.settings.news_search), history)
         with scratch_scope(self.spark):
             self.news.replace(news.sheet_rows(merged))
 
     def publish_videos(self, landing: str) -> None:
         """Replace the video sheet with each watched channel's newest videos on the subject."""
-        copies = self._landed(landing, VIDEOS, videos.video_copies, videos.newest_copies, ["video_id"])
+        copies = self._landed(landing, VIDEOS, ["video_id"], videos.newest_copies, videos.video_copies)
         rows = videos.sheet_rows(videos.newest_copies(copies), self.settings)
         self.videos.replace(rows.sortWithinPartitions("channel_id", "channel_rank"))
 
@@ -104,10 +104,10 @@ class Dashboard:
         """One row with the published `stamp`, which is null if the refresh had no run time."""
         return self.stamp.read().agg(F.max("stamp").alias("stamp"))
 
-    def _landed(self, landing: str, feed: Feed, items: Step, newest: Step, keys: Sequence[str]) -> DataFrame:
+    def _landed(self, landing: str, feed: Feed, keys: Sequence[str], newest: Step, items: Step) -> DataFrame:
         """The `items` of a feed's responses: all of them, or at least the `newest` of each key."""
         if self.incremental:
-            return FeedWinners(self.spark, self.root, feed, items, newest, keys).catch_up(landing)
+            return FeedWinners(self.spark, self.root, feed, keys, newest, items).catch_up(landing)
         return items(feed.read(self.spark, landing))
 
 

@@ -26,7 +26,7 @@ from stallwatch.settings import ReviewSettings
 from stallwatch.sources import crawl
 from stallwatch.sources.files import small_file_settings
 from stallwatch.sources.keyed_tables import KeyedTable
-from stallwatch.sources.scratch import materialize, scratch_scope
+from stallwatch.sources.scratch import scratch_scope
 from stallwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -95,10 +95,10 @@ class ReviewTables:
     def normalize(self) -> None:
         """Replace the place, reviewer and review tables with what the raw table holds, parsing it once."""
         with scratch_scope(self.spark):
-            documents = materialize(typed_documents(crawl.documents(self.raw.read())))
-            self.extract_places(documents)
-            self.extract_reviewers(documents)
-            self.extract_reviews(documents)
+            visits, entries = extract.visits_and_entries(typed_documents(crawl.documents(self.raw.read())))
+            self.extract_places(visits)
+            self.reviewer.replace(extract.best_per_reviewer(entries))
+            self.review.replace(extract.winning_copies(entries))
 
     def extract_places(self, documents: DataFrame) -> None:
         """Replace the place table with the current places of typed documents."""

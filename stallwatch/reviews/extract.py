@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions.text import digits_as_integer, remove_spaces
 from stallwatch.functions.times import parse_reading
 from stallwatch.operators.ranking import first_per_key
+from stallwatch.sources.scratch import materialize
 
 PLACE_COLUMNS = (
     "place_id",
@@ -91,4 +92,19 @@ def current_reviews(documents: DataFrame) -> DataFrame:
 
 def current_reviewers(documents: DataFrame) -> DataFrame:
     """One row per reviewer, from their entry with the highest review count, even on a dropped copy."""
-    return first_per_key(review_entries(documents), ["reviewer_id"], best_entry_first()).select(*REVIEWER_COLUMNS)
+    return best_per_reviewer(review_entries(documents))
+
+
+def best_per_reviewer(entries: DataFrame) -> DataFrame:
+    """As `current_reviewers`, from review entries."""
+    return first_per_key(entries, ["reviewer_id"], best_entry_first()).select(*REVIEWER_COLUMNS)
+
+
+def visits_and_entries(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents without their reviews, and their `review_entries`, both stored by a single pass."""
+    elements = documents.select("*", F.posexplode_outer("reviews").alias("position", "entry"))
+    visit = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*documents.drop("reviews").columns)).alias("visit")
+    is_entry = F.isnotnull("entry").alias("is_entry")
+    rows = materialize(elements.select(visit, is_entry, "crawl_id", "crawled_at", "place_id", "position", "entry.*"))
+    entries = rows.where("is_entry").withColumn("published_date", parse_reading("published_at_date"))
+    return rows.where(F.isnotnull("visit")).select("visit.*"), entries.drop("visit", "is_entry")

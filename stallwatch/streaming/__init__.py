@@ -3,5 +3,6 @@
 No input is ever too late here: a review can arrive years after it was written, and an old poll after
 a newer one. A watermark would drop such rows, so there is none. Instead each job states its result as
 a fold, such as the newest row or the sum per key, that gives the same answer for any order and any
-batching of its input.
+batching of its input. Every micro-batch folds its rows into the buckets that they belong in, so the stored
+tables always hold final rows.
 """

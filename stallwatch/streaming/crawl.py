@@ -18,7 +18,7 @@ class CrawlLoad(StreamJob):
     that the table's own record lacks. Files must land whole, by a rename or an upload.
     """
 
-    NAME = "crawl_load"
+    name = "crawl_load"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

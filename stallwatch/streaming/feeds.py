@@ -23,13 +23,24 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class FeedWinners(StreamJob):
-    """What counts of all the responses of a feed: the `newest` of their `items` for each of the `keys`."""
+    """What counts of all the responses of a feed: the `newest` of their `items` for each of the `keys`.
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, items: Step, newest: Step, keys: Sequence[str]):
+    Without `items`, the responses themselves compete.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, feed: Feed, keys: Sequence[str], newest: Step, items: Step | None = None
+    ):
         super().__init__(spark, root)
-        self.NAME, self.feed, self.items, self.newest = f"{feed.name}_winners", feed, items, newest
+        self.feed = feed
+        self.newest = newest
+        self.items = items or (lambda responses: responses)
         self.winners = self.table("winners", *keys)
 
+    @property
+    def name(self) -> str:
+        return f"{self.feed.name}_winners"
+
     def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return self.items(self.feed.stream(self.spark, landing, files_per_batch))
 
@@ -47,7 +58,7 @@ class NewsUpsert(StreamJob):
     The rows of `history`, a sheet, are published when the job first starts and are not needed after that.
     """
 
-    NAME = "news_upsert"
+    name = "news_upsert"
 
     def __init__(
         self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings(), history: DataFrame | None = None
@@ -77,52 +88,38 @@ class NewsUpsert(StreamJob):
         return self.articles.read().withColumns(poll).drop(news.ORIGIN)
 
 
-class TrendSnapshot(StreamJob):
+class TrendSnapshot(FeedWinners):
     """The current series of every keyword and region. A series is one row, so it is replaced whole."""
 
-    NAME = "trend_snapshot"
+    name = "trend_snapshot"
 
     def __init__(self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, TRENDS, trends.SERIES_KEY, trends.newest_responses)
         self.settings = settings
-        self.series = self.table("series", *trends.SERIES_KEY)
-
-    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
-        return TRENDS.stream(self.spark, landing, files_per_batch)
-
-    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
-        fold_once(self.series, rows, trends.newest_responses, batch)
 
     def result(self) -> DataFrame:
         """One row per keyword, region and day."""
-        return trends.daily_series(self.series.read(), self.settings.start)
+        return trends.daily_series(super().result(), self.settings.start)
 
 
-class VideoSnapshot(StreamJob):
+class VideoSnapshot(FeedWinners):
     """The current videos of every channel. A channel's list is one row, so it is replaced whole."""
 
-    NAME = "video_snapshot"
+    name = "video_snapshot"
 
     def __init__(self, spark: SparkSession, root: str, settings: FeedSettings = FeedSettings()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, VIDEOS, ["channel_id"], videos.newest_responses)
         self.settings = settings
-        self.lists = self.table("lists", "channel_id")
-
-    def source(self, landing: str, files_per_batch: int | None) -> DataFrame:
-        return VIDEOS.stream(self.spark, landing, files_per_batch)
-
-    def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
-        fold_once(self.lists, rows, videos.newest_responses, batch)
 
     def result(self) -> DataFrame:
         """Each channel's newest videos on the subject."""
-        return videos.channel_lists(self.lists.read(), self.settings)
+        return videos.channel_lists(super().result(), self.settings)
 
 
 class NewsVolume(StreamJob):
     """Articles on the subject per source and sliding period, each counted once however often polled."""
 
-    NAME = "news_volume"
+    name = "news_volume"
 
     def __init__(
         self,
@@ -165,7 +162,7 @@ class StoryFollowups(StreamJob):
     slot and the next, so a headline that runs for months is not paired across them.
     """
 
-    NAME = "story_followups"
+    name = "story_followups"
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=48)):
         super().__init__(spark, root)

@@ -24,10 +24,10 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """Landing files folded into tables under `root`. Started again on that root, it resumes.
 
-    Its checkpoint and its own tables lie in the subfolder `NAME`, so all jobs can share one root.
+    Its checkpoint and its own tables lie in the subfolder `name`, so all jobs can share one root.
     """
 
-    NAME: str
+    name: str
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         """Follow the landing folder at an interval such as '1 minute', or else until caught up with it."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source(landing, files_per_batch).writeStream.outputMode("update").trigger(**trigger)
-        checkpoint = f"{self.root}/{self.NAME}/_checkpoint"
+        checkpoint = f"{self.root}/{self.name}/_checkpoint"
         with preferred_settings(self.spark, STATE_SETTINGS):
             return writer.foreachBatch(self._absorb_and_tidy).start(checkpointLocation=checkpoint)
 
@@ -65,11 +65,11 @@ class StreamJob(ABC):
 
     def table(self, name: str, *keys: str) -> KeyedTable:
         """One of this job's own tables."""
-        return KeyedTable(self.spark, f"{self.root}/{self.NAME}/{name}", keys)
+        return KeyedTable(self.spark, f"{self.root}/{self.name}/{name}", keys)
 
     def _absorb_and_tidy(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
-            self.absorb(rows, MicroBatch(self.NAME, number))
+            self.absorb(rows, MicroBatch(self.name, number))
 
 
 def fold_once(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: MicroBatch) -> None:

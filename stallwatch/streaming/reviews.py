@@ -45,7 +45,7 @@ class ReviewUpsert(DocumentJob):
     to an arriving copy with the same review count, as it would in a merge.
     """
 
-    NAME = "review_upsert"
+    name = "review_upsert"
     VERSION_COLUMNS = ("review_id", "reviewer_number_of_reviews")
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
@@ -81,7 +81,7 @@ class ReviewUpsert(DocumentJob):
 class PlaceMatch(DocumentJob):
     """Each place's dish flag, withdrawn again when its evidence is edited away or moves elsewhere."""
 
-    NAME = "place_match"
+    name = "place_match"
     REVIEW_FIELDS = (*RANKING_FIELDS, "text")
     VISIT_COLUMNS = ("place_id", "crawled_at", "crawl_id", "title")
 
@@ -125,7 +125,7 @@ class PlaceMatch(DocumentJob):
 class TopicDaily(DocumentJob):
     """Daily counts of main topics and complaints. A superseded copy of a review is subtracted again."""
 
-    NAME = "topic_daily"
+    name = "topic_daily"
     REVIEW_FIELDS = (*RANKING_FIELDS, "published_at_date", "stars", "text")
     SUMS = ("reviews", "complaints", "ratings", "star_sum")
 
@@ -180,7 +180,7 @@ class ReviewBursts(DocumentJob):
     Sittings of any size are stored, since a late post can extend one or join two.
     """
 
-    NAME = "review_bursts"
+    name = "review_bursts"
     REVIEW_FIELDS = ("review_id", "reviewer_id", "published_at_date")
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30), min_posts: int = 3):

@@ -97,6 +97,11 @@ def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, monkey
     assert len(before) > 5 and 1 <= len(replaced) <= 2 and len(table.unused_folders()) == len(replaced) + 1
     stored = rows(spark.read.parquet(*table.folders()))
     assert stored[:5] == [(None, 1), (0, 0), (1, 11), (2, 20), (4, 4)] and len(stored) == 10_000
+    table.put(amounts.limit(0), amounts.limit(0))
+    assert rows(table.read()) == stored
+    table.put(table.read(), amounts.limit(0))
+    table.put(amounts, amounts)
+    assert rows(table.read()) == rows(amounts)
 
 
 def test_a_table_remembers_its_micro_batches_across_other_writes(spark, tmp_path):

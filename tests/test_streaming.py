@@ -21,8 +21,8 @@ from tests.stops import stop_before_publishing
 # Each job with the statement of its result, the table that holds that result, and its feeds if it has any.
 JOBS = [
     (feeds.NewsUpsert, "stream_news_upsert", "articles", [NEWS]),
-    (feeds.TrendSnapshot, "stream_trend_snapshot", "series", [TRENDS]),
-    (feeds.VideoSnapshot, "stream_video_snapshot", "lists", [VIDEOS]),
+    (feeds.TrendSnapshot, "stream_trend_snapshot", "winners", [TRENDS]),
+    (feeds.VideoSnapshot, "stream_video_snapshot", "winners", [VIDEOS]),
     (feeds.NewsVolume, "stream_news_volume", "counts", [NEWS]),
     (feeds.StoryFollowups, "stream_story_followups", "links", [NEWS, VIDEOS]),
     (reviews.ReviewUpsert, "stream_review_upsert", "review_processed", []),
