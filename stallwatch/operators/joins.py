@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_BROADCAST_ROW = 48
 MIN_ROWS_PER_SHARD = 20_000
 KEY_SAMPLE_SHARE = 0.05
+# A frame no larger than one shard of such rows cannot swamp a task, whatever its keys, and is not sampled.
+BYTES_PER_SHARD_ROW = 500
 GRID_SIDE_ROWS = 500
 
 
@@ -98,6 +99,8 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """(`_key`, `_shards`): the hash of each hot key, and enough shards to halve a fair share."""
     spark = rows.sparkSession
+    if _stored_bytes(rows) <= MIN_ROWS_PER_SHARD * BYTES_PER_SHARD_ROW:
+        return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest_shard = MIN_ROWS_PER_SHARD * KEY_SAMPLE_SHARE
     sample = rows.sample(KEY_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("_key"))
@@ -108,4 +111,11 @@ def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     shards = {key: math.ceil(2 * count / fair_share) for key, count in counts.items() if count > fair_share}
     if not shards:
         return None
-    return spark.createDataFrame(pa.table({"_key": list(shards), "_shards": list(shards.values())}))
+    return spark.sql(f"VALUES {', '.join(f'({key}L, {count}L)' for key, count in shards.items())} AS t(_key, _shards)")
+
+
+def _stored_bytes(frame: DataFrame) -> float:
+    """The size of the files that a frame reads; infinite if it reads anything else."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(leaf.relation().sizeInBytes() if leaf.nodeName() == "LogicalRelation" else math.inf for leaf in sources)

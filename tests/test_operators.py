@@ -17,6 +17,7 @@ from stallwatch.operators.lookups import replace_keys, with_keys, without_keys
 from stallwatch.operators.neighbours import nearest_neighbours
 from stallwatch.operators.ordering import collapse_runs, number_rows
 from stallwatch.operators.ranking import MAP_SIDE_LIMIT_SETTING, top_per_key
+from stallwatch.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparing import assert_same, plan_of, rows, session_settings
 
@@ -52,6 +53,13 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert sizes.sum() == 300_000 and sizes.max() < 60_000
 
 
+def test_a_stored_frame_is_salted_only_if_it_could_swamp_a_task(skewed, monkeypatch):
+    stored = materialize(skewed)
+    assert "_shard" not in plan_of(salted_join(stored, stored, ["key"], "semi"))
+    monkeypatch.setattr(joins, "BYTES_PER_SHARD_ROW", 1)
+    assert "_shard" in plan_of(salted_join(stored, stored, ["key"], "semi"))
+
+
 def test_a_salted_join_refuses_to_keep_the_copied_side(skewed):
     with pytest.raises(ValueError, match="would repeat"):
         salted_join(skewed, skewed, ["key"], "full")
