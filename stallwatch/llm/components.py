@@ -28,6 +28,8 @@ def smallest_reachable(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK)
 
     tasks = max(1, math.ceil(links.count() / links_per_block))
     stars = links.select("a", "b").coalesce(tasks).mapInArrow(merge_blocks, "node long, root long")
+    if tasks == 1:
+        return materialize(stars.toDF("node", "component_id"))
     homes = materialize(stars.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
     bridges = homes.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a <> b")
     if bridges.isEmpty():
