@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.llm.frames import row_key, with_lookup
-from stallwatch.operators.joins import salted_join
+from stallwatch.operators.joins import broadcast_if_small, salted_join
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 GAP = "\n"
@@ -68,7 +68,7 @@ def _near_copies(docs: DataFrame, halves: DataFrame, max_edits: int) -> DataFram
     """The places of the distinct lines that are within the edit bound of an earlier one."""
     shared_halves = _shared(halves)
     wanted = materialize(_by_document(salted_join(halves, shared_halves, ["variant"], "semi")))
-    found = docs.join(wanted, "key").select("key", "numbers", F.split("text", "\n").alias("lines"))
+    found = docs.join(broadcast_if_small(wanted), "key").select("key", "numbers", F.split("text", "\n").alias("lines"))
     found = found.select("key", "lines", F.explode("numbers").alias("number"))
     lines = materialize(found.select(F.struct("key", "number").alias("place"), F.expr("lines[number]").alias("line")))
 
