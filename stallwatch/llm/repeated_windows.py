@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from stallwatch.llm.words import Words, mix, repeats, text_batches
 from stallwatch.operators.matrices import to_lists
 
-TEXT_BYTES_PER_BUCKET = 8 * 2**20
-TEXT_BYTES_PER_CHUNK = 4 * 2**20
+TEXT_BYTES_PER_BUCKET = 4 * 2**20
+TEXT_BYTES_PER_CHUNK = 2 * 2**20
 MAX_FAN_OUT = 1024
 BLOCKS = "bucket int, block binary"
 # The high half of a key is the bucket that the window is bound for. The low half is a fingerprint of its
