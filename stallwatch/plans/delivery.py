@@ -56,13 +56,15 @@ def merge_raw(tables: ReviewTables) -> None:
 
 def merge_reviewers(tables: ReviewTables, documents: DataFrame) -> None:
     """Upsert the delivered reviewers."""
-    changes = _winners(tables.reviewer, extract.current_reviewers(documents))
+    null_count_wins = tables.settings.null_count_wins
+    changes = _winners(tables.reviewer, extract.current_reviewers(documents, null_count_wins), null_count_wins)
     _put(tables.reviewer, changes, changes)
 
 
 def merge_reviews(tables: ReviewTables, documents: DataFrame) -> DataFrame:
     """Upsert the delivered reviews, and return the new table with the `action` taken on each row."""
-    changes = _winners(tables.review, extract.current_reviews(documents))
+    null_count_wins = tables.settings.null_count_wins
+    changes = _winners(tables.review, extract.current_reviews(documents, null_count_wins), null_count_wins)
     tables.pending.append(changes)
     _put(tables.review, changes, changes)
     merged = tables.review.read().join(changes.select("review_id", "action"), "review_id", "left")
@@ -75,7 +77,7 @@ def merge_places(tables: ReviewTables, documents: DataFrame) -> DataFrame:
     All flags are renewed from the review table, since a merged review can have left another place.
     """
     before = tables.place.read()
-    delivered = extract.current_places(documents)
+    delivered = extract.current_places(documents, tables.settings.postal_code_as_text)
     tables.match(replace_keys(before.drop("matched"), documents.select("place_id").distinct(), delivered))
     return merge.place_actions(before, tables.place.read())
 
@@ -99,10 +101,10 @@ def refresh_texts(tables: ReviewTables, extractor: Extractor, scorer: Scorer | N
     return changed
 
 
-def _winners(table: KeyedTable, delivered: DataFrame) -> DataFrame:
+def _winners(table: KeyedTable, delivered: DataFrame, null_count_wins: bool) -> DataFrame:
     """The delivered rows that win over the stored ones, with their `action`."""
     delivered = materialize(delivered)
-    return materialize(merge.winning_changes(table.read_buckets(delivered), delivered, *table.keys))
+    return materialize(merge.winning_changes(table.read_buckets(delivered), delivered, *table.keys, null_count_wins))
 
 
 def _put(table: KeyedTable, keys: DataFrame, rows: DataFrame) -> None:

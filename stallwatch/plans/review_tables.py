@@ -33,8 +33,8 @@ log = logging.getLogger(__name__)
 
 PLACE_SCHEMA = """
     place_id string, title string, category_name string, city string, country_code string, address string,
-    located_in string, neighborhood string, street string, postal_code bigint, latitude double, longitude double,
-    phone string, reviews_count bigint, url string
+    located_in string, neighborhood string, street string, postal_code {postal_code}, latitude double,
+    longitude double, phone string, reviews_count bigint, url string
 """
 REVIEWER_SCHEMA = "reviewer_id string, is_local_guide boolean, reviewer_number_of_reviews bigint"
 REVIEW_SCHEMA = """
@@ -62,7 +62,8 @@ class ReviewTables:
         self.settings = settings
         self.raw = Table(spark, f"{root}/raw_table")
         self.raw_delivery = Table(spark, f"{root}/raw_delivery")
-        self.place = Table(spark, f"{root}/place", PLACE_SCHEMA)
+        place_schema = PLACE_SCHEMA.format(postal_code="string" if settings.postal_code_as_text else "bigint")
+        self.place = Table(spark, f"{root}/place", place_schema)
         self.reviewer = KeyedTable(spark, f"{root}/reviewer", ["reviewer_id"], REVIEWER_SCHEMA)
         by_review = ["review_id"]
         self.review = KeyedTable(spark, f"{root}/review", by_review, REVIEW_SCHEMA)
@@ -70,7 +71,7 @@ class ReviewTables:
         self.topics = KeyedTable(spark, f"{root}/review_topics", by_review, TOPICS_SCHEMA, TOPICS_HEADERS)
         self.keywords = KeyedTable(spark, f"{root}/review_keywords", by_review, KEYWORDS_SCHEMA, KEYWORDS_HEADERS)
         self.pending = Table(spark, f"{root}/pending_reviews", "review_id string")
-        self._flagged_place = Table(spark, self.place.path, f"{PLACE_SCHEMA}, matched boolean")
+        self._flagged_place = Table(spark, self.place.path, f"{place_schema}, matched boolean")
 
     def rebuild(self, crawl_folder: str, scorer: Scorer, extractor: Extractor, json_lines: bool = False) -> None:
         """Run every stage, from the crawled files on."""
@@ -97,20 +98,20 @@ class ReviewTables:
         with scratch_scope(self.spark):
             visits, entries = extract.visits_and_entries(typed_documents(crawl.documents(self.raw.read())))
             self.extract_places(visits)
-            self.reviewer.replace(extract.best_per_reviewer(entries))
-            self.review.replace(extract.winning_copies(entries))
+            self.reviewer.replace(extract.best_per_reviewer(entries, self.settings.null_count_wins))
+            self.review.replace(extract.winning_copies(entries, self.settings.null_count_wins))
 
     def extract_places(self, documents: DataFrame) -> None:
         """Replace the place table with the current places of typed documents."""
-        self.place.replace(extract.current_places(documents))
+        self.place.replace(extract.current_places(documents, self.settings.postal_code_as_text))
 
     def extract_reviewers(self, documents: DataFrame) -> None:
         """Replace the reviewer table with the current reviewers of typed documents."""
-        self.reviewer.replace(extract.current_reviewers(documents))
+        self.reviewer.replace(extract.current_reviewers(documents, self.settings.null_count_wins))
 
     def extract_reviews(self, documents: DataFrame) -> None:
         """Replace the review table with the current reviews of typed documents."""
-        self.review.replace(extract.current_reviews(documents))
+        self.review.replace(extract.current_reviews(documents, self.settings.null_count_wins))
 
     def match(self, places: DataFrame | None = None) -> None:
         """Rewrite the place table with `matched`, from its own rows or from `places`."""

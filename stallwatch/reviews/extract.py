@@ -41,15 +41,22 @@ def newest_document_first() -> list[Column]:
     return [F.desc("crawled_at"), F.desc("crawl_id")]
 
 
-def best_entry_first() -> list[Column]:
-    """The order of copies of a review or reviewer. The author's review count only grows, so it leads."""
-    return [F.desc_nulls_last("reviewer_number_of_reviews"), *newest_document_first(), F.asc("position")]
+def best_entry_first(null_count_wins: bool = False) -> list[Column]:
+    """The order of copies of a review or reviewer. The author's review count only grows, so it leads.
+
+    A copy without a count comes last, or with `null_count_wins` first, as in databases that sort null highest.
+    """
+    highest_first = F.desc_nulls_first if null_count_wins else F.desc_nulls_last
+    return [highest_first("reviewer_number_of_reviews"), *newest_document_first(), F.asc("position")]
 
 
-def place_visits(documents: DataFrame) -> DataFrame:
-    """Every document as a typed place row, with its `crawl_id` and `crawled_at`."""
+def place_visits(documents: DataFrame, postal_code_as_text: bool = False) -> DataFrame:
+    """Every document as a typed place row, with its `crawl_id` and `crawled_at`.
+
+    A postal code is a number unless `postal_code_as_text`, which keeps its leading zeros and its letters.
+    """
     converted = {
-        "postal_code": digits_as_integer("postal_code"),
+        "postal_code": F.trim("postal_code") if postal_code_as_text else digits_as_integer("postal_code"),
         "latitude": F.col("location.lat"),
         "longitude": F.col("location.lng"),
         "phone": remove_spaces("phone"),
@@ -57,9 +64,10 @@ def place_visits(documents: DataFrame) -> DataFrame:
     return documents.withColumns(converted).select("crawl_id", "crawled_at", *PLACE_COLUMNS)
 
 
-def current_places(documents: DataFrame) -> DataFrame:
+def current_places(documents: DataFrame, postal_code_as_text: bool = False) -> DataFrame:
     """One row per place, from its newest document."""
-    return first_per_key(place_visits(documents), ["place_id"], newest_document_first()).select(*PLACE_COLUMNS)
+    visits = place_visits(documents, postal_code_as_text)
+    return first_per_key(visits, ["place_id"], newest_document_first()).select(*PLACE_COLUMNS)
 
 
 def place_versions(documents: DataFrame) -> DataFrame:
@@ -80,24 +88,25 @@ def review_entries(documents: DataFrame, *document_columns: str) -> DataFrame:
     return entries
 
 
-def winning_copies(entries: DataFrame) -> DataFrame:
+def winning_copies(entries: DataFrame, null_count_wins: bool = False) -> DataFrame:
     """The entry that stands for each review, across all places and visits, with all its columns."""
-    return first_per_key(entries, ["review_id"], best_entry_first())
+    return first_per_key(entries, ["review_id"], best_entry_first(null_count_wins))
 
 
-def current_reviews(documents: DataFrame) -> DataFrame:
+def current_reviews(documents: DataFrame, null_count_wins: bool = False) -> DataFrame:
     """One row per review. Its author's review count stays, since later deliveries are merged by it."""
-    return winning_copies(review_entries(documents)).select(*REVIEW_COLUMNS, "reviewer_number_of_reviews")
+    winners = winning_copies(review_entries(documents), null_count_wins)
+    return winners.select(*REVIEW_COLUMNS, "reviewer_number_of_reviews")
 
 
-def current_reviewers(documents: DataFrame) -> DataFrame:
+def current_reviewers(documents: DataFrame, null_count_wins: bool = False) -> DataFrame:
     """One row per reviewer, from their entry with the highest review count, even on a dropped copy."""
-    return best_per_reviewer(review_entries(documents))
+    return best_per_reviewer(review_entries(documents), null_count_wins)
 
 
-def best_per_reviewer(entries: DataFrame) -> DataFrame:
+def best_per_reviewer(entries: DataFrame, null_count_wins: bool = False) -> DataFrame:
     """As `current_reviewers`, from review entries."""
-    return first_per_key(entries, ["reviewer_id"], best_entry_first()).select(*REVIEWER_COLUMNS)
+    return first_per_key(entries, ["reviewer_id"], best_entry_first(null_count_wins)).select(*REVIEWER_COLUMNS)
 
 
 def visits_and_entries(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,18 +16,18 @@ from stallwatch.reviews.extract import PLACE_COLUMNS
 REVIEW_COUNT = "reviewer_number_of_reviews"
 
 
-def winning_changes(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+def winning_changes(stored: DataFrame, delivered: DataFrame, key: str, null_count_wins: bool = False) -> DataFrame:
     """The delivered reviews or reviewers that win over the stored ones, each with its `action`.
 
-    The copy with the higher review count wins; null is lowest and the delivery wins ties. The action
-    is 'inserted', 'updated', or 'kept' if at most that count differs.
+    The copy with the higher review count wins, and the delivery wins ties. Null is the lowest count, or with
+    `null_count_wins` the highest. The action is 'inserted', 'updated', or 'kept' if at most that count differs.
     """
     compared = [name for name in stored.columns if name != REVIEW_COUNT]
     delivered = delivered.where(F.isnotnull(key))
     affected = with_keys(stored, delivered.select(key))
     rivals = affected.select(key, F.struct(*compared).alias("old"), F.col(REVIEW_COUNT).alias("old_count"))
-    wins = F.isnull("old_count") | (F.col(REVIEW_COUNT) >= F.col("old_count"))
-    return delivered.join(rivals, key, "left").where(wins).select(*stored.columns, _action(compared))
+    wins = F.isnull(REVIEW_COUNT if null_count_wins else "old_count") | (F.col(REVIEW_COUNT) >= F.col("old_count"))
+    return delivered.join(rivals, key, "left").where(F.isnull("old") | wins).select(*stored.columns, _action(compared))
 
 
 def place_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ TOPIC_LABELS = ("price", "portion", "taste", "service")
 class ReviewSettings:
     """Parameters of the jobs that build the place and review tables.
 
-    `zone` and `keep_tail` are those of `process_reviews`; the last two are those of `pick_terms`.
+    `zone` and `keep_tail` are those of `process_reviews`; the two for keywords are those of `pick_terms`.
+    `null_count_wins` is that of `best_entry_first`, and `postal_code_as_text` that of `place_visits`; rebuild
+    the tables after changing either.
     """
 
     dish: str = DISH
@@ -30,6 +32,8 @@ class ReviewSettings:
     labels: Sequence[str] = TOPIC_LABELS
     keywords_per_review: int = 5
     keyword_diversity: float = 0.5
+    null_count_wins: bool = False
+    postal_code_as_text: bool = False
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,21 @@ class DocumentJob(StreamJob):
         return file_stream(self.spark, schemas.place_documents(self.REVIEW_FIELDS), files_per_batch).parquet(landing)
 
 
-class ReviewUpsert(DocumentJob):
+class WinningCopyJob(DocumentJob):
+    """A job that counts only the best copy of each review, ranked as the batch jobs rank it under `settings`."""
+
+    def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings):
+        super().__init__(spark, root)
+        self.settings = settings
+
+    def _winners(self, copies: DataFrame) -> DataFrame:
+        return winning_copies(copies, self.settings.null_count_wins)
+
+    def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return winner_changes(stored, arrived, self.settings.null_count_wins)
+
+
+class ReviewUpsert(WinningCopyJob):
     """The tables review and review_processed of `ReviewTables` under the same root, whoever built them.
 
     An arriving copy replaces the stored one only if it ranks higher. Those tables do not say which document
@@ -49,8 +63,7 @@ class ReviewUpsert(DocumentJob):
     VERSION_COLUMNS = ("review_id", "reviewer_number_of_reviews")
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
-        super().__init__(spark, root)
-        self.settings = settings
+        super().__init__(spark, root, settings)
         self.tables = ReviewTables(spark, root, settings)
         self.origins = self.table("origins", "review_id")
 
@@ -61,10 +74,10 @@ class ReviewUpsert(DocumentJob):
         """The origins are written last. Until then, a replay finds the same winners and writes them again."""
         if self.origins.has_batch(batch):
             return
-        arrived = materialize(winning_copies(rows))
+        arrived = materialize(self._winners(rows))
         versions = stored_copies(self.tables.review, arrived).select(*self.VERSION_COLUMNS)
         stored = with_keys(stored_copies(self.origins, arrived), versions).unionByName(versions, True)
-        winners = materialize(winner_changes(stored, arrived).where("sign = 1"))
+        winners = materialize(self._changes(stored, arrived).where("sign = 1"))
         self.tables.processed.put(winners, process_reviews(winners, self.settings.zone, self.settings.keep_tail))
         self.tables.review.put(winners, winners)
         self.origins.put(winners, winners.select("review_id", *PRECEDENCE_COLUMNS), batch)
@@ -78,7 +91,7 @@ class ReviewUpsert(DocumentJob):
         return processed.join(origins, F.col("review_id").eqNullSafe(F.col("origin_of")), "left").drop("origin_of")
 
 
-class PlaceMatch(DocumentJob):
+class PlaceMatch(WinningCopyJob):
     """Each place's dish flag, withdrawn again when its evidence is edited away or moves elsewhere."""
 
     name = "place_match"
@@ -86,7 +99,7 @@ class PlaceMatch(DocumentJob):
     VISIT_COLUMNS = ("place_id", "crawled_at", "crawl_id", "title")
 
     def __init__(self, spark: SparkSession, root: str, settings: ReviewSettings = ReviewSettings()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, settings)
         self.dish = settings.dish
         self.evidence = self.table("evidence", "review_id")
         self.flags = self.table("flags", "place_id")
@@ -101,12 +114,12 @@ class PlaceMatch(DocumentJob):
     def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
         """The evidence is written last, since the changes to the flags are worked out against it."""
         rows = materialize(rows)
-        arrived = materialize(winning_copies(rows.where(F.isnotnull("position")).drop("title")))
-        changes = winner_changes(stored_copies(self.evidence, arrived), arrived).where("mentions_dish")
+        arrived = materialize(self._winners(rows.where(F.isnotnull("position")).drop("title")))
+        changes = self._changes(stored_copies(self.evidence, arrived), arrived).where("mentions_dish")
         hits = changes.select("place_id", F.col("sign").alias("review_hits"))
         updates = rows.where(F.isnull("position")).select(*self.VISIT_COLUMNS).unionByName(hits, True)
         fold_once(self.flags, updates.where(F.isnotnull("place_id")), self._fold_flags, batch)
-        fold_once(self.evidence, arrived, winning_copies, batch)
+        fold_once(self.evidence, arrived, self._winners, batch)
 
     def result(self) -> DataFrame:
         """One row per place, with its flag and the number of reviews that support it."""
@@ -122,7 +135,7 @@ class PlaceMatch(DocumentJob):
         return current.withColumn("matched", serves_dish(F.col("review_hits"), self.dish))
 
 
-class TopicDaily(DocumentJob):
+class TopicDaily(WinningCopyJob):
     """Daily counts of main topics and complaints. A superseded copy of a review is subtracted again."""
 
     name = "topic_daily"
@@ -130,9 +143,8 @@ class TopicDaily(DocumentJob):
     SUMS = ("reviews", "complaints", "ratings", "star_sum")
 
     def __init__(self, spark: SparkSession, root: str, scorer: Scorer, settings: ReviewSettings = ReviewSettings()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, settings)
         self.scorer = scorer
-        self.settings = settings
         self.scored = self.table("scored", "review_id")
         self.counts = self.table("counts", "review_date")
 
@@ -150,9 +162,9 @@ class TopicDaily(DocumentJob):
 
     def absorb(self, rows: DataFrame, batch: MicroBatch) -> None:
         """The scored reviews are written last, since the changes to the counts are worked out against them."""
-        scored = main_topics(winning_copies(rows), self.scorer, self.settings.labels)
+        scored = main_topics(self._winners(rows), self.scorer, self.settings.labels)
         arrived, sign = materialize(scored.drop("logits", "scores")), F.col("sign")
-        changes = winner_changes(stored_copies(self.scored, arrived), arrived).where(F.isnotnull("review_date"))
+        changes = self._changes(stored_copies(self.scored, arrived), arrived).where(F.isnotnull("review_date"))
         amounts = changes.select(
             "review_date",
             "topic",
@@ -162,7 +174,7 @@ class TopicDaily(DocumentJob):
             (sign * rating()).alias("star_sum"),
         )
         fold_once(self.counts, amounts.fillna(0), self._sum_counts, batch)
-        fold_once(self.scored, arrived, winning_copies, batch)
+        fold_once(self.scored, arrived, self._winners, batch)
 
     def result(self) -> DataFrame:
         """One row per day and main topic that has reviews."""

@@ -26,13 +26,13 @@ def stored_copies(winners: KeyedTable, arrived: DataFrame) -> DataFrame:
     return with_keys(winners.read_buckets(arrived), arrived.select("review_id"))
 
 
-def winner_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def winner_changes(stored: DataFrame, arrived: DataFrame, null_count_wins: bool = False) -> DataFrame:
     """How the best arriving copy of each review changes the `stored` winners.
 
     A copy that takes the lead has `sign` 1, and the stored copy that it displaces has -1.
     """
     copies = arrived.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)), True)
     # A stored copy goes before a repeat of itself.
-    best_first = Window.partitionBy("review_id").orderBy(*best_entry_first(), "sign")
+    best_first = Window.partitionBy("review_id").orderBy(*best_entry_first(null_count_wins), "sign")
     ranked = copies.withColumns({"_rank": F.row_number().over(best_first), "_leader": F.first("sign").over(best_first)})
     return ranked.where("_rank <= 2 AND _leader = 1").drop("_rank", "_leader")

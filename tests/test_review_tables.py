@@ -1,5 +1,6 @@
 """The jobs that publish the review tables: their stages, their reruns, and stops half-way."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from stallwatch.reviews import merge
 from stallwatch.reviews.cleaning import review_texts
 from stallwatch.reviews.keywords import keyword_rows
 from stallwatch.reviews.topics import rank_topics
+from stallwatch.settings import ReviewSettings
 from stallwatch.sources.files import child_names
 from stallwatch.sources.scratch import shared_folder
 from tests.comparing import assert_same, rows, values
@@ -127,3 +129,22 @@ def test_a_merge_survives_a_stop_and_scores_only_changed_texts(spark, tables, mo
     tables.normalize()
     tables.match()
     assert contents(tables) == merged and tables.raw.read().count() == 2
+
+
+def test_rebuild_and_merge_can_keep_postal_codes_as_text_and_prefer_copies_without_a_count(spark, models, tmp_path):
+    def visit(place: str, postal_code: str, *copies: tuple[str, str, int | None]) -> str:
+        entries = [
+            {"reviewId": key, "reviewerId": key, "text": text, "reviewerNumberOfReviews": count}
+            for key, text, count in copies
+        ]
+        body = json.dumps({"placeId": place, "postalCode": postal_code, "reviews": entries})
+        return crawl_folder(tmp_path / place, body)
+
+    settings = ReviewSettings(null_count_wins=True, postal_code_as_text=True)
+    tables = ReviewTables(spark, str(tmp_path / "tables"), settings)
+    tables.rebuild(visit("P1", " 059413", ("A", "loses", 9), ("A", "stays", None), ("B", "yields", 9)), *models)
+    delivery = visit("P2", "W1D 5QA", ("A", "late", 10), ("B", "replaces", None), ("C", "new", 1))
+    merge_delivery(tables, delivery, *models)
+    assert values(tables.place.read(), "place_id", "postal_code") == [("P1", "059413"), ("P2", "W1D 5QA")]
+    assert values(tables.processed.read(), "review_id", "text") == [("A", "stays"), ("B", "replaces"), ("C", "new")]
+    assert rows(tables.reviewer.read()) == [("A", None, None), ("B", None, None), ("C", None, 1)]

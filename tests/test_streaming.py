@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stallwatch.plans.review_tables import ReviewTables
 from stallwatch.queries import sql
 from stallwatch.queries.inputs import Inputs
+from stallwatch.settings import ReviewSettings
 from stallwatch.sources.polls import NEWS, TRENDS, VIDEOS
 from stallwatch.streaming import feeds, reviews
 from stallwatch.streaming.crawl import CrawlLoad
@@ -70,6 +71,21 @@ def test_a_job_resumes_without_lost_or_doubled_rows(
     assert_same(new_job().catch_up(landing), run_sql(rough, sql.statement(statement)))
 
 
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [(reviews.ReviewUpsert, "text", ["chicken rice"] * 2), (reviews.PlaceMatch, "review_hits", [2])],
+)
+def test_a_job_can_prefer_copies_without_a_count(spark, landing, root, kind, column, expected):
+    visits = [
+        document(1, "P1", review("R1", "chicken rice"), review("R1", "duck", 9), review("R2", "duck", 9)),
+        document(2, "P1", review("R1", "duck", 10), review("R2", "chicken rice"), day=2),
+    ]
+    for visit in visits:
+        frame(spark, "place_docs", [visit]).write.mode("append").parquet(landing)
+        result = kind(spark, root, ReviewSettings(null_count_wins=True)).catch_up(landing)
+    assert [value for (value,) in values(result, column)] == expected
+
+
 def test_a_published_batch_that_is_replayed_counts_once(spark, landing, root):
     class StoppedAfterPublishing(reviews.ReviewBursts):
         def absorb(self, batch, batch_id):
