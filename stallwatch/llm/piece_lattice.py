@@ -6,9 +6,14 @@ in proportion to the weight of the paths through it, which draws a whole path ex
 
 No piece spans two bytes that are adjacent in no piece, so texts fall apart there into independent
 segments, mostly words. The forward pass runs once for each distinct segment.
+
+The pieces that end at one position are all suffixes of the longest of them. So only that one is kept
+for each position, and the vocabulary knows the others.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,21 +25,20 @@ from stallwatch.llm.words import GOLDEN_GAMMA, mix, utf8
 from stallwatch.operators.matrices import list_sizes, to_lists
 
 NO_PIECE = -1
-CERTAIN = 2**32
+MIN_SEGMENTS_IN_STEP = 16
 
 
 @dataclass(frozen=True)
-class Choices:
-    """The filtered lattice. The edges into a position are consecutive, from `first_edges[position]` on.
+class Lattice:
+    """Filtered segments. Each has a position before its first byte, and one after every byte.
 
-    An edge is taken if it is the first whose `limit` exceeds a draw below `CERTAIN`. It leads back to
-    its `origin`, which is 0 at the start of a segment.
+    `longest` is the longest piece that ends at a position, and `NO_PIECE` at the start of a segment.
+    `totals` is the log of the summed weights of all paths to it, under the pieces' log-`weights`.
     """
 
-    first_edges: np.ndarray
-    limits: np.ndarray
-    pieces: np.ndarray
-    origins: np.ndarray
+    longest: np.ndarray
+    totals: np.ndarray
+    weights: np.ndarray
 
 
 class PieceVocabulary:
@@ -48,7 +52,8 @@ class PieceVocabulary:
         self._byte_ids, self._dummy_prefix = np.array(byte_ids), dummy_prefix
         self._scores = np.full(len(spellings), min(scores.values()))
         self._scores[list(scores)] = list(scores.values())
-        self._is_character = np.array([len(spelling.decode(errors="replace")) == 1 for spelling in spellings])
+        self._sizes = np.array([len(spelling) for spelling in spellings])
+        self._shorter = _next_shorter(spellings, scores, byte_ids)
         self._adjacent = np.zeros((256, 256), bool)
         self._adjacent[:, 0x80:0xC0] = True
         # A trie, whose step from a node over a byte is keyed node * 256 + byte. Step i leads to node i + 1.
@@ -76,20 +81,13 @@ class PieceVocabulary:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct, bounds = utf8(segments.dictionary)
-        choices = self._filter_forward(distinct, bounds, alpha)
+        lattice = self._filter_forward(distinct, bounds, alpha)
 
         # A draw is a hash of the text's seed and the position in the text.
         streams = mix(seeds.view(np.uint64)) - offsets[:-1].astype(np.uint64) * GOLDEN_GAMMA
         streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-        positions = bounds[1:][segments.indices.to_numpy()]
-        shifts = cuts[1:] - positions
-        ending_at = np.full(len(data) + 1, NO_PIECE, np.int32)
-        while len(positions):
-            ends = positions + shifts
-            edges = _draw_edges(choices, positions, mix(streams + ends.view(np.uint64) * GOLDEN_GAMMA))
-            ending_at[ends], positions = choices.pieces[edges], choices.origins[edges]
-            going = np.flatnonzero(positions)
-            positions, shifts, streams = positions[going], shifts[going], streams[going]
+        positions = (bounds[1:] + np.arange(len(bounds) - 1))[segments.indices.to_numpy()]
+        ending_at = self._sample_backward(lattice, positions, cuts[1:], streams)
         ends = np.flatnonzero(ending_at != NO_PIECE)
         firsts = np.searchsorted(ends, offsets, side="right").astype(np.int32)
         return pa.ListArray.from_arrays(firsts, ending_at[ends], mask=texts.is_null())
@@ -103,56 +101,96 @@ class PieceVocabulary:
             spelled = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
         return pc.if_else(ids.is_valid(), spelled, None).cast(pa.binary())
 
-    def _edges(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """The starts, ends and pieces of all edges. A character that is no piece gets an edge for each byte."""
-        starts = np.arange(len(data))
-        room = np.repeat(bounds[1:], np.diff(bounds)) - starts
-        nodes, size, found = np.zeros(len(data), np.int64), 0, []
-        is_known = np.zeros(len(data), bool)
-        while len(starts):
-            nodes = self._steps.get_indexer(nodes * 256 + data[starts + size]) + 1
-            size += 1
-            hits = np.flatnonzero(self._pieces_at[nodes] != NO_PIECE)
-            at, pieces = starts[hits], self._pieces_at[nodes[hits]]
-            found.append((at, at + size, pieces))
-            is_known[np.add.outer(at[self._is_character[pieces]], np.arange(size))] = True
-            going = np.flatnonzero((nodes > 0) & (room[starts] > size))
-            starts, nodes = starts[going], nodes[going]
-        unknown = np.flatnonzero(~is_known)
-        return [np.concatenate(column) for column in zip(*found, (unknown, unknown + 1, self._byte_ids[data[unknown]]))]
-
-    def _filter_forward(self, data: np.ndarray, bounds: np.ndarray, alpha: float) -> Choices:
-        starts, ends, pieces = self._edges(data, bounds)
-        depths = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-        # All segments advance together, a byte at a time. Into each position the longest edge comes first.
-        turns = np.empty(len(data), np.int64)
-        turns[np.sort(depths << 32 | np.arange(len(data))) & (2**32 - 1)] = np.arange(len(data))
-        order = len(ends) - (np.sort(turns[ends - 1] << 32 | np.arange(len(ends), 0, -1)) & (2**32 - 1))
-        starts, ends, pieces = starts[order], ends[order], pieces[order]
-        origins = np.where(depths[starts] > 0, starts, 0)
-        firsts = np.flatnonzero(np.diff(ends, prepend=0, append=0))
-        targets = ends[firsts[:-1]]
-
-        totals, weights = np.zeros(len(data) + 1), alpha * self._scores[pieces]
-        for low, high in pairwise(np.flatnonzero(np.diff(depths[targets - 1], prepend=-1, append=-1)).tolist()):
-            edges = slice(firsts[low], firsts[high])
-            weights[edges] += totals[origins[edges]]
-            totals[targets[low:high]] = np.logaddexp.reduceat(weights[edges], firsts[low:high] - firsts[low])
-
-        # Whole numbers add up exactly, so a limit does not depend on which other texts are in the batch.
-        shares = (np.exp(weights - totals[ends]) * CERTAIN).astype(np.int64)
-        limits = np.cumsum(shares)
-        limits -= np.repeat((limits - shares)[firsts[:-1]], np.diff(firsts))
-        limits[firsts[1:] - 1] = CERTAIN
-        first_edges = np.zeros(len(data) + 1, np.int64)
-        first_edges[targets] = firsts[:-1]
-        return Choices(first_edges, limits, pieces, origins)
-
-
-def _draw_edges(choices: Choices, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    edges, draws = choices.first_edges[positions], (hashes >> 32).view(np.int64)
-    beyond = np.flatnonzero(draws >= choices.limits[edges])
-    while len(beyond):
-        edges[beyond] += 1
-        beyond = beyond[draws[beyond] >= choices.limits[edges[beyond]]]
-    return edges
+    def _longest_pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the longest piece of its segment that ends with it; its byte piece if there is none."""
+        longest, is_last = self._byte_ids[data], np.zeros(len(data), bool)
+        is_last[bounds[1:] - 1] = True
+        at, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
+        while len(at):
+            nodes = self._steps.get_indexer(nodes * 256 + data[at]) + 1
+            pieces = self._pieces_at[nodes]
+            hits = np.flatnonzero(pieces != NO_PIECE)
+            longest[at[hits]] = pieces[hits]
+            going = np.flatnonzero((nodes > 0) & ~is_last[at])
+            at, nodes = at[going] + 1, nodes[going]
+        return longest
+
+    def _filter_forward(self, data: np.ndarray, bounds: np.ndarray, alpha: float) -> Lattice:
+        """All segments advance together, a byte at a time. The last few long ones are finished one by one."""
+        longest = np.insert(self._longest_pieces(data, bounds), bounds[:-1], NO_PIECE)
+        lattice = Lattice(np.append(longest, NO_PIECE), np.zeros(len(longest)), alpha * self._scores)
+        positions = np.flatnonzero(longest == NO_PIECE) + 1
+        while len(positions) >= MIN_SEGMENTS_IN_STEP:
+            pieces, rows = longest[positions], np.arange(len(positions))
+            sums = self._through(lattice, positions, pieces)
+            while len(going := np.flatnonzero((pieces := self._shorter[pieces]) != NO_PIECE)):
+                pieces, rows = pieces[going], rows[going]
+                sums[rows] = np.logaddexp(sums[rows], self._through(lattice, positions[rows], pieces))
+            lattice.totals[positions] = sums
+            positions = positions[lattice.longest[positions + 1] != NO_PIECE] + 1
+        with_suffixes = cache(self._with_suffixes)
+        for position in positions.tolist():
+            while (piece := lattice.longest[position]) != NO_PIECE:
+                lattice.totals[position] = np.logaddexp.reduce(self._through(lattice, position, with_suffixes(piece)))
+                position += 1
+        return lattice
+
+    def _sample_backward(
+        self, lattice: Lattice, positions: np.ndarray, ends: np.ndarray, streams: np.ndarray
+    ) -> np.ndarray:
+        """The drawn piece, if any, that ends at each offset of the texts.
+
+        Each segment's walk begins at its last position in the lattice and its end in the texts. The last few
+        long ones draw at all their positions at once, and keep the draws that their walk comes by.
+        """
+        ending_at = np.full(ends.max(initial=0) + 1, NO_PIECE, np.int32)
+        while len(positions) >= MIN_SEGMENTS_IN_STEP:
+            ending_at[ends] = pieces = self._draw(lattice, positions, _uniform(streams, ends))
+            sizes = self._sizes[pieces]
+            positions, ends = positions - sizes, ends - sizes
+            going = np.flatnonzero(lattice.longest[positions] != NO_PIECE)
+            positions, ends, streams = positions[going], ends[going], streams[going]
+        for position, end, stream in zip(positions.tolist(), ends.tolist(), streams):
+            distances = np.arange(np.argmax(lattice.longest[position::-1] == NO_PIECE))
+            pieces, back = self._draw(lattice, position - distances, _uniform(stream, end - distances)), 0
+            while back < len(pieces):
+                ending_at[end - back] = pieces[back]
+                back += self._sizes[pieces[back]]
+        return ending_at
+
+    def _with_suffixes(self, piece: int) -> np.ndarray:
+        pieces = [piece]
+        while (piece := self._shorter[piece]) != NO_PIECE:
+            pieces.append(piece)
+        return np.array(pieces)
+
+    def _through(self, lattice: Lattice, positions: np.ndarray | int, pieces: np.ndarray) -> np.ndarray:
+        """The log of the summed weights of the paths that reach each position by the given piece."""
+        return lattice.weights[pieces] + lattice.totals[positions - self._sizes[pieces]]
+
+    def _draw(self, lattice: Lattice, positions: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """A piece that ends at each position: from the longest on, the first whose share uses up the draw."""
+        pieces = tried = lattice.longest[positions]
+        rows, left = np.arange(len(positions)), draws
+        while len(rows):
+            left = left - np.exp(self._through(lattice, positions, tried) - lattice.totals[positions])
+            tried = self._shorter[tried]
+            going = np.flatnonzero((left >= 0) & (tried != NO_PIECE))
+            rows, left, positions, tried = rows[going], left[going], positions[going], tried[going]
+            pieces[rows] = tried
+        return pieces
+
+
+def _uniform(streams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return (mix(streams + offsets.view(np.uint64) * GOLDEN_GAMMA) >> 32).view(np.int64) / 2**32
+
+
+def _next_shorter(spellings: list[bytes], ordinary: Iterable[int], byte_ids: list[int]) -> np.ndarray:
+    """For each piece, the longest other piece that it ends with. A last character that is no piece counts as bytes."""
+    by_spelling = {spellings[piece]: piece for piece in ordinary}
+    shorter = np.full(len(spellings), NO_PIECE)
+    for spelling, piece in by_spelling.items():
+        if len(spelling.decode()) > 1:
+            suffixes = (by_spelling[spelling[at:]] for at in range(1, len(spelling)) if spelling[at:] in by_spelling)
+            shorter[piece] = next(suffixes, byte_ids[spelling[-1]])
+    return shorter

@@ -67,6 +67,19 @@ def test_a_draw_depends_only_on_key_text_and_seed(spark, vocabulary):
     assert whole[0] != whole[20] and whole[0] != encoded(docs, seed=1)[0]
 
 
+def test_long_unbroken_runs_are_drawn_alike_alone_and_among_many(vocabulary):
+    runs = pa.array([unit * size for unit in (" ", "=", "the", "é🍚") for size in range(200, 220)])
+    together = vocabulary.sample(runs, np.arange(len(runs)), 0.2).to_pylist()
+    alone = [vocabulary.sample(runs[row : row + 1], np.array([row]), 0.2)[0].as_py() for row in range(len(runs))]
+    assert together == alone
+
+
+def test_only_characters_outside_the_vocabulary_become_bytes(vocabulary, library):
+    ids = vocabulary.sample(pa.array(["café 🍚 日本"] * 200), np.arange(200), 0).to_pylist()
+    as_bytes = {tuple(library.id_to_piece(piece) for piece in own if library.is_byte(piece)) for own in ids}
+    assert as_bytes == {tuple(f"<0x{byte:02X}>" for byte in "🍚".encode())}
+
+
 def test_odd_rows(spark, vocabulary):
     docs = [(None, "twice"), (None, "twice"), *enumerate([*ODD_TEXTS, prose(random.Random(0), 20_000)])]
     encoded = encode_sampled(with_clashes(docs_frame(spark, docs), "piece_ids"), vocabulary).cache()
