@@ -61,6 +61,7 @@ class CoverTree:
     ):
         self.ids, self.vectors = ids, rescaled(vectors)
         self.units = unit_rows(self.vectors)
+        self.rough_units = self.units.astype(np.float32)
         self._levels: list[Level] = []
         points = centres = np.arange(len(ids))
         for level in range(levels.max(), -1, -1):
@@ -88,7 +89,10 @@ class CoverTree:
         below = self.level(number + 1)
         children = np.flatnonzero(below.sizes[points])
         children = children[np.argsort(below.radii[points[children]], kind="stable")]
-        return [(points[tile], positions[tile]) for tile in np.split(children, range(TILE, len(children), TILE))]
+        # One wide ball would keep a whole tile of leaves from being ruled out, so the two never share a tile.
+        kinds = np.split(children, [np.count_nonzero(below.radii[points[children]] == 0)])
+        tiles = (kind[start : start + TILE] for kind in kinds for start in range(0, len(kind), TILE))
+        return [(points[tile], positions[tile]) for tile in tiles]
 
 
 class DualTraversal:
@@ -109,10 +113,15 @@ class DualTraversal:
     def _visit(self, number: int, rows: np.ndarray, columns: np.ndarray, undecided: np.ndarray) -> None:
         left, right = self._trees
         upper, lower = left.level(number), right.level(number)
-        cosines = left.units[rows] @ right.units[columns].T
+        # Single precision, raised by more than it can err, is enough to rule out the rows that are far from all.
+        closest = (right.rough_units[columns] @ left.rough_units[rows].T).max(axis=0).astype(np.float64)
+        closest += (left.units.shape[1] + 2) * np.finfo(np.float32).eps
         widest = upper.radii[rows] + lower.radii[columns].max()
-        near = np.flatnonzero(_distances(cosines.max(axis=1)) - widest <= self._reach + SLACK)
-        rows, distances = rows[near], _distances(cosines[near])
+        near = np.flatnonzero(_distances(closest) - widest <= self._reach + SLACK)
+        if not len(near):
+            return
+        rows = rows[near]
+        distances = _distances(left.units[rows] @ right.units[columns].T)
         radii = upper.radii[rows, None] + lower.radii[columns]
         undecided = undecided[near] & (distances - radii <= self._reach + SLACK)
         linked = undecided & (distances + radii < self._reach - SLACK)

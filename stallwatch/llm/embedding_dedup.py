@@ -7,7 +7,8 @@ that is still undecided is one dual traversal.
 
 The result is exact on any data; the work is not. Clusters prune well and copies cost next to nothing.
 Vectors spread evenly in many dimensions defeat any distance bound, and the work then nears that of
-comparing all cells with each other.
+comparing all cells with each other. The disk in use stays linear even so, since a tree is not copied
+for each of its pairs.
 """
 
 import math
@@ -15,19 +16,21 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.llm.components import smallest_reachable
 from stallwatch.llm.cover_tree import SLACK, CoverTree, DualTraversal, grow, rescaled
-from stallwatch.operators.joins import salted_join
-from stallwatch.operators.matrices import from_matrix, to_matrix, unit_rows
+from stallwatch.operators.blocks import map_block_pairs, pack
+from stallwatch.operators.joins import broadcast_if_small, salted_join
+from stallwatch.operators.matrices import from_matrix, to_lists, to_matrix, unit_rows
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 MAX_PIVOTS = 32
 SIDES = ("left", "right")
-POINT = "vec_id long, weight long, vector array<double>, cell string"
+# A point is a distinct vector. It goes by its smallest id, and by its hash in case that id has other vectors too.
+POINT = ["vec_id", "version"]
+TREE = "block string, rows binary, points array<struct<vec_id: long, version: long>>"
 
 
 def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.9, cell_size: int = 8_192) -> DataFrame:
@@ -43,21 +46,19 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.9, cell_size
     """
     if not -1 < min_cosine <= 1 or cell_size < 1:
         raise ValueError("min_cosine must be above -1 and at most 1, and cell_size positive")
-    vector = F.col("embedding").cast("array<double>")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    with_unsigned_zeros = F.when(usable & F.isnotnull("vec_id"), F.transform(vector, lambda x: x + 0.0))
-    rows = vectors.select(F.col("vec_id").cast("long"), with_unsigned_zeros.alias("vector"))
+    with_unsigned_zeros = F.transform(vector, lambda x: x + F.lit(0).cast("float"))
+    cleaned = F.when(usable & F.isnotnull("vec_id"), with_unsigned_zeros)
+    rows = vectors.select(F.col("vec_id").cast("long"), cleaned.alias("vector"))
     with scratch_scope(vectors.sparkSession) as keep:
-        rows = materialize(rows)
-        points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
-        points, pairs = _near_cells(points, math.sqrt(2 - 2 * min_cosine), cell_size)
-        trees = materialize(points.groupBy("cell").applyInArrow(_grown, f"{POINT}, slot long, level long, parent long"))
+        rows, trees, pairs = _forest(rows, math.sqrt(2 - 2 * min_cosine), cell_size)
         whole = pairs.where("whole")
         found = materialize(_traverse(trees, pairs.where("NOT whole"), min_cosine).union(_inherit(trees, whole)))
 
-        counts = found.groupBy("cell", "slot").agg((F.sum("linked") - 1).alias("n_links"))
-        counted = trees.join(counts, ["cell", "slot"]).select("vector", F.col("vec_id").alias("root"), "n_links")
-        rows = materialize(salted_join(rows, counted, ["vector"], "left").drop("vector"))
+        counts = found.groupBy(F.col("vec_id").alias("root"), "version").agg((F.sum("linked") - 1).alias("n_links"))
+        rows = materialize(salted_join(rows, counts, ["root", "version"], "left"))
         links = found.select("vec_id", "root").union(rows.select("vec_id", "root"))
         links = links.union(whole.select("left.root", "right.root")).toDF("a", "b").where("a <> b")
         grouped = rows.join(smallest_reachable(links).toDF("vec_id", "component_id"), "vec_id", "left")
@@ -66,33 +67,60 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.9, cell_size
         return keep(grouped.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), *columns))
 
 
+def _forest(rows: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's point (`root`, `version`), each cell's packed tree, and the pairs of `_near_cells`; all stored."""
+    with scratch_scope(rows.sparkSession) as keep:
+        members, points = _distinct_points(rows)
+        placed, pairs = _near_cells(points, reach, cell_size)
+        cells = placed.repartition(max(1, math.ceil(2 * points.count() / cell_size)), "cell").groupBy("cell")
+        return keep(members), keep(cells.applyInArrow(_grown, TREE)), keep(pairs)
+
+
+def _distinct_points(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's point (`root`, `version`), and the points, whose `weight` is their number of rows."""
+    with scratch_scope(rows.sparkSession) as keep:
+        rows = materialize(rows)
+        points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
+        points = keep(points)
+        copied = broadcast_if_small(points.where("weight > 1").select("vector", F.col("vec_id").alias("root")))
+        root = F.when(F.isnotnull("vector"), F.coalesce("root", "vec_id")).alias("root")
+        return keep(salted_join(rows, copied, ["vector"], "left").select("vec_id", root, _version())), points
+
+
+def _version() -> Column:
+    return F.xxhash64("vector").alias("version")
+
+
 def _near_cells(points: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """The points with their final `cell`, and the pairs of cells (`left`, `right`) that may hold a link.
+    """The stored points with their final `cell`, and the pairs of cells (`left`, `right`) that may hold a link.
 
     In a `whole` pair, which can be of any level, all vectors are linked; the others are of final cells. A
     cell is named by the path to it. Its `centre` is null at the top, where it covers the whole sphere.
+    A level stores only where each point is, not its vector.
     """
-    points = materialize(points.select("vec_id", "weight", "vector", F.size("vector").cast("string").alias("cell")))
+    points = points.select("vec_id", _version(), "weight", "vector")
+    places = materialize(points.select(*POINT, "weight", F.size("vector").cast("string").alias("cell")))
+    vectors = points.drop("weight")
     contents = F.count("*").alias("count"), F.sum("weight").alias("weight"), F.min("vec_id").alias("root")
     sphere = F.lit(None).cast("array<double>").alias("centre"), F.lit(2.0).alias("radius")
-    cells = materialize(points.groupBy("cell").agg(*contents, *sphere))
+    cells = materialize(places.groupBy("cell").agg(*contents, *sphere))
     pairs = cells.select(_summary().alias("left"), _summary().alias("right"), F.lit(False).alias("whole"))
     while not (crowded := cells.where(F.col("count") > cell_size).select("cell", "count")).isEmpty():
-        sized = materialize(salted_join(points, crowded, ["cell"], "left"))
-        moved = materialize(_to_nearest_pivots(sized.where("count IS NOT NULL"), cell_size))
-        points = sized.where("count IS NULL").select(points.columns).union(moved.select(points.columns))
+        sized = materialize(salted_join(places, crowded, ["cell"], "left"))
+        moved = materialize(_to_nearest_pivots(sized.where("count IS NOT NULL"), vectors, cell_size))
+        places = sized.where("count IS NULL").select(places.columns).union(moved.select(places.columns))
         ball = F.max("centre").alias("centre"), F.max("distance").alias("radius")
         unchanged = cells.where(F.col("count") <= cell_size).withColumn("parent", F.col("cell"))
         cells = materialize(moved.groupBy("parent", "cell").agg(*contents, *ball).unionByName(unchanged))
         pairs = materialize(pairs.where("whole").union(_near_children(pairs.where("NOT whole"), cells, reach)))
-    return points, pairs
+    return vectors.join(broadcast_if_small(places), POINT), pairs
 
 
 def _summary() -> Column:
     return F.struct("cell", "weight", "root")
 
 
-def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
+def _to_nearest_pivots(places: DataFrame, points: DataFrame, cell_size: int) -> DataFrame:
     """Move the points of crowded cells into child cells. A pivot's own row carries the child's `centre`.
 
     A cell is handled in shards of about `cell_size` points, each of which gets a copy of its few pivots.
@@ -101,7 +129,7 @@ def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
     def assign(shard: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = pivots.sort_by("lot")
         width = len(pivots["pivot"][0])
-        vectors, pivot_vectors = to_matrix(shard["vector"], width), to_matrix(pivots["pivot"])
+        vectors, pivot_vectors = _doubles(shard["vector"], width), _doubles(pivots["pivot"])
         units, centres = unit_rows(rescaled(vectors)), unit_rows(rescaled(pivot_vectors))
         cosines, own = units @ centres.T, np.searchsorted(pivots["lot"].to_numpy(), shard["lot"].to_numpy())
         # A tie goes to the pivot of the point's own lot, so that even parallel vectors are split up.
@@ -109,7 +137,7 @@ def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
         nearest = cosines.argmax(axis=1)
         is_pivot = (vectors == pivot_vectors[nearest]).all(axis=1)
         return pa.table({
-            **{name: shard[name] for name in ("vec_id", "weight", "vector")},
+            **{name: shard[name] for name in (*POINT, "weight")},
             "cell": pivots["child"].take(nearest),
             "parent": shard["cell"],
             "distance": np.linalg.norm(units - centres[nearest], axis=1),
@@ -117,18 +145,19 @@ def _to_nearest_pivots(points: DataFrame, cell_size: int) -> DataFrame:
         })
 
     shards = F.ceil(F.col("count") / cell_size)
-    points = points.withColumn("lot", F.pmod(F.xxhash64("vector", "cell"), F.least(2 * shards, F.lit(MAX_PIVOTS))))
-    pivots = points.groupBy("cell", "count", "lot").agg(F.min(F.struct(F.xxhash64("vector"), "vector")).alias("first"))
-    pivots = pivots.select(
+    places = places.withColumn("lot", F.pmod(F.xxhash64(*POINT, "cell"), F.least(2 * shards, F.lit(MAX_PIVOTS))))
+    firsts = places.groupBy("cell", "count", "lot").agg(F.min(F.struct("version", "vec_id")).alias("first"))
+    pivots = points.join(broadcast_if_small(firsts.select("cell", "count", "lot", "first.*")), POINT).select(
         F.col("cell").alias("parent"),
         F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         F.col("lot").alias("lot"),
         F.concat_ws(".", "cell", "lot").alias("child"),
-        F.col("first.vector").alias("pivot"),
+        F.col("vector").alias("pivot"),
     )
-    sharded = points.withColumn("shard", F.pmod(F.xxhash64("vector"), shards)).groupBy("cell", "shard")
-    schema = f"{POINT}, parent string, distance double, centre array<double>"
-    return sharded.cogroup(materialize(pivots).groupBy("parent", "shard")).applyInArrow(assign, schema)
+    sharded = points.join(broadcast_if_small(places), POINT).withColumn("shard", F.pmod("version", shards))
+    schema = "vec_id long, version long, weight long, cell string, parent string, distance double, centre array<double>"
+    beside = sharded.groupBy("cell", "shard").cogroup(materialize(pivots).groupBy("parent", "shard"))
+    return beside.applyInArrow(assign, schema)
 
 
 def _near_children(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
@@ -148,29 +177,27 @@ def _distance(a: Column, b: Column) -> Column:
 
 
 def _grown(cell: pa.Table) -> pa.Table:
-    cell = cell.select(["vec_id", "weight", "vector", "cell"]).sort_by("vec_id")
-    levels, parents = grow(to_matrix(cell["vector"]))
-    for name, values in (("slot", np.arange(len(cell))), ("level", levels), ("parent", parents)):
+    cell = cell.sort_by([(name, "ascending") for name in POINT])
+    for name, values in zip(("level", "parent"), grow(_doubles(cell["vector"]))):
         cell = cell.append_column(name, pa.array(values))
-    return cell
+    points = to_lists(cell.select(POINT).to_struct_array().combine_chunks(), np.array([len(cell)]))
+    return pa.table({"block": cell["cell"][:1], "rows": pack(cell), "points": points})
 
 
 def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
     """Per pair of cells and point with links there: their weight (`linked`), and a `root` they connect it to."""
 
-    def traverse(both: pa.Table) -> pa.Table:
-        cells = [both.filter(pc.equal(both["cell"], name)).sort_by("slot") for name in pc.unique(both["cell"])]
+    def traverse(left: pa.Table, right: pa.Table) -> pa.Table:
+        cells = [left] if left["cell"][0] == right["cell"][0] else [left, right]
         forest = [_tree(cell) for cell in cells]
         traversal = DualTraversal(forest[0], forest[-1], min_cosine)
         linked = np.concatenate(traversal.found[: len(cells)])
-        points = pa.concat_tables(cells).select(["cell", "slot", "vec_id"]).filter(linked > 0)
+        points = pa.concat_tables(cells).select(POINT).filter(linked > 0)
         roots = traversal.roots[np.searchsorted(traversal.nodes, points["vec_id"].to_numpy())]
         return points.append_column("linked", pa.array(linked[linked > 0])).append_column("root", pa.array(roots))
 
     names = pairs.select("left.cell", "right.cell").toDF("left", "right")
-    sides = names.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-    schema = "cell string, slot long, vec_id long, linked long, root long"
-    return trees.join(sides, "cell").groupBy("left", "right").applyInArrow(traverse, schema)
+    return map_block_pairs(trees, names, traverse, "vec_id long, version long, linked long, root long")
 
 
 def _inherit(trees: DataFrame, whole_pairs: DataFrame) -> DataFrame:
@@ -179,11 +206,17 @@ def _inherit(trees: DataFrame, whole_pairs: DataFrame) -> DataFrame:
     gains = whole_pairs.select(F.inline(F.array_distinct(views))).groupBy(F.col("own.cell").alias("above"), "own.root")
     depths = F.sequence(F.lit(1), F.size(F.split("cell", r"\.")))
     path = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("cell"), F.lit("."), depth))
-    paths = trees.where("slot = 0").select("cell", F.explode(path).alias("above"))
+    cells = trees.select(F.col("block").alias("cell"), "points")
+    paths = cells.select("cell", F.explode(path).alias("above"))
     inherited = paths.join(gains.agg(F.sum("other.weight").alias("linked")), "above")
-    return trees.join(inherited, "cell").select("cell", "slot", "vec_id", "linked", "root")
+    return cells.join(inherited, "cell").select(F.inline("points"), "linked", "root")
 
 
 def _tree(cell: pa.Table) -> CoverTree:
     ids, weights, levels, parents = (cell[name].to_numpy() for name in ("vec_id", "weight", "level", "parent"))
-    return CoverTree(ids, to_matrix(cell["vector"]), weights, levels, parents)
+    return CoverTree(ids, _doubles(cell["vector"]), weights, levels, parents)
+
+
+def _doubles(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """Single-precision vectors are stored as they came, and widened only for the arithmetic."""
+    return to_matrix(vectors, width).astype(np.float64, copy=False)

@@ -2,6 +2,8 @@
 
 import io
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -63,6 +65,22 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark):
+    """A counter that, after the block, holds the bytes that its tasks `shuffled` and `returned` as results."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        totals.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+
+
 def _order(row: tuple) -> list:
     def key(value):
         if isinstance(value, float):

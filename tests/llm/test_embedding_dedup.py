@@ -10,7 +10,7 @@ from stallwatch.llm.cover_tree import CoverTree, DualTraversal, grow
 from stallwatch.llm.embedding_dedup import similar_vector_groups
 from stallwatch.operators.matrices import unit_rows
 from tests.builders import frame
-from tests.comparing import rows
+from tests.comparing import rows, traffic
 from tests.llm.corpus import smallest_reachable, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -82,6 +82,16 @@ def test_a_crowd_of_near_copies_is_linked_without_pairing_its_cells(spark):
     assert rows(similar_vector_groups(table, cell_size=99)) == [(n, 299, 0, n == 0) for n in range(300)]
 
 
+def test_vectors_are_not_shuffled_once_for_each_pair_of_cells(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 64)).astype(np.float32)
+    vectors[:300] = vectors[300:600] + 0.48 * vectors[:300]
+    table = frame(spark, "vec_id bigint, embedding array<float>", list(enumerate(vectors.tolist())))
+    with traffic(spark) as moved:
+        found = rows(similar_vector_groups(table, cell_size=200))
+    assert [row[1] for row in found] == list(linked(vectors.astype(float), 0.9).sum(axis=1) - 1)
+    assert 0 < moved["shuffled"] < 8 * vectors.nbytes
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     cases = [
