@@ -2,6 +2,9 @@
 
 k-means over all vectors cuts them into sqrt(n) cells, so a billion vectors have some 30,000 centres to
 collect and broadcast. Each vector is compared with everything in the cells whose centres are closest to it.
+
+Neighbouring cells are stored together in blocks, and pairs of blocks are compared. So no vector is copied
+for each cell that it probes, and a match is written only if it is as good as those in the vector's own block.
 """
 
 import math
@@ -9,19 +12,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.scores import comparable
+from stallwatch.operators.blocks import map_block_pairs, pack
 from stallwatch.operators.joins import broadcast_if_small, salted_join
 from stallwatch.operators.matrices import from_matrix, row_dots, to_matrix
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.sources.scratch import materialize
 
 BLOCK_ROWS = 2**14
-SCORES_PER_STEP = 2**22
+SCORES_PER_STEP = 2**18
+# How far rounding may move a score that is computed again, and how far apart similarities may be that rank as equal.
+ROUNDING, TIE = 1e-13, 2e-9
+BLOCK_SCHEMA = "block long, rows binary, held array<long>, probed array<long>"
 MATCH_SCHEMA = "query string, other string, similarity double"
 
 
@@ -60,51 +68,81 @@ def nearest_neighbours(
 
 
 def _search(candidates: DataFrame, k: int, probes: int | None, block_rows: int) -> DataFrame:
-    """Each distinct vector's `k` best matches in every cell that it probes."""
+    """Matches of each distinct vector, among them its `k` best in the cells that it probes."""
     spark, total = candidates.sparkSession, candidates.count()
     if total == 0:
         return spark.createDataFrame([], MATCH_SCHEMA)
     trained = _train_cells(candidates, total)
-    indexed = materialize(candidates.select("id", "vector", _closest_cells(spark, trained, 1)[0].alias("cell")))
+    cell = _closest_cells(spark, trained, 1)[0].alias("cell")
+    indexed = materialize(candidates.select("id", "vector", F.expr("IF(rank = 1, query, NULL) AS query"), cell))
 
     # Only cells that hold something are probed, and at least k of them, so every query meets k candidates.
     sizes = indexed.groupBy("cell").count().toArrow().sort_by("cell")
     filled = sizes["cell"].to_numpy()
     cells = Cells(filled, trained.centres[filled])
-    queries = candidates.where("rank = 1").select("query", "vector")
     probes = max(k, probes or math.ceil(3 * math.sqrt(len(filled))))
-    routed = materialize(queries.withColumn("cells", _closest_cells(spark, cells, probes)))
-    probing = routed.select("query", "vector", F.explode("cells").alias("cell"))
-    return _compare_in_blocks(probing, indexed, spark.createDataFrame(sizes), k, block_rows)
 
+    # The cells are laid end to end and cut into blocks, so a crowded one spans several.
+    sizes = sizes.take(_neighbourly_order(cells.centres))
+    layout = spark.createDataFrame(sizes.append_column("end", pc.cumulative_sum(sizes["count"])))
+    position = F.col("end") - 1 - F.pmod(F.xxhash64("id"), F.col("count"))
+    placed = indexed.join(broadcast_if_small(layout), "cell").withColumn("block", F.floor(position / block_rows))
+    placed = placed.select(*indexed.columns, "block").repartition(math.ceil(total / block_rows), "block")
+    return _compare_in_blocks(placed, cells, k, probes)
 
-def _compare_in_blocks(probing: DataFrame, indexed: DataFrame, sizes: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Match queries and candidates cell by cell.
 
-    A crowded cell is cut into groups of queries and shards of candidates, and a task compares one
-    group with one shard. So it never holds much more than `block_rows` of either.
-    """
+def _compare_in_blocks(placed: DataFrame, cells: Cells, k: int, probes: int) -> DataFrame:
+    """Match the queries of each block with the candidates of every block that holds a cell which they probe."""
+    shared = placed.sparkSession.sparkContext.broadcast((cells.numbers, cells.centres))
 
-    def one_of(pieces: str, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(pieces))
+    def prepare(block: pa.Table) -> pa.Table:
+        return _packed_block(block, Cells(*shared.value), k, probes)
 
-    def each_of(pieces: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+    def compare(own: pa.Table, candidates: pa.Table) -> pa.Table:
+        chosen, similarities = _best_matches(own, candidates, Cells(*shared.value), k)
+        found = np.isfinite(similarities)
+        queries, others = own["query"].take(np.nonzero(found)[0]), candidates["id"].take(chosen[found])
+        return pa.table({"query": queries, "other": others, "similarity": similarities[found]})
 
-    def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _best_matches(queries, candidates, k)
+    blocks = materialize(placed.groupBy("block").applyInArrow(prepare, BLOCK_SCHEMA))
+    probing = blocks.select(F.col("block").alias("left"), F.explode("probed").alias("cell"))
+    holding = blocks.select(F.col("block").alias("right"), F.explode("held").alias("cell"))
+    pairs = materialize(probing.join(holding, "cell").select("left", "right").distinct())
+    return map_block_pairs(blocks, pairs, compare, MATCH_SCHEMA)
 
-    pieces = F.ceil(F.col("count") / block_rows)
-    groups = probing.groupBy("cell").count().select("cell", pieces.alias("groups"))
-    layout = broadcast_if_small(materialize(groups.join(sizes.select("cell", pieces.alias("shards")), "cell")))
-    queries = probing.join(layout, "cell").select(
-        "cell", "query", "vector", one_of("groups", "query").alias("group"), each_of("shards").alias("shard")
-    )
-    candidates = indexed.join(layout, "cell").select(
-        "cell", "id", "vector", each_of("groups").alias("group"), one_of("shards", "id").alias("shard")
+
+def _packed_block(block: pa.Table, cells: Cells, k: int, probes: int) -> pa.Table:
+    """A block in the order of its ids, with two bounds for each query.
+
+    A query probes the cells whose closeness reaches its `horizon`; other rows probe none. Its `floor` is its
+    k-th best similarity within the block, below which no match can be an answer.
+    """
+    block = block.sort_by("id")
+    vectors, horizons = to_matrix(block["vector"]), np.full(len(block), np.inf)
+    probed, last = np.zeros(len(cells.numbers), bool), max(0, len(cells.numbers) - probes)
+    for rows in _in_steps(np.flatnonzero(block["query"].is_valid().to_numpy()), len(cells.numbers)):
+        closeness = cells.closeness(vectors[rows])
+        horizons[rows] = np.partition(closeness, last)[:, last] - ROUNDING
+        probed |= (closeness >= horizons[rows, None]).any(axis=0)
+    block = block.append_column("horizon", pa.array(horizons))
+    _, best = _best_matches(block.append_column("floor", pa.repeat(-math.inf, len(block))), block, cells, k)
+    return pa.table(
+        {
+            "block": block["block"][:1],
+            "rows": pack(block.drop_columns("block").append_column("floor", pa.array(best[:, -1]))),
+            "held": from_matrix(np.unique(block["cell"].to_numpy())[None]),
+            "probed": from_matrix(cells.numbers[probed][None]),
+        }
     )
-    block = ["cell", "group", "shard"]
-    return queries.groupBy(*block).cogroup(candidates.groupBy(*block)).applyInArrow(compare, MATCH_SCHEMA)
+
+
+def _neighbourly_order(centres: np.ndarray) -> np.ndarray:
+    """An order that keeps close centres together, by halving them again and again along their main axis."""
+    if len(centres) <= 2:
+        return np.arange(len(centres))
+    axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.array_split(np.argsort(centres @ axis), 2)
+    return np.concatenate([half[_neighbourly_order(centres[half])] for half in halves])
 
 
 def _train_cells(candidates: DataFrame, total: int) -> Cells:
@@ -123,21 +161,32 @@ def _closest_cells(spark: SparkSession, cells: Cells, count: int) -> Column:
     return closest("vector")
 
 
-def _best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` most similar candidates, by one matrix product per step."""
-    k = min(k, len(candidates))
-    chosen, similarity = np.empty(0, dtype=np.int64), np.empty(0)
-    if len(queries) and k:
-        left, right = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-        chosen = np.concatenate([_largest(rows @ right.T, k) for rows in _in_steps(left, len(right))]).ravel()
-        similarity = np.clip(row_dots(np.repeat(left, k, axis=0), right[chosen]), -1, 1)
-    return pa.table(
-        {
-            "query": queries["query"].take(np.repeat(np.arange(len(queries)), k)),
-            "other": candidates["id"].take(chosen),
-            "similarity": similarity,
-        }
-    )
+def _best_matches(queries: pa.Table, candidates: pa.Table, cells: Cells, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and similarities of each query's `k` best candidates within its bounds, padded with -inf.
+
+    Similarities are compared at nine decimals, and ties go to the earlier candidate.
+    """
+    left, right, homes = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), candidates["cell"].to_numpy()
+    horizons, floors = queries["horizon"].to_numpy(), queries["floor"].to_numpy() - TIE
+    chosen, best = np.zeros((len(left), k), np.int64), np.full((len(left), k), -np.inf)
+    held = np.unique(homes)
+    probing = Cells(held, cells.centres[np.searchsorted(cells.numbers, held)]).closeness(left) >= horizons[:, None]
+    for cell, asking in zip(held, probing.T):
+        members = np.flatnonzero(homes == cell)
+        targets, tie_break = right[members].T, members / len(right)
+        for rows in _in_steps(np.flatnonzero(asking), len(members)):
+            scores = left[rows] @ targets
+            hopeful = scores.max(axis=1) >= floors[rows]
+            if not hopeful.any():
+                continue
+            rows, positions = rows[hopeful], members[_largest(np.rint(scores[hopeful] * 1e9) - tie_break, k)]
+            found = np.clip(np.einsum("ij,ikj->ik", left[rows], right[positions]), -1, 1)
+            found[found < floors[rows, None]] = -np.inf
+            positions, found = np.hstack([chosen[rows], positions]), np.hstack([best[rows], found])
+            order = np.lexsort((positions, -np.rint(found * 1e9)))[:, :k]
+            chosen[rows], best[rows] = (np.take_along_axis(each, order, axis=1) for each in (positions, found))
+            floors[rows] = np.maximum(floors[rows], best[rows, -1] - TIE)
+    return chosen, best
 
 
 def _best_first() -> list[Column]:
@@ -152,4 +201,5 @@ def _largest(scores: np.ndarray, count: int) -> np.ndarray:
 
 def _in_steps(rows: np.ndarray, partners: int) -> list[np.ndarray]:
     """The rows in pieces whose scores against all partners take a bounded amount of memory."""
-    return np.array_split(rows, math.ceil(len(rows) * partners / SCORES_PER_STEP))
+    step = max(1, SCORES_PER_STEP // partners)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]

@@ -19,7 +19,7 @@ from stallwatch.operators.ordering import collapse_runs, number_rows
 from stallwatch.operators.ranking import MAP_SIDE_LIMIT_SETTING, top_per_key
 from stallwatch.sources.scratch import materialize
 from tests.builders import frame
-from tests.comparing import assert_same, plan_of, rows, session_settings
+from tests.comparing import assert_same, plan_of, rows, session_settings, traffic
 
 # What a cluster does with large inputs: no join is broadcast, and no small partitions are merged.
 LARGE_INPUT = {
@@ -154,6 +154,19 @@ def test_neighbours_are_found_when_cells_are_split_and_a_third_of_the_vectors_ar
     assert other[-3:] == [400, 401, 402]
 
 
+def test_probing_every_cell_is_exact_and_copies_no_vector_for_each_probe(spark):
+    vectors = np.random.default_rng(0).normal(size=(2500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = frame(spark, "id string, vector array<double>", [(f"{n:04}", list(row)) for n, row in enumerate(vectors)])
+    with traffic(spark) as moved:
+        found = rows(nearest_neighbours(table, 3, probes=50, block_rows=400))
+
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -2)
+    assert [int(row[2]) for row in found] == list(np.argsort(-cosines)[:, :3].ravel())
+    assert 0 < moved["shuffled"] < 12 * vectors.nbytes
+
+
 def test_a_function_may_fail_only_with_its_tolerated_errors(spark):
     texts = frame(spark, "id int, text string", [(1, "12"), (2, "twelve"), (3, None), (4, "None")])
     applied = apply_text_function(texts, "text", int, "bigint", tolerated=(ValueError,)).drop("text")
