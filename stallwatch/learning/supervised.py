@@ -3,9 +3,9 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,6 +21,11 @@ log = logging.getLogger(__name__)
 
 # Words are hashed into this many slots for each distinct word of the training texts, so few share one.
 SLOTS_PER_WORD, MIN_SLOTS = 8, 2**16
+# A sparse vector reads "(size,[indices],[values])". Its size is listed with its indices: as a constant feature
+# it gets no weight, but lets a model be fitted even if no text has a word.
+LIST_SLOTS = """
+    SELECT *, regexp_extract_all(substring_index(CAST(_hashed AS STRING), ']', 1), '[0-9]+', 0) AS _slots FROM __THIS__
+"""
 
 
 def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
@@ -32,7 +37,7 @@ def train_topic_model(labelled: DataFrame) -> PipelineModel | None:
     examples = _with_words(labelled).select("words", label.alias("label"))
     regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    return Pipeline(stages=[_word_features(examples), regression, naming]).fit(examples)
+    return Pipeline(stages=[*_word_features(examples), regression, naming]).fit(examples)
 
 
 def predict_topics(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
@@ -65,15 +70,18 @@ def predict_stars(reviews: DataFrame, predict_from: date = EVENT_START) -> DataF
 
     It is a ridge regression on the words that occur, trained only on reviews before `predict_from`.
     """
-    reviews = materialize(reviews.select("review_id", "published_date", "stars", "processed"))
-    worded, earlier = _with_words(reviews), F.col("published_date") < reading(predict_from)
-    featured = _word_features(worded.where(earlier & is_rated())).transform(worded)
-    training, later = featured.where(earlier & is_rated()), featured.where(~earlier)
+    worded = materialize(_with_words(reviews).select("review_id", "published_date", "stars", "words"))
+    earlier = F.col("published_date") < reading(predict_from)
+    training, later = worded.where(earlier & is_rated()), worded.where(~earlier)
     if training.isEmpty():
         predicted = later.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        ridge = LinearRegression(labelCol="stars", regParam=0.001, standardization=False, maxIter=25, tol=1e-4)
-        predicted = ridge.fit(training.select("stars", "features")).transform(later)
+        features = PipelineModel(_word_features(training))
+        ridge = LinearRegression(
+            labelCol="stars", regParam=0.001, standardization=False, maxIter=25, tol=1e-4, solver="l-bfgs"
+        )
+        model = ridge.fit(materialize(features.transform(training).select("stars", "features")))
+        predicted = model.transform(features.transform(later))
     return predicted.select("review_id", "stars", clamp("prediction", 1, 5).alias("predicted_stars"))
 
 
@@ -81,6 +89,12 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", tokens("processed"))
 
 
-def _word_features(training: DataFrame) -> HashingTF:
+def _word_features(training: DataFrame) -> list[Transformer]:
+    """Stages that turn `words` into `features`, with one for each hash slot that the training texts use.
+
+    Most slots stay empty. They are left out, since each step of a fit collects a number per feature.
+    """
     slots = max(MIN_SLOTS, SLOTS_PER_WORD * training.select(F.explode("words")).distinct().count())
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="_hashed", numFeatures=slots, binary=True)
+    numbering = CountVectorizer(inputCol="_slots", outputCol="features", vocabSize=slots + 1)
+    return Pipeline(stages=[hashing, SQLTransformer(statement=LIST_SLOTS), numbering]).fit(training).stages
