@@ -1,28 +1,35 @@
 """Overlapping themes that nobody labelled, by probabilistic latent semantic analysis (Hofmann, UAI 1999).
 
-The weights of words in themes are a table with a row per lemma, which is joined to the reviews in every
-iteration. So all reviews and all lemmas take part, and only one total per theme is ever collected.
+The word counts are packed once into blocks of whole reviews. The weights of words in themes are a table with
+a row per lemma, of which every iteration joins to each block one row per lemma that it has. So all reviews and
+all lemmas take part, and only one total per theme is ever collected.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.operators.blocks import pack, unpack
 from stallwatch.operators.joins import SaltedRows, broadcast_if_small
-from stallwatch.operators.matrices import from_matrix, to_matrix, vector_sum
+from stallwatch.operators.matrices import from_matrix, list_sizes, to_lists, to_matrix, vector_sum
 from stallwatch.operators.ranking import top_per_key
 from stallwatch.reviews.keywords import content_words
 from stallwatch.sources.scratch import materialize, scratch_scope
 
 COMMON_WORD_PENALTY = 0.6
 COUNTS_PER_BLOCK = 200_000
+# Reviews are fitted in slices small enough to stay in a CPU cache through all steps.
+COUNTS_PER_SLICE = 8_192
 # Steps that fit each review's mix, and the occurrences that every theme is granted in a review and of a word.
 MIX_STEPS, REVIEW_SMOOTHING, WORD_SMOOTHING = 20, 0.02, 0.01
 
+Step = Callable[[pa.Table, pa.ChunkedArray, np.ndarray], pa.Table]
+
 
 def discover_themes(
     texts: DataFrame,
@@ -44,17 +51,25 @@ def discover_themes(
         uses = words.groupBy("review_id", F.coalesce("lemma", "term").alias("word"))
         counts = materialize(uses.agg((1 + F.log(F.count("*"))).alias("count")))
         block_count = max(1, math.ceil(counts.count() / COUNTS_PER_BLOCK))
-        by_word = SaltedRows(counts, ["word"])
-
-        def map_blocks(weights: DataFrame, step: Callable[[np.ndarray, pa.Table], pa.Table], schema: str) -> DataFrame:
-            """Give `step` each theme's total weight, and the counts of whole reviews beside their words' weights."""
+        dealt = counts.withColumn("block", F.pmod(F.xxhash64("review_id"), F.lit(block_count))).groupBy("block")
+        blocks = materialize(dealt.applyInArrow(_packed_block, "block long, words array<string>, reviews binary"))
+        needed = materialize(blocks.select("block", F.posexplode("words").alias("position", "word")))
+        by_word = SaltedRows(needed, ["word"])
+        # The blocks are small beside the work on them, so adaptive execution must not merge their partitions.
+        tasks = min(2 * block_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+        def map_blocks(weights: DataFrame, step: Step, schema: str) -> DataFrame:
+            """Give `step` the reviews of a block, its words, and the chance of each of those in each theme."""
             totals = np.array(weights.agg(vector_sum(F.col("weights"), themes)).first()[0])
 
-            def run(block: pa.Table) -> pa.Table:
-                return step(totals, block)
+            def run(block: pa.Table, known: pa.Table) -> pa.Table:
+                known = known.sort_by("position")
+                return step(unpack(block["reviews"][0]), known["word"], to_matrix(known["weights"]) / totals)
 
-            joined = by_word.join(weights).withColumn("block", F.pmod(F.xxhash64("review_id"), F.lit(block_count)))
-            return joined.groupBy("block").applyInArrow(run, schema)
+            # Either table can look small as Parquet, and would then be collected for a broadcast in each iteration.
+            sides = blocks.drop("words"), by_word.join(weights.hint("merge"))
+            reviews, known = (side.repartition(tasks, "block").groupBy("block") for side in sides)
+            return reviews.cogroup(known).applyInArrow(run, schema)
 
         noise = (F.sum("count") * (1 + F.xxhash64("word", F.lit(theme)) / 2.0**64) for theme in range(themes))
         weights = materialize(counts.groupBy("word").agg(F.array(*noise).alias("weights")))
@@ -68,32 +83,52 @@ def discover_themes(
     return rows.withColumn("leading_words", names[F.col("theme")])
 
 
-def _fit_mixes(totals: np.ndarray, block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The block's reviews, their mixes, and how the count in each row divides among the themes."""
-    reviews = block["review_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    owners, counts = reviews.indices.to_numpy(), block["count"].to_numpy()[:, None]
-    chances = to_matrix(block["weights"]) / totals
-    mixes = np.ones((len(reviews.dictionary), len(totals)))
-    for _ in range(MIX_STEPS):
-        shares = mixes[owners] * chances
-        shares *= counts / shares.sum(axis=1, keepdims=True)
-        mixes = _sum_by(owners, shares) + REVIEW_SMOOTHING
-    return reviews.dictionary, mixes / mixes.sum(axis=1, keepdims=True), shares
-
+def _packed_block(counts: pa.Table) -> pa.Table:
+    """The block's distinct words, and its reviews from short to long with their words' `positions` and `counts`."""
+    reviews = counts["review_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    words = pc.unique(counts["word"]).sort()
+    owners, positions = reviews.indices.to_numpy(), pc.index_in(counts["word"], words).to_numpy()
+    order, sizes = np.argsort(owners.astype(np.int64) * len(words) + positions), np.bincount(owners)
+    lists = (to_lists(values[order], sizes) for values in (positions, counts["count"].to_numpy()))
+    rows = pa.table([reviews.dictionary, *lists], ["review_id", "positions", "counts"]).take(np.argsort(sizes))
+    listed = to_lists(words, np.array([len(words)]))
+    return pa.table({"block": counts["block"][:1], "words": listed, "reviews": pack(rows)})
 
-def _expected_counts(totals: np.ndarray, block: pa.Table) -> pa.Table:
-    words = block["word"].combine_chunks().dictionary_encode()
-    sums = _sum_by(words.indices.to_numpy(), _fit_mixes(totals, block)[2])
-    return pa.table({"word": words.dictionary, "weights": from_matrix(sums)})
 
+def _fit_mixes(reviews: pa.Table, chances: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slice by slice: the reviews' mixes, their words' positions, and by theme its share of each word's count.
 
-def _review_mixes(totals: np.ndarray, block: pa.Table) -> pa.Table:
-    reviews, mixes, _ = _fit_mixes(totals, block)
-    return pa.table({"review_id": reviews, "mix": from_matrix(mixes)})
-
-
-def _sum_by(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in rows.T])
+    The reviews of a slice are equally long, so its arrays are dense over theme (t), word (w) and review (r).
+    """
+    by_theme = np.ascontiguousarray(chances.T)
+    for rows in _equally_long(reviews):
+        positions, counts = (np.ascontiguousarray(to_matrix(rows[name]).T) for name in ("positions", "counts"))
+        own, mixes = by_theme.take(positions, axis=1), np.ones((len(by_theme), len(rows)))
+        for _ in range(MIX_STEPS):
+            before, ratios = mixes, counts / np.einsum("twr,tr->wr", own, mixes)
+            mixes = before * np.einsum("twr,wr->tr", own, ratios) + REVIEW_SMOOTHING
+        shares = own * before[:, None] * ratios
+        yield (mixes / mixes.sum(axis=0)).T, positions.ravel(), shares.reshape(len(by_theme), -1)
+
+
+def _equally_long(reviews: pa.Table) -> Iterator[pa.Table]:
+    sizes = list_sizes(reviews["positions"].combine_chunks())
+    for size, first, count in zip(*np.unique(sizes, return_index=True, return_counts=True)):
+        alike, step = reviews.slice(first, count), math.ceil(COUNTS_PER_SLICE / size)
+        for start in range(0, count, step):
+            yield alike.slice(start, step)
+
+
+def _expected_counts(reviews: pa.Table, words: pa.ChunkedArray, chances: np.ndarray) -> pa.Table:
+    _, positions, shares = zip(*_fit_mixes(reviews, chances))
+    positions = np.concatenate(positions, dtype=np.int64)
+    sums = np.column_stack([np.bincount(positions, theme) for theme in np.hstack(shares)])
+    return pa.table({"word": words, "weights": from_matrix(sums)})
+
+
+def _review_mixes(reviews: pa.Table, words: pa.ChunkedArray, chances: np.ndarray) -> pa.Table:
+    mixes = np.concatenate([mix for mix, _, _ in _fit_mixes(reviews, chances)])
+    return pa.table({"review_id": reviews["review_id"], "mix": from_matrix(mixes)})
 
 
 def _leading_words(weights: DataFrame, themes: int, limit: int) -> list[str]:
